@@ -1,7 +1,8 @@
 """What the queries return, stated plainly in DuckDB SQL with no regard for scale.
 
-The tests compare each query with the statement of the same name. A file may select from other
-files, which it lists on a line that begins with ``-- uses:``.
+The tests compare each query with the statement of the same name. A file lists the files it selects
+from on a line that begins with ``-- uses:``. There, ``a as b`` makes the files listed after it read
+``a`` wherever they name ``b``, so that one rule can be applied to several inputs.
 """
 
 from importlib import resources
@@ -19,14 +20,16 @@ def statement(name: str) -> str:
     """One self-contained statement over views that are named after the tables."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
-        text = resources.files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+    def include(file: str, alias: str) -> None:
+        if alias in parts:
+            return
+        text = resources.files(__name__).joinpath(f"{file}.sql").read_text(encoding="utf-8")
         for line in text.splitlines():
             if line.startswith(_USES):
-                for used in line.removeprefix(_USES).split(","):
-                    include(used.strip())
-        parts.setdefault(part, text)
+                for words in map(str.split, line.removeprefix(_USES).split(",")):
+                    include(words[0], words[-1])
+        parts[alias] = text
 
-    include(name)
+    include(name, name)
     definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
