@@ -29,6 +29,13 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location).select(rows.columns)
 
 
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key for work that is heavy per byte, which adaptive execution would pack into few tasks."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the executors' cache for the length of a ``with`` block."""

@@ -1,8 +1,8 @@
 """Strict, typed access to untrusted JSON.
 
 ``from_json`` cannot tell ``69`` from ``"69"``, or an absent key from a null one, and the intake
-checks depend on both. So a text is parsed once into a map of variants, and ``JsonObject`` reads
-typed members from it. A member of the wrong type reads as null; nothing here raises.
+checks depend on both. So a text is parsed once into a variant, and ``JsonObject`` reads typed
+members from it. A member of the wrong type reads as null; nothing here raises on bad data.
 """
 
 from collections.abc import Mapping
@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OBJECT_TYPE = "map<string,variant>"
+MEMBER_MAP = "map<string,variant>"
 
 _INTEGER = r"-?(0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -28,22 +28,18 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_json_object(
-    rows: DataFrame, text: Column | str, name: str, *, unwrap_lists: bool = False
-) -> DataFrame:
-    """Add column ``name``: the members of ``text``, or null unless it is one standard JSON object.
+def with_json(rows: DataFrame, text: Column | str, name: str, *, unwrap_lists: bool = False) -> DataFrame:
+    """Add column ``name``: ``text`` as a variant, or null unless it is one standard JSON value.
 
     With ``unwrap_lists``, a list stands for its first element.
     """
     # The parser stops after the first value. Parsing the text as the head of a list, with a mark
     # behind it, exposes anything that trails that value.
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    paths = ["$[0]", "$[0][0]"] if unwrap_lists else ["$[0]"]
-    found = ", ".join(f"try_variant_get(_parsed, '{path}', '{OBJECT_TYPE}')" for path in paths)
-    members = F.expr(
-        f"IF(try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARK}', coalesce({found}), NULL)"
-    )
-    return computed_once(rows.withColumn("_parsed", parsed), {name: members}).drop("_parsed")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
+    paths = ["$[0][0]", "$[0]"] if unwrap_lists else ["$[0]"]
+    found = ", ".join(f"variant_get(_parsed, '{path}')" for path in paths)
+    value = F.expr(f"""IF(variant_get(_parsed, '$[1]["{_END_MARK}"]') IS NULL, NULL, coalesce({found}))""")
+    return computed_once(rows.withColumn("_parsed", parsed), {name: value}).drop("_parsed")
 
 
 def quote_numbers(text: Column | str) -> Column:
@@ -57,18 +53,26 @@ def to_message(*columns: Column | str) -> Column:
 
 
 class JsonObject:
-    """Reads members of a column made by ``with_json_object``. Keys are case-sensitive."""
+    """Reads members of a variant column. Keys are case-sensitive; a value that is no object has none."""
 
     def __init__(self, column: str):
         self.column = column
 
+    def exists(self) -> Column:
+        """Whether the value is an object at all."""
+        return F.expr(f"try_variant_get({self.column}, '$', 'struct<_:variant>') IS NOT NULL")
+
     def size(self) -> Column:
         """The number of keys; 0 if there is no object."""
-        return F.expr(f"coalesce(array_size(map_keys({self.column})), 0)")
+        return F.expr(f"greatest(size(try_variant_get({self.column}, '$', '{MEMBER_MAP}')), 0)")
 
     def has(self, key: str) -> Column:
         """Whether the key is present, even with a null value."""
-        return F.expr(f"{self._member(key)} IS NOT NULL")
+        return F.expr(f"{self._get(key)} IS NOT NULL")
+
+    def member(self, key: str) -> Column:
+        """A member of any type as a variant, ready for another ``JsonObject``."""
+        return F.expr(self._get(key))
 
     def kind(self, key: str) -> Column:
         """The member's type, as ``schema_of_variant`` names it."""
@@ -76,49 +80,40 @@ class JsonObject:
 
     def text(self, key: str) -> Column:
         """A member of any type as text; null if it is absent or null."""
-        return F.expr(self._text(key))
+        return F.expr(self._get(key, "string"))
 
     def string(self, key: str, min_length: int = 0) -> Column:
         """A JSON string of at least ``min_length`` characters."""
-        text = self._text(key)
-        long_enough = f" AND length({text}) >= {min_length}" if min_length else ""
-        return F.expr(f"IF({self._kind(key)} = 'STRING'{long_enough}, {text}, NULL)")
+        # Any member converts to text, but only a string converts to bytes.
+        value = f"string({self._get(key, 'binary')})"
+        return F.expr(f"regexp_substr({value}, '(?s).{{{min_length},}}')" if min_length else value)
 
     def integer(self, key: str) -> Column:
         """A 64-bit number written without quotes, point or exponent."""
-        return F.expr(
-            f"IF({self._kind(key)} = 'BIGINT', try_cast({self._member(key)} AS bigint), NULL)"
-        )
+        return F.expr(f"IF({self._kind(key)} = 'BIGINT', {self._get(key, 'bigint')}, NULL)")
 
     def whole_number(self, key: str, data_type: str = "int") -> Column:
         """A number truncated toward zero, or a quoted integer, if it fits ``data_type``."""
-        text = self._text(key)
         return F.expr(
-            rf"""CASE WHEN {text} RLIKE r'^{_INTEGER}\z' THEN try_cast({text} AS {data_type})
-                      WHEN {self._kind(key)} RLIKE '^(DECIMAL|DOUBLE)'
-                      THEN try_cast({self._member(key)} AS {data_type}) END"""
+            rf"""CASE WHEN {self._get(key, "string")} RLIKE r'^{_INTEGER}\z'
+                        OR {self._kind(key)} RLIKE '^(DECIMAL|DOUBLE)'
+                      THEN {self._get(key, data_type)} END"""
         )
 
     def number(self, key: str) -> Column:
         """A finite number, quoted or not."""
-        spelt = rf"regexp_extract({self._text(key)}, r'^{_NUMBER}\z', 0)"
+        spelt = rf"regexp_extract({self._get(key, 'string')}, r'^{_NUMBER}\z', 0)"
         value = f"array(try_cast({spelt} AS double))"
         return F.expr(f"get(array_remove(array_remove({value}, double('inf')), double('-inf')), 0)")
 
-    def child(self, key: str) -> Column:
-        """A nested object, ready for another ``JsonObject``."""
-        return F.expr(f"try_cast({self._member(key)} AS {OBJECT_TYPE})")
-
     def items(self, key: str) -> Column:
         """The elements of a list, as variants."""
-        return F.expr(f"try_cast({self._member(key)} AS array<variant>)")
-
-    def _member(self, key: str) -> str:
-        escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-        return f"{self.column}['{escaped}']"
+        return F.expr(self._get(key, "array<variant>"))
 
     def _kind(self, key: str) -> str:
-        return f"schema_of_variant({self._member(key)})"
+        return f"schema_of_variant({self._get(key)})"
 
-    def _text(self, key: str) -> str:
-        return f"try_cast({self._member(key)} AS string)"
+    def _get(self, key: str, data_type: str = "variant") -> str:
+        if not key or set(key) & set("\"'?\\"):
+            raise ValueError(f"cannot address the key {key!r}")
+        return f"""try_variant_get({self.column}, '$["{key}"]', '{data_type}')"""

@@ -13,8 +13,9 @@ from pulseloom.functions.values import stable_uuid
 from pulseloom.models.bayes import BayesScorer, encode_answers
 from pulseloom.models.catalog import catalog_users, local_catalog
 from pulseloom.models.forest import ForestScorer, with_anchor_vector
-from pulseloom.models.voting import STANDARD_WEIGHTS, vote_per_anchor
+from pulseloom.models.voting import STANDARD_WEIGHTS, vote_per_anchor, vote_totals
 from pulseloom.operators.alignment import AlignmentRules, align
+from pulseloom.operators.batchwise import align_batchwise
 from pulseloom.operators.control import BATCH_MS, FUSING_PROCESSOR, gate
 from pulseloom.operators.lookup import UserLookup
 from pulseloom.operators.messages import classify_messages, commands_of, predictions_of, unusable_of
@@ -62,11 +63,6 @@ class EnsembleSettings:
         if self.algorithm not in ALGORITHMS:
             raise ValueError(f"unknown algorithm {self.algorithm!r}; use one of {', '.join(ALGORITHMS)}")
 
-    @property
-    def rules(self) -> AlignmentRules:
-        """The alignment that these settings ask for."""
-        return AlignmentRules(self.reference_sensor, self.window_ms)
-
 
 class Ensemble:
     """One algorithm with its models loaded, shared by the batch job and the stream.
@@ -77,6 +73,7 @@ class Ensemble:
 
     def __init__(self, spark: SparkSession, settings: EnsembleSettings):
         self.settings = settings
+        self.rules = AlignmentRules(settings.reference_sensor, settings.window_ms)
         store = ModelStore(spark, settings.models)
         self.aligns = settings.algorithm != BAYES
         self._users = UserLookup(catalog_users(local_catalog(store.listing()))) if self.aligns else None
@@ -142,10 +139,23 @@ def run_ensemble(spark: SparkSession, source: str, output: str, settings: Ensemb
     def fuse() -> DataFrame:
         admitted = ensemble.admit(classified)
         if ensemble.aligns:
-            decided = ensemble.decide_on_picks(align(latest_predictions(admitted), settings.rules))
+            decided = ensemble.decide_on_picks(align(latest_predictions(admitted), ensemble.rules))
         else:
             decided = ensemble.decide_on_moments(admitted)
         return ensemble.publish(decided, out)
 
     published, _ = run_together(spark, [fuse, lambda: out.write_table("quarantine", unusable_of(classified))])
     return published
+
+
+def replay_batchwise(spark: SparkSession, source: str, settings: EnsembleSettings) -> DataFrame:
+    """Vote once per user and logical batch over that batch's picks, as earlier results were made.
+
+    Nothing is published; the verdicts are for comparison with those results.
+    """
+    if settings.algorithm != VOTING:
+        raise ValueError(f"only {VOTING} can be replayed batch by batch")
+    ensemble = Ensemble(spark, settings)
+    classified = materialize(ensemble.classify(read_messages(spark, source, schemas.TOPIC_MESSAGES)))
+    picks = align_batchwise(ensemble.admit(classified), ensemble.rules)
+    return vote_totals(picks, ["user_id", "batch_ms"], {VOTING: settings.weights}).drop("weighting")

@@ -39,7 +39,7 @@ def rebase_files(source: Recordings, output: str, now_ms: int) -> DataFrame:
     run_together(
         parsed.sparkSession,
         [
-            lambda: write_files(pieces, out.place("recordings")),
+            lambda: write_files(pieces, out.place("recordings"), escape=source.tree),
             lambda: out.write_table("quarantine", parsed.where("time_stamp IS NULL").drop("time_stamp")),
         ],
     )
@@ -60,7 +60,7 @@ def prepare_replay(source: Recordings, output: str, send_ms: int) -> DataFrame:
         F.col("replay_no").alias("piece_no"),
         _restamped(sent),
     )
-    write_files(pieces, output)
+    write_files(pieces, output, escape=source.tree)
     return ordered.selectExpr(
         "folder", "replay_no", "file_path", "line_no", "time_stamp AS recorded_time_stamp"
     ).withColumn("time_stamp", sent)

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.execution import materialize
 from pulseloom.functions.activities import activity_name
 from pulseloom.operators.labels import with_labels
 from pulseloom.operators.predictions import VECTOR_WINDOW_MS
@@ -47,7 +46,7 @@ def accuracy(verdicts: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame:
         for name, rows in verdicts.items()
     ]
     return (
-        with_labels(materialize(merge_feeds(*named)), labels)
+        with_labels(merge_feeds(*named), labels)
         .groupBy("user_id", "algorithm")
         .agg(
             F.count("*").alias("verdicts"),

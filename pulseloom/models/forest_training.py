@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from pulseloom import schemas
+from pulseloom.execution import on_all_cores
 from pulseloom.functions.activities import ACTIVITIES, activity_code
 from pulseloom.models.forest import SLOT_COUNT, VALUE_COUNT, filled_slots
 from pulseloom.operators.predictions import VECTOR_SLOTS
@@ -51,7 +52,7 @@ def fit_user_forests(vectors: DataFrame, settings: ForestSettings = ForestSettin
 
     label = activity_code("true_activity").alias("label")
     cases = vectors.groupBy("user_id", *filled_slots(), label).count()
-    return cases.groupBy("user_id").applyInPandas(grow, schemas.FOREST_NODES)
+    return on_all_cores(cases, "user_id").groupBy("user_id").applyInPandas(grow, schemas.FOREST_NODES)
 
 
 def _grow_levels(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.execution import materialize
 from pulseloom.functions.times import DAY_MS, span_start
 from pulseloom.operators.envelope import type_payloads
 from pulseloom.operators.latest import keep_latest
@@ -28,7 +29,7 @@ def counter_readings(events: DataFrame) -> DataFrame:
 def daily_gains(readings: DataFrame) -> DataFrame:
     """Sum what each counter gained per UTC day. A counter that fell has restarted from 0."""
     keys = ["device_id", "counter"]
-    series = along_series(readings, keys, ["time_stamp"], previous={"before": F.col("value")})
+    series = along_series(materialize(readings), keys, ["time_stamp"], previous={"before": F.col("value")})
     return series.groupBy(*keys, span_start("time_stamp", DAY_MS).alias("day_ms")).agg(
         F.count("*").alias("readings"),
         F.expr("sum(IF(value < before, value, coalesce(value - before, 0))) AS gained"),

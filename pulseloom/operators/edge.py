@@ -10,7 +10,7 @@ from pulseloom.functions.json_values import (
     JsonObject,
     computed_once,
     quote_numbers,
-    with_json_object,
+    with_json,
 )
 from pulseloom.functions.sensors import SENSOR_ALIASES, sensor_name
 from pulseloom.functions.values import NOT_AVAILABLE, first_failure
@@ -52,7 +52,7 @@ def parse_edge_messages(messages: DataFrame) -> DataFrame:
 
     The sensor comes from the message, since readings do end up on the wrong topic.
     """
-    parsed = with_json_object(messages, "payload", PAYLOAD.column)
+    parsed = with_json(messages, "payload", PAYLOAD.column)
     return computed_once(parsed, {"sensor": sensor_name(PAYLOAD.string("eventtype"))})
 
 
@@ -80,7 +80,7 @@ def hub_records(
     """
     written = JsonObject("_written")
     measures = registry.read_columns("sensor", lambda field: written.text(field.key))
-    return with_json_object(messages, quote_numbers("payload"), written.column).select(
+    return with_json(messages, quote_numbers("payload"), written.column).select(
         *keep,
         *[_or_absent(written, written.text, key).alias(name) for name, key in COMMON_KEYS.items()],
         *[value.alias(name) for name, value in measures.items()],

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.json_values import OBJECT_TYPE, JsonObject, computed_once, with_json_object
+from pulseloom.functions.json_values import JsonObject, computed_once, with_json
 from pulseloom.functions.values import first_failure
 from pulseloom.operators.flat import MIN_NAME_LENGTH, REQUEST_COLUMNS, training_mode
 from pulseloom.registry import BAND_SENSORS, SensorRegistry
@@ -23,6 +23,7 @@ EVENT_COLUMNS = (
 DATA = JsonObject("data")
 _ENVELOPE = JsonObject("_envelope")
 _EVENT = JsonObject("_event")
+_FIELDS_PER_STEP = 5
 
 
 def open_envelopes(requests: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def open_envelopes(requests: DataFrame) -> DataFrame:
     """
     name = F.expr("try_url_decode(substring_index(body, '=', 1))")
     opened = computed_once(
-        with_json_object(requests, name, _ENVELOPE.column),
+        with_json(requests, name, _ENVELOPE.column),
         {
             "device_id": _ENVELOPE.string("deviceID", MIN_NAME_LENGTH),
             "user_id": _ENVELOPE.string("userID", MIN_NAME_LENGTH),
@@ -47,7 +48,7 @@ def open_envelopes(requests: DataFrame) -> DataFrame:
     reason = first_failure(
         {
             "bad_form": F.expr("body != '' AND NOT contains(body, '&')"),
-            "bad_json": F.col(_ENVELOPE.column).isNotNull(),
+            "bad_json": _ENVELOPE.exists(),
             "bad_identity": F.expr("device_id IS NOT NULL AND user_id IS NOT NULL"),
             "no_events": F.expr("array_size(events) > 0"),
         }
@@ -67,15 +68,15 @@ def check_envelopes(requests: DataFrame, registry: SensorRegistry = BAND_SENSORS
         "device_id",
         "user_id",
         "reason",
-        "posexplode_outer(IF(reason IS NULL, events, NULL)) AS (_place, _item)",
+        f"posexplode_outer(IF(reason IS NULL, events, NULL)) AS (_place, {_EVENT.column})",
     )
     events = computed_once(
-        listed.withColumn(_EVENT.column, F.expr(f"try_cast(_item AS {OBJECT_TYPE})")),
+        listed,
         {
             "event_no": F.expr("coalesce(_place + 1, 0)"),
             "event_type": F.lower(_EVENT.string("eventType", MIN_NAME_LENGTH)),
             "time_stamp": _EVENT.integer("timeStamp"),
-            DATA.column: _EVENT.child("data"),
+            DATA.column: _EVENT.member("data"),
         },
     )
     reason = first_failure(
@@ -103,4 +104,8 @@ def dropped_events(checked: DataFrame) -> DataFrame:
 def type_payloads(readings: DataFrame, registry: SensorRegistry = BAND_SENSORS) -> DataFrame:
     """Keep the registry's sensors and turn ``data`` into columns. A bad field is null; its row stays."""
     known = readings.where(F.col("event_type").isin(registry.sensors))
-    return computed_once(known, registry.typed_columns("event_type", DATA)).drop(DATA.column)
+    columns = list(registry.typed_columns("event_type", DATA).items())
+    # All fields in one step would generate a method too long for the JVM to compile.
+    for start in range(0, len(columns), _FIELDS_PER_STEP):
+        known = computed_once(known, dict(columns[start : start + _FIELDS_PER_STEP]))
+    return known.drop(DATA.column)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.json_values import JsonObject, computed_once, with_json_object
+from pulseloom.functions.json_values import JsonObject, computed_once, with_json
 from pulseloom.functions.times import epoch_seconds, utc_text
 from pulseloom.functions.values import first_failure
 from pulseloom.registry import VITAL_SENSORS
@@ -51,7 +51,7 @@ def check_flat_requests(
     all readings get the given constants.
     """
     normalised = computed_once(
-        with_json_object(requests, "body", _BODY.column),
+        with_json(requests, "body", _BODY.column),
         {
             "event_type": F.lower(_BODY.string("eventtype", MIN_NAME_LENGTH)),
             **_identity(),
@@ -59,10 +59,11 @@ def check_flat_requests(
         },
     )
     typed = computed_once(normalised, VITAL_SENSORS.typed_columns("event_type", _BODY))
+    is_identified = F.expr("device_id IS NOT NULL AND user_id IS NOT NULL")
     reason = first_failure(
         {
-            "bad_body": _BODY.size() > 1,
-            "bad_identity": F.expr("device_id IS NOT NULL AND user_id IS NOT NULL"),
+            "bad_body": is_identified | (_BODY.size() > 1),
+            "bad_identity": is_identified,
             "bad_event": F.expr("event_type IS NOT NULL AND time_stamp > 0"),
             "unknown_sensor": F.col("event_type").isin(VITAL_SENSORS.sensors),
             "bad_payload": _has_whole_payload(),
@@ -100,8 +101,8 @@ def tracking_records(requests: DataFrame) -> DataFrame:
     """
     place = JsonObject("_place")
     known = computed_once(
-        with_json_object(requests, "body", _BODY.column),
-        {**_identity(), place.column: _BODY.child("locationOfHandheld")},
+        with_json(requests, "body", _BODY.column),
+        {**_identity(), place.column: _BODY.member("locationOfHandheld")},
     ).where("device_id IS NOT NULL AND user_id IS NOT NULL")
     mac_address = F.coalesce(F.lower(_BODY.string("macAddress", 1)), F.lit(NO_MAC_ADDRESS))
     seconds = epoch_seconds("received_ms")

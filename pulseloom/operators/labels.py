@@ -8,8 +8,8 @@ into steps, and moments then look up the step in force.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.execution import materialize, run_together
-from pulseloom.functions.activities import ACTIVITIES
+from pulseloom.execution import materialize
+from pulseloom.functions.activities import ACTIVITIES, activity_code, activity_name
 from pulseloom.operators.asof import asof_join
 
 
@@ -25,7 +25,7 @@ def label_steps(labels: DataFrame) -> DataFrame:
     intervals = (
         labels.where(F.col("activity").isin(*ACTIVITIES))
         .where("user_id IS NOT NULL AND start_ms < end_ms AND end_ms > 0")
-        .withColumn("start_ms", F.expr("greatest(start_ms, 0)"))
+        .withColumns({"start_ms": F.expr("greatest(start_ms, 0)"), "code": activity_code("activity")})
         .withColumn("top", F.expr("length(bin(end_ms - start_ms)) - 1"))
     )
     top = intervals.agg(F.max("top")).first()[0] or 0
@@ -39,7 +39,7 @@ def label_steps(labels: DataFrame) -> DataFrame:
         )
         .where("block IS NOT NULL")
         .groupBy("user_id", "level", "block")
-        .agg(F.max(F.struct("label_id", "activity")).alias("label"))
+        .agg(F.max("label_id").alias("label_id"), F.max_by("code", "label_id").alias("code"))
     )
     return (
         intervals.selectExpr("user_id", "explode(array(start_ms, end_ms)) AS time_stamp")
@@ -48,17 +48,11 @@ def label_steps(labels: DataFrame) -> DataFrame:
         .withColumn("block", F.expr("shiftright(time_stamp, level)"))
         .join(blocks, ["user_id", "level", "block"], "left")
         .groupBy("user_id", "time_stamp")
-        .agg(F.expr("max(label).activity AS true_activity"))
+        .agg(activity_name(F.max_by("code", "label_id")).alias("true_activity"))
     )
 
 
 def with_labels(rows: DataFrame, labels: DataFrame, moment: str = "time_stamp") -> DataFrame:
     """Add ``true_activity``: the user's label at column ``moment``, or null."""
-    stored, steps = run_together(
-        rows.sparkSession,
-        [
-            lambda: materialize(rows),
-            lambda: materialize(label_steps(labels).withColumnRenamed("time_stamp", moment)),
-        ],
-    )
-    return asof_join(stored, steps, ["user_id"], "current", on=moment).drop(f"matched_{moment}")
+    steps = materialize(label_steps(labels).withColumnRenamed("time_stamp", moment))
+    return asof_join(rows, steps, ["user_id"], "current", on=moment).drop(f"matched_{moment}")

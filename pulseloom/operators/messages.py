@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.activities import activity_code, activity_name
-from pulseloom.functions.json_values import JsonObject, computed_once, with_json_object
+from pulseloom.functions.json_values import JsonObject, computed_once, with_json
 from pulseloom.functions.sensors import sensor_of
 from pulseloom.functions.times import HOUR_MS, span_start
 
@@ -31,7 +31,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     * ``invalid``: everything else. Only these keep their ``payload``.
     """
     fields = computed_once(
-        with_json_object(messages, "payload", _MESSAGE.column, unwrap_lists=True),
+        with_json(messages, "payload", _MESSAGE.column, unwrap_lists=True),
         {
             "event_id": _MESSAGE.string("eventId"),
             "processor_name": _MESSAGE.string("processor_name"),

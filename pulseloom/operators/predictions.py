@@ -106,7 +106,7 @@ def fuse_by_time(predictions: DataFrame, within: tuple[str, ...] = (), span_ms:
     arrival = f"struct({', '.join(MESSAGE_ORDER)})"
     moments = (
         predictions.where(F.col("processor_name").isin(*MAIN_CLASSIFIERS.values()))
-        .groupBy(*keys, "time_stamp")
+        .groupBy("time_stamp", *keys)
         .agg(
             *[
                 F.expr(f"max_by(result_code, IF(processor_name = '{name}', {arrival}, NULL)) AS {sensor}")

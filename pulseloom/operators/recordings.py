@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.json_values import OBJECT_TYPE, JsonObject, with_json_object
+from pulseloom.functions.json_values import MEMBER_MAP, JsonObject, with_json
 from pulseloom.operators.numbering import number_rows
 from pulseloom.operators.series import along_series, span_of
 
@@ -24,7 +24,7 @@ def repair(line: Column | str) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``time_stamp``, null unless the repaired line is a JSON object with an integer timestamp."""
     record = JsonObject("_record")
-    parsed = with_json_object(lines, repair("line"), record.column)
+    parsed = with_json(lines, repair("line"), record.column)
     return parsed.select(*lines.columns, record.integer("timestamp").alias("time_stamp"))
 
 
@@ -38,7 +38,7 @@ def restamp(line: Column | str, time_stamp: Column) -> Column:
     is_plain = (F.regexp_count(text, F.lit(_TIMESTAMP_MEMBER)) == 1) & ~text.rlike(r"\\u00[67]")
     patched = F.regexp_replace(text, _TIMESTAMP_MEMBER, F.concat(F.lit("$1\\"), time_stamp.cast("string")))
     members = F.transform_values(
-        F.try_parse_json(text).cast(OBJECT_TYPE),
+        F.try_parse_json(text).cast(MEMBER_MAP),
         lambda key, value: F.when(key == "timestamp", time_stamp.cast("variant")).otherwise(value),
     )
     return F.when(is_plain, patched).otherwise(F.to_json(members))

@@ -21,6 +21,21 @@ def span_of(time: str, span_ms: int = SPAN_MS) -> Column:
     return F.expr(f"{time} div {span_ms}")
 
 
+def in_spans(rows: DataFrame, keys: Sequence[str], time: str, span_ms: int = SPAN_MS) -> DataFrame:
+    """Add ``_span`` and shuffle by span and key, once, however many branches read the result.
+
+    Spark reuses a shuffle only if it is the same in every branch, and pruning columns for a summary
+    would make it differ. Passing the rows through a generator keeps all columns in all branches.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    return (
+        rows.withColumn("_span", F.coalesce(span_of(time, span_ms), F.lit(0)))
+        .where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .repartition("_span", *keys)
+        .selectExpr("_span", *keys, f"inline(array(struct({', '.join(others)})))")
+    )
+
+
 def along_series(
     rows: DataFrame,
     keys: Sequence[str],
@@ -43,7 +58,7 @@ def along_series(
     previous, following, running = previous or {}, following or {}, running or {}
     key_list, order_list = ", ".join(keys), ", ".join(order)
     place = order_list if len(order) == 1 else f"struct({order_list})"
-    inside = f"PARTITION BY {key_list}, _span ORDER BY {order_list}"
+    inside = f"PARTITION BY _span, {key_list} ORDER BY {order_list}"
     across = f"PARTITION BY {key_list} ORDER BY _span"
 
     local, summary, border, result = [], [], [], []
@@ -59,11 +74,10 @@ def along_series(
         border.append(f"sum({name}) OVER ({across}) - {name} AS _beyond_{name}")
         result.append(f"coalesce(_inside_{name}, 0) + _beyond_{name} AS {name}")
 
-    values = {**previous, **following, **running}
-    spanned = rows.withColumns({"_span": span_of(order[0], span_ms), **values})
-    spans = spanned.groupBy(*keys, "_span").agg(*map(F.expr, summary))
+    spanned = in_spans(rows, keys, order[0], span_ms).withColumns({**previous, **following, **running})
+    spans = spanned.groupBy("_span", *keys).agg(*map(F.expr, summary))
     return (
         spanned.selectExpr(*rows.columns, "_span", *local)
-        .join(spans.selectExpr(*keys, "_span", *border), [*keys, "_span"], "left")
+        .join(spans.selectExpr("_span", *keys, *border), ["_span", *keys], "left")
         .selectExpr(*rows.columns, *result)
     )

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.execution import run_together
-from pulseloom.jobs.ensemble import ALGORITHMS, BAYES, FOREST, VOTING, EnsembleSettings, run_ensemble
+from pulseloom.jobs.ensemble import (
+    ALGORITHMS,
+    BAYES,
+    FOREST,
+    VOTING,
+    EnsembleSettings,
+    replay_batchwise,
+    run_ensemble,
+)
 from pulseloom.operators.control import FUSING_PROCESSOR
 from pulseloom.plans.common import replayed
 from pulseloom.sinks.activities import read_topic
@@ -48,6 +56,12 @@ def ensemble_bayes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream(spark, data_dir, BAYES)
 
 
+def ensemble_batchwise_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vote per user and batch under batch-by-batch alignment, to compare with earlier results."""
+    settings = EnsembleSettings(VOTING, ALL_TOPICS, models=data_dir)
+    return replay_batchwise(spark, table_location(data_dir, "ensemble_messages"), settings)
+
+
 def ensemble_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every mode and summarise, per activity, the messages that each one published."""
 

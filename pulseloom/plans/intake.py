@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.execution import materialize
 from pulseloom.jobs.collectors import collect_envelopes, collect_flat, store_payloads
 from pulseloom.operators import buffers, counters, envelope, flat
 from pulseloom.operators.timer import timer_flushes, with_flush
@@ -116,4 +115,4 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps, calories and distance per band and day."""
     events = envelope.kept_events(checked_envelopes(spark, data_dir))
-    return counters.daily_gains(materialize(counters.counter_readings(events)))
+    return counters.daily_gains(counters.counter_readings(events))

@@ -16,29 +16,33 @@ from pyspark.sql import functions as F
 
 from pulseloom import storage
 
-_EMPTY_STEP = "%00"
-
-# Spark hides names that begin with a dot or underscore, and decompresses files by their suffix.
-_MISLEADING = re.compile(r"^[._]|\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$)")
+# Marks text that escaping added: an empty step of a path, or a suffix.
+_ADDED = "%FF"
+_SUFFIX = ".json"
 
 
 def escape_path(path: str) -> str:
-    """Make a relative path safe to store: it stays inside its folder and Spark can read it back."""
-    steps = [quote(step, safe="@+,") or _EMPTY_STEP for step in path.split("/")]
-    return "/".join(_MISLEADING.sub(lambda found: f"%{ord(found[0]):02X}", step) for step in steps)
+    """Turn any text into a relative path that stays inside its folder and that Spark can read back.
+
+    No step begins with a dot or underscore, which would hide it. Every file and no folder ends in
+    ``.json``, so the two cannot clash. Ordinary names of recordings are left as they are.
+    """
+    escaped = "/".join(quote(step, safe="@,") or _ADDED for step in path.split("/"))
+    escaped = re.sub(r"(?<![^/])[._]|\.(?=json/)", lambda found: f"%{ord(found[0]):02X}", escaped)
+    return escaped if escaped.endswith(_SUFFIX) else escaped + _ADDED + _SUFFIX
 
 
 def unescape_path(path: Column) -> Column:
     """Undo ``escape_path``."""
-    plain = F.replace(F.replace(path, F.lit(_EMPTY_STEP), F.lit("")), F.lit("+"), F.lit("%2B"))
-    return F.coalesce(F.try_url_decode(plain), path)
+    return F.coalesce(F.try_url_decode(F.regexp_replace(path, f"{_ADDED}({re.escape(_SUFFIX)})?", "")), path)
 
 
-def write_files(pieces: DataFrame, folder: str) -> None:
+def write_files(pieces: DataFrame, folder: str, *, escape: bool = True) -> None:
     """Write one file per ``file_path``, made of that path's ``text`` pieces in ``piece_no`` order.
 
     Pieces are streamed from a spilling sort, so no file has to fit in memory. A file appears only
-    when it is whole, and replaces an earlier one of the same name.
+    when it is whole, and replaces an earlier one of the same name. Turn ``escape`` off only for paths
+    that were read from a file system.
     """
     spark = pieces.sparkSession
     storage.make_folder(spark, folder)
@@ -47,7 +51,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for path, of_file in groupby(rows, key=itemgetter(0)):
-            with open_whole(root, escape_path(path)) as stream:
+            with open_whole(root, escape_path(path) if escape else path) as stream:
                 for _, text in of_file:
                     stream.write(text.encode())
         return iter(())

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable
 from itertools import takewhile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +32,13 @@ class Recordings:
             steps.append("*")
         self._depth = len(steps)
         self._fixed = len(list(takewhile(lambda step: not _WILDCARD.search(step), steps[:-1])))
-        self._tree = tree
+        self.tree = tree
         self._text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
 
     def files(self) -> DataFrame:
         """One row per ``file_path``. Empty files show up only here, since a scan skips them."""
-        listed = [(uri,) for uri in self._text.inputFiles()]
-        return self._named(self._text.sparkSession.createDataFrame(listed, "uri string"))
+        listed = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
+        return self._named(self._text.sparkSession.createDataFrame(listed))
 
     def lines(self, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
         """One row per ``file_path``, ``line_no`` (from 1) and ``line``.
@@ -57,7 +58,7 @@ class Recordings:
     def _named(self, rows: DataFrame) -> DataFrame:
         steps = F.split(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), "/")
         below = _decode_uri(F.array_join(F.slice(steps, self._fixed + 1, F.size(steps)), "/"))
-        if self._tree:
+        if self.tree:
             return rows.withColumn("file_path", unescape_path(below)).drop("uri")
         return rows.where(F.size(steps) == self._depth).withColumn("file_path", below).drop("uri")
 

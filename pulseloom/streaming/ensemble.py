@@ -36,7 +36,7 @@ class LiveEnsemble(StreamJob):
         super().__init__(spark, location)
         self.settings = settings
         self.ensemble = Ensemble(spark, settings)
-        self.alignment = LiveAlignment(settings.rules)
+        self.alignment = LiveAlignment(self.ensemble.rules)
 
     def process(self, rows: DataFrame, step: Step) -> None:
         ensemble = self.ensemble
