@@ -1,16 +1,18 @@
 """Control over when a plan runs: compute shared inputs once, and run independent writes together."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseloom import storage
 
 MAX_CONCURRENT_ACTIONS = 8
+BYTES_PER_TASK = 64 * 2**20
 
 Result = TypeVar("Result")
 
@@ -29,6 +31,16 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location).select(rows.columns)
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that later filters use their values.
+
+    After a plain projection the optimizer copies an expression into every filter that mentions it,
+    which would parse a text once per check. It does not look through a generator.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by key for work that is heavy per byte, which adaptive execution would pack into few tasks."""
     spark = rows.sparkSession
@@ -36,6 +48,12 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def packed(scan: DataFrame) -> DataFrame:
+    """Give a scan of many tiny files as many tasks as its bytes call for, but keep every core busy."""
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return scan.coalesce(max(scan.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the executors' cache for the length of a ``with`` block."""

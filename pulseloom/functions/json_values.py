@@ -5,34 +5,27 @@ checks depend on both. So a text is parsed once into a variant, and ``JsonObject
 members from it. A member of the wrong type reads as null; nothing here raises on bad data.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.execution import computed_once
+
 MEMBER_MAP = "map<string,variant>"
 
 _INTEGER = r"-?(0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_FRACTIONAL = "^(DECIMAL|DOUBLE)"
 _END_MARK = "end of the JSON text"
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that later filters use their values.
-
-    After a plain projection the optimizer copies an expression into every filter that mentions it,
-    which would parse a text once per check. It does not look through a generator.
-    """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def with_json(rows: DataFrame, text: Column | str, name: str, *, unwrap_lists: bool = False) -> DataFrame:
     """Add column ``name``: ``text`` as a variant, or null unless it is one standard JSON value.
 
-    With ``unwrap_lists``, a list stands for its first element.
+    With ``unwrap_lists``, a list stands for its first element. A repeated key keeps its last value,
+    for which Spark has only a session-wide switch; this turns it on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Parsing the text as the head of a list, with a mark
     # behind it, exposes anything that trails that value.
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
@@ -82,6 +75,19 @@ class JsonObject:
         """A member of any type as text; null if it is absent or null."""
         return F.expr(self._get(key, "string"))
 
+    def as_written(self, key: str, source: str) -> Column:
+        """Like ``text``, but a number keeps the spelling it has in column ``source``, the JSON text.
+
+        That text may also be a list that starts with the object. Parsing loses the spelling of
+        fractions, exponents and ``-0``, so only those are read again.
+        """
+        is_lossy = F.expr(
+            f"CASE {self._kind(key)} WHEN 'STRING' THEN false WHEN 'BIGINT' THEN {self._get(key, 'bigint')} = 0 "
+            f"ELSE {self._kind(key)} RLIKE '{_FRACTIONAL}' END"
+        )
+        spellings = [F.get_json_object(quote_numbers(source), f"{root}['{key}']") for root in ("$", "$[0]")]
+        return F.when(is_lossy, F.coalesce(*spellings)).otherwise(self.text(key))
+
     def string(self, key: str, min_length: int = 0) -> Column:
         """A JSON string of at least ``min_length`` characters."""
         # Any member converts to text, but only a string converts to bytes.
@@ -96,7 +102,7 @@ class JsonObject:
         """A number truncated toward zero, or a quoted integer, if it fits ``data_type``."""
         return F.expr(
             rf"""CASE WHEN {self._get(key, "string")} RLIKE r'^{_INTEGER}\z'
-                        OR {self._kind(key)} RLIKE '^(DECIMAL|DOUBLE)'
+                        OR {self._kind(key)} RLIKE '{_FRACTIONAL}'
                       THEN {self._get(key, data_type)} END"""
         )
 

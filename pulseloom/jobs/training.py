@@ -12,10 +12,10 @@ from pulseloom.models.fleet_forest import apply_forest, train_forest
 from pulseloom.models.forest import ForestScorer, filled_slots
 from pulseloom.models.forest_training import ForestSettings, fit_user_forests
 from pulseloom.models.motion import motion_windows, prediction_messages
+from pulseloom.operators.feeds import merge_feeds
 from pulseloom.operators.labels import with_labels
 from pulseloom.operators.predictions import MAIN_SENSORS
 from pulseloom.sinks.tables import Output
-from pulseloom.sources.tables import merge_feeds
 
 _TRAINING = "true_activity IS NOT NULL AND NOT held_out"
 _ANSWER_COLUMNS = ("user_id", "window_ms", "true_activity", "held_out", "activity")

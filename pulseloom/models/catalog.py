@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.sources.tables import merge_feeds
+from pulseloom.operators.feeds import merge_feeds
 
 
 def local_catalog(listing: DataFrame, folder: str = "/models") -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.activities import activity_name
+from pulseloom.operators.feeds import merge_feeds
 from pulseloom.operators.labels import with_labels
 from pulseloom.operators.predictions import VECTOR_WINDOW_MS
-from pulseloom.sources.tables import merge_feeds
 
 HOLD_OUT_EVERY = 5
 

@@ -8,7 +8,7 @@ rules with one join, without iteration.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.execution import materialize
+from pulseloom.execution import materialize, on_all_cores
 from pulseloom.functions.activities import ACTIVITIES
 from pulseloom.functions.values import is_finite
 from pulseloom.models.voting import elect
@@ -20,6 +20,9 @@ SLOT_COUNT = len(VECTOR_SLOTS)
 MISSING = len(ACTIVITIES)
 VALUE_COUNT = MISSING + 1
 
+# A large forest is scored in groves of this many trees, each in a task of its own.
+TREES_PER_GROVE = 16
+
 _HAS_CLASS = f"class_code BETWEEN 0 AND {len(ACTIVITIES) - 1}"
 
 
@@ -98,7 +101,8 @@ class ForestScorer:
             for slot in range(SLOT_COUNT)
         )
         leaves = leaf_rules(nodes).where(_HAS_CLASS)
-        self._leaves = materialize(leaves.selectExpr("user_id", "class_code", f"{admitted} AS admits"))
+        grove = f"tree_no div {TREES_PER_GROVE} AS grove"
+        self._leaves = materialize(leaves.selectExpr("user_id", grove, "class_code", f"{admitted} AS admits"))
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Add ``class_code``, ``activity``, ``votes``, ``trees`` (all votes cast) and ``n_tied``.
@@ -113,10 +117,11 @@ class ForestScorer:
         masked = vectors.withColumn("_values", F.expr(values))
         tallies = [f"_votes_{code}" for code in range(len(ACTIVITIES))]
         totals = {"votes": f"int(greatest({', '.join(tallies)}))", "trees": f"int({' + '.join(tallies)})"}
+        groves = self._leaves.select("user_id", "grove").distinct()
+        visits = masked.select("user_id", "_values").distinct().join(groves, "user_id")
         verdicts = (
-            masked.select("user_id", "_values")
-            .distinct()
-            .join(self._leaves, "user_id")
+            on_all_cores(visits, "user_id", "grove")
+            .join(self._leaves, ["user_id", "grove"])
             .where("_values & admits = _values")
             .groupBy("user_id", "_values")
             .agg(*[F.expr(f"count_if(class_code = {code}) AS {name}") for code, name in enumerate(tallies)])

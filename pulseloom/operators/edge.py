@@ -2,16 +2,13 @@
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.json_values import (
-    JsonObject,
-    computed_once,
-    quote_numbers,
-    with_json,
-)
+from pulseloom.execution import computed_once
+from pulseloom.functions.json_values import JsonObject, with_json
 from pulseloom.functions.sensors import SENSOR_ALIASES, sensor_name
 from pulseloom.functions.values import NOT_AVAILABLE, first_failure
 from pulseloom.registry import BAND_SENSORS, Field, SensorRegistry
@@ -78,11 +75,11 @@ def hub_records(
     A gateway does not judge values: all are passed on as text, numbers as they were written. An
     absent common field becomes ``NA``, while a null one stays null.
     """
-    written = JsonObject("_written")
-    measures = registry.read_columns("sensor", lambda field: written.text(field.key))
-    return with_json(messages, quote_numbers("payload"), written.column).select(
+    written = partial(PAYLOAD.as_written, source="payload")
+    measures = registry.read_columns("sensor", lambda field: written(field.key))
+    return with_json(messages, "payload", PAYLOAD.column).select(
         *keep,
-        *[_or_absent(written, written.text, key).alias(name) for name, key in COMMON_KEYS.items()],
+        *[_or_absent(written, key).alias(name) for name, key in COMMON_KEYS.items()],
         *[value.alias(name) for name, value in measures.items()],
         F.col("sensor").alias("topic"),
         F.lit(message_type).alias("iothub_msg_type"),
@@ -127,9 +124,9 @@ def check_raw_messages(parsed: DataFrame, registry: SensorRegistry) -> DataFrame
 
 
 def _common_columns() -> dict[str, Column]:
-    tags = {name: _or_absent(PAYLOAD, PAYLOAD.string, COMMON_KEYS[name]) for name in TAG_COLUMNS}
+    tags = {name: _or_absent(PAYLOAD.string, COMMON_KEYS[name]) for name in TAG_COLUMNS}
     return {**tags, "time_stamp": PAYLOAD.integer(COMMON_KEYS["time_stamp"])}
 
 
-def _or_absent(payload: JsonObject, read: Callable[[str], Column], key: str) -> Column:
-    return F.when(payload.has(key), read(key)).otherwise(NOT_AVAILABLE)
+def _or_absent(read: Callable[[str], Column], key: str) -> Column:
+    return F.when(PAYLOAD.has(key), read(key)).otherwise(NOT_AVAILABLE)

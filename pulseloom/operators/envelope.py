@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.json_values import JsonObject, computed_once, with_json
+from pulseloom.execution import computed_once
+from pulseloom.functions.json_values import JsonObject, with_json
 from pulseloom.functions.values import first_failure
 from pulseloom.operators.flat import MIN_NAME_LENGTH, REQUEST_COLUMNS, training_mode
 from pulseloom.registry import BAND_SENSORS, SensorRegistry

@@ -3,56 +3,75 @@
 Labelled intervals overlap, and some are left on for days. Joining moments to every interval that
 covers them would grow with the square of a user's activity, so the intervals are first flattened
 into steps, and moments then look up the step in force.
+
+To flatten them, each interval is cut into aligned blocks of 2**level ms, at most two per level. A
+moment lies in exactly one block of each level, so finding its intervals is an equi-join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.execution import materialize
 from pulseloom.functions.activities import ACTIVITIES, activity_code, activity_name
 from pulseloom.operators.asof import asof_join
 
+# Blocks from this level up, about nine minutes, are resolved once for all the moments in them.
+_COARSE_LEVEL = 19
+_TOP_LEVEL = 62
+
+_BLOCK = ["user_id", "level", "block"]
+
 
 def label_steps(labels: DataFrame) -> DataFrame:
     """One row per user and ``time_stamp`` at which an interval starts or ends.
 
     ``true_activity`` holds from then on: that of the covering interval entered last, or null. Only
     intervals with an exact class name and a start before their end count.
-
-    Each interval is covered with aligned blocks whose lengths are powers of two, at most two per
-    length. A moment lies in one block of each length, so finding its intervals is an equi-join.
     """
     intervals = (
-        labels.where(F.col("activity").isin(*ACTIVITIES))
-        .where("user_id IS NOT NULL AND start_ms < end_ms AND end_ms > 0")
-        .withColumns({"start_ms": F.expr("greatest(start_ms, 0)"), "code": activity_code("activity")})
-        .withColumn("top", F.expr("length(bin(end_ms - start_ms)) - 1"))
+        labels.withColumns({"start_ms": F.expr("IF(start_ms < 0, 0, start_ms)"), "code": activity_code("activity")})
+        .where("user_id IS NOT NULL AND start_ms < end_ms")
+        .where(F.col("activity").isin(*ACTIVITIES))
     )
-    top = intervals.agg(F.max("top")).first()[0] or 0
-    blocks = (
-        intervals.selectExpr("*", "explode(sequence(0, top)) AS level")
-        .selectExpr("*", "shiftright(start_ms - 1, level) + 1 AS low", "shiftright(end_ms, level) AS high")
-        .where("low < high")
-        .selectExpr(
-            "*",
-            "explode(array(IF(low % 2 = 1, low, NULL), IF(high % 2 = 1, high - 1, NULL))) AS block",
-        )
-        .where("block IS NOT NULL")
-        .groupBy("user_id", "level", "block")
-        .agg(F.max("label_id").alias("label_id"), F.max_by("code", "label_id").alias("code"))
-    )
-    return (
-        intervals.selectExpr("user_id", "explode(array(start_ms, end_ms)) AS time_stamp")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, {top})) AS level")
-        .withColumn("block", F.expr("shiftright(time_stamp, level)"))
-        .join(blocks, ["user_id", "level", "block"], "left")
-        .groupBy("user_id", "time_stamp")
-        .agg(activity_name(F.max_by("code", "label_id")).alias("true_activity"))
+    blocks = _blocks(intervals)
+    borders = intervals.selectExpr("user_id", "explode(array(start_ms, end_ms)) AS time_stamp")
+
+    coarse_block = f"shiftright(time_stamp, {_COARSE_LEVEL})"
+    coarse_starts = borders.withColumn("time_stamp", F.expr(f"shiftleft({coarse_block}, {_COARSE_LEVEL})"))
+    coarse = _last_covering(coarse_starts, blocks, _COARSE_LEVEL, _TOP_LEVEL).selectExpr(
+        "user_id", f"{_COARSE_LEVEL} AS level", f"{coarse_block} AS block", "label_id", "code"
     )
+    resolved = blocks.where(f"level < {_COARSE_LEVEL}").unionByName(coarse)
+    steps = _last_covering(borders, resolved, 0, _COARSE_LEVEL)
+    return steps.select("user_id", "time_stamp", activity_name("code").alias("true_activity"))
 
 
 def with_labels(rows: DataFrame, labels: DataFrame, moment: str = "time_stamp") -> DataFrame:
     """Add ``true_activity``: the user's label at column ``moment``, or null."""
-    steps = materialize(label_steps(labels).withColumnRenamed("time_stamp", moment))
+    steps = label_steps(labels).withColumnRenamed("time_stamp", moment)
     return asof_join(rows, steps, ["user_id"], "current", on=moment).drop(f"matched_{moment}")
+
+
+def _blocks(intervals: DataFrame) -> DataFrame:
+    """The largest aligned blocks that fit each interval, and each block's last label."""
+    unpaired = "array(IF(low % 2 = 1, low, NULL), IF(high % 2 = 1, high - 1, NULL))"
+    pieces = (
+        intervals.selectExpr("*", "explode(sequence(0, length(bin(end_ms - start_ms)) - 1)) AS level")
+        .selectExpr("*", "shiftright(start_ms - 1, level) + 1 AS low", "shiftright(end_ms, level) AS high")
+        .selectExpr("*", f"explode({unpaired}) AS block")
+        .where("low < high AND block IS NOT NULL")
+    )
+    return _last_label(pieces, _BLOCK)
+
+
+def _last_covering(moments: DataFrame, blocks: DataFrame, lowest: int, highest: int) -> DataFrame:
+    """Each distinct moment with the last label among its blocks of the given levels."""
+    probes = (
+        moments.distinct()
+        .selectExpr("*", f"explode(sequence({lowest}, {highest})) AS level")
+        .selectExpr("*", "shiftright(time_stamp, level) AS block")
+    )
+    return _last_label(probes.join(blocks, _BLOCK, "left"), ["user_id", "time_stamp"])
+
+
+def _last_label(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(keys).agg(F.max("label_id").alias("label_id"), F.max_by("code", "label_id").alias("code"))

@@ -1,10 +1,11 @@
 """Messages on the classifier and control topics. Works on tables and streams alike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.execution import computed_once
 from pulseloom.functions.activities import activity_code, activity_name
-from pulseloom.functions.json_values import JsonObject, computed_once, with_json
+from pulseloom.functions.json_values import JsonObject, with_json
 from pulseloom.functions.sensors import sensor_of
 from pulseloom.functions.times import HOUR_MS, span_start
 
@@ -39,7 +40,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
             "time_stamp": _MESSAGE.integer("time_stamp"),
             "control_msg": _MESSAGE.string("control_msg"),
             "query_id": _MESSAGE.string("query_id"),
-            "_result": _result_text(),
+            "_result": _MESSAGE.as_written("result", "payload"),
         },
     )
     coded = computed_once(fields, {"result_code": activity_code("_result")})
@@ -111,11 +112,3 @@ def hourly_census(classified: DataFrame) -> DataFrame:
     """Count messages per topic, hour of arrival and kind."""
     hour = span_start("received_ms", HOUR_MS).alias("hour_ms")
     return classified.groupBy("topic", hour, "kind").agg(F.count("*").alias("messages"))
-
-
-def _result_text() -> Column:
-    # A code is judged by its spelling, which parsing loses for numbers such as -0 and 1e0.
-    spelt = F.expr(r"""regexp_extract(payload, r'"result"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)""")
-    text, kind = _MESSAGE.text("result"), _MESSAGE.kind("result")
-    is_lossy = (kind == "DOUBLE") | ((kind != "STRING") & (text == "0"))
-    return F.when(is_lossy & (spelt.try_cast("double") == text.try_cast("double")), spelt).otherwise(text)

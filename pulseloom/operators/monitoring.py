@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pulseloom.functions.sensors import sensor_family
 from pulseloom.functions.times import DAY_MS, HOUR_MS, SECOND_MS, duration_text, span_start
 from pulseloom.functions.values import NOT_AVAILABLE
+from pulseloom.operators.feeds import merge_feeds
 from pulseloom.operators.flat import REQUEST_REASONS
 from pulseloom.operators.vitals import CLOCK_TOLERANCE_MS, PERCENTILE_ACCURACY
 from pulseloom.schemas import ACCEPTED
-from pulseloom.sources.tables import merge_feeds
 
 # Sketches of 2**14 entries count exactly up to that many ids, and within about 1 percent beyond.
 SKETCH_BITS = 14

@@ -8,13 +8,14 @@ from pulseloom.jobs.ensemble import as_new_events
 from pulseloom.jobs.loads import AnswerTable, daily_loads
 from pulseloom.operators import episodes
 from pulseloom.operators.control import FUSING_PROCESSOR
+from pulseloom.operators.feeds import merge_feeds
 from pulseloom.operators.metrics import activity_posts
 from pulseloom.plans.common import scratch_output
 from pulseloom.plans.models import fused_activities
 from pulseloom.sinks import activities as sinks
 from pulseloom.sinks.posting import folder_sender, post
 from pulseloom.sinks.tables import Output
-from pulseloom.sources.tables import load, merge_feeds
+from pulseloom.sources.tables import load
 from pulseloom.storage import work_folder
 
 

@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.execution import run_together
-from pulseloom.jobs.ensemble import (
-    ALGORITHMS,
-    BAYES,
-    FOREST,
-    VOTING,
-    EnsembleSettings,
-    replay_batchwise,
-    run_ensemble,
-)
+from pulseloom.jobs.ensemble import ALGORITHMS, BAYES, FOREST, VOTING, EnsembleSettings, replay_batchwise, run_ensemble
 from pulseloom.operators.control import FUSING_PROCESSOR
+from pulseloom.operators.feeds import merge_feeds
 from pulseloom.plans.common import replayed
 from pulseloom.sinks.activities import read_topic
-from pulseloom.sources.tables import merge_feeds, table_location
+from pulseloom.sources.tables import table_location
 from pulseloom.sources.topics import ALL_TOPICS
 from pulseloom.storage import work_folder
 from pulseloom.streaming.ensemble import LiveEnsemble

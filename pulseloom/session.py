@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,13 +11,16 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A JSON object that repeats a key keeps the last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams store intermediate rows in every micro-batch; this removes them once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # A micro-batch of the ensemble generates more classes than the default cache of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def get_session(name: str = "pulseloom") -> SparkSession:
     """Return a session whose master, size and shared folder come from ``spark-submit``."""
@@ -28,6 +32,7 @@ def local_session(cores: int | str = "*", memory: str = "4g", partitions: int =
     local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("pulseloom")
@@ -36,15 +41,16 @@ def local_session(cores: int | str = "*", memory: str = "4g", partitions: int =
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Change settings of the session for the length of a ``with`` block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

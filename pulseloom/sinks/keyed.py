@@ -22,6 +22,8 @@ class KeyedTable:
     must be one writer at a time.
     """
 
+    COMPACTION_CHECK_LOADS = 32
+
     def __init__(
         self,
         spark: SparkSession,
@@ -44,6 +46,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and overwrite known ones, creating the table if need be."""
         self._write(rows, "changes")
+        if self._is_worth_compacting():
+            self.compact()
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet, and leave the stored rows alone."""
@@ -55,12 +59,23 @@ class KeyedTable:
 
     def _stored(self) -> DataFrame:
         schema = f"{self.schema}, load_no bigint"
+        loads = self._live_loads()
+        return self.spark.read.schema(schema).parquet(*loads) if loads else empty_table(self.spark, schema)
+
+    def _live_loads(self) -> list[str]:
+        """The complete folders from the latest snapshot on."""
         marks = storage.matching(self.spark, f"{self.location}/*/_SUCCESS")
         loads = [mark.removesuffix("/_SUCCESS") for mark in marks]
-        if not loads:
-            return empty_table(self.spark, schema)
-        start = max((i for i, load in enumerate(loads) if load.endswith("-snapshot")), default=0)
-        return self.spark.read.schema(schema).parquet(*loads[start:])
+        snapshots = [place for place, load in enumerate(loads) if load.endswith("-snapshot")]
+        return loads[max(snapshots, default=0) :]
+
+    def _is_worth_compacting(self) -> bool:
+        """Waiting until the changes outweigh the base keeps all rewriting in proportion to the loads."""
+        loads = self._live_loads()
+        if len(loads) % self.COMPACTION_CHECK_LOADS:
+            return False
+        base, *changes = (storage.byte_size(self.spark, load) for load in loads)
+        return sum(changes) >= base
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         begun = storage.matching(self.spark, f"{self.location}/[0-9]*-*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.execution import run_together
-from pulseloom.sources.tables import merge_feeds
+from pulseloom.operators.feeds import merge_feeds
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom import storage
+from pulseloom.execution import packed
 from pulseloom.operators.numbering import number_runs
-from pulseloom.sinks.files import unescape_path
+from pulseloom.paths import unescape_path
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?/"
 _WILDCARD = re.compile(r"[*?\[{]")
@@ -47,7 +48,7 @@ class Recordings:
         in blocks by many tasks; its lines are numbered from the blocks' line counts. The scan runs
         once and is stored, along with any columns that ``parse`` adds to each line.
         """
-        scanned = self._text.selectExpr(
+        scanned = packed(self._text).selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
             "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line",

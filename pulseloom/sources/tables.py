@@ -1,7 +1,5 @@
 """Parquet tables, read whole or as streams, always with a declared schema."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -54,8 +52,3 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields]
     return spark.range(0).selectExpr(*nulls).limit(0)
-
-
-def merge_feeds(*feeds: DataFrame) -> DataFrame:
-    """Put tables or streams together, keeping repeats. A column that a feed lacks is null."""
-    return reduce(lambda merged, feed: merged.unionByName(feed, allowMissingColumns=True), feeds)

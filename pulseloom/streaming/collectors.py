@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pulseloom import schemas
 from pulseloom.execution import materialize
 from pulseloom.operators import buffers, envelope, flat
+from pulseloom.operators.feeds import merge_feeds
 from pulseloom.operators.routing import vital_routes, with_target_table
 from pulseloom.operators.timer import timer_flushes, with_flush
-from pulseloom.sources.tables import merge_feeds
 from pulseloom.streaming.base import Step, StreamJob
 
 _READING_SCHEMA = (

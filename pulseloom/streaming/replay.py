@@ -7,11 +7,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom import storage
+from pulseloom.session import with_settings
 from pulseloom.sources.tables import read_messages, read_stream, read_table
 from pulseloom.streaming.base import StreamJob
 
 # A micro-batch of a replay holds about this much stored data for each core of the cluster.
-BATCH_BYTES_PER_CORE = 256 * 2**20
+BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 def replay(job: StreamJob, archive: str, *, min_batches: int = 3, since_ms: int | None = None) -> None:
@@ -25,9 +26,12 @@ def replay(job: StreamJob, archive: str, *, min_batches: int = 3, since_ms: int
     slices = _cut_into_slices(spark, archive, job.input_schema, f"{folder}/waiting", min_batches, since_ms)
     landing = f"{folder}/landed"
     storage.make_folder(spark, landing)
+    # Batches are sized by the number of cores, so their shuffles and state are too.
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     halfway = math.ceil(len(slices) / 2)
     for run in filter(None, (slices[:halfway], slices[halfway:])):
-        query = job.start(read_stream(spark, landing, job.input_schema, recursiveFileLookup=True))
+        with with_settings(spark, per_core):
+            query = job.start(read_stream(spark, landing, job.input_schema, recursiveFileLookup=True))
         try:
             for piece in run:
                 storage.move(spark, piece, f"{landing}/{_slice_no(piece)}")

@@ -94,9 +94,9 @@ class WearSessions(StreamJob):
         """Add the sessions that the watermark has not closed, from the query's state store."""
         with self.final_step() as step:
             if step.output.batch > 0:
-                still_open = self.spark.read.format("statestore").load(self.checkpoint).select("value.*")
+                state = self.spark.read.load(self.checkpoint, "statestore", batchId=step.output.batch - 1)
                 names = ["min AS start_ms", "max AS end_ms", "count AS messages"]
-                step.write_table("sessions", still_open.selectExpr("user_id", "device_id", *names))
+                step.write_table("sessions", state.select("value.*").selectExpr("user_id", "device_id", *names))
 
     def result(self) -> DataFrame:
         """One row per session, with its number of distinct messages."""

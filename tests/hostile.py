@@ -104,7 +104,8 @@ class _Maker(random.Random):
         for number in self.ids(700):
             topic = self.choice(["iot_band_heartRate", "iot_band_rrInterval", "iot_band_uv"])
             reading = self.reading() | _present({"eventId": self.choice(["e1", *ODD_NAMES])})
-            reading = {key: value for key, value in reading.items() if value not in ([1], {"a": 1}, 1e30)}
+            # DuckDB spells exponents its own way, so it cannot vouch for numbers passed on as written.
+            reading = {key: value for key, value in reading.items() if value != 1e30}
             yield number, self.choice("aab"), topic, self.moment(), self.damaged(json.dumps(reading))
 
     def hub_readings(self):

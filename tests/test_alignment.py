@@ -28,6 +28,10 @@ def anchor_of_each_tick(held: dict) -> list[int]:
     return [max((at for at in slowest if at < tick), default=min(slowest)) for tick in ticks]
 
 
+def each_once(anchors: list[int]) -> list[int]:
+    return sorted(set(anchors))
+
+
 def until_stall(anchors: list[int]) -> list[int]:
     repeats = [place for place in range(1, len(anchors)) if anchors[place] == anchors[place - 1]]
     return anchors[: repeats[0] + 1] if repeats else anchors
@@ -61,7 +65,8 @@ def test_worked_examples(spark):
         "no barometer": PLAIN | {"barometer": []},
     }
     found = defaultdict(list)
-    for user, anchor, _, at in rows_of(align(answers(spark, users), RULES), "user_id", "anchor_ms", "sensor", "time_stamp"):
+    picks = align(answers(spark, users), RULES)
+    for user, anchor, _, at in rows_of(picks, "user_id", "anchor_ms", "sensor", "time_stamp"):
         found[user, anchor].append(at)
     assert found == {
         ("plain", 1050): [1040, 1050, 1070],
@@ -74,10 +79,12 @@ def test_worked_examples(spark):
     }
 
 
-@pytest.mark.parametrize(("operator", "choose"), [(align, lambda each: sorted(set(each))), (align_until_stall, until_stall)])
+@pytest.mark.parametrize(("operator", "choose"), [(align, each_once), (align_until_stall, until_stall)])
 def test_alignment_equals_listing_every_tick(spark, operator, choose):
     users = random_users(1)
-    expected = [(user, *pick) for user, held in users.items() for pick in picks_at(choose(anchor_of_each_tick(held)), held)]
+    expected = [
+        (user, *pick) for user, held in users.items() for pick in picks_at(choose(anchor_of_each_tick(held)), held)
+    ]
     found = operator(answers(spark, users), RULES)
     assert_same_rows(rows_of(found, "user_id", "round_no", "anchor_ms", "sensor", "time_stamp"), expected)
 

@@ -56,7 +56,8 @@ def test_a_subscription_ignores_spaces_and_adds_the_control_topic(spark):
 
 
 def test_kafka_records_become_topic_messages(spark):
-    assert kafka_options("host:1", "a; b", "control") == {"kafka.bootstrap.servers": "host:1", "subscribe": "a,b,control"}
+    options = kafka_options("host:1", "a; b", "control")
+    assert options == {"kafka.bootstrap.servers": "host:1", "subscribe": "a,b,control"}
     at = datetime.datetime.fromtimestamp(2, datetime.UTC)
     records = spark.createDataFrame(
         [("a", 0, 0, at, b"{}"), ("a", 0, 1, at, None), ("a", 1, 0, at, b""), ("b", 0, 0, at, b"")],

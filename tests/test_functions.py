@@ -1,7 +1,6 @@
 """Column expressions and the sensor registry. The broken JSON texts are made up for the tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from pulseloom.functions import activities, sensors, times, values
 from pulseloom.functions.json_values import JsonObject, quote_numbers, to_message, with_json
@@ -22,7 +21,7 @@ def evaluate(spark, kind: str, inputs, *columns) -> dict:
 def test_only_one_standard_json_object_is_an_object(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": {"b": [1, null]}}']
     bad = [None, "", "null", "[{}]", '"{}"', "{", "{} x", "{}{}", "{}]", "{},{}", "{'a': 1}", '{"a": 1,}']
-    bad += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "{a: 1}", "﻿{}", '{"a": 1} // note']
+    bad += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "{a: 1}", "\ufeff{}", '{"a": 1} // note']
     assert evaluate(spark, "string", good + bad, DOC.exists()) == {text: text in good for text in good + bad}
 
 
@@ -57,6 +56,16 @@ def test_an_absent_key_differs_from_a_null_one(spark):
     assert evaluate(spark, "string", expected, DOC.has("k"), DOC.size()) == expected
 
 
+def test_a_repeated_key_keeps_its_last_value(spark):
+    expected = {'{"k": 1, "k": 2, "extra": {"a": 1, "a": 1}}': 2}
+    assert evaluate(spark, "string", expected, DOC.integer("k")) == expected
+
+
+def test_members_can_be_read_as_written(spark):
+    expected = {f'{{"in": {{"k": 7.0}}, "k": {text}}}': text for text in ("72.50", "1E3", "-0", "72", "true", "[1]")}
+    assert evaluate(spark, "string", expected, DOC.as_written("k", "v")) == expected
+
+
 def test_quoting_keeps_the_spelling_of_numbers_and_leaves_strings_alone(spark):
     long_text = "x1\\\\" * 50_000
     text = f'{{"a": 72.50, "b1": "2 \\" 3", "c": [-1E+2, true], "d": "{long_text}", "e": 0}}'

@@ -58,7 +58,7 @@ def test_naive_bayes_equals_mllib(spark):
     labelled = bayes.feature_rows(table(spark, FUSED, rows)).withColumn(
         "activity", F.expr("IF(gyroscope_index = 0 AND time_stamp % 7 > 0, 'SITTING', 'WALKING')")
     )
-    examples = labelled.select(array_to_vector("features").alias("features"), alphabetical_index("activity").alias("label"))
+    examples = labelled.withColumns({"features": array_to_vector("features"), "label": alphabetical_index("activity")})
     model = NaiveBayes(smoothing=0.5).fit(examples)
     expected = zip(["SITTING", "WALKING"], model.pi.toArray().tolist(), model.theta.toArray().tolist())
     assert_same_rows(rows_of(bayes_training.fit(labelled, 0.5), "activity", "log_prior", "log_theta"), expected)
@@ -74,7 +74,8 @@ def test_a_tree_is_followed_to_the_greatest_possible_depth(spark):
 @pytest.mark.parametrize("train", [jobs.train_user_forests, jobs.train_shared_forest])
 def test_forests_ignore_held_out_labels_and_partitioning(spark, tmp_path, train):
     rng = random.Random(4)
-    windows = [(user, at, at, *rng.choices([0, 1, 2, None], k=7)) for user in "ab" for at in range(10_000, 10**6, 10_000)]
+    starts = range(10_000, 1_000_000, 10_000)
+    windows = [(user, at, at, *rng.choices([0, 1, 2, None], k=7)) for user in "ab" for at in starts]
 
     def answers(held_out_label: str, partitions: int) -> list[tuple]:
         labels = [
@@ -116,7 +117,8 @@ def test_sensor_classifiers_beat_guessing_and_feed_the_ensemble(spark, large_fle
         assert advantage([row for row in answers if row[1] == sensor]) >= 0.25
 
     lines = spark.read.text(str(tmp_path / "predictions"))
-    parsed = predictions_of(classify_messages(lines.selectExpr("0 AS message_id", "0 AS received_ms", "value AS payload")))
+    messages = lines.selectExpr("0 AS message_id", "0 AS received_ms", "value AS payload")
+    parsed = predictions_of(classify_messages(messages))
     assert rows_of(parsed, "user_id", "sensor", "time_stamp", "result_label") == [(*row[:3], row[6]) for row in answers]
     assert rows_of(jobs.train_sensor_classifiers(events.repartition(7), str(tmp_path))) == answers
 

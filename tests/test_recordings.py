@@ -88,7 +88,8 @@ def test_replay_follows_file_names_and_leaves_nested_timestamps_alone(spark, tmp
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
-    files = [(name, "x") for name in ("../out.json", "/root.json", "_hidden", "a//b", "100%+.gz", "", "_hidden/x.json", "_hidden/x.json/y")]
+    names = ["../out.json", "/root.json", "a//b", "100%+.gz", "", "_hidden", "_hidden/x.json", "_hidden/x.json/y"]
+    files = [(name, "x") for name in names]
     source = unpack_archive(table(spark, schemas.RECORDING_ARCHIVE, files), str(tmp_path / "in"))
     assert [entry.name for entry in tmp_path.iterdir()] == ["in"]
     assert rows_of(source.lines(), "file_path", "line") == sorted(files)
@@ -96,7 +97,8 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
 
 def test_backfill_adds_only_what_is_missing_and_can_be_repeated(spark, tmp_path):
     def line(at: int, value: float) -> str:
-        return json.dumps({"eventtype": "rrinterval", "userid": "uu", "deviceid": "dd", "timestamp": at, "interval": value})
+        common = {"eventtype": "rrinterval", "userid": "uu", "deviceid": "dd"}
+        return json.dumps(common | {"timestamp": at, "interval": value})
 
     (tmp_path / "r.json").write_text("\n".join([line(1, 0.1), line(2, 0.2), "junk", line(2, 0.3)]))
     vitals = VitalsTable(spark, str(tmp_path / "vitals"))

@@ -62,11 +62,20 @@ def test_compaction_keeps_the_rows_and_retires_earlier_loads(spark, keyed):
     assert earlier.isdisjoint(keyed.read().inputFiles())
 
 
+def test_a_table_compacts_itself_once_changes_pile_up(spark, keyed):
+    keyed.COMPACTION_CHECK_LOADS = 3
+    for version in range(3):
+        keyed.upsert(table(spark, VERSIONED, [("a", version, "x")]))
+    assert all("-snapshot/" in file for file in keyed.read().inputFiles())
+    assert rows_of(keyed.read()) == [("a", 2, "x")]
+
+
 def test_each_route_holds_only_its_own_columns(spark, tmp_path):
     rows = table(spark, "target string, a int, b int", [("one", 1, 2), ("two", 3, 4), ("none", 5, 6)])
     for _ in range(2):
         Output(str(tmp_path)).write_routes(rows, "target", {"one": ["a"], "two": ["b"], "empty": ["a"]})
-    assert [rows_of(spark.read.parquet(str(tmp_path / name))) for name in ("one", "two", "empty")] == [[(1,)], [(4,)], []]
+    stored = {folder.name: rows_of(spark.read.parquet(str(folder))) for folder in tmp_path.iterdir()}
+    assert stored == {"one": [(1,)], "two": [(4,)], "empty": []}
 
 
 def test_a_failing_sink_neither_blocks_nor_duplicates_the_others(spark, tmp_path, activities):
@@ -100,7 +109,8 @@ def test_refused_posts_are_recorded_and_not_retried(spark, tmp_path):
 
 
 def test_points_are_posted_in_bounded_arrays(spark, tmp_path):
-    moments = table(spark, "user_id string, time_stamp bigint, activity string", [("u", n, "WALKING") for n in range(5)])
+    rows = [("u", at, "WALKING") for at in range(5)]
+    moments = table(spark, "user_id string, time_stamp bigint, activity string", rows)
     assert post(activity_posts(moments, size=2), folder_sender(spark, str(tmp_path))).collect() == []
     bodies = json_lines(tmp_path)
     assert sorted([point["timestamp"] for point in body] for body in bodies) == [[0, 1], [2, 3], [4]]

@@ -118,7 +118,8 @@ def test_timer_equals_following_it_request_by_request(spark, periods_per_span):
 def test_a_moment_takes_the_covering_label_entered_last(spark):
     rng = random.Random(3)
     starts = [rng.randrange(-5, 400) for _ in range(40)]
-    labels = [(n, "u", at, at + rng.randrange(-2, 33), rng.choice([*ACTIVITIES, "NONE"])) for n, at in enumerate(starts)]
+    names = [*ACTIVITIES, "NONE"]
+    labels = [(n, "u", at, at + rng.randrange(-2, 33), rng.choice(names)) for n, at in enumerate(starts)]
     labels += [(-1, "u", 380, 2**63 - 1, "SITTING"), (99, "u", 0, None, "WALKING"), (98, "other", 0, 999, "WALKING")]
 
     def label(at: int) -> str | None:
