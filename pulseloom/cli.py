@@ -11,7 +11,6 @@ from pulseloom.jobs import collectors, edge, recordings
 from pulseloom.jobs.ensemble import ALGORITHMS, EnsembleSettings, run_ensemble
 from pulseloom.operators.buffers import ENVELOPE_FLUSH_MS, FLAT_FLUSH_MS
 from pulseloom.session import get_session
-from pulseloom.sinks.posting import folder_sender
 from pulseloom.sources.recordings import Recordings
 from pulseloom.sources.tables import read_stream
 from pulseloom.streaming import vitals
@@ -62,9 +61,11 @@ def _parser() -> argparse.ArgumentParser:
             )
         return sub
 
+    sender = {"metavar": "MODULE:NAME", "type": pkgutil.resolve_name, "help": "posts the outbox to the hub"}
+
     sub = command("flat-collector", _flat_collector)
     sub.add_argument("--period-ms", type=int, default=FLAT_FLUSH_MS)
-    sub.add_argument("--sender", metavar="MODULE:NAME", help="posts to the hub; by default they go to a folder")
+    sub.add_argument("--sender", **sender)
 
     sub = command("envelope-collector", _envelope_collector)
     sub.add_argument("--period-ms", type=int, default=ENVELOPE_FLUSH_MS)
@@ -75,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("forward", _forward, follows=True)
     sub.add_argument("--topics", default=edge.ForwarderSettings.topics)
     sub.add_argument("--sensors", default=edge.ForwarderSettings.sensors)
+    sub.add_argument("--sender", **sender)
 
     for name, run in (("rebase", _rebase), ("replay-order", _replay_order)):
         command(name, run).add_argument("--now-ms", type=int, default=time.time_ns() // 10**6)
@@ -93,11 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _flat_collector(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check flat posts and forward their readings to the hub."""
-    if options.sender:
-        sender = pkgutil.resolve_name(options.sender)
-    else:
-        sender = folder_sender(spark, f"{options.output}/posted")
-    collectors.collect_flat(spark, options.source, options.output, sender, period_ms=options.period_ms)
+    collectors.collect_flat(spark, options.source, options.output, options.sender, period_ms=options.period_ms)
 
 
 def _envelope_collector(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,7 +115,7 @@ def _raw_writer(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _forward(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forward edge messages in batches by count."""
-    settings = edge.ForwarderSettings(options.topics, options.sensors)
+    settings = edge.ForwarderSettings(options.topics, options.sensors, sender=options.sender)
     if options.follow is None:
         edge.forward(spark, options.source, options.output, settings)
     else:

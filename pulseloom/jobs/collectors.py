@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from pulseloom import schemas
 from pulseloom.execution import materialize, materialize_by, run_together
-from pulseloom.functions.json_values import to_message
 from pulseloom.operators import buffers, envelope, flat
 from pulseloom.operators.timer import with_closing_flush
 from pulseloom.registry import BAND_SENSORS, SensorRegistry
-from pulseloom.sinks.posting import Sender, post
+from pulseloom.sinks.posting import Sender, send_through_outbox
 from pulseloom.sinks.tables import Output
 from pulseloom.sources.tables import read_messages
 
@@ -18,7 +17,7 @@ def collect_flat(
     spark: SparkSession,
     source: str,
     output: str,
-    sender: Sender,
+    sender: Sender | None = None,
     *,
     period_ms: int = buffers.FLAT_FLUSH_MS,
     event_id: str = "collector",
@@ -27,7 +26,7 @@ def collect_flat(
     """Check flat posts, forward their readings to the hub flush by flush, and return the outbox.
 
     Writes ``outbox`` (one JSON message per reading), ``quarantine``, ``flushes`` (what each flush
-    held) and ``refused`` (the posts that the hub did not acknowledge).
+    held) and, with a sender, ``refused`` (the posts that the hub did not acknowledge).
     """
     out = Output(output)
     requests = read_messages(spark, source, schemas.REQUESTS)
@@ -36,14 +35,12 @@ def collect_flat(
     messages = buffers.in_flushes(readings, period_ms).sortWithinPartitions(
         *buffers.BUFFER_KEY, *schemas.REQUEST_ORDER
     )
-    posts = messages.select("request_id", "device_id", to_message(*flat.READING_COLUMNS).alias("body"))
     outbox, *_ = run_together(
         spark,
         [
-            lambda: out.write_messages("outbox", messages),
+            lambda: send_through_outbox(messages, out, sender),
             lambda: out.write_table("quarantine", flat.rejected_requests(checked)),
             lambda: out.write_table("flushes", buffers.buffer_counts(readings, period_ms)),
-            lambda: out.write_table("refused", post(posts, sender)),
         ],
     )
     return outbox

@@ -1,6 +1,6 @@
 """Jobs over the sensor topics of the edge sites."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pulseloom.operators import edge
 from pulseloom.operators.batching import BATCH_LIMITS, count_batches
 from pulseloom.operators.metrics import measurement_points
 from pulseloom.registry import SensorRegistry
+from pulseloom.sinks.posting import Sender, send_through_outbox
 from pulseloom.sinks.tables import Output
 from pulseloom.sources.tables import read_messages
 from pulseloom.sources.topics import split_names, subscribe
@@ -26,6 +27,7 @@ class ForwarderSettings:
         limits: Each sensor's batch size.
         registry: The fields that are passed on for each sensor.
         message_type: Tells the hub which kind of sender a message is from.
+        sender: Posts the outbox to the hub. Without one, messages only reach the outbox.
     """
 
     topics: str = "iot_band_heartRate; iot_band_rrInterval"
@@ -33,12 +35,18 @@ class ForwarderSettings:
     limits: Mapping[str, int] = field(default_factory=BATCH_LIMITS.copy)
     registry: SensorRegistry = edge.GATEWAY_SENSORS
     message_type: str = "edge"
+    sender: Sender | None = None
 
     def select(self, parsed: DataFrame) -> DataFrame:
         """The messages to forward, with only the columns that wait in a buffer."""
         chosen = edge.select_sensors(parsed, split_names(self.sensors))
         return chosen.select("message_id", "gateway", "received_ms", "sensor", "payload")
 
+    def send(self, released: DataFrame, keep: Sequence[str], output: Output) -> DataFrame:
+        """Rename the fields of released messages, beside the columns in ``keep``, and pass them on."""
+        records = edge.hub_records(released, keep, self.message_type, self.registry)
+        return send_through_outbox(records, output, self.sender)
+
 
 def forward(
     spark: SparkSession, source: str, output: str, settings: ForwarderSettings = ForwarderSettings()
@@ -53,10 +61,7 @@ def forward(
 
     def write_outbox() -> DataFrame:
         sent = count_batches(settings.select(parsed), ["gateway"], settings.limits).where("released")
-        keep = ["message_id", "gateway", "batch_no"]
-        return out.write_messages(
-            "outbox", edge.hub_records(sent, keep, settings.message_type, settings.registry)
-        )
+        return settings.send(sent, ["message_id", "gateway", "batch_no"], out)
 
     outbox, _ = run_together(
         spark, [write_outbox, lambda: out.write_table("quarantine", edge.unreadable_messages(parsed))]

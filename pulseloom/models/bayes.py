@@ -23,6 +23,11 @@ SET_POSITIONS = tuple(f"{CLASS_COUNT * slot} + {name}" for slot, name in enumera
 SCORE_DECIMALS = 9
 
 
+def comparable(score: str) -> str:
+    """SQL for a score in whole units of its last compared decimal, which is far cheaper than ``round``."""
+    return f"rint(({score}) * 1e{SCORE_DECIMALS})"
+
+
 def encode_answers(fused: DataFrame) -> DataFrame:
     """Replace the three answers with their indexes, and count the missing ones as ``imputed``.
 
@@ -75,7 +80,7 @@ class BayesScorer:
             terms = [f"{model}.log_prior", *(f"{model}.log_theta[{at}]" for at in SET_POSITIONS)]
             score = " + ".join(terms)
             ranked.append(
-                f"struct(round({score}, {SCORE_DECIMALS}) AS rounded, {-place} AS precedence, "
+                f"struct({comparable(score)} AS rounded, {-place} AS precedence, "
                 f"{score} AS log_score, {model}.activity AS activity)"
             )
         return (

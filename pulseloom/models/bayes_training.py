@@ -7,7 +7,8 @@ different days or folds are simply added or subtracted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.models.bayes import FEATURE_TESTS, INDEX_COLUMNS, SCORE_DECIMALS, SET_POSITIONS
+from pulseloom.execution import materialize
+from pulseloom.models.bayes import FEATURE_TESTS, INDEX_COLUMNS, SET_POSITIONS, comparable
 from pulseloom.operators.labels import with_labels
 
 ALPHAS = (0.1, 1.0, 10.0)
@@ -69,7 +70,7 @@ def cross_validate(
     """
     fold = F.expr(f"int(pmod(time_stamp div {block_ms}, {folds}))").alias("fold")
     cases = rows.groupBy("user_id", fold, *INDEX_COLUMNS, "activity").agg(F.count("*").alias("n"))
-    cases = cases.repartition("user_id")
+    cases = materialize(cases)
 
     counts = ", ".join(f"sum(IF({test}, n, 0))" for test in FEATURE_TESTS)
     models = (
@@ -83,7 +84,7 @@ def cross_validate(
         _log_prior("c.size", "total", "size(classes)", "alpha"),
         *(_log_weight(f"c.counts[{at}]", "c.size", "alpha") for at in SET_POSITIONS),
     ]
-    loss = f"-round({' + '.join(terms)}, {SCORE_DECIMALS})"
+    loss = "-" + comparable(" + ".join(terms))
     predicted = f"array_min(transform(classes, c -> struct({loss} AS loss, c.activity AS name))).name"
     rank = "row_number() OVER (PARTITION BY user_id ORDER BY correct DESC, alpha)"
     return (

@@ -1,8 +1,8 @@
-"""Alignment as the first generation of the ensemble did it, one micro-batch at a time.
+"""Alignment one micro-batch at a time, for comparison with results that were published that way.
 
-That processor took the origin and the slowest sensor anew from whatever its buffer held, stopped at
-the first stall, and kept the rest for the next batch. Its picks depend on every earlier batch, so
-there is no closed form and a history has to be walked.
+Each batch takes the origin and the slowest sensor anew from whatever the buffer holds, stops at the
+first stall, and leaves the rest to the next batch. Its picks depend on every earlier batch, so there
+is no closed form and a history has to be walked.
 
 Users are walked side by side, and a long history is cut into chunks that are walked side by side
 too. A chunk first starts from an empty buffer, and is walked again whenever the chunk before it

@@ -11,7 +11,7 @@ from pulseloom.operators.series import along_series, span_of
 STRAY_CHARACTERS = "nul"
 
 # A long file is handled in parts of this many lines.
-LINES_PER_PART = 500_000
+LINES_PER_PART = 50_000
 
 _TIMESTAMP_MEMBER = r'([{,]\s*"timestamp"\s*:\s*)-?[0-9]+'
 

@@ -9,11 +9,10 @@ from pulseloom.jobs.loads import AnswerTable, daily_loads
 from pulseloom.operators import episodes
 from pulseloom.operators.control import FUSING_PROCESSOR
 from pulseloom.operators.feeds import merge_feeds
-from pulseloom.operators.metrics import activity_posts
 from pulseloom.plans.common import scratch_output
 from pulseloom.plans.models import fused_activities
 from pulseloom.sinks import activities as sinks
-from pulseloom.sinks.posting import folder_sender, post
+from pulseloom.sinks.posting import folder_sender
 from pulseloom.sinks.tables import Output
 from pulseloom.sources.tables import load
 from pulseloom.storage import work_folder
@@ -32,10 +31,8 @@ def daily_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_post_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts in which activities reach the metric store. Here they are sent to a folder."""
     output = scratch_output(spark, "metric-posts")
-    posts = output.write_table("posts", activity_posts(fused_activities(spark, data_dir)))
-    sender = folder_sender(spark, output.place("posted"))
-    output.write_table("refused", post(posts.select("user_id", "post_no", "body"), sender))
-    return posts
+    post_points = sinks.metric_store_sink(folder_sender(spark, output.place("posted")))
+    return post_points(fused_activities(spark, data_dir), output)
 
 
 def activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.execution import run_together
 from pulseloom.functions.json_values import to_message
-from pulseloom.operators.metrics import activity_points
+from pulseloom.operators.metrics import POINTS_PER_POST, activity_points, activity_posts
 from pulseloom.sinks.keyed import KeyedTable
+from pulseloom.sinks.posting import Sender, post
 from pulseloom.sinks.tables import Output
 
 log = logging.getLogger(__name__)
@@ -70,6 +71,17 @@ def write_metrics(activities: DataFrame, output: Output) -> None:
     output.write_messages("metrics", activity_points(activities))
 
 
+def metric_store_sink(sender: Sender, points_per_post: int = POINTS_PER_POST) -> Sink:
+    """Return a sink that posts arrays of points. It keeps them in ``posts`` and the failures in ``refused``."""
+
+    def write(activities: DataFrame, output: Output) -> DataFrame:
+        posts = output.write_table("posts", activity_posts(activities, points_per_post))
+        output.write_table("refused", post(posts.select("user_id", "post_no", "body"), sender))
+        return posts
+
+    return write
+
+
 def kafka_sink(servers: str, topic: str) -> Sink:
     """Return a sink that publishes to Kafka, at least once. Needs Spark's Kafka connector."""
 

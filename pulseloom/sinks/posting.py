@@ -1,15 +1,16 @@
 """Posting messages to an outside service through a sender that the caller supplies."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom import storage
 from pulseloom.schemas import ACCEPTED
 from pulseloom.sinks.files import open_whole
+from pulseloom.sinks.tables import Output
 
 # Sends one body and returns the status code of the answer, or None after a timeout.
 Send = Callable[[str], int | None]
@@ -39,13 +40,25 @@ def post(messages: DataFrame, sender: Sender) -> DataFrame:
     return messages.mapInArrow(send_all, f"{columns}, status_code int, error string")
 
 
+def send_through_outbox(messages: DataFrame, output: Output, sender: Sender | None) -> DataFrame:
+    """Write one JSON message per row to ``outbox``, and return the outbox.
+
+    With a sender, the stored messages are then posted, and those it did not accept go to ``refused``.
+    """
+    outbox = output.write_messages("outbox", messages)
+    if sender is not None:
+        bodies = messages.sparkSession.read.text(output.place("outbox")).toDF("body")
+        output.write_table("refused", post(bodies, sender))
+    return outbox
+
+
 def folder_sender(spark: SparkSession, folder: str) -> Sender:
     """Return a sender for dry runs: it accepts every body and writes it as a line of a file."""
     root = storage.qualify(spark, folder)
 
     @contextmanager
     def connect() -> Iterator[Send]:
-        with open_whole(root, f"posts-{TaskContext.get().partitionId():05d}.json") as stream:
+        with open_whole(root, f"posts-{uuid.uuid4().hex}.json") as stream:
 
             def send(body: str) -> int:
                 stream.write(f"{body}\n".encode())

@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 from pulseloom import schemas, storage
 
-# Below this size per core, a Parquet table has too few row groups to keep every core busy.
+# Between these sizes a Parquet table is worth all cores, but has too few row groups to occupy them.
+SPREAD_ABOVE_BYTES = 256 * 2**10
 SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
 
 
@@ -37,7 +38,7 @@ def read_messages(spark: SparkSession, location: str, schema: StructType | str)
     """
     messages = read_table(spark, location, schema)
     cores = spark.sparkContext.defaultParallelism
-    if storage.byte_size(spark, location) < cores * SPREAD_BELOW_BYTES_PER_CORE:
+    if SPREAD_ABOVE_BYTES < storage.byte_size(spark, location) < cores * SPREAD_BELOW_BYTES_PER_CORE:
         return messages.repartition(cores, messages.columns[0])
     return messages
 

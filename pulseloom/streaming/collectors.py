@@ -11,6 +11,7 @@ from pulseloom.operators import buffers, envelope, flat
 from pulseloom.operators.feeds import merge_feeds
 from pulseloom.operators.routing import vital_routes, with_target_table
 from pulseloom.operators.timer import timer_flushes, with_flush
+from pulseloom.sinks.posting import Sender, send_through_outbox
 from pulseloom.streaming.base import Step, StreamJob
 
 _READING_SCHEMA = (
@@ -68,8 +69,11 @@ class TimedForwarder(StreamJob):
 
     input_schema = schemas.REQUESTS
 
-    def __init__(self, spark: SparkSession, location: str, period_ms: int = buffers.FLAT_FLUSH_MS):
+    def __init__(
+        self, spark: SparkSession, location: str, sender: Sender | None = None, period_ms: int = buffers.FLAT_FLUSH_MS
+    ):
         super().__init__(spark, location)
+        self.sender = sender
         self.period_ms = period_ms
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ class TimedForwarder(StreamJob):
             "* EXCEPT (body, reason, opened_ms)", "flushed_ms - received_ms AS waited_ms"
         )
         pending = batched.where("flushed_ms IS NULL AND (reason IS NULL OR received_ms = opened_ms)")
-        step.write_messages("outbox", flushed)
+        step.defer(lambda: send_through_outbox(flushed, step.output, self.sender))
         step.carry("buffer", pending.select(pool.columns))
 
     def result(self) -> DataFrame:

@@ -37,7 +37,7 @@ class EdgeForwarder(StreamJob):
             "*", "max(received_ms) OVER (PARTITION BY gateway, sensor, batch_no) AS released_ms"
         )
         keep = ["message_id", "gateway", "batch_no", "batch_position", "released_ms"]
-        step.write_messages("outbox", edge.hub_records(released, keep, settings.message_type, settings.registry))
+        step.defer(lambda: settings.send(released, keep, step.output))
         waiting = open_buffers(batched).drop("sent").withColumnRenamed("released", "sent")
         step.carry("buffers", waiting.select(arrived.columns))
 

@@ -12,6 +12,9 @@ from pulseloom.sinks.keyed import KeyedTable
 from pulseloom.sinks.vitals import VitalsTable
 from pulseloom.streaming.base import Step, StreamJob
 
+# A batch without data could only act on the watermark, which the next one with data does as well.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class VitalsKeeper(StreamJob):
     """Keeps the duplicate-free ``vitals`` table. A revision wins however late it comes."""
@@ -67,7 +70,7 @@ class WearSessions(StreamJob):
     input_schema = schemas.HUB_READINGS
 
     # Merging before the shuffle turns a busy band's readings into a few sessions per task.
-    spark_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    spark_settings = _NO_IDLE_BATCHES | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(self, spark: SparkSession, location: str, gap_ms: int = MINUTE_MS):
         super().__init__(spark, location)
@@ -112,9 +115,7 @@ class RollingHeartRate(StreamJob):
 
     input_schema = schemas.HUB_READINGS
     output_mode = "update"
-
-    # A batch without data could only evict state, which the next one with data does as well.
-    spark_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    spark_settings = _NO_IDLE_BATCHES
 
     def __init__(
         self, spark: SparkSession, location: str, length_ms: int = MINUTE_MS, slide_ms: int = 10 * SECOND_MS

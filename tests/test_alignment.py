@@ -8,7 +8,9 @@ import pytest
 from pulseloom.models.voting import EQUAL_WEIGHTS, vote_per_anchor
 from pulseloom.operators.alignment import AlignmentRules, align, align_until_stall, find_anchors
 from pulseloom.operators.batchwise import align_batchwise
-from tests.support import assert_same_rows, rows_of, table
+from pulseloom.plans import sql
+from pulseloom.plans.ensemble import ensemble_batchwise_replay
+from tests.support import ask_duckdb, assert_same_rows, rows_of, table
 
 MAIN = ("accelerometer", "barometer", "gyroscope")
 RULES = AlignmentRules(window_ms=100, span_ms=130)
@@ -20,11 +22,11 @@ def answers(spark, users: dict):
     return table(spark, "user_id string, sensor string, time_stamp bigint, event_id string, result_code int", rows)
 
 
-def anchor_of_each_tick(held: dict) -> list[int]:
+def anchor_of_each_tick(held: dict, window_ms: int = 100) -> list[int]:
     if not all(held.get(name) for name in MAIN):
         return []
     slowest = min((held[name] for name in MAIN), key=len)
-    ticks = range(min(held["accelerometer"]) + 100, max(slowest) + 1, 100)
+    ticks = range(min(held["accelerometer"]) + window_ms, max(slowest) + 1, window_ms)
     return [max((at for at in slowest if at < tick), default=min(slowest)) for tick in ticks]
 
 
@@ -47,6 +49,23 @@ def picks_at(anchors: list[int], held: dict) -> list[tuple]:
     return picks
 
 
+def walk(rows: list[tuple], window_ms: int) -> list[tuple]:
+    """Align batch by batch; a row is arrival, id, batch, user, sensor, time and class code."""
+    made, buffers = [], defaultdict(lambda: defaultdict(dict))
+    for batch, user in sorted({row[2:4] for row in rows}):
+        held = buffers[user]
+        for row in sorted(row for row in rows if row[2:4] == (batch, user)):
+            held[row[4]][row[5]] = row[6]
+        anchors = until_stall(anchor_of_each_tick(held, window_ms))
+        picks = picks_at(anchors, held)
+        made += [(user, batch, anchor, name, at, held[name][at]) for _, anchor, name, at in picks]
+        used_up = {name: anchor for _, anchor, name, _ in picks}
+        used_up |= {name: max(anchors, default=0) for name in held if name not in MAIN}
+        for name, anchor in used_up.items():
+            held[name] = {at: code for at, code in held[name].items() if at > anchor}
+    return made
+
+
 def random_users(seed: int) -> dict:
     rng = random.Random(seed)
     grid = range(10, 1_200, 10)
@@ -105,23 +124,26 @@ def test_batchwise_alignment_equals_one_long_walk(spark, rows_per_chunk):
         sensor = rng.choice([*MAIN * 4, "uv"])
         rows.append((arrival, number, arrival // 150 * 150, rng.choice("aabc"), sensor, at, rng.randrange(4)))
 
-    expected, buffers = [], defaultdict(lambda: defaultdict(dict))
-    for batch, user in sorted({row[2:4] for row in rows}):
-        held = buffers[user]
-        for row in sorted(row for row in rows if row[2:4] == (batch, user)):
-            held[row[4]][row[5]] = row[6]
-        anchors = until_stall(anchor_of_each_tick(held))
-        picks = picks_at(anchors, held)
-        expected += [(user, batch, anchor, name, at, held[name][at]) for _, anchor, name, at in picks]
-        used_up = {name: anchor for _, anchor, name, _ in picks} | {"uv": max(anchors, default=0)}
-        for name, anchor in used_up.items():
-            held[name] = {at: code for at, code in held[name].items() if at > anchor}
-
     schema = (
         "received_ms bigint, message_id bigint, batch_ms bigint, user_id string, sensor string, "
         "time_stamp bigint, result_code int"
     )
-    assert_same_rows(rows_of(align_batchwise(table(spark, schema, rows), RULES, rows_per_chunk)), expected)
+    assert_same_rows(rows_of(align_batchwise(table(spark, schema, rows), RULES, rows_per_chunk)), walk(rows, 100))
+
+
+def test_the_batchwise_replay_votes_once_per_user_and_batch(spark, hostile_fleet):
+    columns = "received_ms, message_id, batch_ms, user_id, sensor, time_stamp, result_code"
+    _, rows = ask_duckdb(hostile_fleet, f"SELECT {columns} FROM ({sql.statement('served_answers')})")
+    ballots = defaultdict(list)
+    for user, batch, *_, code in walk(rows, 10_000):
+        ballots[user, batch].append(code)
+    expected = [
+        (*key, len(codes), "WALKING" if codes.count(1) > codes.count(0) else "SITTING")
+        for key, codes in ballots.items()
+    ]
+    verdicts = ensemble_batchwise_replay(spark, hostile_fleet)
+    assert expected
+    assert_same_rows(rows_of(verdicts, "user_id", "batch_ms", "picks", "activity"), expected)
 
 
 def test_weights_belong_to_classes_and_ties_go_to_the_lowest_code(spark):

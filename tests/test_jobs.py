@@ -1,5 +1,6 @@
 """The batch jobs and the command line: what they leave in their output folders."""
 
+import json
 from collections import Counter
 from contextlib import nullcontext
 
@@ -12,6 +13,7 @@ from pulseloom.jobs.edge import ForwarderSettings, forward
 from pulseloom.jobs.ensemble import EnsembleSettings, run_ensemble
 from pulseloom.registry import BAND_SENSORS
 from pulseloom.sinks.activities import activity_table
+from pulseloom.sinks.posting import folder_sender
 from tests.support import assert_same_rows, json_lines, rows_of, stated_rows, write_parquet
 
 
@@ -31,7 +33,8 @@ def test_the_flat_collector_accounts_for_every_request_once(spark, hostile_fleet
     assert sorted([(sent["request_id"],) for sent in outbox] + rejected) == rows_of(stored(spark, source), "request_id")
     assert sum(count for (count,) in rows_of(stored(spark, tmp_path / "flushes"), "readings")) == len(outbox)
     refused = sorted((sent["request_id"], 503) for sent in outbox if sent["event_type"] == "skintemperature")
-    assert rows_of(stored(spark, tmp_path / "refused"), "request_id", "status_code") == refused
+    answers = rows_of(stored(spark, tmp_path / "refused"), "body", "status_code")
+    assert sorted((json.loads(body)["request_id"], code) for body, code in answers) == refused
 
 
 def test_a_rerun_of_the_envelope_collector_replaces_its_report(spark, hostile_fleet, tmp_path):
@@ -63,8 +66,11 @@ def test_the_forwarder_passes_values_on_as_written(spark, tmp_path):
     payloads = ['{"eventtype": " HeartRate\\t", "userid": null, "timestamp": 1.0E3, "rate": 72.50}', '{"event']
     rows = [(number, "g", "pulse", 1, payload) for number, payload in enumerate(payloads)]
     source = write_parquet(tmp_path / "in.parquet", schemas.EDGE_MESSAGES, rows)
-    forward(spark, source, str(tmp_path), ForwarderSettings(" pulse ; other", "heartRate;", {"heartrate": 1}))
+    sender = folder_sender(spark, str(tmp_path / "hub"))
+    settings = ForwarderSettings(" pulse ; other", "heartRate;", {"heartrate": 1}, sender=sender)
+    forward(spark, source, str(tmp_path), settings)
     (message,) = json_lines(tmp_path / "outbox")
+    assert json_lines(tmp_path / "hub") == [message]
     expected = {"event_type": " HeartRate\t", "user_id": None, "device_id": "NA", "time_stamp": "1.0E3"}
     assert message.items() >= (expected | {"rate": "72.50", "quality": None, "topic": "heartrate"}).items()
     assert rows_of(stored(spark, tmp_path / "quarantine"), "payload") == [('{"event',)]

@@ -30,6 +30,11 @@ FUSED = "user_id string, time_stamp bigint, accelerometer string, gyroscope stri
 VECTORS = "user_id string, window_ms bigint, last_time_stamp bigint, " + ", ".join(f"{s} int" for s in VECTOR_SLOTS)
 
 
+@pytest.fixture(params=["medium_fleet", "hostile_fleet"])
+def fleet(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def advantage(answers: list[tuple]) -> float:
     """Held-out accuracy less that of the commonest training label; rows end in label, held out, answer."""
     labelled = [row[-3:] for row in answers if row[-3]]
@@ -123,10 +128,35 @@ def test_sensor_classifiers_beat_guessing_and_feed_the_ensemble(spark, large_fle
     assert rows_of(jobs.train_sensor_classifiers(events.repartition(7), str(tmp_path))) == answers
 
 
-@pytest.mark.parametrize("size", [0, 150])
-def test_reliability_equals_iterating_over_every_moment(spark, size):
-    rng = random.Random(6)
-    rows = [("u", at, *rng.choices([*ACTIVITIES, None], [6, 3, 1, 1, 3], k=3), at % 9 == 0) for at in range(size)]
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (training.forest_fit_per_user, "labelled_vectors"),
+        (training.forest_fit_shared, "labelled_vectors"),
+        (training.sensor_classifier_job, "motion_windows"),
+    ],
+)
+def test_training_on_hostile_tables_answers_every_window(spark, hostile_fleet, query, statement):
+    answers, windows = rows_of(query(spark, hostile_fleet)), stated_rows(hostile_fleet, statement)
+    if query is training.forest_fit_per_user:
+        windows = [row for row in windows if row[2]]
+    assert [row[:-1] for row in answers] == windows
+    assert {row[-1] for row in answers} <= set(ACTIVITIES)
+
+
+@pytest.mark.parametrize(("labels", "answer"), [([], None), ([(1, "u", 0, 20_000, "WALKING_UP")], "WALKING_UP")])
+def test_the_shared_forest_copes_with_one_training_row_or_none(spark, tmp_path, labels, answer):
+    vectors = table(spark, VECTORS, [("u", at, at, code, *[None] * 6) for at, code in [(10_000, 1), (30_000, 2)]])
+    answered = jobs.train_shared_forest(vectors, table(spark, schemas.ACTIVITY_LABELS, labels), str(tmp_path))
+    assert rows_of(answered, "activity") == [(answer,)] * 2
+
+
+def test_reliability_without_moments_is_uniform(spark):
+    assert rows_of(estimate_reliability(table(spark, FUSED, [])), "prior", "probability") == [(0.25, 0.25)] * 48
+
+
+def test_reliability_equals_iterating_over_every_moment(spark, hostile_fleet):
+    rows = stated_rows(hostile_fleet, "fused_sensor_rows")
     items = [row[2:5] for row in rows if not row[5] and row[2:5].count(None) < 2]
     weights = [{name: item.count(name) for name in ACTIVITIES} for item in items]
     for _ in range(10):
@@ -142,7 +172,7 @@ def test_reliability_equals_iterating_over_every_moment(spark, size):
             for item in items
         ]
     expected = [(MAIN_SENSORS[slot], name, answer, prior[name], p) for (slot, name, answer), p in chance.items()]
-    assert_same_rows(rows_of(estimate_reliability(table(spark, FUSED, rows))), expected)
+    assert_same_rows(rows_of(training.sensor_reliability(spark, hostile_fleet)), expected)
 
 
 def test_novelty_is_judged_per_patient_and_by_the_fleet_for_newcomers(spark):
@@ -159,9 +189,9 @@ def test_novelty_is_judged_per_patient_and_by_the_fleet_for_newcomers(spark):
     ]
 
 
-def test_the_novelty_stream_equals_checking_every_reading(spark, medium_fleet):
-    ((split,),) = ask_duckdb(medium_fleet, "SELECT (min(received_ms) + max(received_ms)) // 2 FROM hub_readings")[1]
-    readings = sorted(set(stated_rows(medium_fleet, "usable_vitals")), key=lambda row: (row[5], row[4]))
+def test_the_novelty_stream_equals_checking_every_reading(spark, fleet):
+    ((split,),) = ask_duckdb(fleet, "SELECT (min(received_ms) + max(received_ms)) // 2 FROM hub_readings")[1]
+    readings = sorted(set(stated_rows(fleet, "usable_vitals")), key=lambda row: (row[5], row[4]))
     steps = {"heartrate": 1, "rrinterval": 0.01, "skintemperature": 0.1}
     bars = defaultdict(list)
     for (user, _, kind, _), value in {row[:4]: row[6] for row in readings if row[5] < split}.items():
@@ -178,17 +208,17 @@ def test_the_novelty_stream_equals_checking_every_reading(spark, medium_fleet):
         low, high = ranges.get((user, kind), ranges[None, kind])
         if received_ms >= split and not low <= value <= high:
             expected.append((message_id, low, high))
-    alerts = vitals.novelty_detector_job(spark, medium_fleet)
+    alerts = vitals.novelty_detector_job(spark, fleet)
     assert expected
     assert_same_rows(rows_of(alerts, "message_id", "usual_low", "usual_high"), expected)
 
 
-def test_vital_percentiles_are_within_their_rank_error(spark, medium_fleet):
+def test_vital_percentiles_are_within_their_rank_error(spark, fleet):
     groups = defaultdict(list)
-    for row in set(stated_rows(medium_fleet, "usable_vitals")):
+    for row in set(stated_rows(fleet, "usable_vitals")):
         mode = (row[8] or "na").lower()
         groups[row[2], "none" if mode == "na" else mode].append(row[6])
-    found = rows_of(vitals.vitals_percentiles(spark, medium_fleet))
+    found = rows_of(vitals.vitals_percentiles(spark, fleet))
     assert {row[:2]: row[2] for row in found} == {key: len(values) for key, values in groups.items()}
     for row in found:
         assert_percentiles(groups[row[:2]], dict(zip((0.05, 0.5, 0.95), row[3:])))
@@ -203,6 +233,17 @@ def test_delay_percentiles_are_within_their_rank_error(spark, hostile_fleet):
         assert_percentiles(delays, dict(zip((0.5, 0.9, 0.99), row[4:])))
 
 
+def test_a_small_fleet_is_counted_exactly(spark, fleet):
+    _, rows = ask_duckdb(fleet, "SELECT received_ms // 86400000, user_id, device_id FROM hub_readings")
+
+    def distinct(day: int, days: int) -> list[int]:
+        return [len({row[place] for row in rows if 0 <= day - row[0] < days} - {None, "NA"}) for place in (1, 2)]
+
+    per_day = Counter(row[0] for row in rows)
+    expected = [(day * 86_400_000, count, *distinct(day, 1), *distinct(day, 7)) for day, count in per_day.items()]
+    assert_same_rows(rows_of(monitoring.active_fleet_estimate(spark, fleet)), expected)
+
+
 def test_fleet_estimates_are_close_and_ignore_repeats(spark):
     day = 86_400_000
     readings = spark.range(200_000).selectExpr(

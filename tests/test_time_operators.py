@@ -4,11 +4,13 @@ import random
 from itertools import groupby
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pulseloom import schemas
 from pulseloom.functions.activities import ACTIVITIES
-from pulseloom.operators.asof import asof_join
+from pulseloom.operators.asof import asof_join, with_neighbours
 from pulseloom.operators.batching import batch_summaries, count_batches
 from pulseloom.operators.episodes import episodes
 from pulseloom.operators.labels import with_labels
@@ -20,6 +22,7 @@ from pulseloom.session import with_settings
 from tests.support import assert_same_rows, rows_of, table
 
 REQUESTS = "collector string, received_ms bigint, request_id bigint"
+TIMES = st.integers(-20, 40)
 
 
 @pytest.mark.parametrize("span_ms", [1, 7, 10_000])
@@ -58,6 +61,20 @@ def test_asof_directions_and_their_edges(spark, direction, matches, span_ms):
     assert rows_of(asof_join(probes, candidates, ["k"], direction, "t", span_ms)) == expected
 
 
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(series=st.lists(st.tuples(st.lists(TIMES), st.sets(TIMES)), min_size=25, max_size=40))
+def test_neighbours_equal_a_search_of_all_candidates(spark, series):
+    probes = table(spark, "k int, t bigint", [(key, at) for key, (asked, _) in enumerate(series) for at in asked])
+    offers = table(spark, "k int, t bigint", [(key, at) for key, (_, known) in enumerate(series) for at in known])
+    expected = [
+        (key, at, max((t for t in known if t < at), default=None), min((t for t in known if t >= at), default=None))
+        for key, (asked, known) in enumerate(series)
+        for at in asked
+    ]
+    found = with_neighbours(probes, offers, ["k"], "t", span_ms=5)
+    assert_same_rows(rows_of(found, "k", "t", "before.t", "after.t"), expected)
+
+
 def test_asof_refuses_an_unknown_direction(spark):
     with pytest.raises(ValueError, match="sideways"):
         asof_join(spark.range(1), spark.range(1), ["id"], "sideways")
