@@ -16,8 +16,9 @@ MAX_STEPS = 1_000
 
 FENCE = 3.0
 
-# A very steady history still allows this many steps between the quartiles.
-MIN_SPREAD_STEPS = 5
+# The least number of steps assumed between the quartiles. Without it, a patient who was only ever
+# measured at rest would raise an alert by standing up.
+MIN_SPREAD_STEPS = {"heartrate": 12, "rrinterval": 12, "skintemperature": 5}
 
 # With fewer readings than this, a patient is compared with the fleet.
 MIN_READINGS = 30
@@ -29,10 +30,10 @@ def learn_ranges(vitals: DataFrame, min_readings: int = MIN_READINGS, fence: flo
     Readings are reduced to a histogram of at most ``MAX_STEPS`` bars per user and type, from which
     the quartiles follow.
     """
-    step = "CASE event_type " + " ".join(f"WHEN '{n}' THEN {s}D" for n, s in RESOLUTION.items()) + " END"
+    step = _by_type(RESOLUTION)
     bar = F.expr(f"int(least(greatest(measure / {step}, 0), {MAX_STEPS}) + 0.5)")
     of_series = "PARTITION BY user_id, event_type"
-    spread = f"{fence}D * greatest(q3 - q1, {MIN_SPREAD_STEPS})"
+    spread = f"{fence}D * greatest(q3 - q1, {_by_type(MIN_SPREAD_STEPS)})"
     return (
         vitals.select(F.expr("explode(array(user_id, NULL))").alias("user_id"), "event_type", bar.alias("bar"))
         .groupBy("user_id", "event_type", "bar")
@@ -81,3 +82,8 @@ class NoveltyDetector:
                 "IF(measure < _usual[0], 'low', 'high') AS side",
             )
         )
+
+
+def _by_type(values: dict[str, float]) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {value}D" for name, value in values.items())
+    return f"CASE event_type {cases} END"

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pulseloom.execution import materialize
 from pulseloom.operators.asof import with_neighbours
 from pulseloom.operators.predictions import MAIN_SENSORS, PREDICTION_KEY
-from pulseloom.operators.series import SPAN_MS, along_series, span_of
+from pulseloom.operators.series import SPAN_MS, along_series, in_spans
 
-_PICK_COLUMNS = (*PREDICTION_KEY, "event_id", "result_code")
-_PROBE_COLUMNS = ("user_id", "anchor_ms", "explode(sensors) AS sensor", "round_no", "previous_anchor_ms")
+_ANSWER_COLUMNS = (*PREDICTION_KEY, "event_id", "result_code")
+_SENSOR_KEY = ["user_id", "sensor"]
+_SPAN_KEY = ["_span", *_SENSOR_KEY]
 
 
 @dataclass(frozen=True)
@@ -52,80 +53,99 @@ class AlignmentRules:
         return f"(greatest({time} - origin_ms, 0) div {self.window_ms})"
 
 
-def find_anchors(latest: DataFrame, rules: AlignmentRules = AlignmentRules()) -> DataFrame:
+STANDARD_RULES = AlignmentRules()
+
+
+def align(latest: DataFrame, rules: AlignmentRules = STANDARD_RULES) -> DataFrame:
+    """Align whole histories. Each anchor is used once, and alignment goes on after a stall."""
+    answers = materialize(latest.select(*_ANSWER_COLUMNS))
+    return pick_at(find_anchors(answers, rules), answers, rules)
+
+
+def align_until_stall(latest: DataFrame, rules: AlignmentRules = STANDARD_RULES) -> DataFrame:
+    """Align each user up to their first stall, as a processor does within one batch.
+
+    The stalled anchor is served once more, marked ``stalled``. It has used up everything before it,
+    so each sensor then gives its earliest later answer.
+    """
+    answers = materialize(latest.select(*_ANSWER_COLUMNS))
+    anchors = (
+        number_anchors(find_anchors(answers, rules), rules)
+        .where("previous_stall_ms IS NULL")
+        .withColumn("stalled", F.expr("explode(IF(ticks > 1, array(false, true), array(false)))"))
+    )
+    return pick_at(materialize(anchors), answers, rules, keep=("stalled",), moment="anchor_ms + int(stalled)")
+
+
+def find_anchors(latest: DataFrame, rules: AlignmentRules = STANDARD_RULES) -> DataFrame:
     """One row per user and anchor, from predictions that are unique per sensor and moment.
 
-    Columns: ``anchor_ms``, ``round_no`` (from 1), ``origin_ms``, ``anchor_sensor``, ``ticks`` (how
-    many it serves; two or more is a stall), ``earlier_stalls``, ``previous_anchor_ms``,
-    ``confirmed_ms`` (the answer that showed it to be an anchor) and the user's ``sensors``.
+    Columns: ``anchor_ms``, ``origin_ms``, ``anchor_sensor``, ``ticks`` (how many it serves; two or
+    more is a stall), ``confirmed_ms`` (the answer that showed it to be an anchor) and the user's
+    ``sensors``.
     """
-    span_key = ["user_id", "sensor", "span"]
-    answers = latest.select(*PREDICTION_KEY, span_of("time_stamp", rules.span_ms).alias("span"))
-    next_in_span = F.lead("time_stamp").over(Window.partitionBy(*span_key).orderBy("time_stamp"))
+    answers = in_spans(latest.select(*PREDICTION_KEY), _SENSOR_KEY, "time_stamp", rules.span_ms)
+    next_in_span = F.lead("time_stamp").over(Window.partitionBy(_SPAN_KEY).orderBy("time_stamp"))
     until_own = rules.ticks_until("time_stamp")
     until_next = rules.ticks_until("coalesce(next_ms, time_stamp)")
-    # The first answer also serves the ticks that came before it.
-    anchors = (
-        answers.join(_anchor_spans(answers, rules), span_key)
+    return (
+        answers.join(_anchor_spans(answers, rules), _SPAN_KEY)
         .withColumn("next_ms", F.coalesce(next_in_span, "next_span_ms"))
         .selectExpr(
             "user_id",
             "time_stamp AS anchor_ms",
             "origin_ms",
             "sensor AS anchor_sensor",
+            # The first answer also serves the ticks that came before it.
             f"{until_next} - IF(time_stamp = first_ms, 0, {until_own}) AS ticks",
             f"IF(time_stamp = first_ms AND {until_own} > 0, time_stamp, next_ms) AS confirmed_ms",
             "sensors",
         )
         .where("ticks > 0")
     )
-    numbered = along_series(
-        materialize(anchors),
+
+
+def number_anchors(anchors: DataFrame, rules: AlignmentRules = STANDARD_RULES) -> DataFrame:
+    """Add ``round_no``, from 1, and ``previous_stall_ms``, the user's latest stall before the anchor."""
+    return along_series(
+        anchors,
         ["user_id"],
         ["anchor_ms"],
-        previous={"previous_anchor_ms": F.col("anchor_ms")},
-        running={"round_no": F.lit(1), "stalls": F.expr("int(ticks > 1)")},
+        previous={"previous_stall_ms": F.expr("IF(ticks > 1, anchor_ms, NULL)")},
+        running={"round_no": F.lit(1)},
         span_ms=rules.span_ms,
     )
-    return numbered.withColumn("earlier_stalls", F.expr("stalls - int(ticks > 1)")).drop("stalls")
 
 
-def pick_at(anchors: DataFrame, latest: DataFrame, rules: AlignmentRules = AlignmentRules()) -> DataFrame:
+def pick_at(
+    anchors: DataFrame,
+    latest: DataFrame,
+    rules: AlignmentRules = STANDARD_RULES,
+    *,
+    keep: tuple[str, ...] = (),
+    moment: str = "anchor_ms",
+) -> DataFrame:
     """One row per anchor and sensor: the answer nearest to the anchor, ties going to the earlier.
 
-    Answers up to the previous anchor are gone, and a sensor with nothing at or after the anchor
-    gives no pick. A pick later than its anchor can be picked again.
-    """
-    probes = anchors.selectExpr(*_PROBE_COLUMNS, "anchor_ms AS time_stamp")
-    return _pick(probes, latest, rules)
-
-
-def align(latest: DataFrame, rules: AlignmentRules = AlignmentRules()) -> DataFrame:
-    """Align whole histories. Each anchor is used once, and alignment goes on after a stall."""
-    stored = materialize(latest.select(*_PICK_COLUMNS))
-    return pick_at(find_anchors(stored, rules), stored, rules)
-
-
-def align_until_stall(latest: DataFrame, rules: AlignmentRules = AlignmentRules()) -> DataFrame:
-    """Align each user up to their first stall, as a processor does within one batch.
-
-    The stalled anchor is served once more, marked ``stalled``. It has used up everything before it,
-    so each sensor then gives its earliest later answer.
+    Answers up to the previous anchor are gone, and a sensor with nothing at or after the anchor's
+    ``moment`` gives no pick. A pick later than its anchor can be picked again. Picks carry the
+    anchor's ``round_no`` and its columns in ``keep``.
     """
-    stored = materialize(latest.select(*_PICK_COLUMNS))
-    probes = (
-        find_anchors(stored, rules)
-        .where("earlier_stalls = 0")
-        .withColumn("stalled", F.expr("explode(IF(ticks > 1, array(false, true), array(false)))"))
-        .withColumns(
-            {
-                "round_no": F.expr("round_no + int(stalled)"),
-                "previous_anchor_ms": F.expr("IF(stalled, anchor_ms, previous_anchor_ms)"),
-            }
-        )
-        .selectExpr(*_PROBE_COLUMNS, "anchor_ms + int(stalled) AS time_stamp", "stalled")
+    probes = anchors.selectExpr("user_id", "anchor_ms", "explode(sensors) AS sensor", f"{moment} AS time_stamp", *keep)
+    around = with_neighbours(
+        probes,
+        latest.select(*_ANSWER_COLUMNS),
+        _SENSOR_KEY,
+        span_ms=rules.span_ms,
+        previous={"previous_anchor_ms": F.col("anchor_ms")},
+        running={"round_no": F.expr("int(anchor_ms IS NOT NULL)")},
     )
-    return _pick(probes, stored, rules)
+    wait = "after.time_stamp - anchor_ms"
+    is_answered = "after IS NOT NULL" if rules.timeout_ms is None else f"{wait} <= {rules.timeout_ms}"
+    is_unused = "(previous_anchor_ms IS NULL OR before.time_stamp > previous_anchor_ms)"
+    pick = f"IF({is_unused} AND anchor_ms - before.time_stamp <= {wait}, before, after)"
+    picked = around.where(is_answered).withColumn("pick", F.expr(pick))
+    return picked.select("user_id", "anchor_ms", "sensor", "round_no", "pick.*", *keep)
 
 
 def _anchor_spans(answers: DataFrame, rules: AlignmentRules) -> DataFrame:
@@ -137,16 +157,14 @@ def _anchor_spans(answers: DataFrame, rules: AlignmentRules) -> DataFrame:
     origin = F.when(sensor == rules.reference_sensor, F.col("first_ms"))
     missing = F.array_except(F.lit(list(rules.anchor_sensors)), "sensors")
     return (
-        answers.groupBy("user_id", "sensor", "span")
+        answers.groupBy(_SPAN_KEY)
         .agg(F.count("*").alias("answers"), F.min("time_stamp").alias("first_ms"))
         .repartition("user_id")
         .selectExpr(
-            "user_id",
-            "sensor",
-            "span",
+            *_SPAN_KEY,
             f"sum(answers) OVER ({of_sensor}) AS answers",
             f"min(first_ms) OVER ({of_sensor}) AS first_ms",
-            f"lead(first_ms) OVER ({of_sensor} ORDER BY span) AS next_span_ms",
+            f"lead(first_ms) OVER ({of_sensor} ORDER BY _span) AS next_span_ms",
         )
         .withColumns(
             {
@@ -157,14 +175,3 @@ def _anchor_spans(answers: DataFrame, rules: AlignmentRules) -> DataFrame:
         )
         .where(F.expr("sensor = slowest.sensor AND origin_ms IS NOT NULL") & (F.size(missing) == 0))
     )
-
-
-def _pick(probes: DataFrame, latest: DataFrame, rules: AlignmentRules) -> DataFrame:
-    answers = latest.select(*_PICK_COLUMNS)
-    around = with_neighbours(probes, answers, ["user_id", "sensor"], span_ms=rules.span_ms)
-    wait = "after.time_stamp - anchor_ms"
-    answered = "after IS NOT NULL" if rules.timeout_ms is None else f"{wait} <= {rules.timeout_ms}"
-    is_unused = "(previous_anchor_ms IS NULL OR before.time_stamp > previous_anchor_ms)"
-    pick = f"IF({is_unused} AND anchor_ms - before.time_stamp <= {wait}, before, after)"
-    kept = [name for name in probes.columns if name not in ("time_stamp", "previous_anchor_ms")]
-    return around.where(answered).withColumn("pick", F.expr(pick)).select(*kept, "pick.*")

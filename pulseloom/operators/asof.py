@@ -4,9 +4,9 @@ Probes and candidates are merged into one series, so the cost is a sort and not
 and candidate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.operators.series import SPAN_MS, along_series
@@ -26,11 +26,15 @@ def with_neighbours(
     by: Sequence[str],
     on: str = "time_stamp",
     span_ms: int = SPAN_MS,
+    *,
+    previous: Mapping[str, Column] | None = None,
+    running: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add to each probe the candidates around it, as structs that are null where there is none.
 
     ``before`` is the latest one strictly before the probe, and ``after`` the earliest one at or
-    after it. Candidates must be unique in ``by`` and ``on``.
+    after it. Candidates must be unique in ``by`` and ``on``. ``previous`` and ``running`` add further
+    columns of ``along_series`` in the same pass; there, a probe's columns are null on candidates.
     """
     carried = [name for name in candidates.columns if name not in by]
     offers = candidates.select(*by, on, F.struct(*carried).alias("_offer"))
@@ -40,8 +44,9 @@ def with_neighbours(
         merged.withColumn("_is_offer", offer.isNotNull()),
         by,
         [on, "_is_offer"],
-        previous={"before": offer},
+        previous={"before": offer, **(previous or {})},
         following={"after": offer},
+        running=running,
         span_ms=span_ms,
     )
     return series.where("NOT _is_offer").drop("_offer", "_is_offer")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulseloom.execution import materialize, on_all_cores
-from pulseloom.operators.alignment import AlignmentRules
+from pulseloom.operators.alignment import STANDARD_RULES, AlignmentRules
 from pulseloom.operators.latest import keep_latest
 from pulseloom.operators.predictions import PREDICTION_KEY
 from pulseloom.operators.series import in_spans
@@ -47,7 +47,7 @@ _WALKED = pa.schema(
 
 
 def align_batchwise(
-    predictions: DataFrame, rules: AlignmentRules = AlignmentRules(), rows_per_chunk: int = ROWS_PER_CHUNK
+    predictions: DataFrame, rules: AlignmentRules = STANDARD_RULES, rows_per_chunk: int = ROWS_PER_CHUNK
 ) -> DataFrame:
     """Return the picks made in each ``batch_ms`` in which a user had new answers with a class."""
 

@@ -67,6 +67,7 @@ def gate(
     """Add ``batch_ms`` to rows, and drop those whose batch ends with the processor not STARTED.
 
     A command thus applies to the whole batch in which it arrives. Dropped rows are not delayed.
+    Only one row per batch of time is followed in order, however many rows arrive in it.
     """
     batched = rows.withColumn("batch_ms", span_start("received_ms", batch_ms))
     own = commands.where(F.col("processor_name") == processor)

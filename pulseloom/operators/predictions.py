@@ -75,23 +75,25 @@ def user_batches(archive: DataFrame, batch_ms: int) -> DataFrame:
     )
 
 
-def slot_values() -> dict[str, Column]:
-    """Aggregates that fill each slot with its sensor's latest class code; null if it has none."""
+def slot_values(order: str = "time_stamp") -> dict[str, Column]:
+    """Aggregates that fill each slot with its sensor's last class code in ``order``; null if it has none."""
     return {
-        column: F.expr(f"max_by(result_code, IF(sensor = '{sensor}', time_stamp, NULL))")
+        column: F.expr(f"max_by(result_code, IF(sensor = '{sensor}', {order}, NULL))")
         for column, sensor in VECTOR_SLOTS.items()
     }
 
 
-def feature_vectors(latest: DataFrame, window_ms: int = VECTOR_WINDOW_MS) -> DataFrame:
-    """Pivot ``latest_predictions`` into one seven-slot vector per user and window."""
+def feature_vectors(predictions: DataFrame, window_ms: int = VECTOR_WINDOW_MS) -> DataFrame:
+    """Pivot predictions into one seven-slot vector per user and window.
+
+    A slot holds its sensor's latest class, and of several for that moment the last to arrive.
+    """
+    slots = slot_values(f"struct(time_stamp, {', '.join(MESSAGE_ORDER)})")
     return (
-        latest.where(F.col("sensor").isin(*VECTOR_SLOTS.values()))
-        .groupBy("user_id", span_start("time_stamp", window_ms).alias("window_ms"))
-        .agg(
-            F.max("time_stamp").alias("last_time_stamp"),
-            *[value.alias(column) for column, value in slot_values().items()],
-        )
+        predictions.where(F.col("sensor").isin(*VECTOR_SLOTS.values()) & F.col("result_code").isNotNull())
+        .groupBy(span_start("time_stamp", window_ms).alias("window_ms"), "user_id")
+        .agg(F.max("time_stamp").alias("last_time_stamp"), *[value.alias(name) for name, value in slots.items()])
+        .select("user_id", "window_ms", "last_time_stamp", *slots)
     )
 
 

@@ -106,20 +106,31 @@ def variability(intervals: DataFrame, window_ms: int = 5 * MINUTE_MS) -> DataFra
     )
 
 
+def locked_rates(vitals: DataFrame) -> DataFrame:
+    """The heart rates that were measured while the sensor had a lock."""
+    locked = vitals.where("event_type = 'heartrate' AND quality = 1")
+    return locked.selectExpr("user_id", "device_id", "time_stamp", "int(measure) AS rate")
+
+
+def rate_statistics() -> list[Column]:
+    """The aggregates that summarise a group of heart rates."""
+    return [
+        F.count("*").alias("readings"),
+        F.avg("rate").alias("mean_rate"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
+    ]
+
+
 def rate_by_activity(heart_rates: DataFrame, activities: DataFrame, max_age_ms: int = 10_000) -> DataFrame:
     """Summarise each user's locked heart rates by the activity in force; ``UNKNOWN`` if it is stale."""
-    rates = heart_rates.where("quality = 1").selectExpr("user_id", "time_stamp", "int(measure) AS rate")
+    rates = locked_rates(heart_rates).drop("device_id")
     known = activities.select("user_id", "time_stamp", "activity")
     activity = f"IF(time_stamp - matched_time_stamp <= {max_age_ms}, activity, 'UNKNOWN')"
     return (
         asof_join(rates, known, ["user_id"], "current")
         .groupBy("user_id", F.expr(activity).alias("activity"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("rate").alias("mean_rate"),
-            F.min("rate").alias("min_rate"),
-            F.max("rate").alias("max_rate"),
-        )
+        .agg(*rate_statistics())
     )
 
 

@@ -42,6 +42,7 @@ def activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = daily_loads(archive.withColumn("day_ms", span_start("received_ms", DAY_MS)))
     for _, rows in loads + loads[:1]:
         table.load(rows)
+    table.compact()
     return table.read()
 
 

@@ -24,7 +24,7 @@ def user_prediction_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alignment_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's time origin, slowest sensor and the moments at which sensors are aligned."""
-    anchors = alignment.find_anchors(predictions_latest(spark, data_dir))
+    anchors = alignment.number_anchors(alignment.find_anchors(predictions_latest(spark, data_dir)))
     return anchors.select("user_id", "anchor_ms", "round_no", "origin_ms", "anchor_sensor", "ticks")
 
 
@@ -52,7 +52,7 @@ def weighted_vote_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-slot vectors on which forests are trained and scored."""
-    return predictions.feature_vectors(predictions_latest(spark, data_dir))
+    return predictions.feature_vectors(_decoded(spark, data_dir))
 
 
 def fused_sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def vitals_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each patient's most recent readings."""
-    return replayed(spark, data_dir, "hub_readings", live.VitalsBoard)
+    return replayed(spark, data_dir, "hub_readings", live.VitalsBoard).drop("message_id")
 
 
 def wear_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pulseloom import storage
 from pulseloom.operators.latest import keep_latest
 from pulseloom.sources.tables import empty_table
 
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -41,32 +43,35 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Return the current rows. A table that was never loaded is empty."""
-        return keep_latest(self._stored(), self.keys, [*self.version, "load_no"]).select(self.columns)
+        loads = self._live_loads()
+        rows = self._scan(loads)
+        if loads and not loads[-1].endswith(_SNAPSHOT):
+            rows = keep_latest(rows, self.keys, [*self.version, "load_no"])
+        return rows.select(self.columns)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and overwrite known ones, creating the table if need be."""
-        self._write(rows, "changes")
+        self._write(rows, _CHANGES)
         if self._is_worth_compacting():
             self.compact()
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet, and leave the stored rows alone."""
-        self.upsert(rows.join(self._stored().select(self.keys), self.keys, "left_anti"))
+        self.upsert(rows.join(self._scan(self._live_loads()).select(self.keys), self.keys, "left_anti"))
 
     def compact(self) -> None:
         """Write the current rows as one snapshot. Earlier folders are not read again and may expire."""
-        self._write(self.read(), "snapshot")
+        self._write(self.read(), _SNAPSHOT)
 
-    def _stored(self) -> DataFrame:
+    def _scan(self, loads: list[str]) -> DataFrame:
         schema = f"{self.schema}, load_no bigint"
-        loads = self._live_loads()
         return self.spark.read.schema(schema).parquet(*loads) if loads else empty_table(self.spark, schema)
 
     def _live_loads(self) -> list[str]:
         """The complete folders from the latest snapshot on."""
         marks = storage.matching(self.spark, f"{self.location}/*/_SUCCESS")
         loads = [mark.removesuffix("/_SUCCESS") for mark in marks]
-        snapshots = [place for place, load in enumerate(loads) if load.endswith("-snapshot")]
+        snapshots = [place for place, load in enumerate(loads) if load.endswith(_SNAPSHOT)]
         return loads[max(snapshots, default=0) :]
 
     def _is_worth_compacting(self) -> bool:

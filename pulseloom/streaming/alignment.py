@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pulseloom import schemas
 from pulseloom.execution import materialize
 from pulseloom.functions.times import MINUTE_MS
-from pulseloom.operators.alignment import AlignmentRules, find_anchors, pick_at
+from pulseloom.operators.alignment import STANDARD_RULES, AlignmentRules, find_anchors, pick_at
 from pulseloom.operators.predictions import PREDICTION_COLUMNS, decode_archive, latest_predictions
-from pulseloom.operators.series import span_of
+from pulseloom.operators.series import in_spans
 from pulseloom.streaming.base import Step, StreamJob
 
 
@@ -28,7 +28,7 @@ class LiveAlignment:
     ever, so the anchor sensor is fixed and sensors time out.
     """
 
-    base: AlignmentRules = AlignmentRules()
+    base: AlignmentRules = STANDARD_RULES
     anchor_sensor: str = "barometer"
     timeout_ms: int = MINUTE_MS
     lateness_ms: int = MINUTE_MS
@@ -52,14 +52,14 @@ class LiveAlignment:
         horizon_ms = clock_ms - self.lateness_ms
         settled = pool if step.final else pool.where(f"time_stamp < {horizon_ms}")
 
-        anchors = find_anchors(settled, self.rules)
+        picks = pick_at(find_anchors(settled, self.rules), settled, self.rules, keep=("confirmed_ms",))
         if "horizon_ms" in step.notes:
-            anchors = anchors.where(f"NOT ({self._closed_at(step.notes['horizon_ms'])})")
+            picks = picks.where(f"NOT ({self._closed_at(step.notes['horizon_ms'])})")
         if not step.final:
-            anchors = anchors.where(self._closed_at(horizon_ms))
+            picks = picks.where(self._closed_at(horizon_ms))
             step.notes["horizon_ms"] = horizon_ms
             step.carry("predictions", self._still_needed(pool, horizon_ms))
-        return pick_at(anchors, settled, self.rules).drop("round_no")
+        return picks.drop("round_no", "confirmed_ms")
 
     def _closed_at(self, horizon_ms: int) -> str:
         return f"anchor_ms < {horizon_ms - self.timeout_ms} AND confirmed_ms < {horizon_ms}"
@@ -73,17 +73,17 @@ class LiveAlignment:
         """
         rules = self.rules
         is_old = F.expr(f"time_stamp < {horizon_ms - self.timeout_ms}")
-        old = pool.where(is_old).withColumn("span", span_of("time_stamp", rules.span_ms))
+        old = in_spans(pool.where(is_old), ["user_id"], "time_stamp", rules.span_ms)
         sensor, time_stamp = F.col("sensor"), F.col("time_stamp")
         marks = (
-            old.groupBy("user_id", "span")
+            old.groupBy("_span", "user_id")
             .agg(
                 F.min(F.when(sensor == rules.reference_sensor, time_stamp)).alias("origin_ms"),
                 F.max(F.when(sensor == self.anchor_sensor, time_stamp)).alias("newest_ms"),
             )
             .selectExpr(
+                "_span",
                 "user_id",
-                "span",
                 "min(origin_ms) OVER (PARTITION BY user_id) AS origin_ms",
                 "max(newest_ms) OVER (PARTITION BY user_id) AS newest_ms",
             )
@@ -93,7 +93,7 @@ class LiveAlignment:
                            THEN 'earlier' ELSE 'own' END"""
         answer = "struct(time_stamp, received_ms, message_id, event_id, result_code)"
         ends = (
-            old.join(marks, ["user_id", "span"], "left")
+            old.join(marks, ["_span", "user_id"], "left")
             .groupBy("user_id", "sensor", F.expr(stretch).alias("stretch"))
             .agg(F.expr(f"array_distinct(array(min({answer}), max({answer}))) AS ends"))
             .selectExpr("user_id", "sensor", "inline(ends)")

@@ -7,7 +7,7 @@ from pulseloom import schemas
 from pulseloom.functions.times import MINUTE_MS, SECOND_MS
 from pulseloom.models.novelty import NoveltyDetector
 from pulseloom.operators.latest import keep_latest
-from pulseloom.operators.vitals import CLOCK_TOLERANCE_MS, on_time, usable_vitals
+from pulseloom.operators.vitals import CLOCK_TOLERANCE_MS, locked_rates, on_time, rate_statistics, usable_vitals
 from pulseloom.sinks.keyed import KeyedTable
 from pulseloom.sinks.vitals import VitalsTable
 from pulseloom.streaming.base import Step, StreamJob
@@ -16,10 +16,26 @@ from pulseloom.streaming.base import Step, StreamJob
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-class VitalsKeeper(StreamJob):
-    """Keeps the duplicate-free ``vitals`` table. A revision wins however late it comes."""
+class _TableKeeper(StreamJob):
+    """A job on the hub's feed that upserts every batch into one table."""
 
     input_schema = schemas.HUB_READINGS
+    table: KeyedTable
+
+    def process(self, rows: DataFrame, step: Step) -> None:
+        self.table.upsert(rows)
+
+    def finish(self) -> None:
+        """Leave the table as a single snapshot."""
+        self.table.compact()
+
+    def result(self) -> DataFrame:
+        """The table's current rows."""
+        return self.table.read()
+
+
+class VitalsKeeper(_TableKeeper):
+    """Keeps the duplicate-free ``vitals`` table. A revision wins however late it comes."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -28,40 +44,75 @@ class VitalsKeeper(StreamJob):
     def process(self, rows: DataFrame, step: Step) -> None:
         self.table.load_from_hub(rows)
 
-    def result(self) -> DataFrame:
-        """One reading per user, device, type and moment."""
-        return self.table.read()
-
 
-class VitalsBoard(StreamJob):
+class VitalsBoard(_TableKeeper):
     """Keeps a ``board`` of each patient's most recent reading of each type.
 
     A reading stamped far ahead of its arrival is ignored, or it would hide the true ones for hours.
     """
 
-    input_schema = schemas.HUB_READINGS
+    SCHEMA = (
+        "user_id string, event_type string, device_id string, time_stamp bigint, "
+        "received_ms bigint, measure double, message_id bigint"
+    )
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.board = KeyedTable(
-            spark,
-            f"{self.location}/board",
-            "user_id string, event_type string, device_id string, time_stamp bigint, "
-            "received_ms bigint, measure double, message_id bigint",
-            keys=["user_id", "event_type"],
-            version=["time_stamp", *schemas.MESSAGE_ORDER],
-        )
+        recency = ["time_stamp", *schemas.MESSAGE_ORDER]
+        self.table = KeyedTable(spark, f"{self.location}/board", self.SCHEMA, ["user_id", "event_type"], recency)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         plausible = usable_vitals(stream).where(f"time_stamp <= received_ms + {CLOCK_TOLERANCE_MS}")
-        return plausible.select(self.board.columns)
+        return plausible.select(self.table.columns)
 
     def process(self, rows: DataFrame, step: Step) -> None:
-        self.board.upsert(keep_latest(rows, self.board.keys, self.board.version))
+        self.table.upsert(keep_latest(rows, self.table.keys, self.table.version))
 
-    def result(self) -> DataFrame:
-        """One reading per user and type."""
-        return self.board.read().drop("message_id")
+
+class RollingHeartRate(_TableKeeper):
+    """Keeps ``windows``: each patient's locked heart rates over a sliding window of event time.
+
+    A window is upserted whenever it changes, so open ones are always up to date.
+    """
+
+    SCHEMA = "user_id string, window_ms bigint, readings bigint, mean_rate double, min_rate int, max_rate int"
+
+    output_mode = "update"
+    spark_settings = _NO_IDLE_BATCHES
+
+    def __init__(self, spark: SparkSession, location: str, length_ms: int = MINUTE_MS, slide_ms: int = 10 * SECOND_MS):
+        super().__init__(spark, location)
+        self.window = F.window("event_time", f"{length_ms} milliseconds", f"{slide_ms} milliseconds")
+        self.table = KeyedTable(spark, f"{self.location}/windows", self.SCHEMA, ["user_id", "window_ms"], ["readings"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            _with_event_time(locked_rates(on_time(usable_vitals(stream))))
+            .dropDuplicates(["user_id", "device_id", "event_time", "rate"])
+            .groupBy("user_id", self.window)
+            .agg(*rate_statistics())
+            .withColumn("window_ms", F.unix_millis("window.start"))
+        )
+
+
+class NoveltyAlerts(_TableKeeper):
+    """Keeps ``alerts``: one per message whose reading lies outside its patient's usual range."""
+
+    SCHEMA = (
+        "message_id bigint, user_id string, device_id string, event_type string, time_stamp bigint, "
+        "measure double, usual_low double, usual_high double, basis string, side string"
+    )
+
+    def __init__(self, spark: SparkSession, location: str, ranges: DataFrame):
+        super().__init__(spark, location)
+        self.detector = NoveltyDetector(ranges)
+        self.table = KeyedTable(spark, f"{self.location}/alerts", self.SCHEMA, ["message_id"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return usable_vitals(stream)
+
+    def process(self, rows: DataFrame, step: Step) -> None:
+        self.table.upsert(self.detector.unusual(rows))
 
 
 class WearSessions(StreamJob):
@@ -74,14 +125,14 @@ class WearSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, gap_ms: int = MINUTE_MS):
         super().__init__(spark, location)
-        self.gap_ms = gap_ms
+        self.session = F.session_window("event_time", f"{gap_ms} milliseconds")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = on_time(usable_vitals(stream)).select("user_id", "device_id", "time_stamp", "message_id")
         return (
             _with_event_time(readings)
             .dropDuplicates(["message_id", "event_time"])
-            .groupBy("user_id", "device_id", F.session_window("event_time", f"{self.gap_ms} milliseconds"))
+            .groupBy("user_id", "device_id", self.session)
             .agg(
                 F.min("time_stamp").alias("start_ms"),
                 F.max("time_stamp").alias("end_ms"),
@@ -98,8 +149,8 @@ class WearSessions(StreamJob):
         with self.final_step() as step:
             if step.output.batch > 0:
                 state = self.spark.read.load(self.checkpoint, "statestore", batchId=step.output.batch - 1)
-                names = ["min AS start_ms", "max AS end_ms", "count AS messages"]
-                step.write_table("sessions", state.select("value.*").selectExpr("user_id", "device_id", *names))
+                totals = ["min AS start_ms", "max AS end_ms", "count AS messages"]
+                step.write_table("sessions", state.select("value.*").selectExpr("user_id", "device_id", *totals))
 
     def result(self) -> DataFrame:
         """One row per session, with its number of distinct messages."""
@@ -107,85 +158,6 @@ class WearSessions(StreamJob):
         return self.read_output("sessions", schema)
 
 
-class RollingHeartRate(StreamJob):
-    """Keeps ``windows``: each patient's locked heart rates over a sliding window of event time.
-
-    A window is upserted whenever it changes, so open ones are always up to date.
-    """
-
-    input_schema = schemas.HUB_READINGS
-    output_mode = "update"
-    spark_settings = _NO_IDLE_BATCHES
-
-    def __init__(
-        self, spark: SparkSession, location: str, length_ms: int = MINUTE_MS, slide_ms: int = 10 * SECOND_MS
-    ):
-        super().__init__(spark, location)
-        self.length_ms = length_ms
-        self.slide_ms = slide_ms
-        self.windows = KeyedTable(
-            spark,
-            f"{self.location}/windows",
-            "user_id string, window_ms bigint, readings bigint, mean_rate double, min_rate int, max_rate int",
-            keys=["user_id", "window_ms"],
-            version=["readings"],
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        rates = (
-            on_time(usable_vitals(stream))
-            .where("event_type = 'heartrate' AND quality = 1")
-            .selectExpr("user_id", "device_id", "time_stamp", "int(measure) AS rate")
-        )
-        window = F.window("event_time", f"{self.length_ms} milliseconds", f"{self.slide_ms} milliseconds")
-        return (
-            _with_event_time(rates)
-            .dropDuplicates(["user_id", "device_id", "event_time", "rate"])
-            .groupBy("user_id", window)
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("rate").alias("mean_rate"),
-                F.min("rate").alias("min_rate"),
-                F.max("rate").alias("max_rate"),
-            )
-            .withColumn("window_ms", F.unix_millis("window.start"))
-        )
-
-    def process(self, rows: DataFrame, step: Step) -> None:
-        self.windows.upsert(rows)
-
-    def result(self) -> DataFrame:
-        """One row per user and window with readings."""
-        return self.windows.read()
-
-
-class NoveltyAlerts(StreamJob):
-    """Keeps ``alerts``: one per message whose reading lies outside its patient's usual range."""
-
-    input_schema = schemas.HUB_READINGS
-
-    def __init__(self, spark: SparkSession, location: str, ranges: DataFrame):
-        super().__init__(spark, location)
-        self.detector = NoveltyDetector(ranges)
-        self.alerts = KeyedTable(
-            spark,
-            f"{self.location}/alerts",
-            "message_id bigint, user_id string, device_id string, event_type string, time_stamp bigint, "
-            "measure double, usual_low double, usual_high double, basis string, side string",
-            keys=["message_id"],
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_vitals(stream)
-
-    def process(self, rows: DataFrame, step: Step) -> None:
-        self.alerts.upsert(self.detector.unusual(rows))
-
-    def result(self) -> DataFrame:
-        """The unusual readings, with the range they left and whose range it was."""
-        return self.alerts.read()
-
-
 def _with_event_time(readings: DataFrame) -> DataFrame:
     """Add a watermark that no reading within the clock tolerance can miss, given order of arrival.
 

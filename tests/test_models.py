@@ -16,7 +16,7 @@ from pulseloom.functions.activities import ACTIVITIES, alphabetical_index
 from pulseloom.jobs import training as jobs
 from pulseloom.models import bayes, bayes_training
 from pulseloom.models.forest import ForestScorer, check_trees
-from pulseloom.models.novelty import NoveltyDetector, learn_ranges
+from pulseloom.models.novelty import MIN_SPREAD_STEPS, NoveltyDetector, learn_ranges
 from pulseloom.models.reliability import estimate_reliability
 from pulseloom.operators.envelope import kept_events
 from pulseloom.operators.messages import classify_messages, predictions_of
@@ -183,8 +183,8 @@ def test_novelty_is_judged_per_patient_and_by_the_fleet_for_newcomers(spark):
     rows = [(user, "heartrate", 2, rate) for user, rate in live] + [("calm", "rrinterval", 2, 99)]
     unusual = NoveltyDetector(learn_ranges(history)).unusual(table(spark, schema, rows))
     assert rows_of(unusual, "user_id", "measure", "usual_low", "usual_high", "basis", "side") == [
-        ("calm", 110, 34, 76, "patient", "high"),
-        ("lively", 55, 75, 145, "patient", "low"),
+        ("calm", 110, 16, 94, "patient", "high"),
+        ("lively", 55, 69, 151, "patient", "low"),
         ("new", 400, -113, 279, "fleet", "high"),
     ]
 
@@ -200,7 +200,7 @@ def test_the_novelty_stream_equals_checking_every_reading(spark, fleet):
     ranges = {}
     for (owner, kind), seen in bars.items():
         low, high = (sorted(seen)[math.ceil(share * len(seen)) - 1] for share in (0.25, 0.75))
-        reach = 3 * max(high - low, 5)
+        reach = 3 * max(high - low, MIN_SPREAD_STEPS[kind])
         if len(seen) >= 30:
             ranges[owner, kind] = round((low - reach) * steps[kind], 6), round((high + reach) * steps[kind], 6)
     expected = []
