@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.activities import ALPHABETICAL_ACTIVITIES, alphabetical_index
 from pulseloom.functions.values import is_finite
-from pulseloom.operators.lookup import BROADCAST_LIMIT_BYTES, UserLookup
+from pulseloom.operators.joins import BROADCAST_LIMIT_BYTES
+from pulseloom.operators.lookup import UserLookup
 from pulseloom.operators.predictions import MAIN_SENSORS
 
 CLASS_COUNT = len(ALPHABETICAL_ACTIVITIES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.execution import materialize
 from pulseloom.models.bayes import FEATURE_TESTS, INDEX_COLUMNS, SET_POSITIONS, comparable
+from pulseloom.operators.joins import shuffle_join
 from pulseloom.operators.labels import with_labels
 
 ALPHAS = (0.1, 1.0, 10.0)
@@ -88,7 +89,7 @@ def cross_validate(
     predicted = f"array_min(transform(classes, c -> struct({loss} AS loss, c.activity AS name))).name"
     rank = "row_number() OVER (PARTITION BY user_id ORDER BY correct DESC, alpha)"
     return (
-        cases.join(models, ["user_id", "fold"])
+        shuffle_join(cases, models, ["user_id", "fold"])
         .withColumn("alpha", F.explode(F.lit([float(alpha) for alpha in alphas])))
         .withColumn("predicted", F.expr(predicted))
         .groupBy("user_id", "alpha")

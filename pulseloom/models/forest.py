@@ -12,6 +12,7 @@ from pulseloom.execution import materialize, on_all_cores
 from pulseloom.functions.activities import ACTIVITIES
 from pulseloom.functions.values import is_finite
 from pulseloom.models.voting import elect
+from pulseloom.operators.joins import shuffle_join
 from pulseloom.operators.predictions import VECTOR_SLOTS, slot_values
 
 SLOT_COUNT = len(VECTOR_SLOTS)
@@ -58,7 +59,7 @@ def leaf_rules(nodes: DataFrame) -> DataFrame:
         return F.expr(f"array({', '.join(per_slot)})")
 
     return (
-        steps.join(splits, ["user_id", "tree_no", "ancestor"], "left")
+        shuffle_join(steps, splits, ["user_id", "tree_no", "ancestor"], "left")
         .groupBy("user_id", "tree_no", "node_no", "depth", "class_code")
         .agg(
             bounds("max", "above").alias("lower_bounds"),
@@ -118,16 +119,15 @@ class ForestScorer:
         tallies = [f"_votes_{code}" for code in range(len(ACTIVITIES))]
         totals = {"votes": f"int(greatest({', '.join(tallies)}))", "trees": f"int({' + '.join(tallies)})"}
         groves = self._leaves.select("user_id", "grove").distinct()
-        visits = masked.select("user_id", "_values").distinct().join(groves, "user_id")
+        visits = shuffle_join(masked.select("user_id", "_values").distinct(), groves, ["user_id"])
         verdicts = (
-            on_all_cores(visits, "user_id", "grove")
-            .join(self._leaves, ["user_id", "grove"])
+            shuffle_join(on_all_cores(visits, "user_id", "grove"), self._leaves, ["user_id", "grove"])
             .where("_values & admits = _values")
             .groupBy("user_id", "_values")
             .agg(*[F.expr(f"count_if(class_code = {code}) AS {name}") for code, name in enumerate(tallies)])
             .withColumns({**elect(tallies), **{name: F.expr(total) for name, total in totals.items()}})
         )
-        return masked.join(verdicts, ["user_id", "_values"], "left").drop("_values", *tallies)
+        return shuffle_join(masked, verdicts, ["user_id", "_values"], "left").drop("_values", *tallies)
 
 
 def _is_split() -> Column:

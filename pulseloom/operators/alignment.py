@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.execution import materialize
 from pulseloom.operators.asof import with_neighbours
+from pulseloom.operators.joins import shuffle_join
 from pulseloom.operators.predictions import MAIN_SENSORS, PREDICTION_KEY
 from pulseloom.operators.series import SPAN_MS, along_series, in_spans
 
@@ -74,7 +75,7 @@ def align_until_stall(latest: DataFrame, rules: AlignmentRules = STANDARD_RULES)
         .where("previous_stall_ms IS NULL")
         .withColumn("stalled", F.expr("explode(IF(ticks > 1, array(false, true), array(false)))"))
     )
-    return pick_at(materialize(anchors), answers, rules, keep=("stalled",), moment="anchor_ms + int(stalled)")
+    return pick_at(anchors, answers, rules, keep=("stalled",), moment="anchor_ms + int(stalled)")
 
 
 def find_anchors(latest: DataFrame, rules: AlignmentRules = STANDARD_RULES) -> DataFrame:
@@ -89,7 +90,7 @@ def find_anchors(latest: DataFrame, rules: AlignmentRules = STANDARD_RULES) -> D
     until_own = rules.ticks_until("time_stamp")
     until_next = rules.ticks_until("coalesce(next_ms, time_stamp)")
     return (
-        answers.join(_anchor_spans(answers, rules), _SPAN_KEY)
+        shuffle_join(answers, _anchor_spans(answers, rules), _SPAN_KEY)
         .withColumn("next_ms", F.coalesce(next_in_span, "next_span_ms"))
         .selectExpr(
             "user_id",
@@ -131,7 +132,8 @@ def pick_at(
     ``moment`` gives no pick. A pick later than its anchor can be picked again. Picks carry the
     anchor's ``round_no`` and its columns in ``keep``.
     """
-    probes = anchors.selectExpr("user_id", "anchor_ms", "explode(sensors) AS sensor", f"{moment} AS time_stamp", *keep)
+    stored = materialize(anchors.selectExpr("user_id", "anchor_ms", f"{moment} AS time_stamp", "sensors", *keep))
+    probes = stored.selectExpr("* EXCEPT (sensors)", "explode(sensors) AS sensor")
     around = with_neighbours(
         probes,
         latest.select(*_ANSWER_COLUMNS),

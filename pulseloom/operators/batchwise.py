@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulseloom.execution import materialize, on_all_cores
 from pulseloom.operators.alignment import STANDARD_RULES, AlignmentRules
+from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.latest import keep_latest
 from pulseloom.operators.predictions import PREDICTION_KEY
 from pulseloom.operators.series import in_spans
@@ -61,11 +62,11 @@ def align_batchwise(
     while True:
         inherited = walked.where("batch_ms IS NULL").withColumn("chunk", F.col("chunk") + 1)
         differences = inherited.union(assumed).groupBy(walked.columns).count().where("count = 1")
-        stale = materialize(differences.select(_CHUNK))
-        if stale.isEmpty():
+        stale = SideTable(differences.select(_CHUNK).distinct())
+        if stale.rows.isEmpty():
             return walked.where("batch_ms IS NOT NULL").drop("chunk")
-        again = answers.unionByName(inherited, allowMissingColumns=True).join(stale, _CHUNK, "left_semi")
-        walked = materialize(walked.join(stale, _CHUNK, "left_anti").unionByName(walk(again)))
+        again = stale.join_to(answers.unionByName(inherited, allowMissingColumns=True), _CHUNK, "left_semi")
+        walked = materialize(stale.join_to(walked, _CHUNK, "left_anti").unionByName(walk(again)))
         assumed = inherited
 
 
@@ -82,7 +83,7 @@ def _in_chunks(predictions: DataFrame, span_ms: int, rows_per_chunk: int) -> Dat
         .selectExpr("_span", "user_id", f"dense_rank() OVER ({of_user} ORDER BY filled) AS chunk")
         .selectExpr("*", f"chunk < max(chunk) OVER ({of_user}) AS has_next")
     )
-    return spanned.join(chunks, ["_span", "user_id"], "left").drop("_span")
+    return shuffle_join(spanned, chunks, ["_span", "user_id"], "left").drop("_span")
 
 
 def _walk(chunk: pa.Table, rules: AlignmentRules) -> pa.Table:

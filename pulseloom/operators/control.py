@@ -9,10 +9,9 @@ are gathered per span of time in parallel, and only one row per span is followed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.execution import materialize
 from pulseloom.functions.times import span_start
+from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.latest import keep_latest
-from pulseloom.operators.lookup import fits_broadcast
 from pulseloom.operators.messages import GET_STATUS, PAUSE, START, STOP
 from pulseloom.schemas import MESSAGE_ORDER
 
@@ -39,7 +38,7 @@ def state_timeline(commands: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:
     outcome = f"""CASE WHEN control_msg = '{GET_STATUS}' THEN 'answered'
                        WHEN state_before != state_after THEN 'applied' ELSE 'refused' END"""
     return (
-        _apply(effects.join(entered, ["processor_name", "batch_ms"], "left"), _IN_BATCH, "entered")
+        _apply(shuffle_join(effects, entered, ["processor_name", "batch_ms"]), _IN_BATCH, "entered")
         .withColumn("state_before", F.expr(f"coalesce(lag(state_after) OVER ({_IN_BATCH}), entered)"))
         .selectExpr(*commands.columns, "state_before", "state_after", f"{outcome} AS outcome")
     )
@@ -74,8 +73,8 @@ def gate(
     idle = batched.select(F.lit(processor).alias("processor_name"), "batch_ms").distinct()
     effects = _command_effects(own, batch_ms).unionByName(idle, allowMissingColumns=True)
     states = _apply(_batch_effects(effects), _ACROSS_BATCHES, "'STARTED'")
-    closed = materialize(states.where("state_after != 'STARTED'").select("batch_ms"))
-    return batched.join(F.broadcast(closed) if fits_broadcast(closed) else closed, "batch_ms", "left_anti")
+    closed = SideTable(states.where("state_after != 'STARTED'").select("batch_ms"))
+    return closed.join_to(batched, ["batch_ms"], "left_anti")
 
 
 def _command_effects(commands: DataFrame, batch_ms: int) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.activities import ACTIVITIES, activity_code, activity_name
 from pulseloom.operators.asof import asof_join
+from pulseloom.operators.joins import shuffle_join
 
 # Blocks from this level up, about nine minutes, are resolved once for all the moments in them.
 _COARSE_LEVEL = 19
 _TOP_LEVEL = 62
 
-_BLOCK = ["user_id", "level", "block"]
+_BLOCK = ["block", "level", "user_id"]
 
 
 def label_steps(labels: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def _last_covering(moments: DataFrame, blocks: DataFrame, lowest: int, highest:
         .selectExpr("*", f"explode(sequence({lowest}, {highest})) AS level")
         .selectExpr("*", "shiftright(time_stamp, level) AS block")
     )
-    return _last_label(probes.join(blocks, _BLOCK, "left"), ["user_id", "time_stamp"])
+    return _last_label(shuffle_join(probes, blocks, _BLOCK, "left"), ["user_id", "time_stamp"])
 
 
 def _last_label(rows: DataFrame, keys: list[str]) -> DataFrame:

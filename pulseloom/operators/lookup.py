@@ -1,38 +1,25 @@
-"""Joins against side tables whose size is not known in advance."""
+"""Attaching what is known about a user, such as their model, to that user's events."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pulseloom.execution import materialize
+from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.series import span_of
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
 
-
-def fits_broadcast(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure a table's uncompressed size and tell whether every executor can hold a copy."""
-    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return size <= limit_bytes
-
-
-class UserLookup:
-    """A table with one row per user, prepared once for joining to any number of event tables.
+class UserLookup(SideTable):
+    """A table with one row per user.
 
     A small table is broadcast. A large one is copied to each span of time in which its user has
     events and joined by user and span, so one very active account does not end up in one task.
     """
 
-    def __init__(self, table: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES):
-        self._table = materialize(table)
-        self._is_small = fits_broadcast(self._table, broadcast_limit_bytes)
-
     def attach(self, events: DataFrame, how: str = "inner") -> DataFrame:
         """Add the user's columns to events with ``user_id`` and ``time_stamp``.
 
         An ``inner`` join drops the events of unknown users; a ``left`` join gives them nulls.
         """
-        if self._is_small:
-            return events.join(F.broadcast(self._table), "user_id", how)
+        if self.is_small:
+            return self.join_to(events, ["user_id"], how)
         spanned = events.withColumn("_span", span_of("time_stamp"))
-        copies = spanned.select("user_id", "_span").distinct().join(self._table, "user_id")
-        return spanned.join(copies, ["user_id", "_span"], how).drop("_span")
+        copies = self.join_to(spanned.select("user_id", "_span").distinct(), ["user_id"])
+        return shuffle_join(spanned, copies, ["_span", "user_id"], how).drop("_span")

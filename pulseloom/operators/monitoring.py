@@ -10,6 +10,7 @@ from pulseloom.functions.times import DAY_MS, HOUR_MS, SECOND_MS, duration_text,
 from pulseloom.functions.values import NOT_AVAILABLE
 from pulseloom.operators.feeds import merge_feeds
 from pulseloom.operators.flat import REQUEST_REASONS
+from pulseloom.operators.joins import shuffle_join
 from pulseloom.operators.vitals import CLOCK_TOLERANCE_MS, PERCENTILE_ACCURACY
 from pulseloom.schemas import ACCEPTED
 
@@ -47,8 +48,7 @@ def reconcile_deliveries(delivery_log: DataFrame, hub_readings: DataFrame) -> Da
                       WHEN received_ms IS NULL THEN IF(acknowledged, 'vanished', 'failed')
                       ELSE IF(acknowledged, 'delivered', 'unconfirmed') END"""
     return (
-        _posts(delivery_log)
-        .join(arrived, "message_id", "full")
+        shuffle_join(_posts(delivery_log), arrived, ["message_id"], "full")
         .selectExpr(
             "coalesce(sender, hub_sender) AS sender",
             "coalesce(sent_ms, received_ms) AS at_ms",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.execution import materialize
+from pulseloom.operators.joins import SideTable
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -40,5 +41,5 @@ def number_runs(rows: DataFrame, keys: Sequence[str], run: Column, name: str) ->
             f"{skipped} + sum(_size) OVER ({of_key}) AS last_{name}",
         )
     )
-    numbered = placed.join(runs, [*keys, "_run"], "left").withColumn(name, F.expr("_place + _shift"))
-    return numbered.drop("_run", "_place", "_shift")
+    shifted = SideTable(runs).join_to(placed, [*keys, "_run"], "left")
+    return shifted.withColumn(name, F.expr("_place + _shift")).drop("_run", "_place", "_shift")

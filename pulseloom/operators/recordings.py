@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.json_values import MEMBER_MAP, JsonObject, with_json
+from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.numbering import number_rows
 from pulseloom.operators.series import along_series, span_of
 
@@ -58,7 +59,7 @@ def rebase(parsed: DataFrame, now_ms: int) -> DataFrame:
         .selectExpr("file_path", "_part", first)
     )
     shifted = f"try_add(try_subtract(time_stamp, _first), {now_ms}L) AS new_time_stamp"
-    return parts.join(firsts, ["file_path", "_part"], "left").selectExpr(*parsed.columns, shifted)
+    return SideTable(firsts).join_to(parts, ["file_path", "_part"], "left").selectExpr(*parsed.columns, shifted)
 
 
 def replay_order(parsed: DataFrame) -> DataFrame:
@@ -99,4 +100,4 @@ def audit(files: DataFrame, parsed: DataFrame) -> DataFrame:
         F.min("time_stamp").alias("min_time_stamp"),
         F.max("time_stamp").alias("max_time_stamp"),
     )
-    return files.join(per_file, "file_path", "left").fillna(0, list(counts))
+    return shuffle_join(files, per_file, ["file_path"], "left").fillna(0, list(counts))

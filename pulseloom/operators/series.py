@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import MINUTE_MS
+from pulseloom.operators.joins import shuffle_join
 
 # A series with one row per millisecond has at most 600,000 rows per span, and 144 spans a day.
 SPAN_MS = 10 * MINUTE_MS
@@ -76,8 +77,6 @@ def along_series(
 
     spanned = in_spans(rows, keys, order[0], span_ms).withColumns({**previous, **following, **running})
     spans = spanned.groupBy("_span", *keys).agg(*map(F.expr, summary))
-    return (
-        spanned.selectExpr(*rows.columns, "_span", *local)
-        .join(spans.selectExpr("_span", *keys, *border), ["_span", *keys], "left")
-        .selectExpr(*rows.columns, *result)
-    )
+    inside_spans = spanned.selectExpr(*rows.columns, "_span", *local)
+    beyond_spans = spans.selectExpr("_span", *keys, *border)
+    return shuffle_join(inside_spans, beyond_spans, ["_span", *keys], "left").selectExpr(*rows.columns, *result)

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.operators.joins import shuffle_join
 from pulseloom.operators.series import span_of
 
 PERIODS_PER_SPAN = 60
@@ -67,7 +68,7 @@ def timer_flushes(
         )
     )
     return (
-        spans.join(entered, ["key", "span"])
+        shuffle_join(spans, entered, ["key", "span"])
         .select("key", "flush_no", "next_ms", restarts("arrivals", "entry_ms").alias("restarts"))
         .selectExpr("*", "posexplode(restarts) AS (place, opened_ms)")
         .selectExpr(
@@ -87,12 +88,12 @@ def with_flush(rows: DataFrame, flushes: DataFrame, keys: Sequence[str], period_
     """
     width = period_ms + 1
     slots = f"sequence(floor(opened_ms / {width}), floor((opened_ms + {period_ms}) / {width}))"
-    return (
-        rows.withColumn("_slot", F.expr(f"floor(received_ms / {width})"))
-        .join(flushes.withColumn("_slot", F.expr(f"explode({slots})")), [*keys, "_slot"])
-        .where(f"received_ms - opened_ms BETWEEN 0 AND {period_ms}")
-        .drop("_slot")
+    candidates = shuffle_join(
+        rows.withColumn("_slot", F.expr(f"floor(received_ms / {width})")),
+        flushes.withColumn("_slot", F.expr(f"explode({slots})")),
+        ["_slot", *keys],
     )
+    return candidates.where(f"received_ms - opened_ms BETWEEN 0 AND {period_ms}").drop("_slot")
 
 
 def with_closing_flush(requests: DataFrame, keys: Sequence[str], period_ms: int) -> DataFrame:
@@ -104,7 +105,7 @@ def with_closing_flush(requests: DataFrame, keys: Sequence[str], period_ms: int)
     firsts = requests.groupBy(*keys, F.col("received_ms").alias("opened_ms")).agg(
         F.min("request_id").alias("_trigger")
     )
-    flushes = timer_flushes(requests, keys, period_ms).join(firsts, [*keys, "opened_ms"])
+    flushes = shuffle_join(timer_flushes(requests, keys, period_ms), firsts, [*keys, "opened_ms"])
     closes_previous = "request_id = _trigger AND flush_no > 1"
     moved = {
         "flush_no": F.expr(f"IF({closes_previous}, flush_no - 1, flush_no)"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseloom import storage
+from pulseloom.operators.joins import shuffle_join
 from pulseloom.operators.latest import keep_latest
 from pulseloom.sources.tables import empty_table
 
@@ -57,7 +58,7 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet, and leave the stored rows alone."""
-        self.upsert(rows.join(self._scan(self._live_loads()).select(self.keys), self.keys, "left_anti"))
+        self.upsert(shuffle_join(rows, self._scan(self._live_loads()).select(self.keys), self.keys, "left_anti"))
 
     def compact(self) -> None:
         """Write the current rows as one snapshot. Earlier folders are not read again and may expire."""

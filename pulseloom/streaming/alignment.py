@@ -15,6 +15,7 @@ from pulseloom import schemas
 from pulseloom.execution import materialize
 from pulseloom.functions.times import MINUTE_MS
 from pulseloom.operators.alignment import STANDARD_RULES, AlignmentRules, find_anchors, pick_at
+from pulseloom.operators.joins import shuffle_join
 from pulseloom.operators.predictions import PREDICTION_COLUMNS, decode_archive, latest_predictions
 from pulseloom.operators.series import in_spans
 from pulseloom.streaming.base import Step, StreamJob
@@ -93,7 +94,7 @@ class LiveAlignment:
                            THEN 'earlier' ELSE 'own' END"""
         answer = "struct(time_stamp, received_ms, message_id, event_id, result_code)"
         ends = (
-            old.join(marks, ["_span", "user_id"], "left")
+            shuffle_join(old, marks, ["_span", "user_id"], "left")
             .groupBy("user_id", "sensor", F.expr(stretch).alias("stretch"))
             .agg(F.expr(f"array_distinct(array(min({answer}), max({answer}))) AS ends"))
             .selectExpr("user_id", "sensor", "inline(ends)")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pulseloom import schemas
-from pulseloom.plans import activities, ensemble, intake, monitoring, predictions, recordings, training, vitals
+from pulseloom.plans import activities, ensemble, intake, models, monitoring, predictions, recordings, training, vitals
 from tests.support import write_parquet
 
 
@@ -40,6 +40,11 @@ def test_a_series_and_its_summary_share_one_shuffle(spark, small_fleet, query):
     assert re.search(r"ReusedExchange .*hashpartitioning\(_span", final_plan(query(spark, small_fleet)))
 
 
+@pytest.mark.parametrize("query", [intake.flat_flush_timer, models.forest_leaf_rules, training.classifier_confusion])
+def test_nothing_is_broadcast_on_an_estimate(spark, small_fleet, query):
+    assert "Broadcast" not in final_plan(query(spark, small_fleet))
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_fleet):
     plan = final_plan(monitoring.arrival_delay_quantiles(spark, small_fleet))
     assert "GreaterThan(time_stamp,0)" in plan
