@@ -14,8 +14,11 @@ MEMBER_MAP = "map<string,variant>"
 
 _INTEGER = r"-?(0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-_NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 _FRACTIONAL = "^(DECIMAL|DOUBLE)"
+
+# From the end of the last match, past any strings and punctuation, to the next number.
+_NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
 _END_MARK = "end of the JSON text"
 
 
@@ -67,10 +70,6 @@ class JsonObject:
         """A member of any type as a variant, ready for another ``JsonObject``."""
         return F.expr(self._get(key))
 
-    def kind(self, key: str) -> Column:
-        """The member's type, as ``schema_of_variant`` names it."""
-        return F.expr(self._kind(key))
-
     def text(self, key: str) -> Column:
         """A member of any type as text; null if it is absent or null."""
         return F.expr(self._get(key, "string"))
@@ -109,6 +108,7 @@ class JsonObject:
     def number(self, key: str) -> Column:
         """A finite number, quoted or not."""
         spelt = rf"regexp_extract({self._get(key, 'string')}, r'^{_NUMBER}\z', 0)"
+        # Removing the infinities from a list of one reads the member once; a condition would twice.
         value = f"array(try_cast({spelt} AS double))"
         return F.expr(f"get(array_remove(array_remove({value}, double('inf')), double('-inf')), 0)")
 

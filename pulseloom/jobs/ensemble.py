@@ -1,6 +1,6 @@
 """The activity ensemble: from classifier and control messages to one activity per user and moment."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pulseloom.functions.activities import metric_value
 from pulseloom.functions.values import stable_uuid
 from pulseloom.models.bayes import BayesScorer, encode_answers
 from pulseloom.models.catalog import catalog_users, local_catalog
-from pulseloom.models.forest import ForestScorer, with_anchor_vector
+from pulseloom.models.forest import ForestScorer, last_pick_vectors, with_anchor_vector
 from pulseloom.models.voting import STANDARD_WEIGHTS, vote_per_anchor, vote_totals
 from pulseloom.operators.alignment import AlignmentRules, align
 from pulseloom.operators.batchwise import align_batchwise
@@ -98,6 +98,14 @@ class Ensemble:
             decided = self._forests.predict(materialize(with_anchor_vector(picks)))
         return decided.select("user_id", "anchor_ms", "sensor", "event_id", "time_stamp", "activity", "n_tied")
 
+    def decide_per(self, picks: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One verdict over all ``picks`` of each key, such as a user's batch or day."""
+        if self._forests is None:
+            decided = vote_totals(picks, keys, {VOTING: self.settings.weights})
+        else:
+            decided = self._forests.predict(materialize(last_pick_vectors(picks, keys)))
+        return decided.select(*keys, "picks", "activity", "n_tied")
+
     def decide_on_moments(self, predictions: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
         """One verdict per user and moment, and per value of the columns in ``within``, under a new id."""
         scored = self._bayes.predict(encode_answers(fuse_by_time(predictions, within)))
@@ -149,13 +157,13 @@ def run_ensemble(spark: SparkSession, source: str, output: str, settings: Ensemb
 
 
 def replay_batchwise(spark: SparkSession, source: str, settings: EnsembleSettings) -> DataFrame:
-    """Vote once per user and logical batch over that batch's picks, as earlier results were made.
+    """Align batch by batch and decide once per user and batch, by vote or forest.
 
-    Nothing is published; the verdicts are for comparison with those results.
+    Nothing is published; the verdicts are for comparison with results that were published that way.
     """
-    if settings.algorithm != VOTING:
-        raise ValueError(f"only {VOTING} can be replayed batch by batch")
+    if settings.algorithm == BAYES:
+        raise ValueError(f"{BAYES} does not align; replay it through the continuous ensemble")
     ensemble = Ensemble(spark, settings)
     classified = materialize(ensemble.classify(read_messages(spark, source, schemas.TOPIC_MESSAGES)))
     picks = align_batchwise(ensemble.admit(classified), ensemble.rules)
-    return vote_totals(picks, ["user_id", "batch_ms"], {VOTING: settings.weights}).drop("weighting")
+    return ensemble.decide_per(picks, ["user_id", "batch_ms"])

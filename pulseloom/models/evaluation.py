@@ -14,7 +14,7 @@ HOLD_OUT_EVERY = 5
 
 
 def held_out(window_ms: int = VECTOR_WINDOW_MS) -> Column:
-    """True for every fifth window. Training never sees these, so they can judge a model."""
+    """True for every fifth window. Training never sees these, so they can test a model."""
     return F.expr(f"window_ms div {window_ms} % {HOLD_OUT_EVERY} = 0")
 
 

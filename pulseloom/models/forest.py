@@ -5,6 +5,8 @@ otherwise. A node's number therefore spells out its whole path, and trees of any
 rules with one join, without iteration.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def with_anchor_vector(picks: DataFrame) -> DataFrame:
     return picks.withColumns({slot: value.over(of_anchor) for slot, value in slot_values().items()})
 
 
+def last_pick_vectors(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One vector per key, in which each slot holds its sensor's last pick, and the number of ``picks``."""
+    slots = [value.alias(slot) for slot, value in slot_values().items()]
+    return picks.groupBy(*keys).agg(F.count("*").alias("picks"), *slots)
+
+
 def leaf_rules(nodes: DataFrame) -> DataFrame:
     """One row per leaf that can be reached from the root, with its ``depth`` and bounds.
 

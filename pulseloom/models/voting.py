@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseloom.execution import materialize
 from pulseloom.functions.activities import ACTIVITIES, activity_name
+from pulseloom.operators.lookup import UserLookup
 
 # What one pick adds to its own class, by class code. Weights belong to classes, not to sensors.
 STANDARD_WEIGHTS = (3, 3, 0, 0)
@@ -54,5 +56,12 @@ def vote_totals(
     return scored.withColumns(elect(_SCORES)).drop("class_code")
 
 
+def vote_per_user(picks: DataFrame, weights: Sequence[float] = STANDARD_WEIGHTS) -> DataFrame:
+    """Stamp each pick with the ``activity`` that all picks of its user elect, and with ``n_tied``."""
+    stored = materialize(picks)
+    verdicts = vote_totals(stored, ["user_id"], {"given": weights})
+    return UserLookup(verdicts.select("user_id", "activity", "n_tied")).attach(stored)
+
+
 def _tallies() -> list[Column]:
     return [F.expr(f"count_if(result_code = {code})") for code in range(len(ACTIVITIES))]

@@ -70,10 +70,11 @@ def align_until_stall(latest: DataFrame, rules: AlignmentRules = STANDARD_RULES)
     so each sensor then gives its earliest later answer.
     """
     answers = materialize(latest.select(*_ANSWER_COLUMNS))
+    repeats = "ticks > 1 AND try_add(anchor_ms, 1) IS NOT NULL"
     anchors = (
         number_anchors(find_anchors(answers, rules), rules)
         .where("previous_stall_ms IS NULL")
-        .withColumn("stalled", F.expr("explode(IF(ticks > 1, array(false, true), array(false)))"))
+        .withColumn("stalled", F.expr(f"explode(IF({repeats}, array(false, true), array(false)))"))
     )
     return pick_at(anchors, answers, rules, keep=("stalled",), moment="anchor_ms + int(stalled)")
 

@@ -27,11 +27,14 @@ def counter_readings(events: DataFrame) -> DataFrame:
 
 
 def daily_gains(readings: DataFrame) -> DataFrame:
-    """Sum what each counter gained per UTC day. A counter that fell has restarted from 0."""
+    """Sum what each counter gained per UTC day. A counter that fell has restarted from 0.
+
+    A total too large for 64 bits can only come from corrupt readings, and is null.
+    """
     keys = ["device_id", "counter"]
     series = along_series(materialize(readings), keys, ["time_stamp"], previous={"before": F.col("value")})
     return series.groupBy(*keys, span_start("time_stamp", DAY_MS).alias("day_ms")).agg(
         F.count("*").alias("readings"),
-        F.expr("sum(IF(value < before, value, coalesce(value - before, 0))) AS gained"),
+        F.expr("try_sum(IF(value < before, value, coalesce(value - before, 0))) AS gained"),
         F.expr("count_if(value < before) AS restarts"),
     )

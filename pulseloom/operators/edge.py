@@ -72,7 +72,7 @@ def hub_records(
 ) -> DataFrame:
     """Rename the fields of readable payloads for the hub, beside the columns in ``keep``.
 
-    A gateway does not judge values: all are passed on as text, numbers as they were written. An
+    A gateway does not check values: all are passed on as text, numbers as they were written. An
     absent common field becomes ``NA``, while a null one stays null.
     """
     written = partial(PAYLOAD.as_written, source="payload")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseloom.execution import materialize, run_together
 from pulseloom.models import bayes, catalog, forest
 from pulseloom.plans.common import without_unscored
-from pulseloom.plans.predictions import bayes_features, ensemble_vectors
+from pulseloom.plans.predictions import bayes_features, ensemble_vectors, sensor_alignment
 from pulseloom.sources.models import ModelStore
 from pulseloom.sources.tables import load
 
@@ -56,6 +56,13 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("user_id", "window_ms", "class_code", "activity", "votes", "trees", "n_tied")
 
 
+def forest_verdict_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One forest verdict per user, from each sensor's last aligned pick; null if no tree votes."""
+    scorer = forest.ForestScorer(ModelStore(spark, data_dir).forest_nodes())
+    vectors = materialize(forest.last_pick_vectors(sensor_alignment(spark, data_dir), ["user_id"]))
+    return scorer.predict(vectors).select("user_id", "picks", "activity", "votes", "trees", "n_tied")
+
+
 def bayes_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moment with the verdict of its user's naive Bayes model, null if there is none."""
     scorer = bayes.BayesScorer(ModelStore(spark, data_dir).bayes_models())

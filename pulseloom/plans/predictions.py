@@ -50,6 +50,11 @@ def weighted_vote_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.vote_totals(sensor_alignment(spark, data_dir), ["user_id"], weightings)
 
 
+def picks_with_user_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every aligned pick, stamped with the one activity that all picks of its user vote for."""
+    return voting.vote_per_user(sensor_alignment(spark, data_dir))
+
+
 def ensemble_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-slot vectors on which forests are trained and scored."""
     return predictions.feature_vectors(_decoded(spark, data_dir))

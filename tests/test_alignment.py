@@ -5,12 +5,15 @@ from collections import defaultdict
 
 import pytest
 
+from pulseloom import schemas
+from pulseloom.jobs.ensemble import EnsembleSettings, replay_batchwise
 from pulseloom.models.voting import EQUAL_WEIGHTS, vote_per_anchor
 from pulseloom.operators.alignment import AlignmentRules, align, align_until_stall, find_anchors
 from pulseloom.operators.batchwise import align_batchwise
 from pulseloom.plans import sql
 from pulseloom.plans.ensemble import ensemble_batchwise_replay
-from tests.support import ask_duckdb, assert_same_rows, rows_of, table
+from tests.hostile import USERS
+from tests.support import ask_duckdb, assert_same_rows, rows_of, table, write_parquet
 
 MAIN = ("accelerometer", "barometer", "gyroscope")
 RULES = AlignmentRules(window_ms=100, span_ms=130)
@@ -66,6 +69,11 @@ def walk(rows: list[tuple], window_ms: int) -> list[tuple]:
     return made
 
 
+def served_answers(data_dir: str) -> list[tuple]:
+    columns = "received_ms, message_id, batch_ms, user_id, sensor, time_stamp, result_code"
+    return ask_duckdb(data_dir, f"SELECT {columns} FROM ({sql.statement('served_answers')})")[1]
+
+
 def random_users(seed: int) -> dict:
     rng = random.Random(seed)
     grid = range(10, 1_200, 10)
@@ -114,6 +122,13 @@ def test_a_clock_that_is_decades_off_costs_nothing(spark):
     assert rows_of(find_anchors(answers(spark, users), RULES), "anchor_ms", "ticks") == [(now, now // 100)]
 
 
+def test_a_stall_at_the_greatest_possible_time_has_nothing_after_it(spark):
+    end = 2**63 - 1
+    users = {"u": {"accelerometer": [1, 2], "gyroscope": [1, end], "barometer": [end]}}
+    picks = align_until_stall(answers(spark, users), RULES)
+    assert rows_of(picks, "sensor", "time_stamp", "stalled") == [("barometer", end, False), ("gyroscope", end, False)]
+
+
 @pytest.mark.parametrize("rows_per_chunk", [90, 100_000])
 def test_batchwise_alignment_equals_one_long_walk(spark, rows_per_chunk):
     rng = random.Random(5)
@@ -132,10 +147,8 @@ def test_batchwise_alignment_equals_one_long_walk(spark, rows_per_chunk):
 
 
 def test_the_batchwise_replay_votes_once_per_user_and_batch(spark, hostile_fleet):
-    columns = "received_ms, message_id, batch_ms, user_id, sensor, time_stamp, result_code"
-    _, rows = ask_duckdb(hostile_fleet, f"SELECT {columns} FROM ({sql.statement('served_answers')})")
     ballots = defaultdict(list)
-    for user, batch, *_, code in walk(rows, 10_000):
+    for user, batch, *_, code in walk(served_answers(hostile_fleet), 10_000):
         ballots[user, batch].append(code)
     expected = [
         (*key, len(codes), "WALKING" if codes.count(1) > codes.count(0) else "SITTING")
@@ -146,6 +159,21 @@ def test_the_batchwise_replay_votes_once_per_user_and_batch(spark, hostile_fleet
     assert_same_rows(rows_of(verdicts, "user_id", "batch_ms", "picks", "activity"), expected)
 
 
+def test_the_batchwise_replay_gives_a_forest_each_sensors_last_pick(spark, hostile_fleet, tmp_path):
+    user = USERS[0]
+    sits_or_walks = [(user, 0, 1, 0, 0.5, None), (user, 0, 2, None, None, 0), (user, 0, 3, None, None, 1)]
+    write_parquet(tmp_path / "forest_nodes.parquet", schemas.FOREST_NODES, sits_or_walks)
+    write_parquet(tmp_path / "model_files.parquet", schemas.MODEL_FILES, [(1, "local", f"sk_uv_{user}_rf_model")])
+    picks = [pick for pick in walk(served_answers(hostile_fleet), 10_000) if pick[0] == user]
+    last = {batch: code for _, batch, _, sensor, _, code in picks if sensor == "accelerometer"}
+    expected = {(pick[1], "SITTING" if last.get(pick[1]) == 0 else "WALKING") for pick in picks}
+
+    settings = EnsembleSettings("randomforest", "*", str(tmp_path))
+    verdicts = replay_batchwise(spark, f"{hostile_fleet}/ensemble_messages.parquet", settings)
+    assert expected
+    assert_same_rows(rows_of(verdicts, "batch_ms", "activity"), expected)
+
+
 def test_weights_belong_to_classes_and_ties_go_to_the_lowest_code(spark):
     ballots = [(0, 0, 1), (1, 2, 2, 2), (0, 1), (2, 3)]
     rows = [("u", anchor, code) for anchor, codes in enumerate(ballots) for code in codes]
