@@ -11,7 +11,7 @@ from pulseloom.jobs import collectors, edge, recordings
 from pulseloom.jobs.ensemble import ALGORITHMS, EnsembleSettings, run_ensemble
 from pulseloom.operators.buffers import ENVELOPE_FLUSH_MS, FLAT_FLUSH_MS
 from pulseloom.session import get_session
-from pulseloom.sources.recordings import Recordings
+from pulseloom.sources.recordings import RecordingFiles
 from pulseloom.sources.tables import read_stream
 from pulseloom.streaming import vitals
 from pulseloom.streaming.alignment import SensorAligner
@@ -124,12 +124,12 @@ def _forward(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebase(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite recordings so that each starts now."""
-    recordings.rebase_files(Recordings(spark, options.source), options.output, options.now_ms)
+    recordings.rebase_files(RecordingFiles(spark, options.source), options.output, options.now_ms)
 
 
 def _replay_order(spark: SparkSession, options: argparse.Namespace) -> None:
     """Put recorded lines in replay order, all stamped now."""
-    recordings.prepare_replay(Recordings(spark, options.source), options.output, options.now_ms)
+    recordings.prepare_replay(RecordingFiles(spark, options.source), options.output, options.now_ms)
 
 
 def _ensemble(spark: SparkSession, options: argparse.Namespace) -> None:

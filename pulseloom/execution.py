@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import batched
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,9 @@ from pulseloom import storage
 MAX_CONCURRENT_ACTIONS = 8
 BYTES_PER_TASK = 64 * 2**20
 
+# More costly columns in one step would generate a method too long for the JVM to compile.
+COLUMNS_PER_STEP = 4
+
 Result = TypeVar("Result")
 
 
@@ -37,8 +41,9 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     After a plain projection the optimizer copies an expression into every filter that mentions it,
     which would parse a text once per check. It does not look through a generator.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    for step in batched(columns.items(), COLUMNS_PER_STEP):
+        rows = rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in step]))))
+    return rows
 
 
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,13 +10,13 @@ from pulseloom.operators.vitals import VITAL_KEY, measure
 from pulseloom.sinks.files import write_files
 from pulseloom.sinks.tables import Output
 from pulseloom.sinks.vitals import VitalsTable
-from pulseloom.sources.recordings import Recordings
+from pulseloom.sources.recordings import RecordingFiles, Recordings
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> Recordings:
+def unpack_archive(archive: DataFrame, folder: str) -> RecordingFiles:
     """Restore the files of an archive table (``file_path``, ``file_text``) below a folder."""
     write_files(archive.selectExpr("file_path", "0 AS piece_no", "file_text AS text"), folder)
-    return Recordings(archive.sparkSession, folder, tree=True)
+    return RecordingFiles(archive.sparkSession, folder, tree=True)
 
 
 def audit_files(source: Recordings) -> DataFrame:
@@ -39,7 +39,7 @@ def rebase_files(source: Recordings, output: str, now_ms: int) -> DataFrame:
     run_together(
         parsed.sparkSession,
         [
-            lambda: write_files(pieces, out.place("recordings"), escape=source.tree),
+            lambda: write_files(pieces, out.place("recordings"), escape=not source.has_safe_names),
             lambda: out.write_table("quarantine", parsed.where("time_stamp IS NULL").drop("time_stamp")),
         ],
     )
@@ -60,7 +60,7 @@ def prepare_replay(source: Recordings, output: str, send_ms: int) -> DataFrame:
         F.col("replay_no").alias("piece_no"),
         _restamped(sent),
     )
-    write_files(pieces, output, escape=source.tree)
+    write_files(pieces, output, escape=not source.has_safe_names)
     return ordered.selectExpr(
         "folder", "replay_no", "file_path", "line_no", "time_stamp AS recorded_time_stamp"
     ).withColumn("time_stamp", sent)

@@ -76,14 +76,10 @@ def hub_records(
     absent common field becomes ``NA``, while a null one stays null.
     """
     written = partial(PAYLOAD.as_written, source="payload")
-    measures = registry.read_columns("sensor", lambda field: written(field.key))
-    return with_json(messages, "payload", PAYLOAD.column).select(
-        *keep,
-        *[_or_absent(written, key).alias(name) for name, key in COMMON_KEYS.items()],
-        *[value.alias(name) for name, value in measures.items()],
-        F.col("sensor").alias("topic"),
-        F.lit(message_type).alias("iothub_msg_type"),
-    )
+    fields = {name: _or_absent(written, key) for name, key in COMMON_KEYS.items()}
+    fields |= registry.read_columns("sensor", lambda field: written(field.key))
+    renamed = computed_once(with_json(messages, "payload", PAYLOAD.column), fields)
+    return renamed.select(*keep, *fields, F.col("sensor").alias("topic"), F.lit(message_type).alias("iothub_msg_type"))
 
 
 def typed_records(parsed: DataFrame, registry: SensorRegistry = GATEWAY_SENSORS) -> DataFrame:

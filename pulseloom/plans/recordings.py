@@ -1,13 +1,12 @@
-"""Queries over phone recordings. The archive table is unpacked first, since the jobs read files."""
+"""Queries over phone recordings. Audit and rebasing are about files, so they unpack the archive first."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.execution import run_together
 from pulseloom.jobs import recordings
 from pulseloom.operators.vitals import VITAL_KEY
 from pulseloom.sinks.vitals import VitalsTable
-from pulseloom.sources.recordings import Recordings
-from pulseloom.sources.tables import load
+from pulseloom.sources.recordings import RecordingArchive, Recordings
+from pulseloom.sources.tables import load, load_messages
 from pulseloom.storage import work_folder
 
 # The moment that recordings are moved to: 1 January 2026, 00:00 UTC.
@@ -28,21 +27,20 @@ def recording_rebase_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def recording_replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's readable lines in the order in which they are sent again."""
     output = work_folder(spark, "replay-order")
-    return recordings.prepare_replay(_unpacked(spark, data_dir), output, REPLAY_START_MS)
+    return recordings.prepare_replay(_archived(spark, data_dir), output, REPLAY_START_MS)
 
 
 def recording_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub's vital signs, with the gaps filled from recordings."""
     output = work_folder(spark, "backfill")
     vitals = VitalsTable(spark, f"{output}/vitals")
-    source, _ = run_together(
-        spark,
-        [
-            lambda: _unpacked(spark, data_dir),
-            lambda: vitals.load_from_hub(load(spark, data_dir, "hub_readings")),
-        ],
-    )
-    return recordings.backfill_vitals(source, vitals, output).select(*VITAL_KEY, "measure", "origin")
+    vitals.load_from_hub(load(spark, data_dir, "hub_readings"))
+    merged = recordings.backfill_vitals(_archived(spark, data_dir), vitals, output)
+    return merged.select(*VITAL_KEY, "measure", "origin")
+
+
+def _archived(spark: SparkSession, data_dir: str) -> Recordings:
+    return RecordingArchive(load_messages(spark, data_dir, "recordings"))
 
 
 def _unpacked(spark: SparkSession, data_dir: str) -> Recordings:

@@ -1,6 +1,7 @@
-"""JSON-lines files saved by phones."""
+"""JSON-lines recordings saved by phones, as files or packed into an archive table."""
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from itertools import takewhile
 
@@ -9,15 +10,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom import storage
-from pulseloom.execution import packed
+from pulseloom.execution import materialize, packed
 from pulseloom.operators.numbering import number_runs
 from pulseloom.paths import unescape_path
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?/"
 _WILDCARD = re.compile(r"[*?\[{]")
 
+Parser = Callable[[DataFrame], DataFrame]
 
-class Recordings:
+
+class Recordings(ABC):
+    """A set of recordings, each named by a relative ``file_path``.
+
+    Attributes:
+        has_safe_names: Whether the paths can be written to a file system without escaping.
+    """
+
+    has_safe_names = False
+
+    @abstractmethod
+    def files(self) -> DataFrame:
+        """One row per ``file_path``, empty recordings included."""
+
+    @abstractmethod
+    def lines(self, parse: Parser = lambda lines: lines) -> DataFrame:
+        """One row per ``file_path``, ``line_no`` (from 1) and ``line``.
+
+        Lines end at LF or CRLF, and a leading byte-order mark is dropped. They are read once and
+        stored, along with any columns that ``parse`` adds to each of them.
+        """
+
+
+class RecordingArchive(Recordings):
+    """Recordings in a table of ``file_path`` and ``file_text``, the form that suits a whole fleet's."""
+
+    def __init__(self, archive: DataFrame):
+        self._archive = archive
+
+    def files(self) -> DataFrame:
+        return self._archive.select("file_path")
+
+    def lines(self, parse: Parser = lambda lines: lines) -> DataFrame:
+        text = F.regexp_replace("file_text", "^\ufeff", "")
+        pieces = F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n")
+        listed = self._archive.where(text != "").select("file_path", F.posexplode(pieces))
+        return materialize(parse(listed.selectExpr("file_path", "bigint(pos + 1) AS line_no", "col AS line")))
+
+
+class RecordingFiles(Recordings):
     """The recordings at a location: one file, the files directly in a folder, or a wildcard path.
 
     Files are named by their path below the last fixed folder of the location. With ``tree``, the
@@ -31,23 +72,19 @@ class Recordings:
         steps = re.sub(_SCHEME_AND_HOST, "", storage.qualify(spark, location)).split("/")
         if storage.is_folder(spark, location):
             steps.append("*")
+        self.has_safe_names = not tree
+        self._tree = tree
         self._depth = len(steps)
         self._fixed = len(list(takewhile(lambda step: not _WILDCARD.search(step), steps[:-1])))
-        self.tree = tree
         self._text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
 
     def files(self) -> DataFrame:
-        """One row per ``file_path``. Empty files show up only here, since a scan skips them."""
+        # A scan skips empty files, so the names come from the listing that Spark already holds.
         listed = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
         return self._named(self._text.sparkSession.createDataFrame(listed))
 
-    def lines(self, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
-        """One row per ``file_path``, ``line_no`` (from 1) and ``line``.
-
-        Lines end at LF or CRLF, and a leading byte-order mark is dropped. A large file is scanned
-        in blocks by many tasks; its lines are numbered from the blocks' line counts. The scan runs
-        once and is stored, along with any columns that ``parse`` adds to each line.
-        """
+    def lines(self, parse: Parser = lambda lines: lines) -> DataFrame:
+        # A large file is scanned in blocks by many tasks, and numbered from the blocks' line counts.
         scanned = packed(self._text).selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
@@ -59,7 +96,7 @@ class Recordings:
     def _named(self, rows: DataFrame) -> DataFrame:
         steps = F.split(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), "/")
         below = _decode_uri(F.array_join(F.slice(steps, self._fixed + 1, F.size(steps)), "/"))
-        if self.tree:
+        if self._tree:
             return rows.withColumn("file_path", unescape_path(below)).drop("uri")
         return rows.where(F.size(steps) == self._depth).withColumn("file_path", below).drop("uri")
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from pulseloom import schemas, storage
 
 # Between these sizes a Parquet table is worth all cores, but has too few row groups to occupy them.
-SPREAD_ABOVE_BYTES = 256 * 2**10
+SPREAD_ABOVE_BYTES = 192 * 2**10
 SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
 
 

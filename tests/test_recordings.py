@@ -8,7 +8,8 @@ from pulseloom import schemas
 from pulseloom.jobs.recordings import audit_files, backfill_vitals, prepare_replay, rebase_files, unpack_archive
 from pulseloom.session import with_settings
 from pulseloom.sinks.vitals import VitalsTable
-from pulseloom.sources.recordings import Recordings
+from pulseloom.sources.recordings import RecordingArchive, RecordingFiles
+from pulseloom.sources.tables import load
 from tests.support import json_lines, rows_of, table
 
 
@@ -35,19 +36,19 @@ def folder(tmp_path):
     ],
 )
 def test_a_location_is_a_file_a_folder_or_a_wildcard(spark, folder, path, names):
-    source = Recordings(spark, str(folder / path))
+    source = RecordingFiles(spark, str(folder / path))
     assert [name for (name,) in rows_of(source.files())] == names
     assert {name for (name,) in rows_of(source.lines(), "file_path")} == set(names) - {"empty.txt"}
 
 
 def test_a_missing_location_fails_and_an_empty_folder_does_not(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
-        Recordings(spark, str(tmp_path / "nowhere"))
-    assert rows_of(audit_files(Recordings(spark, str(tmp_path)))) == []
+        RecordingFiles(spark, str(tmp_path / "nowhere"))
+    assert rows_of(audit_files(RecordingFiles(spark, str(tmp_path)))) == []
 
 
 def test_audit_counts_blank_repeated_and_unordered_lines(spark, folder):
-    assert rows_of(audit_files(Recordings(spark, str(folder)))) == [
+    assert rows_of(audit_files(RecordingFiles(spark, str(folder)))) == [
         ("a.json", 4, 3, 0, 1, 500, 200, 800),
         ("b.json", 3, 2, 1, 0, 7, 7, 7),
         ("empty.txt", 0, 0, 0, 0, None, None, None),
@@ -57,14 +58,14 @@ def test_audit_counts_blank_repeated_and_unordered_lines(spark, folder):
 def test_a_file_scanned_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     (tmp_path / "long.json").write_text("".join(f"{n}\n" for n in range(1, 2_001)))
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        lines = Recordings(spark, str(tmp_path)).lines()
+        lines = RecordingFiles(spark, str(tmp_path)).lines()
     assert rows_of(lines, "line_no", "line") == [(n, str(n)) for n in range(1, 2_001)]
 
 
 def test_rebasing_changes_only_the_timestamps_and_a_rerun_replaces_the_files(spark, folder, tmp_path):
     output = tmp_path / "out"
     for now_ms in (1, 10_000):
-        rebase_files(Recordings(spark, str(folder)), str(output), now_ms)
+        rebase_files(RecordingFiles(spark, str(folder)), str(output), now_ms)
     assert sorted(file.name for file in (output / "recordings").iterdir()) == ["a.json", "b.json"]
     assert (output / "recordings" / "a.json").read_text() == (
         '{"v": 1.50, "timestamp" : 10000}\n{"timestamp":10300,"v":"x"}\n{"timestamp": 9700}\n'
@@ -95,6 +96,13 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     assert rows_of(source.lines(), "file_path", "line") == sorted(files)
 
 
+def test_an_archive_and_its_files_have_the_same_lines(spark, hostile_fleet, tmp_path):
+    archive = load(spark, hostile_fleet, "recordings")
+    packed, unpacked = RecordingArchive(archive), unpack_archive(archive, str(tmp_path))
+    assert rows_of(packed.files()) == rows_of(unpacked.files())
+    assert rows_of(packed.lines()) == rows_of(unpacked.lines(), "file_path", "line_no", "line")
+
+
 def test_backfill_adds_only_what_is_missing_and_can_be_repeated(spark, tmp_path):
     def line(at: int, value: float) -> str:
         common = {"eventtype": "rrinterval", "userid": "uu", "deviceid": "dd"}
@@ -105,6 +113,6 @@ def test_backfill_adds_only_what_is_missing_and_can_be_repeated(spark, tmp_path)
     arrived = (1, "s", 5, "e", "rrinterval", "uu", "dd", "band", 1, None, None, None, 0.9, None)
     vitals.load_from_hub(table(spark, schemas.HUB_READINGS, [arrived]))
     for _ in range(2):
-        merged = backfill_vitals(Recordings(spark, str(tmp_path / "r.json")), vitals, str(tmp_path))
+        merged = backfill_vitals(RecordingFiles(spark, str(tmp_path / "r.json")), vitals, str(tmp_path))
         assert rows_of(merged, "time_stamp", "measure", "origin") == [(1, 0.9, "hub"), (2, 0.3, "recording")]
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == [("r.json", 3, "bad_body", "junk")]
