@@ -1,13 +1,14 @@
 -- uses: usable_vitals
-WITH gaps AS (
-    SELECT *, time_stamp - lag(time_stamp) OVER (PARTITION BY user_id, device_id ORDER BY time_stamp) AS gap
+WITH readings AS (
+    SELECT DISTINCT user_id, device_id, time_stamp, message_id
     FROM usable_vitals
     WHERE abs(time_stamp - received_ms) <= 600000
-), numbered AS (
-    SELECT *, count(*) FILTER (gap > 60000) OVER (PARTITION BY user_id, device_id ORDER BY time_stamp) AS n
-    FROM gaps
+), starts AS (
+    SELECT user_id, device_id, time_stamp, time_stamp AS start_ms
+    FROM readings
+    QUALIFY (time_stamp - lag(time_stamp) OVER (PARTITION BY user_id, device_id ORDER BY time_stamp)
+        <= 60000) IS NOT TRUE
 )
-SELECT user_id, device_id, min(time_stamp) AS start_ms, max(time_stamp) AS end_ms,
-    count(DISTINCT message_id) AS messages
-FROM numbered
-GROUP BY user_id, device_id, n
+SELECT user_id, device_id, start_ms, max(time_stamp) AS end_ms, count(*) AS messages
+FROM readings ASOF JOIN starts USING (user_id, device_id, time_stamp)
+GROUP BY ALL

@@ -58,7 +58,8 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet, and leave the stored rows alone."""
-        self.upsert(shuffle_join(rows, self._scan(self._live_loads()).select(self.keys), self.keys, "left_anti"))
+        stored_keys = self._scan(self._live_loads()).select(self.keys).distinct()
+        self.upsert(shuffle_join(rows, stored_keys, self.keys, "left_anti"))
 
     def compact(self) -> None:
         """Write the current rows as one snapshot. Earlier folders are not read again and may expire."""
