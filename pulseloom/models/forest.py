@@ -52,9 +52,7 @@ def leaf_rules(nodes: DataFrame) -> DataFrame:
     A vector ends in the leaf if each slot is above its entry in ``lower_bounds`` and at most its
     entry in ``upper_bounds``; a null entry sets no bound. Missing and broken nodes lead nowhere.
     """
-    splits = nodes.where(_is_split()).selectExpr(
-        "user_id", "tree_no", "node_no AS ancestor", "slot", "threshold"
-    )
+    splits = nodes.where(_is_split()).selectExpr("user_id", "tree_no", "node_no AS ancestor", "slot", "threshold")
     steps = (
         nodes.where("slot IS NULL AND node_no >= 1")
         .selectExpr("user_id", "tree_no", "node_no", "length(bin(node_no)) - 1 AS depth", "class_code")

@@ -1,9 +1,13 @@
 """The life cycle of a processor, replayed from its commands.
 
 A processor begins STARTED. Pause and start switch it between STARTED and PAUSED, and a stop while
-PAUSED ends it for good. So any stretch of commands comes down to three facts: its last switch,
-whether it has a stop right after a pause, and whether it has a stop before any switch. Those facts
-are gathered per span of time in parallel, and only one row per span is followed in order.
+PAUSED ends it for good. So the *effect* of any stretch of commands comes down to three columns:
+
+* ``switch``: the state that its last pause or start asks for, null if it has neither.
+* ``stops_always``: it has a stop that follows a pause, with no start in between.
+* ``stops_if_paused``: it has a stop before any pause or start.
+
+Effects are gathered per batch of time in parallel, and only one row per batch is followed in order.
 """
 
 from pyspark.sql import DataFrame

@@ -112,25 +112,25 @@ def locked_rates(vitals: DataFrame) -> DataFrame:
     return locked.selectExpr("user_id", "device_id", "time_stamp", "int(measure) AS rate")
 
 
-def rate_statistics() -> list[Column]:
-    """The aggregates that summarise a group of heart rates."""
-    return [
-        F.count("*").alias("readings"),
-        F.avg("rate").alias("mean_rate"),
-        F.min("rate").alias("min_rate"),
-        F.max("rate").alias("max_rate"),
-    ]
-
-
 def rate_by_activity(heart_rates: DataFrame, activities: DataFrame, max_age_ms: int = 10_000) -> DataFrame:
     """Summarise each user's locked heart rates by the activity in force; ``UNKNOWN`` if it is stale."""
-    rates = locked_rates(heart_rates).drop("device_id")
+    # A shared account has any number of bands, so its rates are first merged into one row per moment.
+    moments = (
+        locked_rates(heart_rates)
+        .groupBy("user_id", "time_stamp")
+        .agg(*map(F.expr, ["count(*) AS n", "sum(rate) AS total", "min(rate) AS low", "max(rate) AS high"]))
+    )
     known = activities.select("user_id", "time_stamp", "activity")
     activity = f"IF(time_stamp - matched_time_stamp <= {max_age_ms}, activity, 'UNKNOWN')"
     return (
-        asof_join(rates, known, ["user_id"], "current")
+        asof_join(moments, known, ["user_id"], "current")
         .groupBy("user_id", F.expr(activity).alias("activity"))
-        .agg(*rate_statistics())
+        .agg(
+            F.sum("n").alias("readings"),
+            F.expr("sum(total) / sum(n) AS mean_rate"),
+            F.min("low").alias("min_rate"),
+            F.max("high").alias("max_rate"),
+        )
     )
 
 

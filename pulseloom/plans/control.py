@@ -32,9 +32,9 @@ def control_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processor_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every command with its processor's state before and after, and whether it was refused."""
-    return control.state_timeline(materialize(messages.commands_of(_classified_control(spark, data_dir)))).select(
-        "message_id", "processor_name", "received_ms", "control_msg", "state_before", "state_after", "outcome"
-    )
+    commands = messages.commands_of(_classified_control(spark, data_dir))
+    log = materialize(commands.select("message_id", "processor_name", "received_ms", "control_msg"))
+    return control.state_timeline(log)
 
 
 def processor_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql.types import StructType
 
 from pulseloom import schemas, storage
 
-# Between these sizes a Parquet table is worth all cores, but has too few row groups to occupy them.
+# Between these sizes a few Parquet files are worth all cores, but may have too few row groups for them.
 SPREAD_ABOVE_BYTES = 192 * 2**10
-SPREAD_BELOW_BYTES_PER_CORE = 16 * 2**20
+SPREAD_BELOW_BYTES_PER_CORE = 128 * 2**20
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -33,12 +33,13 @@ def read_table(spark: SparkSession, location: str, schema: StructType | str) ->
 def read_messages(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read raw messages whose first column is their id.
 
-    Parsing costs far more than scanning, so a table too small to be scanned in parallel is spread
+    Parsing costs far more than scanning, so a table that cannot be scanned in parallel is spread
     over the cores first. A large table is parsed where it is scanned, without a shuffle.
     """
     messages = read_table(spark, location, schema)
     cores = spark.sparkContext.defaultParallelism
-    if SPREAD_ABOVE_BYTES < storage.byte_size(spark, location) < cores * SPREAD_BELOW_BYTES_PER_CORE:
+    is_midsized = SPREAD_ABOVE_BYTES < storage.byte_size(spark, location) < cores * SPREAD_BELOW_BYTES_PER_CORE
+    if is_midsized and storage.file_count(spark, location) < cores:
         return messages.repartition(cores, messages.columns[0])
     return messages
 

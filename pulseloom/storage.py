@@ -57,9 +57,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def byte_size(spark: SparkSession, pattern: str) -> int:
     """Return the number of bytes stored under a path, which may hold wildcards."""
-    files, path = _open(spark, pattern)
-    found = files.globStatus(path) or []
-    return sum(files.getContentSummary(status.getPath()).getLength() for status in found)
+    return sum(summary.getLength() for summary in _summaries(spark, pattern))
+
+
+def file_count(spark: SparkSession, pattern: str) -> int:
+    """Return the number of files stored under a path, which may hold wildcards."""
+    return sum(summary.getFileCount() for summary in _summaries(spark, pattern))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -89,6 +92,11 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _summaries(spark: SparkSession, pattern: str) -> list:
+    files, path = _open(spark, pattern)
+    return [files.getContentSummary(status.getPath()) for status in files.globStatus(path) or []]
+
+
 def _open(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

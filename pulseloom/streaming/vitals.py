@@ -7,7 +7,7 @@ from pulseloom import schemas
 from pulseloom.functions.times import MINUTE_MS, SECOND_MS
 from pulseloom.models.novelty import NoveltyDetector
 from pulseloom.operators.latest import keep_latest
-from pulseloom.operators.vitals import CLOCK_TOLERANCE_MS, locked_rates, on_time, rate_statistics, usable_vitals
+from pulseloom.operators.vitals import CLOCK_TOLERANCE_MS, locked_rates, on_time, usable_vitals
 from pulseloom.sinks.keyed import KeyedTable
 from pulseloom.sinks.vitals import VitalsTable
 from pulseloom.streaming.base import Step, StreamJob
@@ -90,7 +90,12 @@ class RollingHeartRate(_TableKeeper):
             _with_event_time(locked_rates(on_time(usable_vitals(stream))))
             .dropDuplicates(["user_id", "device_id", "event_time", "rate"])
             .groupBy("user_id", self.window)
-            .agg(*rate_statistics())
+            .agg(
+                F.count("*").alias("readings"),
+                F.avg("rate").alias("mean_rate"),
+                F.min("rate").alias("min_rate"),
+                F.max("rate").alias("max_rate"),
+            )
             .withColumn("window_ms", F.unix_millis("window.start"))
         )
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -12,6 +13,7 @@ from pulseloom.operators.alignment import AlignmentRules, align, align_until_sta
 from pulseloom.operators.batchwise import align_batchwise
 from pulseloom.plans import sql
 from pulseloom.plans.ensemble import ensemble_batchwise_replay
+from pulseloom.streaming.alignment import LiveAlignment, SensorAligner
 from tests.hostile import USERS
 from tests.support import ask_duckdb, assert_same_rows, rows_of, table, write_parquet
 
@@ -25,12 +27,15 @@ def answers(spark, users: dict):
     return table(spark, "user_id string, sensor string, time_stamp bigint, event_id string, result_code int", rows)
 
 
+def anchors_on(times, origin: int, window_ms: int) -> list[int]:
+    ticks = range(origin + window_ms, max(times) + 1, window_ms)
+    return [max((at for at in times if at < tick), default=min(times)) for tick in ticks]
+
+
 def anchor_of_each_tick(held: dict, window_ms: int = 100) -> list[int]:
     if not all(held.get(name) for name in MAIN):
         return []
-    slowest = min((held[name] for name in MAIN), key=len)
-    ticks = range(min(held["accelerometer"]) + window_ms, max(slowest) + 1, window_ms)
-    return [max((at for at in slowest if at < tick), default=min(slowest)) for tick in ticks]
+    return anchors_on(min((held[name] for name in MAIN), key=len), min(held["accelerometer"]), window_ms)
 
 
 def each_once(anchors: list[int]) -> list[int]:
@@ -146,6 +151,25 @@ def test_batchwise_alignment_equals_one_long_walk(spark, rows_per_chunk):
     assert_same_rows(rows_of(align_batchwise(table(spark, schema, rows), RULES, rows_per_chunk)), walk(rows, 100))
 
 
+def test_eviction_between_many_short_batches_never_changes_a_pick(spark, tmp_path):
+    rng, users = random.Random(8), random_users(8)
+    moments = [(user, name, at) for user, held in users.items() for name, times in held.items() for at in times]
+    arrivals = [(0, at + rng.choice([-300, 0, 0, 20, 40]), "e", name, user, "0", at) for user, name, at in moments]
+    job = SensorAligner(spark, str(tmp_path), LiveAlignment(RULES, timeout_ms=70, lateness_ms=40))
+    for number, (start, end) in enumerate(pairwise([-300, *range(170, 1_400, 170)])):
+        job.run_batch(table(spark, schemas.SENSOR_PREDICTIONS, [r for r in arrivals if start <= r[1] < end]), number)
+    job.finish()
+
+    expected = []
+    for user, held in users.items():
+        if held["accelerometer"] and held["barometer"]:
+            anchors = each_once(anchors_on(held["barometer"], min(held["accelerometer"]), 100))
+            for _, anchor, name, at in picks_at(anchors, held):
+                if any(anchor <= answer <= anchor + 70 for answer in held[name]):
+                    expected.append((user, anchor, name, at))
+    assert_same_rows(rows_of(job.result(), "user_id", "anchor_ms", "sensor", "time_stamp"), expected)
+
+
 def test_the_batchwise_replay_votes_once_per_user_and_batch(spark, hostile_fleet):
     ballots = defaultdict(list)
     for user, batch, *_, code in walk(served_answers(hostile_fleet), 10_000):

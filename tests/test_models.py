@@ -76,6 +76,12 @@ def test_a_tree_is_followed_to_the_greatest_possible_depth(spark):
     assert rows_of(ForestScorer(nodes).predict(vectors), "window_ms", "activity") == [(0, None), (1, "WALKING_DOWN")]
 
 
+def test_votes_add_up_across_the_groves_of_a_large_forest(spark):
+    stumps = table(spark, schemas.FOREST_NODES, [("u", tree, 1, None, None, tree % 3) for tree in range(-20, 80)])
+    verdict = ForestScorer(stumps).predict(table(spark, VECTORS, [("u", 0, 0, *[None] * 7)]))
+    assert rows_of(verdict, "activity", "votes", "trees", "n_tied") == [("WALKING", 34, 100, 1)]
+
+
 @pytest.mark.parametrize("train", [jobs.train_user_forests, jobs.train_shared_forest])
 def test_forests_ignore_held_out_labels_and_partitioning(spark, tmp_path, train):
     rng = random.Random(4)

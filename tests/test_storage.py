@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pulseloom import storage
 from pulseloom.execution import materialize, run_together
 from pulseloom.paths import escape_path, unescape_path
+from pulseloom.sources.tables import read_messages
 from tests.support import table
 
 NAMES = st.lists(st.sampled_from(["/", ".", "..", "_", ".json", "%FF", "%", "+", " ", "a", "é", "😀", "*", "\n"]))
@@ -43,6 +44,15 @@ def test_materialized_rows_live_in_the_shared_folder(spark):
     assert list(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*/part-*"))
 
 
+@pytest.mark.parametrize(("files", "is_spread"), [(1, True), (16, False)])
+def test_messages_are_spread_only_if_their_files_cannot_occupy_the_cores(spark, tmp_path, files, is_spread):
+    bodies = spark.range(0, 20_000, numPartitions=files).selectExpr("id", "md5(string(id)) AS body")
+    bodies.write.parquet(str(tmp_path / "landed"))
+    messages = read_messages(spark, str(tmp_path / "landed"), bodies.schema)
+    assert ("Repartition" in messages._jdf.queryExecution().analyzed().toString()) == is_spread
+    assert messages.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_actions_run_to_their_end_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

@@ -16,12 +16,13 @@ from pulseloom.operators.episodes import episodes
 from pulseloom.operators.labels import with_labels
 from pulseloom.operators.lookup import UserLookup
 from pulseloom.operators.numbering import number_rows
-from pulseloom.operators.series import along_series
+from pulseloom.operators.series import along_series, in_spans
 from pulseloom.operators.timer import timer_flushes, with_closing_flush, with_flush
 from pulseloom.session import with_settings
 from tests.support import assert_same_rows, rows_of, table
 
 REQUESTS = "collector string, received_ms bigint, request_id bigint"
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
 TIMES = st.integers(-20, 40)
 
 
@@ -80,11 +81,17 @@ def test_asof_refuses_an_unknown_direction(spark):
         asof_join(spark.range(1), spark.range(1), ["id"], "sideways")
 
 
+def test_one_key_with_all_rows_is_spread_over_the_tasks(spark):
+    history = spark.range(60_000).selectExpr("'shared account' AS user_id", "id * 10000 AS time_stamp")
+    with with_settings(spark, MANY_TASKS):
+        sizes = in_spans(history, ["user_id"], "time_stamp").groupBy(F.spark_partition_id()).count()
+        assert max(rows_of(sizes, "count")) < (60_000 / 6,)
+
+
 def test_a_burst_of_one_key_is_numbered_across_partitions(spark):
     rows = [("hot", 5, n) for n in range(600)] + [(f"k{n % 7}", -n, n) for n in range(600, 700)]
     expected = [(*row, n) for _, of_key in groupby(sorted(rows), lambda row: row[0]) for n, row in enumerate(of_key, 1)]
-    many = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
-    with with_settings(spark, many):
+    with with_settings(spark, MANY_TASKS):
         numbered = number_rows(table(spark, REQUESTS, rows), ["collector"], schemas.REQUEST_ORDER, "n")
         assert rows_of(numbered.drop("last_n")) == expected
 
