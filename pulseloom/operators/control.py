@@ -10,7 +10,7 @@ PAUSED ends it for good. So the *effect* of any stretch of commands comes down t
 Effects are gathered per batch of time in parallel, and only one row per batch is followed in order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import span_start
@@ -61,11 +61,13 @@ def status_replies(timeline: DataFrame) -> DataFrame:
     )
 
 
+def can_move(processor: str) -> Column:
+    """Whether a command is one that could change the given processor's state."""
+    return (F.col("processor_name") == processor) & F.col("control_msg").isin(START, PAUSE, STOP)
+
+
 def gate(
-    rows: DataFrame,
-    commands: DataFrame,
-    processor: str = FUSING_PROCESSOR,
-    batch_ms: int = BATCH_MS,
+    rows: DataFrame, commands: DataFrame, processor: str = FUSING_PROCESSOR, batch_ms: int = BATCH_MS
 ) -> DataFrame:
     """Add ``batch_ms`` to rows, and drop those whose batch ends with the processor not STARTED.
 
@@ -73,7 +75,7 @@ def gate(
     Only one row per batch of time is followed in order, however many rows arrive in it.
     """
     batched = rows.withColumn("batch_ms", span_start("received_ms", batch_ms))
-    own = commands.where(F.col("processor_name") == processor)
+    own = commands.where(can_move(processor))
     idle = batched.select(F.lit(processor).alias("processor_name"), "batch_ms").distinct()
     effects = _command_effects(own, batch_ms).unionByName(idle, allowMissingColumns=True)
     states = _apply(_batch_effects(effects), _ACROSS_BATCHES, "'STARTED'")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulseloom import schemas
 from pulseloom.execution import materialize
 from pulseloom.jobs.ensemble import Ensemble, EnsembleSettings
-from pulseloom.operators.control import decisive_commands, state_timeline
+from pulseloom.operators.control import can_move, decisive_commands, state_timeline
 from pulseloom.operators.messages import unusable_of
 from pulseloom.streaming.alignment import LiveAlignment
 from pulseloom.streaming.base import Step, StreamJob
@@ -67,7 +67,7 @@ class LiveEnsemble(StreamJob):
 
     def _unfinished(self, pool: DataFrame, open_ms: int) -> DataFrame:
         """The open logical batch, and the commands that decided the state before it."""
-        is_own_command = (F.col("verdict") == "command") & (F.col("processor_name") == self.settings.processor)
+        is_own_command = (F.col("verdict") == "command") & can_move(self.settings.processor)
         is_open = F.col("received_ms") >= open_ms
         decisive = decisive_commands(state_timeline(pool.where(is_own_command & ~is_open)))
         waiting = pool.where(is_open & (is_own_command | (F.col("kind") == "prediction")))

@@ -1,5 +1,8 @@
 """Continuous views of the hub's vital signs."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,8 +90,7 @@ class RollingHeartRate(_TableKeeper):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            _with_event_time(locked_rates(on_time(usable_vitals(stream))))
-            .dropDuplicates(["user_id", "device_id", "event_time", "rate"])
+            _distinct_events(locked_rates(on_time(usable_vitals(stream))))
             .groupBy("user_id", self.window)
             .agg(
                 F.count("*").alias("readings"),
@@ -135,8 +137,7 @@ class WearSessions(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = on_time(usable_vitals(stream)).select("user_id", "device_id", "time_stamp", "message_id")
         return (
-            _with_event_time(readings)
-            .dropDuplicates(["message_id", "event_time"])
+            _distinct_events(readings)
             .groupBy("user_id", "device_id", self.session)
             .agg(
                 F.min("time_stamp").alias("start_ms"),
@@ -163,10 +164,21 @@ class WearSessions(StreamJob):
         return self.read_output("sessions", schema)
 
 
-def _with_event_time(readings: DataFrame) -> DataFrame:
-    """Add a watermark that no reading within the clock tolerance can miss, given order of arrival.
+def _distinct_events(readings: DataFrame) -> DataFrame:
+    """Drop repeated rows, and add ``event_time`` with a watermark that no reading on time can miss.
 
-    One clock that is ahead by the tolerance moves the watermark, and another may be as far behind.
+    Rows come in order of arrival. One clock that is ahead by the tolerance moves the watermark, and
+    another may be as far behind.
     """
-    timed = readings.withColumn("event_time", F.timestamp_millis("time_stamp"))
-    return timed.withWatermark("event_time", f"{2 * CLOCK_TOLERANCE_MS + 1} milliseconds")
+    # A stream's dropDuplicates shuffles every copy, so a flood of redeliveries is thinned out first.
+    return (
+        readings.mapInArrow(_distinct_within_batches, readings.schema)
+        .withColumn("event_time", F.timestamp_millis("time_stamp"))
+        .withWatermark("event_time", f"{2 * CLOCK_TOLERANCE_MS + 1} milliseconds")
+        .dropDuplicates()
+    )
+
+
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
