@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.operators.joins import shuffle_join
+from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.series import span_of
 
 PERIODS_PER_SPAN = 60
@@ -88,11 +88,8 @@ def with_flush(rows: DataFrame, flushes: DataFrame, keys: Sequence[str], period_
     """
     width = period_ms + 1
     slots = f"sequence(floor(opened_ms / {width}), floor((opened_ms + {period_ms}) / {width}))"
-    candidates = shuffle_join(
-        rows.withColumn("_slot", F.expr(f"floor(received_ms / {width})")),
-        flushes.withColumn("_slot", F.expr(f"explode({slots})")),
-        ["_slot", *keys],
-    )
+    batches = SideTable(flushes.withColumn("_slot", F.expr(f"explode({slots})")))
+    candidates = batches.join_to(rows.withColumn("_slot", F.expr(f"floor(received_ms / {width})")), ["_slot", *keys])
     return candidates.where(f"received_ms - opened_ms BETWEEN 0 AND {period_ms}").drop("_slot")
 
 

@@ -53,12 +53,10 @@ def flat_flush_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat collector's batches under its request-driven timer, with requests and readings."""
     period_ms = buffers.FLAT_FLUSH_MS
     flushes = timer_flushes(load(spark, data_dir, "flat_requests"), ["collector"], period_ms)
-    arrivals = checked_requests(spark, data_dir).groupBy("collector", "received_ms")
-    counted = arrivals.agg(F.count("*").alias("requests"), F.expr("count_if(reason IS NULL) AS readings"))
     return (
-        with_flush(counted, flushes, ["collector"], period_ms)
+        with_flush(checked_requests(spark, data_dir), flushes, ["collector"], period_ms)
         .groupBy("collector", "flush_no", "opened_ms", "flushed_ms")
-        .agg(F.sum("requests").alias("requests"), F.sum("readings").alias("readings"))
+        .agg(F.count("*").alias("requests"), F.expr("count_if(reason IS NULL) AS readings"))
     )
 
 

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType | str) ->
 
 
 def read_messages(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """Read raw messages whose first column is their id.
+    """Read raw messages that are about to be parsed.
 
     Parsing costs far more than scanning, so a table that cannot be scanned in parallel is spread
     over the cores first. A large table is parsed where it is scanned, without a shuffle.
@@ -40,7 +40,7 @@ def read_messages(spark: SparkSession, location: str, schema: StructType | str)
     cores = spark.sparkContext.defaultParallelism
     is_midsized = SPREAD_ABOVE_BYTES < storage.byte_size(spark, location) < cores * SPREAD_BELOW_BYTES_PER_CORE
     if is_midsized and storage.file_count(spark, location) < cores:
-        return messages.repartition(cores, messages.columns[0])
+        return messages.repartition(cores)
     return messages
 
 

@@ -84,7 +84,7 @@ class TimedForwarder(StreamJob):
         step.write_table("quarantine", flat.rejected_requests(pool.where("flush_no IS NULL")))
 
         flushes = timer_flushes(pool, ["collector"], self.period_ms)
-        batched = materialize(with_flush(pool.drop("flush_no"), flushes, ["collector"], self.period_ms))
+        batched = with_flush(pool.drop("flush_no"), flushes, ["collector"], self.period_ms)
         flushed = batched.where("flushed_ms IS NOT NULL AND reason IS NULL").selectExpr(
             "* EXCEPT (body, reason, opened_ms)", "flushed_ms - received_ms AS waited_ms"
         )

@@ -40,9 +40,14 @@ def test_a_series_and_its_summary_share_one_shuffle(spark, small_fleet, query):
     assert re.search(r"ReusedExchange .*hashpartitioning\(_span", final_plan(query(spark, small_fleet)))
 
 
-@pytest.mark.parametrize("query", [intake.flat_flush_timer, models.forest_leaf_rules, training.classifier_confusion])
-def test_nothing_is_broadcast_on_an_estimate(spark, small_fleet, query):
-    assert "Broadcast" not in final_plan(query(spark, small_fleet))
+@pytest.mark.parametrize(
+    ("query", "measured_tables"),
+    [(intake.flat_flush_timer, 1), (models.forest_leaf_rules, 0), (training.classifier_confusion, 0)],
+)
+def test_nothing_is_broadcast_on_an_estimate(spark, small_fleet, query, measured_tables):
+    frame = query(spark, small_fleet)
+    requested = frame._jdf.queryExecution().analyzed().toString().count("strategy=broadcast")
+    assert final_plan(frame).count("BroadcastExchange") == requested == measured_tables
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_fleet):
