@@ -5,8 +5,7 @@ from pyspark.sql.types import StructType
 
 from pulseloom import schemas, storage
 
-# Between these sizes a few Parquet files are worth all cores, but may have too few row groups for them.
-SPREAD_ABOVE_BYTES = 192 * 2**10
+# Below this size a few Parquet files may have too few row groups for all cores.
 SPREAD_BELOW_BYTES_PER_CORE = 128 * 2**20
 
 
@@ -31,17 +30,20 @@ def read_table(spark: SparkSession, location: str, schema: StructType | str) ->
 
 
 def read_messages(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """Read raw messages that are about to be parsed.
+    """Read raw messages that are about to be parsed."""
+    return spread_scan(read_table(spark, location, schema), location)
 
-    Parsing costs far more than scanning, so a table that cannot be scanned in parallel is spread
-    over the cores first. A large table is parsed where it is scanned, without a shuffle.
+
+def spread_scan(scan: DataFrame, location: str) -> DataFrame:
+    """Prepare the scan of a location for work that costs far more than scanning, such as parsing.
+
+    A table that cannot be scanned in parallel is spread over the cores first. A large table is
+    worked on where it is scanned, without a shuffle.
     """
-    messages = read_table(spark, location, schema)
+    spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_midsized = SPREAD_ABOVE_BYTES < storage.byte_size(spark, location) < cores * SPREAD_BELOW_BYTES_PER_CORE
-    if is_midsized and storage.file_count(spark, location) < cores:
-        return messages.repartition(cores)
-    return messages
+    is_small = storage.byte_size(spark, location) < cores * SPREAD_BELOW_BYTES_PER_CORE
+    return scan.repartition(cores) if is_small and storage.file_count(spark, location) < cores else scan
 
 
 def read_stream(spark: SparkSession, location: str, schema: StructType | str, **options) -> DataFrame:
