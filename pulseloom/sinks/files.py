@@ -1,20 +1,15 @@
 """Text files with names taken from the data, written by the executors."""
 
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from pulseloom import storage
 from pulseloom.paths import escape_path
+from pulseloom.task_files import open_whole
 
 
 def write_files(pieces: DataFrame, folder: str, *, escape: bool = True) -> None:
@@ -39,15 +34,3 @@ def write_files(pieces: DataFrame, folder: str, *, escape: bool = True) -> None:
     ordered = pieces.repartition("file_path").sortWithinPartitions("file_path", "piece_no")
     written = ordered.select("file_path", "text").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def open_whole(root: str, relative_path: str) -> Iterator[pa.NativeFile]:
-    """Open a file below a qualified folder from inside a task; it takes its name when closed."""
-    files, folder = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe="/:@"))
-    target = posixpath.join(folder, relative_path)
-    draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
-    files.create_dir(posixpath.dirname(target))
-    with files.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
-        yield stream
-    files.move(draft, target)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom import storage
 from pulseloom.schemas import ACCEPTED
-from pulseloom.sinks.files import open_whole
 from pulseloom.sinks.tables import Output
+from pulseloom.task_files import open_whole
 
 # Sends one body and returns the status code of the answer, or None after a timeout.
 Send = Callable[[str], int | None]
