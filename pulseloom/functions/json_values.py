@@ -5,6 +5,8 @@ checks depend on both. So a text is parsed once into a variant, and ``JsonObject
 members from it. A member of the wrong type reads as null; nothing here raises on bad data.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ _FRACTIONAL = "^(DECIMAL|DOUBLE)"
 # From the end of the last match, past any strings and punctuation, to the next number.
 _NEXT_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
-_END_MARK = "end of the JSON text"
+# Drawn anew by every application, so that no text can supply it. No result depends on its value.
+_END_MARK = secrets.token_hex(12)
 
 
 def with_json(rows: DataFrame, text: Column | str, name: str, *, unwrap_lists: bool = False) -> DataFrame:

@@ -3,8 +3,13 @@
 import json
 from urllib.parse import quote_plus
 
+import pytest
+
 from pulseloom import schemas
 from pulseloom.operators import buffers, counters, envelope, flat
+from pulseloom.operators.edge import parse_edge_messages
+from pulseloom.operators.messages import classify_messages
+from pulseloom.operators.recordings import parse_lines
 from tests.support import rows_of, table
 
 PULSE = {"eventtype": "heartRate", "userid": "uu", "deviceid": "dd", "timestamp": 5, "rate": "69", "quality": 1}
@@ -88,3 +93,20 @@ def test_a_counter_that_falls_has_restarted(spark):
         (0, 2, 30, 0),
         (day, 2, 27, 1),
     ]
+
+
+@pytest.mark.parametrize("tail", [',{"end of the JSON text":0}', ',{"end of the JSON text":0}] junk', ",{}] junk", "]"])
+def test_nothing_may_follow_a_json_text_on_any_path(spark, tail):
+    event = {"timeStamp": 1, "eventType": "uv", "data": {"index": 1}}
+    as_envelope = {"userID": "uu", "deviceID": "dd", "events": [event]}
+    valid = json.dumps(PULSE | as_envelope | {"eventId": "e", "processor_name": "p", "time_stamp": 1})
+    posts = requests(spark, [valid + tail, valid])
+    messages = posts.selectExpr("request_id", "body AS payload", "body AS line")
+    accepted = [
+        flat.accepted_readings(flat.check_flat_requests(posts)),
+        envelope.kept_events(envelope.check_envelopes(posts)),
+        parse_edge_messages(messages).where("sensor IS NOT NULL"),
+        classify_messages(messages).where("kind = 'prediction'"),
+        parse_lines(messages).where("time_stamp IS NOT NULL"),
+    ]
+    assert [rows_of(rows, "request_id") for rows in accepted] == [[(1,)]] * len(accepted)
