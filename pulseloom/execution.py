@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pulseloom import storage
 
 MAX_CONCURRENT_ACTIONS = 8
-BYTES_PER_TASK = 64 * 2**20
 
 # More costly columns in one step would generate a method too long for the JVM to compile.
 COLUMNS_PER_STEP = 4
@@ -53,12 +52,6 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
-def packed(scan: DataFrame) -> DataFrame:
-    """Give a scan of many tiny files as many tasks as its bytes call for, but keep every core busy."""
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return scan.coalesce(max(scan.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows in the executors' cache for the length of a ``with`` block."""

@@ -7,7 +7,7 @@ from pulseloom.execution import run_together
 from pulseloom.operators import flat, recordings
 from pulseloom.operators.latest import keep_latest
 from pulseloom.operators.vitals import VITAL_KEY, measure
-from pulseloom.sinks.files import write_files
+from pulseloom.sinks.files import publish_files, write_files
 from pulseloom.sinks.tables import Output
 from pulseloom.sinks.vitals import VitalsTable
 from pulseloom.sources.recordings import RecordingFiles, Recordings
@@ -27,8 +27,8 @@ def audit_files(source: Recordings) -> DataFrame:
 def rebase_files(source: Recordings, output: str, now_ms: int) -> DataFrame:
     """Rewrite every recording so that it starts at ``now_ms``, and return the old and new times.
 
-    Writes ``recordings`` (one file per input with readable lines, under the same relative path) and
-    ``quarantine``.
+    Writes a new edition of ``recordings`` (one file per input with readable lines, under the same relative
+    path) and ``quarantine`` (lines that are unreadable, or whose new time does not fit 64 bits).
     """
     out = Output(output)
     parsed = source.lines(recordings.parse_lines)
@@ -36,11 +36,13 @@ def rebase_files(source: Recordings, output: str, now_ms: int) -> DataFrame:
     pieces = rebased.where("new_time_stamp IS NOT NULL").select(
         "file_path", F.col("line_no").alias("piece_no"), _restamped(F.col("new_time_stamp"))
     )
+    unreadable = parsed.where("time_stamp IS NULL").selectExpr("file_path", "line_no", "line", "'unreadable' AS reason")
+    overflowing = rebased.where("new_time_stamp IS NULL").selectExpr("file_path", "line_no", "line", "'time_overflow'")
     run_together(
         parsed.sparkSession,
         [
-            lambda: write_files(pieces, out.place("recordings"), escape=not source.has_safe_names),
-            lambda: out.write_table("quarantine", parsed.where("time_stamp IS NULL").drop("time_stamp")),
+            lambda: publish_files(pieces, out.place("recordings"), escape=not source.has_safe_names),
+            lambda: out.write_table("quarantine", unreadable.union(overflowing)),
         ],
     )
     return rebased.selectExpr("file_path", "line_no", "time_stamp AS old_time_stamp", "new_time_stamp")
@@ -49,8 +51,8 @@ def rebase_files(source: Recordings, output: str, now_ms: int) -> DataFrame:
 def prepare_replay(source: Recordings, output: str, send_ms: int) -> DataFrame:
     """Write each folder's lines in replay order, all stamped ``send_ms``, and return that order.
 
-    A folder's messages go to ``<output>/<folder>/replay-000000.json``, continued in further numbered
-    parts if there are many.
+    A folder's messages go to ``<folder>/replay-000000.json`` in a new edition of the output, continued in
+    further numbered parts if there are many.
     """
     ordered = recordings.replay_order(source.lines(recordings.parse_lines))
     sent = F.lit(send_ms).cast("bigint")
@@ -60,7 +62,7 @@ def prepare_replay(source: Recordings, output: str, send_ms: int) -> DataFrame:
         F.col("replay_no").alias("piece_no"),
         _restamped(sent),
     )
-    write_files(pieces, output, escape=not source.has_safe_names)
+    publish_files(pieces, output, escape=not source.has_safe_names)
     return ordered.selectExpr(
         "folder", "replay_no", "file_path", "line_no", "time_stamp AS recorded_time_stamp"
     ).withColumn("time_stamp", sent)

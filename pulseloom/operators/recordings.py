@@ -58,7 +58,7 @@ def rebase(parsed: DataFrame, now_ms: int) -> DataFrame:
         .agg(F.min_by("time_stamp", "line_no").alias("_first"))
         .selectExpr("file_path", "_part", first)
     )
-    shifted = f"try_add(try_subtract(time_stamp, _first), {now_ms}L) AS new_time_stamp"
+    shifted = f"try_cast(CAST(time_stamp AS decimal(20)) - _first + {now_ms}L AS bigint) AS new_time_stamp"
     return SideTable(firsts).join_to(parts, ["file_path", "_part"], "left").selectExpr(*parsed.columns, shifted)
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 _ADDED = "%FF"
 _SUFFIX = ".json"
 
+# A step that escaping made too long for a file system goes on in a folder below it.
+_STEP_LENGTH = 200
+_CONTINUED = "%FE/%FE"
+
 
 def escape_path(path: str) -> str:
     """Turn any text into a relative path that stays inside its folder and that Spark can read back.
@@ -19,9 +23,11 @@ def escape_path(path: str) -> str:
     """
     escaped = "/".join(quote(step, safe="@,") or _ADDED for step in path.split("/"))
     escaped = re.sub(r"(?<![^/])[._]|\.(?=json/)", lambda found: f"%{ord(found[0]):02X}", escaped)
+    escaped = re.sub(f"[^/]{{{_STEP_LENGTH}}}(?=[^/]{{{len(_SUFFIX)}}})", rf"\g<0>{_CONTINUED}", escaped)
     return escaped if escaped.endswith(_SUFFIX) else escaped + _ADDED + _SUFFIX
 
 
 def unescape_path(path: Column) -> Column:
     """Undo ``escape_path`` on a column of paths."""
-    return F.coalesce(F.try_url_decode(F.regexp_replace(path, f"{_ADDED}({re.escape(_SUFFIX)})?", "")), path)
+    whole = F.replace(path, F.lit(_CONTINUED))
+    return F.coalesce(F.try_url_decode(F.regexp_replace(whole, f"{_ADDED}({re.escape(_SUFFIX)})?", "")), path)

@@ -5,12 +5,32 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom import storage
 from pulseloom.paths import escape_path
 from pulseloom.task_files import open_whole
 
+_CURRENT = "_CURRENT"
+
+
+def publish_files(pieces: DataFrame, folder: str, *, escape: bool = True) -> None:
+    """Like ``write_files``, into a new numbered edition below the folder, which then becomes the current one.
+
+    A rerun thus replaces the whole set of files at once, and nothing of an earlier run shows through.
+    Earlier editions are left to expire.
+    """
+    spark = pieces.sparkSession
+    earlier = [int(edition.rpartition("-")[2]) for edition in storage.matching(spark, f"{folder}/edition-[0-9]*")]
+    name = f"edition-{max(earlier, default=0) + 1:06d}"
+    write_files(pieces, f"{folder}/{name}", escape=escape)
+    storage.write_note(spark, f"{folder}/{_CURRENT}", name)
+
+
+def current_edition(spark: SparkSession, folder: str) -> str:
+    """The folder that the last complete ``publish_files`` filled."""
+    return f"{folder}/{storage.read_note(spark, f'{folder}/{_CURRENT}')}"
+
 
 def write_files(pieces: DataFrame, folder: str, *, escape: bool = True) -> None:
     """Write one file per ``file_path``, made of that path's ``text`` pieces in ``piece_no`` order.

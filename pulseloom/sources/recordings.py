@@ -5,16 +5,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from itertools import takewhile
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom import storage
-from pulseloom.execution import materialize, packed
+from pulseloom.execution import materialize
 from pulseloom.operators.numbering import number_runs
 from pulseloom.paths import unescape_path
+from pulseloom.sources.file_tree import ANY_DEPTH, BLOCK_BYTES, list_files, read_lines
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?/"
 _WILDCARD = re.compile(r"[*?\[{]")
 
 Parser = Callable[[DataFrame], DataFrame]
@@ -66,40 +65,28 @@ class RecordingFiles(Recordings):
     be escaped are restored. A missing location is an error; an empty folder has no recordings.
     """
 
-    def __init__(self, spark: SparkSession, location: str, *, tree: bool = False):
-        if not storage.matching(spark, location):
-            raise FileNotFoundError(f"no recordings at {location}")
-        steps = re.sub(_SCHEME_AND_HOST, "", storage.qualify(spark, location)).split("/")
+    def __init__(self, spark: SparkSession, location: str, *, tree: bool = False, block_bytes: int = BLOCK_BYTES):
+        steps = storage.qualify(spark, location).split("/")
         if storage.is_folder(spark, location):
-            steps.append("*")
+            fixed, patterns = steps, ["*", ANY_DEPTH] if tree else ["*"]
+        else:
+            fixed = list(takewhile(lambda step: not _WILDCARD.search(step), steps[:-1]))
+            patterns = steps[len(fixed) :]
         self.has_safe_names = not tree
-        self._tree = tree
-        self._depth = len(steps)
-        self._fixed = len(list(takewhile(lambda step: not _WILDCARD.search(step), steps[:-1])))
-        self._text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+        self._block_bytes = block_bytes
+        self._root = "/".join(fixed)
+        self._files = list_files(spark, self._root, patterns)
+        if fixed != steps and (not storage.is_folder(spark, self._root) or self._files.isEmpty()):
+            raise FileNotFoundError(f"no recordings at {location}")
 
     def files(self) -> DataFrame:
-        # A scan skips empty files, so the names come from the listing that Spark already holds.
-        listed = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
-        return self._named(self._text.sparkSession.createDataFrame(listed))
+        return self._named(self._files.select("path"))
 
     def lines(self, parse: Parser = lambda lines: lines) -> DataFrame:
-        # A large file is scanned in blocks by many tasks, and numbered from the blocks' line counts.
-        scanned = packed(self._text).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS block",
-            "IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line",
-        )
-        numbered = number_runs(parse(self._named(scanned)), ["file_path"], F.col("block"), "line_no")
-        return numbered.drop("block", "last_line_no")
+        # A large file is read in blocks by many tasks, and numbered from the blocks' line counts.
+        scanned = self._named(read_lines(self._files, self._root, self._block_bytes))
+        return number_runs(parse(scanned), ["file_path"], F.col("block"), "line_no").drop("block", "last_line_no")
 
     def _named(self, rows: DataFrame) -> DataFrame:
-        steps = F.split(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), "/")
-        below = _decode_uri(F.array_join(F.slice(steps, self._fixed + 1, F.size(steps)), "/"))
-        if self._tree:
-            return rows.withColumn("file_path", unescape_path(below)).drop("uri")
-        return rows.where(F.size(steps) == self._depth).withColumn("file_path", below).drop("uri")
-
-
-def _decode_uri(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        path = F.col("path")
+        return rows.withColumn("file_path", path if self.has_safe_names else unescape_path(path)).drop("path")

@@ -1,12 +1,13 @@
 """Recordings as real files. Their lines, the corrupted ones too, are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from pulseloom import schemas
 from pulseloom.jobs.recordings import audit_files, backfill_vitals, prepare_replay, rebase_files, unpack_archive
-from pulseloom.session import with_settings
+from pulseloom.sinks.files import current_edition
 from pulseloom.sinks.vitals import VitalsTable
 from pulseloom.sources.recordings import RecordingArchive, RecordingFiles
 from pulseloom.sources.tables import load
@@ -32,6 +33,7 @@ def folder(tmp_path):
         ("a.json", ["a.json"]),
         ("", ["a.json", "b.json", "empty.txt"]),
         ("*.json", ["a.json", "b.json"]),
+        ("{a,e*}.*", ["a.json", "empty.txt"]),
         ("*/*.json", ["deeper/c.json"]),
     ],
 )
@@ -57,8 +59,7 @@ def test_audit_counts_blank_repeated_and_unordered_lines(spark, folder):
 
 def test_a_file_scanned_by_many_tasks_keeps_its_line_numbers(spark, tmp_path):
     (tmp_path / "long.json").write_text("".join(f"{n}\n" for n in range(1, 2_001)))
-    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        lines = RecordingFiles(spark, str(tmp_path)).lines()
+    lines = RecordingFiles(spark, str(tmp_path), block_bytes=700).lines()
     assert rows_of(lines, "line_no", "line") == [(n, str(n)) for n in range(1, 2_001)]
 
 
@@ -66,14 +67,34 @@ def test_rebasing_changes_only_the_timestamps_and_a_rerun_replaces_the_files(spa
     output = tmp_path / "out"
     for now_ms in (1, 10_000):
         rebase_files(RecordingFiles(spark, str(folder)), str(output), now_ms)
-    assert sorted(file.name for file in (output / "recordings").iterdir()) == ["a.json", "b.json"]
-    assert (output / "recordings" / "a.json").read_text() == (
+    edition = Path(current_edition(spark, str(output / "recordings")))
+    assert sorted(file.name for file in edition.iterdir()) == ["a.json", "b.json"]
+    assert (edition / "a.json").read_text() == (
         '{"v": 1.50, "timestamp" : 10000}\n{"timestamp":10300,"v":"x"}\n{"timestamp": 9700}\n'
     )
     quarantine = spark.read.parquet(str(output / "quarantine"))
     assert rows_of(quarantine, "file_path", "line_no", "line") == [("a.json", 3, ""), ("b.json", 2, '{"timest')]
 
 
+def test_a_rerun_shows_no_stale_file_and_an_overflowing_time_is_quarantined(spark, folder, tmp_path):
+    output = tmp_path / "out"
+    rebase_files(RecordingFiles(spark, str(folder)), str(output), 1)
+    (folder / "b.json").write_text("no longer readable")
+    rebase_files(RecordingFiles(spark, str(folder)), str(output), 2**63 - 2)
+    assert [file.name for file in Path(current_edition(spark, str(output / "recordings"))).iterdir()] == ["a.json"]
+    quarantine = rows_of(spark.read.parquet(str(output / "quarantine")), "file_path", "line_no", "reason")
+    assert quarantine == [("a.json", 2, "time_overflow"), ("a.json", 3, "unreadable"), ("b.json", 1, "unreadable")]
+
+
+def test_the_longest_names_pass_audit_rebasing_and_replay(spark, tmp_path):
+    name = "名" * 85 + "/" + "名" * 83 + "_.json"
+    source = unpack_archive(table(spark, schemas.RECORDING_ARCHIVE, [(name, '{"timestamp": 5}')]), str(tmp_path / "in"))
+    assert rows_of(audit_files(source), "file_path", "readable") == [(name, 1)]
+    rebase_files(source, str(tmp_path / "rebased"), 7)
+    prepare_replay(source, str(tmp_path / "replay"), 7)
+    assert json_lines(tmp_path / "rebased") == json_lines(tmp_path / "replay") == [{"timestamp": 7}]
+
+
 def test_replay_follows_file_names_and_leaves_nested_timestamps_alone(spark, tmp_path):
     files = [
         ("f/2-z.json", '{"n": 3, "timestamp": 1}'),
@@ -81,7 +102,7 @@ def test_replay_follows_file_names_and_leaves_nested_timestamps_alone(spark, tmp
     ]
     source = unpack_archive(table(spark, schemas.RECORDING_ARCHIVE, files), str(tmp_path / "in"))
     prepare_replay(source, str(tmp_path / "out"), -4)
-    assert json_lines(tmp_path / "out" / "f") == [
+    assert json_lines(Path(current_edition(spark, str(tmp_path / "out")), "f")) == [
         {"n": 1, "inner": {"timestamp": 5}, "timestamp": -4},
         {"n": 2, "timestamp": -4},
         {"n": 3, "timestamp": -4},
