@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.execution import materialize_by
+from pulseloom.execution import materialize, materialize_by
 from pulseloom.functions.activities import activity_code, activity_name
 from pulseloom.models.bayes_training import add_counts, with_parameters
 from pulseloom.schemas import MESSAGE_ORDER
@@ -40,8 +40,8 @@ class AnswerTable(KeyedTable):
 class BayesHistory(KeyedTable):
     """Every daily version of the per-user naive Bayes models, with the counts behind it.
 
-    A new version is the previous one's counts plus the day's, so old training rows are never read
-    again. Days must be loaded oldest first; loading one again changes nothing.
+    A new version is the previous one's counts plus the day's, so neither old training rows nor
+    old versions are read again. Days must be loaded oldest first; loading one again changes nothing.
     """
 
     SCHEMA = (
@@ -52,19 +52,24 @@ class BayesHistory(KeyedTable):
     def __init__(self, spark: SparkSession, location: str, alpha: float = 1.0):
         super().__init__(spark, location, self.SCHEMA, ["user_id", "day_ms", "activity"])
         self.alpha = alpha
+        self._current = KeyedTable(spark, f"{self.location}/_current", self.SCHEMA, ["user_id", "activity"], ["day_ms"])
 
     def load(self, day_ms: int, counts: DataFrame) -> None:
         """Add a version for each user in one day's ``count_features``."""
         columns = ["user_id", "activity", "training_rows", "feature_counts"]
         of_user = "OVER (PARTITION BY user_id)"
-        earlier = self.read().where(F.col("day_ms") < day_ms).select(*columns, "day_ms")
         parts = (
-            earlier.unionByName(counts.select(columns), allowMissingColumns=True)
+            self._current.read()
+            .select(*columns, "day_ms")
+            .unionByName(counts.select(columns), allowMissingColumns=True)
             .selectExpr("*", f"max(day_ms) {of_user} AS last_ms", f"bool_or(day_ms IS NULL) {of_user} AS is_loaded")
-            .where("is_loaded AND (day_ms IS NULL OR day_ms = last_ms)")
+            .where(f"is_loaded AND (last_ms IS NULL OR last_ms < {day_ms})")
         )
-        version = with_parameters(add_counts(parts), self.alpha)
-        self.upsert(version.withColumn("day_ms", F.lit(day_ms).cast("bigint")))
+        version = with_parameters(add_counts(parts), self.alpha).withColumn("day_ms", F.lit(day_ms).cast("bigint"))
+        # The history goes first: if the load breaks off in between, repeating it writes the same version.
+        stored = materialize(version)
+        self.upsert(stored)
+        self._current.upsert(stored)
 
     def versions(self) -> DataFrame:
         """All versions; ``is_current`` marks each user's latest."""

@@ -1,32 +1,27 @@
 """Upserts on plain Parquet."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulseloom import storage
-from pulseloom.operators.joins import shuffle_join
+from pulseloom import storage, tiers
+from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.latest import keep_latest
 from pulseloom.sources.tables import empty_table
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 class KeyedTable:
     """A stored table with one row per key: the one with the greatest ``version`` columns.
 
-    Each load is written to a folder of its own and merged when the table is read, so an upsert
-    costs as much as the load, however large the table. A load counts only once it is complete: an
-    interrupted one leaves the table as it was. Of two equal versions, the later load wins. There
-    must be one writer at a time.
+    Each load is written to a numbered folder, and recent folders are merged in tiers, so an upsert costs
+    about as much as the load, however large or old the table. A load counts only once it is noted as the
+    newest: an interrupted one leaves the table as it was. Of two equal versions, the later load wins.
+    There must be one writer at a time. Folders that ``read`` no longer opens may expire.
     """
 
-    COMPACTION_CHECK_LOADS = 32
-
     def __init__(
         self,
         spark: SparkSession,
@@ -43,49 +38,63 @@ class KeyedTable:
         self.version = list(version)
 
     def read(self) -> DataFrame:
-        """Return the current rows. A table that was never loaded is empty."""
-        loads = self._live_loads()
-        rows = self._scan(loads)
-        if loads and not loads[-1].endswith(_SNAPSHOT):
-            rows = keep_latest(rows, self.keys, [*self.version, "load_no"])
-        return rows.select(self.columns)
+        """Return the current rows. Of a merged folder, only keys that changed since are shuffled."""
+        newest, snapshot = self._progress()
+        parts = _since(snapshot, tiers.live_parts(newest))
+        if not parts or not (parts[0] == snapshot or tiers.absorbed_by(parts[0])):
+            return self._merged(self._scan(parts)).select(self.columns)
+        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        if len(parts) == 1:
+            return base.select(self.columns)
+        key_hash = F.xxhash64(*self.keys).alias("_key")
+        changed = SideTable(changes.select(key_hash).distinct())
+        same, stale = (changed.join_to(base.select("*", key_hash), ["_key"], how) for how in ("left_anti", "left_semi"))
+        return self._merged(changes.unionByName(stale.drop("_key"))).unionByName(same.drop("_key")).select(self.columns)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and overwrite known ones, creating the table if need be."""
-        self._write(rows, _CHANGES)
-        if self._is_worth_compacting():
-            self.compact()
+        newest, snapshot = self._progress()
+        load = rows.select(*self.columns, F.lit(newest + 1).cast("bigint").alias("load_no"))
+        still_live = _since(snapshot, tiers.live_parts(newest + 1))
+        if tiers.absorbed_by(newest + 1):
+            absorbed = [part for part in _since(snapshot, tiers.live_parts(newest)) if part not in still_live]
+            load = self._merged(load.unionByName(self._scan(absorbed)))
+        self._commit(load, newest + 1, snapshot)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet, and leave the stored rows alone."""
-        stored_keys = self._scan(self._live_loads()).select(self.keys).distinct()
+        newest, snapshot = self._progress()
+        stored_keys = self._scan(_since(snapshot, tiers.live_parts(newest))).select(self.keys).distinct()
         self.upsert(shuffle_join(rows, stored_keys, self.keys, "left_anti"))
 
-    def compact(self) -> None:
-        """Write the current rows as one snapshot. Earlier folders are not read again and may expire."""
-        self._write(self.read(), _SNAPSHOT)
+    def compact(self) -> str:
+        """Write the current rows to one folder, in which any Parquet reader finds one row per key, and name it."""
+        part = self._progress()[0] + 1
+        self._commit(self.read().withColumn("load_no", F.lit(part).cast("bigint")), part, part)
+        return self._folder(part)
 
-    def _scan(self, loads: list[str]) -> DataFrame:
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, self.keys, [*self.version, "load_no"])
+
+    def _scan(self, parts: list[int]) -> DataFrame:
         schema = f"{self.schema}, load_no bigint"
-        return self.spark.read.schema(schema).parquet(*loads) if loads else empty_table(self.spark, schema)
-
-    def _live_loads(self) -> list[str]:
-        """The complete folders from the latest snapshot on."""
-        marks = storage.matching(self.spark, f"{self.location}/*/_SUCCESS")
-        loads = [mark.removesuffix("/_SUCCESS") for mark in marks]
-        snapshots = [place for place, load in enumerate(loads) if load.endswith(_SNAPSHOT)]
-        return loads[max(snapshots, default=0) :]
-
-    def _is_worth_compacting(self) -> bool:
-        """Waiting until the changes outweigh the base keeps all rewriting in proportion to the loads."""
-        loads = self._live_loads()
-        if len(loads) % self.COMPACTION_CHECK_LOADS:
-            return False
-        base, *changes = (storage.byte_size(self.spark, load) for load in loads)
-        return sum(changes) >= base
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        begun = storage.matching(self.spark, f"{self.location}/[0-9]*-*")
-        load_no = int(begun[-1].rpartition("/")[2].partition("-")[0]) + 1 if begun else 1
-        load = rows.select(*self.columns, F.lit(load_no).cast("bigint").alias("load_no"))
-        load.write.options(**_MARK_COMPLETE).parquet(f"{self.location}/{load_no:010d}-{kind}")
+        if not parts:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, parts))
+
+    def _folder(self, part: int) -> str:
+        return f"{self.location}/{part:010d}"
+
+    def _progress(self) -> tuple[int, int]:
+        """The newest load and the newest snapshot. Two notes take turns, so a crash can only empty the older."""
+        notes = [storage.read_note(self.spark, note) for note in storage.matching(self.spark, f"{self.location}/_notes/*")]
+        return max((tuple(json.loads(note)) for note in notes if note), default=(0, 0))
+
+    def _commit(self, rows: DataFrame, part: int, snapshot: int) -> None:
+        rows.write.parquet(self._folder(part), mode="overwrite")
+        storage.write_note(self.spark, f"{self.location}/_notes/{part % 2}.json", json.dumps([part, snapshot]))
+
+
+def _since(snapshot: int, parts: list[int]) -> list[int]:
+    """Let a snapshot stand in for the parts up to it."""
+    return sorted({max(part, snapshot) for part in parts})

@@ -3,10 +3,12 @@
 import json
 from contextlib import nullcontext
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pulseloom import tiers
 from pulseloom.operators.metrics import activity_posts
 from pulseloom.sinks import activities as sinks
 from pulseloom.sinks.keyed import KeyedTable
@@ -52,6 +54,16 @@ def test_an_interrupted_load_is_invisible_and_can_be_repeated(spark, keyed):
     assert rows_of(keyed.read()) == rows_of(load)
 
 
+def test_many_small_loads_leave_few_folders_to_read(spark, keyed):
+    for load in range(1, 19):
+        keyed.upsert(table(spark, VERSIONED, [("a", 1, f"load {load}"), (f"k{load}", 1, None)]))
+        if load == 10:
+            assert len(pq.read_table(keyed.compact())) == 11
+    assert rows_of(keyed.read()) == sorted([("a", 1, "load 18"), *[(f"k{load}", 1, None) for load in range(1, 19)]])
+    assert len({file.rpartition("/")[0] for file in keyed.read().inputFiles()}) == 5
+    assert max(len(tiers.live_parts(loads)) for loads in range(8_640 * 3)) < 35
+
+
 def test_compaction_keeps_the_rows_and_retires_earlier_loads(spark, keyed):
     for version in (1, 2):
         keyed.upsert(table(spark, VERSIONED, [("a", version, "x")]))
@@ -63,11 +75,10 @@ def test_compaction_keeps_the_rows_and_retires_earlier_loads(spark, keyed):
 
 
 def test_a_table_compacts_itself_once_changes_pile_up(spark, keyed):
-    keyed.COMPACTION_CHECK_LOADS = 3
-    for version in range(3):
+    for version in range(tiers.FAN_IN):
         keyed.upsert(table(spark, VERSIONED, [("a", version, "x")]))
-    assert all("-snapshot/" in file for file in keyed.read().inputFiles())
-    assert rows_of(keyed.read()) == [("a", 2, "x")]
+    (folder,) = {file.rpartition("/")[0] for file in keyed.read().inputFiles()}
+    assert rows_of(spark.read.parquet(folder), *keyed.columns) == rows_of(keyed.read()) == [("a", version, "x")]
 
 
 def test_each_route_holds_only_its_own_columns(spark, tmp_path):
