@@ -41,7 +41,7 @@ def sensor_alignment_until_stall(spark: SparkSession, data_dir: str) -> DataFram
 
 def sensor_alignment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors aligned continuously on the barometer, without the answers that came too late."""
-    return replayed(spark, data_dir, "sensor_predictions", SensorAligner, min_batches=2)
+    return replayed(spark, data_dir, "sensor_predictions", SensorAligner)
 
 
 def weighted_vote_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Answers that arrive more than a set lateness after their time are set aside. Everything stamped
 before the *horizon*, the latest arrival less that lateness, is therefore final, and each micro-batch
 aligns that part with the batch operators. An anchor is published once, when the horizon has passed
-both its timeout and the answer that confirms it.
+both its timeout and the answer that confirms it. A user with no anchor left to close is shelved, and
+costs a micro-batch nothing until they send again.
 """
 
 from dataclasses import dataclass, replace
@@ -48,7 +49,8 @@ class LiveAlignment:
 
     def advance(self, predictions: DataFrame, step: Step, clock_ms: int) -> DataFrame:
         """Return the picks of the anchors that close now. Later rows arrive at ``clock_ms`` or after."""
-        carried = step.with_carried("predictions", predictions.select(*PREDICTION_COLUMNS))
+        arrived = predictions.select(*PREDICTION_COLUMNS)
+        carried = step.with_carried("predictions", arrived.unionByName(step.recall("idle", arrived, "user_id")))
         pool = materialize(latest_predictions(carried))
         horizon_ms = clock_ms - self.lateness_ms
         settled = pool if step.final else pool.where(f"time_stamp < {horizon_ms}")
@@ -59,13 +61,21 @@ class LiveAlignment:
         if not step.final:
             picks = picks.where(self._closed_at(horizon_ms))
             step.notes["horizon_ms"] = horizon_ms
-            step.carry("predictions", self._still_needed(pool, horizon_ms))
+            self._hand_on(pool, step, horizon_ms)
         return picks.drop("round_no", "confirmed_ms")
 
     def _closed_at(self, horizon_ms: int) -> str:
         return f"anchor_ms < {horizon_ms - self.timeout_ms} AND confirmed_ms < {horizon_ms}"
 
-    def _still_needed(self, pool: DataFrame, horizon_ms: int) -> DataFrame:
+    def _hand_on(self, pool: DataFrame, step: Step, horizon_ms: int) -> None:
+        """Carry the users who have recent answers, and shelve the others."""
+        is_old = F.expr(f"time_stamp < {horizon_ms - self.timeout_ms}")
+        busy = pool.where(~is_old).selectExpr("user_id", "true AS is_busy").distinct()
+        ends = step.cache(shuffle_join(self._still_needed(pool.where(is_old)), busy, ["user_id"], "left"))
+        step.carry("predictions", pool.where(~is_old).unionByName(ends.where("is_busy").drop("is_busy")))
+        step.shelve("idle", ends.where("is_busy IS NULL").drop("is_busy"), "user_id")
+
+    def _still_needed(self, answers: DataFrame) -> DataFrame:
         """Evict all old answers but at most six per user and sensor.
 
         Of the old answers of the anchor sensor, only the newest can still become an anchor. It
@@ -73,8 +83,7 @@ class LiveAlignment:
         ends of those hold the origin, the previous anchor and every neighbour that can be picked.
         """
         rules = self.rules
-        is_old = F.expr(f"time_stamp < {horizon_ms - self.timeout_ms}")
-        old = in_spans(pool.where(is_old), ["user_id"], "time_stamp", rules.span_ms)
+        old = in_spans(answers, ["user_id"], "time_stamp", rules.span_ms)
         sensor, time_stamp = F.col("sensor"), F.col("time_stamp")
         marks = (
             old.groupBy("_span", "user_id")
@@ -93,13 +102,12 @@ class LiveAlignment:
                            WHEN {rules.ticks_until("time_stamp")} < {rules.ticks_until("newest_ms")}
                            THEN 'earlier' ELSE 'own' END"""
         answer = "struct(time_stamp, received_ms, message_id, event_id, result_code)"
-        ends = (
+        return (
             shuffle_join(old, marks, ["_span", "user_id"], "left")
             .groupBy("user_id", "sensor", F.expr(stretch).alias("stretch"))
             .agg(F.expr(f"array_distinct(array(min({answer}), max({answer}))) AS ends"))
             .selectExpr("user_id", "sensor", "inline(ends)")
         )
-        return pool.where(~is_old).unionByName(ends)
 
 
 class SensorAligner(StreamJob):

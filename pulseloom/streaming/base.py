@@ -15,9 +15,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from pulseloom import storage
+from pulseloom import storage, tiers
 from pulseloom.execution import cached, run_together
+from pulseloom.operators.joins import SideTable
 from pulseloom.session import with_settings
 from pulseloom.sinks.tables import Output
 from pulseloom.sources.tables import empty_table, read_table
@@ -27,7 +29,8 @@ class Step:
     """One micro-batch: what it inherits, what it leaves to the next, and its pending writes.
 
     State alternates between two folders. A batch reads one and replaces the other, so a batch that
-    is retried finds its input intact, and old state does not pile up.
+    is retried finds its input intact, and old state does not pile up. State that most batches do not
+    need, such as that of idle users, is shelved instead, in tiers that are seldom rewritten.
 
     Attributes:
         output: Writes to this batch's own partition of each output.
@@ -39,6 +42,7 @@ class Step:
         self.output = Output(location, batch_id)
         self.final = final
         self._spark = spark
+        self._shelves = Output(f"{location}/shelves")
         self._inherited = Output(f"{location}/state/{(batch_id - 1) % 2}") if batch_id else None
         self._bequeathed = Output(f"{location}/state/{batch_id % 2}")
         self._pending: list[Callable[[], object]] = []
@@ -73,6 +77,21 @@ class Step:
         if not self.final:
             self.defer(partial(self._bequeathed.write_table, name, rows))
 
+    def shelve(self, name: str, rows: DataFrame, key: str) -> None:
+        """Keep rows until they are recalled. They replace what was shelved under their values of ``key``."""
+        if not self.final:
+            part = self.output.batch + 1
+            absorbed = self._shelved(name, rows.schema, tiers.absorbed_by(part))
+            merged = _newest_per(rows.withColumn("_part", F.lit(part).cast("bigint")).unionByName(absorbed), key)
+            self.defer(partial(self._shelves.write_table, f"{name}/{tiers.slot(part)}", merged))
+
+    def recall(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """What earlier batches shelved under the values of ``key`` in these rows, with the same columns."""
+        shelved = self._shelved(name, rows.schema, tiers.live_parts(self.output.batch))
+        if self.output.batch:
+            shelved = _newest_per(SideTable(rows.select(key).distinct()).join_to(shelved, [key], "left_semi"), key)
+        return shelved.select(rows.columns)
+
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Append rows to a Parquet output."""
         self.defer(partial(self.output.write_table, name, rows))
@@ -91,6 +110,15 @@ class Step:
         self.notes["clock_ms"] = max(self.notes.get("clock_ms", 0), latest or 0)
         return self.notes["clock_ms"]
 
+    def _shelved(self, name: str, schema: StructType, parts: list[int]) -> DataFrame:
+        numbered = StructType([*schema]).add("_part", "long")
+        folders = [self._shelves.place(f"{name}/{tiers.slot(part)}") for part in parts]
+        return self._spark.read.schema(numbered).parquet(*folders) if parts else empty_table(self._spark, numbered)
+
+
+def _newest_per(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr("*", f"max(_part) OVER (PARTITION BY {key}) AS _last").where("_part = _last").drop("_last")
+
 
 class StreamJob(ABC):
     """A continuous job that keeps its outputs, state and checkpoint under one location.
@@ -154,7 +182,7 @@ class StreamJob(ABC):
     def drain(self) -> None:
         """Run ``process`` once more without new rows, as the final step."""
         with self.final_step() as step:
-            self.process(empty_table(self.spark, self.input_schema), step)
+            self.process(self.prepare(empty_table(self.spark, self.input_schema)), step)
 
     def read_output(self, name: str, schema: str, file_format: str = "parquet") -> DataFrame:
         """Read the given columns of an output over all batches."""

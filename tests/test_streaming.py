@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from pulseloom import schemas
 from pulseloom.jobs.ensemble import EnsembleSettings
+from pulseloom.operators.alignment import find_anchors
 from pulseloom.plans import sql
 from pulseloom.sources.tables import read_stream
-from pulseloom.streaming import collectors, vitals
+from pulseloom.streaming import alignment, collectors, vitals
 from pulseloom.streaming.alignment import SensorAligner
+from pulseloom.streaming.base import Step
 from pulseloom.streaming.control import StatusResponder
 from pulseloom.streaming.edge import EdgeForwarder
 from pulseloom.streaming.ensemble import LiveEnsemble
@@ -21,6 +23,7 @@ from tests.support import ask_duckdb, assert_same_rows, json_lines, rows_of, tab
 
 JOBS = {
     "ensemble_voting_stream": ("ensemble_messages", "voting"),
+    "ensemble_forest_stream": ("ensemble_messages", "randomforest"),
     "ensemble_bayes_stream": ("ensemble_messages", "naivebayes"),
     "sensor_alignment_stream": ("sensor_predictions", SensorAligner),
     "flat_flush_timer_stream": ("flat_requests", collectors.TimedForwarder),
@@ -109,6 +112,33 @@ def test_alignment_state_stays_small_and_an_anchor_can_wait_for_days(spark, tmp_
     assert rows_of(spark.read.parquet(str(tmp_path / "late")), "event_id") == [("late",)]
 
 
+def test_idle_users_are_neither_realigned_nor_rewritten(spark, tmp_path, monkeypatch):
+    def watched(latest, rules):
+        aligned.append({user for (user,) in rows_of(latest, "user_id")})
+        return find_anchors(latest, rules)
+
+    def answers(user: str, at: int) -> list[tuple]:
+        return [(at, at, "e", sensor, user, "0", at) for sensor in ("accelerometer", "barometer")]
+
+    aligned, job = [], SensorAligner(spark, str(tmp_path))
+    monkeypatch.setattr(alignment, "find_anchors", watched)
+    crowd = [row for number in range(50) for row in answers(f"idle {number}", 5_000)]
+    for number, rows in enumerate([crowd + answers("busy", 10**6), answers("busy", 2 * 10**6) + answers("new", 10**7)]):
+        job.run_batch(table(spark, schemas.SENSOR_PREDICTIONS, rows), number)
+    assert [len(aligned[0]), aligned[1]] == [50, {"busy"}]
+    written = [pq.read_table(tmp_path / place)["user_id"] for place in ("state/1/predictions", "shelves/idle/2")]
+    assert [users.unique().to_pylist() for users in written] == [["new"], ["busy"]]
+
+
+def test_shelved_rows_outlast_merges_and_retries(spark, tmp_path):
+    schema = "k string, batch int"
+    for number in [*range(8), 7, 8]:
+        with Step(spark, str(tmp_path), number) as step:
+            step.shelve("s", table(spark, schema, [("always", number), (f"only {number}", number)]), "k")
+    wanted = table(spark, schema, [("always", None), ("only 0", None), ("never", None)])
+    assert rows_of(Step(spark, str(tmp_path), 9).recall("s", wanted, "k")) == [("always", 8), ("only 0", 0)]
+
+
 def test_a_delayed_reading_joins_two_sessions_even_after_finishing(spark, tmp_path):
     def land(*moments: int) -> None:
         rows = [(at, "s", 500_000, "e", "heartrate", "u", "d", "b", at, None, 60, 1, None, None) for at in moments]
