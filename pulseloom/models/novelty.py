@@ -1,89 +1,96 @@
 """What is usual for each patient, and which readings are not.
 
-The usual range lies between Tukey's far-out fences, three interquartile ranges beyond the quartiles,
-so the glitches in a history do not widen it.
+A reading is compared with everything that arrived in earlier periods. The usual range lies between
+Tukey's far-out fences, three interquartile ranges beyond the quartiles, so the glitches in a history do
+not widen it. A newcomer's quartiles are the fleet's, and move to their own as their readings add up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.execution import materialize
-from pulseloom.operators.lookup import UserLookup
-
-# The step at which each vital sign is counted: beats a minute, seconds and degrees Celsius.
-RESOLUTION = {"heartrate": 1.0, "rrinterval": 0.01, "skintemperature": 0.1}
-MAX_STEPS = 1_000
+from pulseloom.functions.times import MINUTE_MS, span_start
+from pulseloom.operators.joins import SideTable, shuffle_join
 
+PERIOD_MS = MINUTE_MS
 FENCE = 3.0
 
-# The least number of steps assumed between the quartiles. Without it, a patient who was only ever
-# measured at rest would raise an alert by standing up.
-MIN_SPREAD_STEPS = {"heartrate": 12, "rrinterval": 12, "skintemperature": 5}
+# Values are counted at this many significant digits, whatever their unit or size.
+DIGITS = 3
+
+# The least spread assumed between the quartiles, as a share of their size. Without it, a patient who
+# was only ever measured at rest would raise an alert by standing up.
+MIN_SPREAD_SHARE = {"heartrate": 0.2, "rrinterval": 0.15, "skintemperature": 0.015}
+
+# The fleet's quartiles weigh as much as this many of the patient's own readings.
+FLEET_WEIGHT = 5
+
+_FLEET = "fleet"
+_SERIES = ["owner", "event_type"]
+_LONG_AGO = -(2**63)
+
+
+def tally(vitals: DataFrame) -> DataFrame:
+    """Count each ``value`` per ``owner`` (a patient or the fleet), type and period of arrival."""
+    exact = vitals.groupBy(_patient(), "event_type", _period(), "measure").count()
+    value = F.format_string(f"%.{DIGITS - 1}e", "measure").cast("double").alias("value")
+    owned = exact.withColumn("owner", F.explode(F.array("owner", F.lit(_FLEET))))
+    return owned.groupBy(*_SERIES, "period_ms", value).agg(F.sum("count").alias("n"))
+
 
-# With fewer readings than this, a patient is compared with the fleet.
-MIN_READINGS = 30
+def condense(tallies: DataFrame) -> DataFrame:
+    """Merge each series' periods before its newest, which is all that later readings need to tell apart."""
+    newest = "max(period_ms) OVER (PARTITION BY owner, event_type)"
+    merged = tallies.withColumn("period_ms", F.expr(f"IF(period_ms = {newest}, period_ms, {_LONG_AGO}L)"))
+    return merged.groupBy(*_SERIES, "period_ms", "value").agg(F.sum("n").alias("n"))
 
 
-def learn_ranges(vitals: DataFrame, min_readings: int = MIN_READINGS, fence: float = FENCE) -> DataFrame:
-    """Return ``usual_low`` and ``usual_high`` per user and type, and with a null user for the fleet.
+def judge(vitals: DataFrame, tallies: DataFrame, fence: float = FENCE) -> DataFrame:
+    """Add ``usual_low``, ``usual_high``, ``own_readings`` and ``side``, which is null for a usual reading.
 
-    Readings are reduced to a histogram of at most ``MAX_STEPS`` bars per user and type, from which
-    the quartiles follow.
+    ``tallies`` are stored, and count these readings and all earlier ones. The range is null only if
+    nobody had sent a reading of the type before.
     """
-    step = _by_type(RESOLUTION)
-    bar = F.expr(f"int(least(greatest(measure / {step}, 0), {MAX_STEPS}) + 0.5)")
-    of_series = "PARTITION BY user_id, event_type"
-    spread = f"{fence}D * greatest(q3 - q1, {_by_type(MIN_SPREAD_STEPS)})"
+    quartiles = materialize(_earlier_quartiles(tallies))
+    of_fleet = quartiles.where(F.col("owner") == _FLEET).selectExpr("event_type", "period_ms", "q1 AS f1", "q3 AS f3")
+    both = SideTable(of_fleet).join_to(quartiles, ["event_type", "period_ms"])
+    trust = f"own_readings / (own_readings + {FLEET_WEIGHT})"
+    q1, q3 = (f"({trust} * coalesce(q{n}, 0) + (1 - {trust}) * f{n})" for n in (1, 3))
+    shares = " ".join(f"WHEN '{name}' THEN {share}D" for name, share in MIN_SPREAD_SHARE.items())
+    reach = f"{fence}D * greatest({q3} - {q1}, abs({q1} + {q3}) / 2 * CASE event_type {shares} END)"
+    ranges = both.selectExpr(
+        *_SERIES, "period_ms", "own_readings", f"{q1} - {reach} AS usual_low", f"{q3} + {reach} AS usual_high"
+    )
+    judged = SideTable(ranges).join_to(vitals.select("*", _patient(), _period()), [*_SERIES, "period_ms"], "left")
+    side = "CASE WHEN measure < usual_low THEN 'low' WHEN measure > usual_high THEN 'high' END AS side"
+    return judged.selectExpr(*vitals.columns, "usual_low", "usual_high", "own_readings", side)
+
+
+def _earlier_quartiles(tallies: DataFrame) -> DataFrame:
+    """For each series and period, ``q1`` and ``q3`` of the ``own_readings`` before it.
+
+    Each period gets the series' whole histogram, whose size depends on the range of its values alone.
+    """
+    periods, values = (tallies.select(*_SERIES, column).distinct() for column in ("period_ms", "value"))
+    cells = shuffle_join(periods, values, _SERIES).withColumn("n", F.lit(0)).unionByName(tallies)
+    of_period = "PARTITION BY owner, event_type, period_ms"
     return (
-        vitals.select(F.expr("explode(array(user_id, NULL))").alias("user_id"), "event_type", bar.alias("bar"))
-        .groupBy("user_id", "event_type", "bar")
-        .agg(F.count("*").alias("n"))
-        .withColumn("share", F.expr(f"sum(n) OVER ({of_series} ORDER BY bar) / sum(n) OVER ({of_series})"))
-        .groupBy("user_id", "event_type")
+        cells.groupBy(*_SERIES, "value", "period_ms")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("n", F.expr("sum(n) OVER (PARTITION BY owner, event_type, value ORDER BY period_ms) - n"))
+        .withColumn("share", F.expr(f"try_divide(sum(n) OVER ({of_period} ORDER BY value), sum(n) OVER ({of_period}))"))
+        .groupBy(*_SERIES, "period_ms")
         .agg(
-            F.sum("n").alias("readings"),
-            F.expr("min(IF(share >= 0.25, bar, NULL)) AS q1"),
-            F.expr("min(IF(share >= 0.75, bar, NULL)) AS q3"),
-        )
-        .where(F.col("readings") >= min_readings)
-        .selectExpr(
-            "user_id",
-            "event_type",
-            "readings",
-            f"round((q1 - {spread}) * {step}, 6) AS usual_low",
-            f"round((q3 + {spread}) * {step}, 6) AS usual_high",
+            F.sum("n").alias("own_readings"),
+            F.expr("min(IF(share >= 0.25, value, NULL)) AS q1"),
+            F.expr("min(IF(share >= 0.75, value, NULL)) AS q3"),
         )
     )
 
 
-class NoveltyDetector:
-    """Compares readings with the ranges from ``learn_ranges``."""
-
-    def __init__(self, ranges: DataFrame):
-        stored = materialize(ranges)
-        usual = "map_from_entries(collect_list(struct(event_type, array(usual_low, usual_high))))"
-        own = stored.where("user_id IS NOT NULL").groupBy("user_id").agg(F.expr(usual).alias("_own"))
-        self._own = UserLookup(own)
-        self._fleet = stored.where("user_id IS NULL").agg(F.expr(usual)).first()[0]
-
-    def unusual(self, vitals: DataFrame) -> DataFrame:
-        """Keep the readings outside their usual range, with that range, its ``basis`` and the ``side``."""
-        own = F.expr("_own[event_type]")
-        fleet = [F.when(F.col("event_type") == name, F.lit(usual)) for name, usual in self._fleet.items()]
-        return (
-            self._own.attach(vitals, "left")
-            .withColumn("_usual", F.coalesce(own, *fleet))
-            .where("measure NOT BETWEEN _usual[0] AND _usual[1]")
-            .selectExpr(
-                *vitals.columns,
-                "_usual[0] AS usual_low",
-                "_usual[1] AS usual_high",
-                "IF(_own[event_type] IS NULL, 'fleet', 'patient') AS basis",
-                "IF(measure < _usual[0], 'low', 'high') AS side",
-            )
-        )
+def _patient() -> Column:
+    return F.concat(F.lit("patient "), "user_id").alias("owner")
 
 
-def _by_type(values: dict[str, float]) -> str:
-    cases = " ".join(f"WHEN '{name}' THEN {value}D" for name, value in values.items())
-    return f"CASE event_type {cases} END"
+def _period() -> Column:
+    return span_start("received_ms", PERIOD_MS).alias("period_ms")

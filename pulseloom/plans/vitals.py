@@ -1,13 +1,9 @@
 """Queries over the vital signs that reach the hub."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pulseloom.models.novelty import learn_ranges
 from pulseloom.operators import routing, vitals
-from pulseloom.plans.common import replayed, scratch_output
+from pulseloom.plans.common import replayed
 from pulseloom.plans.models import fused_activities
 from pulseloom.sources.tables import load
 from pulseloom.streaming import vitals as live
@@ -91,14 +87,8 @@ def heart_rate_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def novelty_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn usual ranges from the first half of the period, and flag readings of the second as a stream."""
-    hub = _hub(spark, data_dir)
-    midpoint = "coalesce(min(received_ms) + (max(received_ms) - min(received_ms)) div 2, 0)"
-    split_ms = hub.agg(F.expr(midpoint)).first()[0]
-    learned = learn_ranges(vitals.current_vitals(hub.where(F.col("received_ms") < split_ms)))
-    ranges = scratch_output(spark, "novelty").write_table("ranges", learned)
-    job = partial(live.NoveltyAlerts, ranges=ranges)
-    return replayed(spark, data_dir, "hub_readings", job, since_ms=split_ms)
+    """The readings that were unusual for their patient when they arrived, by all that was learned until then."""
+    return replayed(spark, data_dir, "hub_readings", live.NoveltyAlerts)
 
 
 def _hub(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,35 +3,46 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom import storage
 from pulseloom.session import with_settings
-from pulseloom.sources.tables import read_messages, read_stream, read_table
+from pulseloom.sources.tables import read_stream, read_table
 from pulseloom.streaming.base import StreamJob
 
 # A micro-batch of a replay holds about this much stored data for each core of the cluster.
 BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
-def replay(job: StreamJob, archive: str, *, min_batches: int = 3, since_ms: int | None = None) -> None:
-    """Feed an archive to a job in order of ``received_ms``, then let the job finish.
+def replay(
+    job: StreamJob,
+    archive: str,
+    *,
+    min_batches: int = 3,
+    order: str = "received_ms",
+    landing: str | None = None,
+    stream: DataFrame | None = None,
+) -> None:
+    """Feed an archive to a job in the order of a column, then let the job finish.
 
-    The archive lands slice by slice in a folder that the job follows as a stream. Halfway through,
-    the job is stopped and resumed from its checkpoint, so every replay also proves that it recovers.
+    The archive lands slice by slice in a folder that the job follows as a stream; a job with a source of
+    its own passes that ``stream`` and its empty ``landing`` folder. Halfway through, the job is stopped and
+    resumed from its checkpoint, so every replay also proves that it recovers.
     """
     spark = job.spark
     folder = storage.work_folder(spark, "replay")
-    slices = _cut_into_slices(spark, archive, job.input_schema, f"{folder}/waiting", min_batches, since_ms)
-    landing = f"{folder}/landed"
-    storage.make_folder(spark, landing)
+    slices = _cut_into_slices(spark, archive, job.input_schema, f"{folder}/waiting", min_batches, order)
+    if stream is None:
+        landing = f"{folder}/landed"
+        storage.make_folder(spark, landing)
+        stream = read_stream(spark, landing, job.input_schema, recursiveFileLookup=True)
     # Batches are sized by the number of cores, so their shuffles and state are too.
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     halfway = math.ceil(len(slices) / 2)
     for run in filter(None, (slices[:halfway], slices[halfway:])):
         with with_settings(spark, per_core):
-            query = job.start(read_stream(spark, landing, job.input_schema, recursiveFileLookup=True))
+            query = job.start(stream)
         try:
             for piece in run:
                 storage.move(spark, piece, f"{landing}/{_slice_no(piece)}")
@@ -44,26 +55,28 @@ def replay(job: StreamJob, archive: str, *, min_batches: int = 3, since_ms: int
 
 
 def _cut_into_slices(
-    spark: SparkSession, archive: str, schema: str, folder: str, min_batches: int, since_ms: int | None
+    spark: SparkSession, archive: str, schema: str, folder: str, min_batches: int, order: str
 ) -> list[str]:
-    wanted = F.lit(True) if since_ms is None else F.col("received_ms") >= since_ms
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    count = max(min_batches, math.ceil(storage.byte_size(spark, archive) / batch_bytes))
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(storage.byte_size(spark, archive) / BATCH_BYTES_PER_CORE))
+    count = max(min_batches, math.ceil(n_tasks / cores))
     shares = [place / count for place in range(1, count)]
-    times = read_table(spark, archive, schema).where(wanted)
-    cuts = times.agg(F.percentile_approx("received_ms", shares)).first()[0] if shares else None
-    rows = read_messages(spark, archive, schema).where(wanted)
-    rows.withColumn("slice", F.expr(_search(cuts or [], 0))).write.partitionBy("slice").parquet(folder)
+    rows = read_table(spark, archive, schema)
+    cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] if shares else None
+    sliced = rows.withColumn("slice", F.expr(_search(order, cuts or [], 0)))
+    # Whatever order the archive is in, a slice gets at most one file per core.
+    lane = F.pmod(F.xxhash64(*rows.columns), cores)
+    sliced.repartition(n_tasks, "slice", lane).write.partitionBy("slice").parquet(folder)
     return sorted(storage.matching(spark, f"{folder}/slice=*"), key=_slice_no)
 
 
-def _search(cuts: Sequence[int], first: int) -> str:
+def _search(order: str, cuts: Sequence[int], first: int) -> str:
     """SQL that finds a row's slice by bisecting the cut points."""
     if not cuts:
         return str(first)
     middle = len(cuts) // 2
-    below, above = _search(cuts[:middle], first), _search(cuts[middle + 1 :], first + middle + 1)
-    return f"IF(received_ms <= {cuts[middle]}, {below}, {above})"
+    below, above = _search(order, cuts[:middle], first), _search(order, cuts[middle + 1 :], first + middle + 1)
+    return f"IF(`{order}` <= {cuts[middle]}, {below}, {above})"
 
 
 def _slice_no(folder: str) -> int:

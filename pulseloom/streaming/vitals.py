@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom import schemas
+from pulseloom.execution import materialize
 from pulseloom.functions.times import MINUTE_MS, SECOND_MS
-from pulseloom.models.novelty import NoveltyDetector
+from pulseloom.models import novelty
 from pulseloom.operators.latest import keep_latest
 from pulseloom.operators.vitals import CLOCK_TOLERANCE_MS, locked_rates, on_time, usable_vitals
 from pulseloom.sinks.keyed import KeyedTable
@@ -103,23 +104,29 @@ class RollingHeartRate(_TableKeeper):
 
 
 class NoveltyAlerts(_TableKeeper):
-    """Keeps ``alerts``: one per message whose reading lies outside its patient's usual range."""
+    """Keeps ``alerts``: one per message whose reading lies outside its patient's usual range.
+
+    Every usable reading is judged and then learned from. Those that arrive before anything is known of
+    their type go to ``unscored``. Rows must come in order of arrival; how they are cut does not matter.
+    """
 
     SCHEMA = (
         "message_id bigint, user_id string, device_id string, event_type string, time_stamp bigint, "
-        "measure double, usual_low double, usual_high double, basis string, side string"
+        "measure double, usual_low double, usual_high double, own_readings bigint, side string"
     )
 
-    def __init__(self, spark: SparkSession, location: str, ranges: DataFrame):
+    def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.detector = NoveltyDetector(ranges)
         self.table = KeyedTable(spark, f"{self.location}/alerts", self.SCHEMA, ["message_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_vitals(stream)
-
     def process(self, rows: DataFrame, step: Step) -> None:
-        self.table.upsert(self.detector.unusual(rows))
+        readings = step.cache(usable_vitals(rows))
+        fresh = step.cache(novelty.tally(readings))
+        tallies = materialize(fresh.unionByName(step.recall("tallies", fresh, "owner")))
+        step.shelve("tallies", novelty.condense(tallies), "owner")
+        judged = novelty.judge(readings, tallies)
+        step.write_table("unscored", judged.where("usual_low IS NULL").select(readings.columns))
+        step.defer(lambda: self.table.upsert(judged.where("side IS NOT NULL")))
 
 
 class WearSessions(StreamJob):
