@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseloom.execution import materialize, run_together
 from pulseloom.models import bayes_training
 from pulseloom.models.evaluation import held_out
-from pulseloom.models.fleet_forest import apply_forest, train_forest
+from pulseloom.models.fleet_forest import PARTITIONS, apply_forest, train_forest
 from pulseloom.models.forest import ForestScorer, filled_slots
 from pulseloom.models.forest_training import ForestSettings, fit_user_forests
 from pulseloom.models.motion import motion_windows, prediction_messages
@@ -37,15 +37,15 @@ def train_user_forests(
     return ForestScorer(stored).predict(labelled).where("activity IS NOT NULL").select(*_ANSWER_COLUMNS)
 
 
-def train_shared_forest(vectors: DataFrame, labels: DataFrame, models: str) -> DataFrame:
+def train_shared_forest(vectors: DataFrame, labels: DataFrame, models: str, partitions: int = PARTITIONS) -> DataFrame:
     """Fit one forest for users without their own, save it as ``shared_forest`` and answer every vector."""
     rows = materialize(_labelled_vectors(vectors, labels).withColumn("inputs", F.array(*filled_slots())))
     # A merged case stands for many rows, so resampling cases would leave common ones out of a tree.
     location = Output(models).place("shared_forest")
-    return _train_and_answer(rows, location, bootstrap=False).select(*_ANSWER_COLUMNS)
+    return _train_and_answer(rows, location, partitions, bootstrap=False).select(*_ANSWER_COLUMNS)
 
 
-def train_sensor_classifiers(events: DataFrame, output: str) -> DataFrame:
+def train_sensor_classifiers(events: DataFrame, output: str, partitions: int = PARTITIONS) -> DataFrame:
     """Fit a forest per main sensor on raw readings, and answer every window with it.
 
     Writes ``models/<sensor>`` and ``predictions``, the messages that feed the ensemble.
@@ -53,7 +53,7 @@ def train_sensor_classifiers(events: DataFrame, output: str) -> DataFrame:
     out = Output(output)
     windows = materialize(motion_windows(events).withColumn("held_out", held_out()))
     trainings = [
-        partial(_train_and_answer, windows.where(F.col("sensor") == sensor), out.place(f"models/{sensor}"))
+        partial(_train_and_answer, windows.where(F.col("sensor") == sensor), out.place(f"models/{sensor}"), partitions)
         for sensor in MAIN_SENSORS
     ]
     answered = materialize(merge_feeds(*run_together(events.sparkSession, trainings)).drop("inputs"))
@@ -65,7 +65,7 @@ def _labelled_vectors(vectors: DataFrame, labels: DataFrame) -> DataFrame:
     return with_labels(vectors, labels, "last_time_stamp").withColumn("held_out", held_out())
 
 
-def _train_and_answer(rows: DataFrame, location: str, **parameters) -> DataFrame:
-    if train_forest(rows.where(_TRAINING), location, **parameters):
+def _train_and_answer(rows: DataFrame, location: str, partitions: int, **parameters) -> DataFrame:
+    if train_forest(rows.where(_TRAINING), location, partitions, **parameters):
         return apply_forest(rows, location)
     return rows.withColumn("activity", F.lit(None).cast("string"))

@@ -1,7 +1,5 @@
 """Random forests that the whole fleet shares, trained with MLlib."""
 
-import math
-
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,22 +9,22 @@ from pulseloom.execution import materialize
 from pulseloom.functions.activities import ACTIVITIES, activity_code, activity_name
 
 FOREST_PARAMETERS = {"numTrees": 20, "maxDepth": 7, "seed": 7}
-CASES_PER_TASK = 50_000
+PARTITIONS = 8
 
 
-def train_forest(examples: DataFrame, location: str, **parameters) -> bool:
+def train_forest(examples: DataFrame, location: str, partitions: int = PARTITIONS, **parameters) -> bool:
     """Learn ``true_activity`` from the array ``inputs`` and save the model; false without examples.
 
     Equal examples are merged into one weighted case. MLlib samples per partition, so the cases are
-    laid out by their values alone, which makes the model the same on every run and every cluster.
+    dealt to ``partitions`` by their values alone. That number is part of the model's settings: with the
+    same one, the model is the same on every run and every cluster. Raise it for a large fleet.
     """
     label = activity_code("true_activity").cast("double").alias("label")
     cases = materialize(examples.groupBy("inputs", label).count())
-    size = cases.count()
-    if size == 0:
+    if cases.isEmpty():
         return False
     laid_out = (
-        cases.repartition(math.ceil(size / CASES_PER_TASK), "inputs")
+        cases.repartition(partitions, "inputs")
         .sortWithinPartitions("inputs", "label")
         .withColumn("features", array_to_vector("inputs"))
         .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(ACTIVITIES)}})

@@ -14,11 +14,14 @@ from pulseloom.execution import materialize, on_all_cores
 from pulseloom.functions.activities import ACTIVITIES
 from pulseloom.functions.values import is_finite
 from pulseloom.models.voting import elect
-from pulseloom.operators.joins import shuffle_join
+from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.predictions import VECTOR_SLOTS, slot_values
 
 SLOT_COUNT = len(VECTOR_SLOTS)
 
+# A user's distinct vectors meet their leaves in lanes of about this many.
+VECTORS_PER_LANE = 256
+
 # A slot holds a class code, or this if its sensor gave no answer.
 MISSING = len(ACTIVITIES)
 VALUE_COUNT = MISSING + 1
@@ -124,16 +127,23 @@ class ForestScorer:
         masked = vectors.withColumn("_values", F.expr(values))
         tallies = [f"_votes_{code}" for code in range(len(ACTIVITIES))]
         totals = {"votes": f"int(greatest({', '.join(tallies)}))", "trees": f"int({' + '.join(tallies)})"}
-        groves = self._leaves.select("user_id", "grove").distinct()
-        visits = shuffle_join(masked.select("user_id", "_values").distinct(), groves, ["user_id"])
         verdicts = (
-            shuffle_join(on_all_cores(visits, "user_id", "grove"), self._leaves, ["user_id", "grove"])
+            self.meetings(masked.select("user_id", "_values").distinct())
             .where("_values & admits = _values")
             .groupBy("user_id", "_values")
             .agg(*[F.expr(f"count_if(class_code = {code}) AS {name}") for code, name in enumerate(tallies)])
             .withColumns({**elect(tallies), **{name: F.expr(total) for name, total in totals.items()}})
         )
-        return shuffle_join(masked, verdicts, ["user_id", "_values"], "left").drop("_values", *tallies)
+        return SideTable(verdicts.drop(*tallies)).join_to(masked, ["user_id", "_values"], "left").drop("_values")
+
+    def meetings(self, masks: DataFrame) -> DataFrame:
+        """Pair distinct masks with their user's leaves, in as many tasks as that user has groves and lanes."""
+        lanes = f"ceil(count(*) OVER (PARTITION BY user_id) / {VECTORS_PER_LANE})"
+        laned = masks.selectExpr("*", f"pmod(xxhash64(_values), {lanes}) AS lane")
+        visits = shuffle_join(laned, self._leaves.select("user_id", "grove").distinct(), ["user_id"])
+        copies = shuffle_join(self._leaves, laned.select("user_id", "lane").distinct(), ["user_id"])
+        keys = ["user_id", "grove", "lane"]
+        return shuffle_join(on_all_cores(visits, *keys), copies, keys)
 
 
 def _is_split() -> Column:

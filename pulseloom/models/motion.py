@@ -1,6 +1,6 @@
 """Windows of raw motion and pressure readings, as the per-sensor classifiers see them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.activities import ALPHABETICAL_ACTIVITIES
@@ -15,9 +15,12 @@ SIGNALS = (
     "coalesce(x, air_pressure)",
     "coalesce(y, temperature)",
     "z",
-    "sqrt(x * x + y * y + z * z)",
+    "hypot(hypot(x, y), z)",
 )
 
+# Beyond this size a sample grows only by its logarithm, so that every finite value fits the exact sums.
+LINEAR_RANGE = 10**6
+
 
 def motion_windows(events: DataFrame, window_ms: int = VECTOR_WINDOW_MS) -> DataFrame:
     """One row per user, main sensor and window: ``readings``, ``true_activity`` and ``inputs``.
@@ -32,23 +35,19 @@ def motion_windows(events: DataFrame, window_ms: int = VECTOR_WINDOW_MS) -> Data
         F.col("event_type").alias("sensor"),
         span_start("time_stamp", window_ms).alias("window_ms"),
         F.expr(f"int(pmod(time_stamp, {window_ms})) AS elapsed"),
-        F.upper("training_mode").alias("mode"),
-        *[F.expr(f"try_cast({signal} AS decimal(13, 6)) AS {name}") for signal, name in zip(SIGNALS, names)],
-    )
-    tallies = ", ".join(
-        f"struct(-count_if(mode = '{name}') AS against, '{name}' AS name)"
-        for name in ALPHABETICAL_ACTIVITIES
+        "training_mode",
+        *[_summable(F.expr(signal)).alias(name) for signal, name in zip(SIGNALS, names)],
     )
     inputs = ", ".join(f"coalesce(double({feature}), 0)" for name in names for feature in _features(name))
-    return (
-        samples.groupBy("user_id", "sensor", "window_ms")
-        .agg(
-            F.count("*").alias("readings"),
-            F.expr(f"least({tallies}) AS top"),
-            F.expr(f"array({inputs}) AS inputs"),
-        )
-        .withColumn("true_activity", F.expr("IF(top.against < 0, top.name, NULL)"))
-        .drop("top")
+    return samples.groupBy("user_id", "sensor", "window_ms").agg(
+        F.count("*").alias("readings"), F.expr(f"array({inputs}) AS inputs"), _commonest_label()
+    )
+
+
+def user_windows(motion: DataFrame, window_ms: int = VECTOR_WINDOW_MS) -> DataFrame:
+    """One row per user and window over all sensors: ``sensors``, ``readings`` and ``true_activity``."""
+    return motion.groupBy("user_id", span_start("time_stamp", window_ms).alias("window_ms")).agg(
+        F.size(F.collect_set("event_type")).alias("sensors"), F.count("*").alias("readings"), _commonest_label()
     )
 
 
@@ -60,10 +59,26 @@ def prediction_messages(answered: DataFrame) -> DataFrame:
         processors[F.col("sensor")].alias("processor_name"),
         F.col("user_id").alias("userid"),
         F.col("activity").alias("result"),
-        F.col("window_ms").alias("time_stamp"),
+        # The ensemble takes only positive times, and the first window starts at 0.
+        F.greatest("window_ms", F.lit(1)).alias("time_stamp"),
     )
 
 
+def _commonest_label() -> Column:
+    tallies = [
+        F.struct((-F.count_if(F.upper("training_mode") == name)).alias("against"), F.lit(name).alias("name"))
+        for name in ALPHABETICAL_ACTIVITIES
+    ]
+    top = F.least(*tallies)
+    return F.when(top["against"] < 0, top["name"]).alias("true_activity")
+
+
+def _summable(sample: Column) -> Column:
+    size = F.abs(sample)
+    squeezed = F.when(size > LINEAR_RANGE, F.signum(sample) * (LINEAR_RANGE + F.log(size / LINEAR_RANGE)))
+    return F.coalesce(squeezed, sample).try_cast("decimal(13, 6)")
+
+
 def _features(signal: str) -> list[str]:
     def mean(term: str) -> str:
         return f"try_divide(double(sum({term})), count({signal}))"
