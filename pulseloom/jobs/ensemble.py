@@ -1,13 +1,13 @@
 """The activity ensemble: from classifier and control messages to one activity per user and moment."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom import schemas
-from pulseloom.execution import materialize, run_together
+from pulseloom.execution import materialize, materialize_by, run_together
 from pulseloom.functions.activities import metric_value
 from pulseloom.functions.values import stable_uuid
 from pulseloom.models.bayes import BayesScorer, encode_answers
@@ -19,7 +19,7 @@ from pulseloom.operators.batchwise import align_batchwise
 from pulseloom.operators.control import BATCH_MS, FUSING_PROCESSOR, gate
 from pulseloom.operators.lookup import UserLookup
 from pulseloom.operators.messages import classify_messages, commands_of, predictions_of, unusable_of
-from pulseloom.operators.predictions import fuse_by_time, latest_predictions
+from pulseloom.operators.predictions import MAIN_SENSORS, fuse_by_time, latest_predictions
 from pulseloom.sinks.activities import STANDARD_SINKS, Sink, fan_out
 from pulseloom.sinks.tables import Output
 from pulseloom.sources.models import ModelStore
@@ -43,6 +43,8 @@ class EnsembleSettings:
         processor: The name under which the ensemble takes orders and publishes.
         batch_ms: The length of a logical batch; an order applies to the whole of its batch.
         sinks: Where fused activities go, by name.
+        sensors: The sensors that a user needs for alignment over a history, the slowest of which gives the
+            anchors. ``None`` stands for every sensor seen.
     """
 
     algorithm: str
@@ -55,9 +57,10 @@ class EnsembleSettings:
     control_topic: str = CONTROL_TOPIC
     batch_ms: int = BATCH_MS
     sinks: Mapping[str, Sink] = field(default_factory=lambda: STANDARD_SINKS)
+    sensors: tuple[str, ...] | None = MAIN_SENSORS
 
     def __post_init__(self):
-        missing = [setting.name for setting in fields(self) if not getattr(self, setting.name)]
+        missing = [name for name, value in vars(self).items() if not value and name != "sensors"]
         if missing:
             raise ValueError(f"missing setting: {', '.join(missing)}")
         if self.algorithm not in ALGORITHMS:
@@ -73,7 +76,7 @@ class Ensemble:
 
     def __init__(self, spark: SparkSession, settings: EnsembleSettings):
         self.settings = settings
-        self.rules = AlignmentRules(settings.reference_sensor, settings.window_ms)
+        self.rules = AlignmentRules(settings.reference_sensor, settings.window_ms, settings.sensors)
         store = ModelStore(spark, settings.models)
         self.aligns = settings.algorithm != BAYES
         self._users = UserLookup(catalog_users(local_catalog(store.listing()))) if self.aligns else None
@@ -84,11 +87,15 @@ class Ensemble:
         """Parse the messages of the subscribed topics."""
         return classify_messages(subscribe(messages, self.settings.topics, self.settings.control_topic))
 
-    def admit(self, classified: DataFrame) -> DataFrame:
-        """The predictions that the algorithm gets to see."""
+    def hear(self, classified: DataFrame) -> DataFrame:
+        """The predictions that arrive while the processor is started. Alignment takes only those with a class."""
         settings = self.settings
         gated = gate(predictions_of(classified), commands_of(classified), settings.processor, settings.batch_ms)
-        return self._users.attach(gated.where("result_code IS NOT NULL")) if self.aligns else gated
+        return gated.where("result_code IS NOT NULL") if self.aligns else gated
+
+    def admit(self, heard: DataFrame) -> DataFrame:
+        """The heard predictions that the algorithm gets to see."""
+        return self._users.attach(heard) if self.aligns else heard
 
     def decide_on_picks(self, picks: DataFrame) -> DataFrame:
         """Stamp every pick with its anchor's verdict. A pick keeps its own event id and time."""
@@ -142,10 +149,10 @@ def run_ensemble(spark: SparkSession, source: str, output: str, settings: Ensemb
     """
     out = Output(output)
     ensemble = Ensemble(spark, settings)
-    classified = materialize(ensemble.classify(read_messages(spark, source, schemas.TOPIC_MESSAGES)))
+    classified = materialize_by(ensemble.classify(read_messages(spark, source, schemas.TOPIC_MESSAGES)), "kind")
 
     def fuse() -> DataFrame:
-        admitted = ensemble.admit(classified)
+        admitted = ensemble.admit(ensemble.hear(classified))
         if ensemble.aligns:
             decided = ensemble.decide_on_picks(align(latest_predictions(admitted), ensemble.rules))
         else:
@@ -156,14 +163,19 @@ def run_ensemble(spark: SparkSession, source: str, output: str, settings: Ensemb
     return published
 
 
-def replay_batchwise(spark: SparkSession, source: str, settings: EnsembleSettings) -> DataFrame:
+def replay_batchwise(
+    spark: SparkSession, source: str, settings: EnsembleSettings, *, shared_sensors: bool = False
+) -> DataFrame:
     """Align batch by batch and decide once per user and batch, by vote or forest.
 
-    Nothing is published; the verdicts are for comparison with results that were published that way.
+    Nothing is published; the verdicts are for comparison with results that were published that way. If
+    the settings name no sensors, each user needs all of their own. With ``shared_sensors`` they need all that
+    any user has sent, as under one processor for everybody, which stops all but the best equipped.
     """
     if settings.algorithm == BAYES:
         raise ValueError(f"{BAYES} does not align; replay it through the continuous ensemble")
     ensemble = Ensemble(spark, settings)
-    classified = materialize(ensemble.classify(read_messages(spark, source, schemas.TOPIC_MESSAGES)))
-    picks = align_batchwise(ensemble.admit(classified), ensemble.rules)
+    classified = materialize_by(ensemble.classify(read_messages(spark, source, schemas.TOPIC_MESSAGES)), "kind")
+    heard = ensemble.hear(classified)
+    picks = align_batchwise(ensemble.admit(heard), ensemble.rules, heard=heard if shared_sensors else None)
     return ensemble.decide_per(picks, ["user_id", "batch_ms"])

@@ -32,19 +32,20 @@ class AlignmentRules:
         reference_sensor: Its first answer is the origin of a user's ticks.
         window_ms: The time between ticks.
         anchor_sensors: The one of these with the fewest answers gives the anchors, ties going by
-            name. Users who lack one of them, or the reference sensor, are skipped.
+            name. Users who lack one of them, or the reference sensor, are skipped. ``None`` stands
+            for every sensor that any user has.
         timeout_ms: If set, a sensor gives no pick unless it answers this soon after the anchor.
         span_ms: How much of a user's history one task handles. It never changes the result.
     """
 
     reference_sensor: str = "accelerometer"
     window_ms: int = 10_000
-    anchor_sensors: tuple[str, ...] = MAIN_SENSORS
+    anchor_sensors: tuple[str, ...] | None = MAIN_SENSORS
     timeout_ms: int | None = None
     span_ms: int = SPAN_MS
 
     def __post_init__(self):
-        if not self.reference_sensor or not self.anchor_sensors:
+        if not self.reference_sensor or self.anchor_sensors == ():
             raise ValueError("alignment needs a reference sensor and at least one anchor sensor")
         if self.window_ms <= 0:
             raise ValueError(f"the window must be longer than 0 ms, not {self.window_ms}")
@@ -156,9 +157,13 @@ def _anchor_spans(answers: DataFrame, rules: AlignmentRules) -> DataFrame:
     of_user = Window.partitionBy("user_id")
     of_sensor = "PARTITION BY user_id, sensor"
     sensor = F.col("sensor")
-    candidate = F.when(sensor.isin(*rules.anchor_sensors), F.struct("answers", "sensor"))
     origin = F.when(sensor == rules.reference_sensor, F.col("first_ms"))
-    missing = F.array_except(F.lit(list(rules.anchor_sensors)), "sensors")
+    candidate = F.struct("answers", "sensor")
+    if rules.anchor_sensors is None:
+        is_complete = F.size("sensors") == answers.select("sensor").distinct().count()
+    else:
+        candidate = F.when(sensor.isin(*rules.anchor_sensors), candidate)
+        is_complete = F.size(F.array_except(F.lit(list(rules.anchor_sensors)), "sensors")) == 0
     return (
         answers.groupBy(_SPAN_KEY)
         .agg(F.count("*").alias("answers"), F.min("time_stamp").alias("first_ms"))
@@ -176,5 +181,5 @@ def _anchor_spans(answers: DataFrame, rules: AlignmentRules) -> DataFrame:
                 "sensors": F.collect_set(sensor).over(of_user),
             }
         )
-        .where(F.expr("sensor = slowest.sensor AND origin_ms IS NOT NULL") & (F.size(missing) == 0))
+        .where(F.expr("sensor = slowest.sensor AND origin_ms IS NOT NULL") & is_complete)
     )

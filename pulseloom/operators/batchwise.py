@@ -4,16 +4,14 @@ Each batch takes the origin and the slowest sensor anew from whatever the buffer
 first stall, and leaves the rest to the next batch. Its picks depend on every earlier batch, so there
 is no closed form and a history has to be walked.
 
-Users are walked side by side, and a long history is cut into chunks that are walked side by side
-too. A chunk first starts from an empty buffer, and is walked again whenever the chunk before it
-turns out to leave something else behind. A buffer soon forgets how it began, so this settles in a
-few passes, and it ends only when the result equals that of one long walk.
+Users are walked side by side. A long history is cut into chunks, each walked once and in order. While a
+user waits for a silent sensor, their chunks and their buffer stay where they are stored.
 """
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,53 +19,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pulseloom.execution import materialize, on_all_cores
+from pulseloom import storage
+from pulseloom.execution import materialize_by, on_all_cores
 from pulseloom.operators.alignment import STANDARD_RULES, AlignmentRules
 from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.latest import keep_latest
 from pulseloom.operators.predictions import PREDICTION_KEY
-from pulseloom.operators.series import in_spans
+from pulseloom.operators.series import along_series, in_spans
 from pulseloom.schemas import MESSAGE_ORDER
+from pulseloom.sources.tables import empty_table, read_table
 
 ROWS_PER_CHUNK = 100_000
 
-_CHUNK = ["user_id", "chunk"]
-
-# A walk returns its picks, and as rows without a batch, the answers that it leaves in the buffer.
+# By ``kind``: a pick, an answer that is held in the buffer, or what the buffer awaits. That is an answer of
+# a sensor other than the ``sated`` ones, or a reference answer before ``time_stamp``.
 _WALKED = pa.schema(
     {
         "user_id": pa.string(),
-        "chunk": pa.int32(),
+        "kind": pa.string(),
         "batch_ms": pa.int64(),
         "anchor_ms": pa.int64(),
         "sensor": pa.string(),
         "time_stamp": pa.int64(),
         "result_code": pa.int32(),
+        "sated": pa.list_(pa.string()),
     }
 )
 
 
 def align_batchwise(
-    predictions: DataFrame, rules: AlignmentRules = STANDARD_RULES, rows_per_chunk: int = ROWS_PER_CHUNK
+    predictions: DataFrame,
+    rules: AlignmentRules = STANDARD_RULES,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    heard: DataFrame | None = None,
 ) -> DataFrame:
-    """Return the picks made in each ``batch_ms`` in which a user had new answers with a class."""
-
-    def walk(rows: DataFrame) -> DataFrame:
-        chunks = on_all_cores(rows, *_CHUNK).groupBy(*_CHUNK)
-        return materialize(chunks.applyInArrow(lambda chunk: _walk(chunk, rules), from_arrow_schema(_WALKED)))
-
-    answers = materialize(_in_chunks(predictions, rules.span_ms, rows_per_chunk))
-    walked = walk(answers)
-    assumed = walked.limit(0)
-    while True:
-        inherited = walked.where("batch_ms IS NULL").withColumn("chunk", F.col("chunk") + 1)
-        differences = inherited.union(assumed).groupBy(walked.columns).count().where("count = 1")
-        stale = SideTable(differences.select(_CHUNK).distinct())
-        if stale.rows.isEmpty():
-            return walked.where("batch_ms IS NOT NULL").drop("chunk")
-        again = stale.join_to(answers.unionByName(inherited, allowMissingColumns=True), _CHUNK, "left_semi")
-        walked = materialize(stale.join_to(walked, _CHUNK, "left_anti").unionByName(walk(again)))
-        assumed = inherited
+    """Return the picks made in each ``batch_ms`` in which a user had new answers with a class.
+
+    If the rules name no anchor sensors, a user needs an unused answer of every sensor that they have sent
+    so far. Given all ``heard`` predictions, they even need every sensor that anyone has sent so far.
+    """
+    spark = predictions.sparkSession
+    chunked = _in_chunks(predictions, rules.span_ms, rows_per_chunk)
+    if heard is None:
+        chunked = chunked.withColumn("sensors_seen", F.lit(0))
+    else:
+        chunked = SideTable(_sensors_seen(heard, rules.span_ms)).join_to(chunked, ["batch_ms"])
+    answers = materialize_by(chunked, "chunk")
+    folder = storage.work_folder(spark, "walks")
+
+    def walked() -> DataFrame:
+        return read_table(spark, folder, from_arrow_schema(_WALKED).add("chunk", "integer"))
+
+    waits = empty_table(spark, "user_id string, done int, sated array<string>, origin_ms bigint")
+    is_earlier = (F.col("sensor") == rules.reference_sensor) & F.expr("time_stamp < origin_ms")
+    for chunk in range(1, (answers.agg(F.max("chunk")).first()[0] or 0) + 1):
+        waiting = SideTable(waits)
+        arrived = waiting.join_to(answers.where(f"chunk = {chunk}"), ["user_id"], "left")
+        woken = arrived.where(F.expr("sated IS NULL OR NOT array_contains(sated, sensor)") | is_earlier)
+        due = SideTable(woken.selectExpr("user_id", "coalesce(done, 0) AS done").distinct())
+        oldest = due.rows.agg(F.min("done")).first()[0]
+        if oldest is None:
+            continue
+        stored = answers.unionByName(walked().where("kind = 'held'"), allowMissingColumns=True)
+        of_due = due.join_to(stored.where(F.col("chunk").between(oldest, chunk)), ["user_id"])
+        rows = of_due.where("IF(kind = 'held', chunk = done, chunk > done)")
+        walk_users(rows, rules).write.parquet(f"{folder}/chunk={chunk}")
+        news = walked().where(f"chunk = {chunk} AND kind = 'awaits'").select("user_id", "chunk", "sated", "time_stamp")
+        waits = keep_latest(waiting.rows.union(news), ["user_id"], ["done"])
+    return walked().where("kind = 'pick'").drop("kind", "chunk", "sated")
+
+
+def walk_users(rows: DataFrame, rules: AlignmentRules) -> DataFrame:
+    """Feed each user's batches through a buffer that starts with their rows that have no batch."""
+    users = on_all_cores(rows, "user_id").groupBy("user_id")
+    return users.applyInArrow(lambda of_user: _walk(of_user, rules), from_arrow_schema(_WALKED))
+
+
+def _sensors_seen(heard: DataFrame, span_ms: int) -> DataFrame:
+    """The number of sensors that had answered, for any user, by the end of each batch."""
+    present = heard.select("batch_ms", "sensor").distinct()
+    firsts = present.selectExpr("batch_ms", "batch_ms = min(batch_ms) OVER (PARTITION BY sensor) AS is_new")
+    batches = firsts.groupBy(F.lit(0).alias("fleet"), "batch_ms").agg(F.count_if("is_new").alias("new"))
+    counted = along_series(batches, ["fleet"], ["batch_ms"], running={"sensors_seen": F.col("new")}, span_ms=span_ms)
+    return counted.select("batch_ms", "sensors_seen")
 
 
 def _in_chunks(predictions: DataFrame, span_ms: int, rows_per_chunk: int) -> DataFrame:
@@ -86,49 +120,89 @@ def _in_chunks(predictions: DataFrame, span_ms: int, rows_per_chunk: int) -> Dat
     return shuffle_join(spanned, chunks, ["_span", "user_id"], "left").drop("_span")
 
 
-def _walk(chunk: pa.Table, rules: AlignmentRules) -> pa.Table:
-    """Feed a chunk's batches through a buffer that starts with the rows that have no batch."""
-    key = [chunk[name][0].as_py() for name in _CHUNK]
-    ordered = chunk.sort_by("batch_ms", null_placement="at_start")
-    answers = zip(*ordered.select(["batch_ms", "sensor", "time_stamp", "result_code"]).to_pydict().values())
-    buffer, rows = defaultdict(dict), []
-    for batch_ms, arrived in groupby(answers, key=itemgetter(0)):
-        for _, sensor, time_stamp, code in arrived:
-            buffer[sensor][time_stamp] = code
-        if batch_ms is not None:
-            rows += [(batch_ms, *pick) for pick in _consume(buffer, rules)]
-    if True in chunk["has_next"].unique().to_pylist():
-        rows += [(None, None, sensor, *answer) for sensor, held in buffer.items() for answer in held.items()]
-    return pa.Table.from_pylist([dict(zip(_WALKED.names, (*key, *row))) for row in rows], _WALKED)
-
-
-def _consume(buffer: dict[str, dict[int, int]], rules: AlignmentRules) -> Iterator[tuple]:
-    """Yield one batch's picks as (anchor, sensor, time, code), and take the used answers out."""
-    required = {rules.reference_sensor, *rules.anchor_sensors}
-    if not all(buffer[sensor] for sensor in required):
-        return
-    anchors = _anchors_until_stall(buffer, rules)
-    for sensor, held in buffer.items():
-        times, used = sorted(held), 0
-        for anchor in anchors:
-            after = bisect_left(times, anchor, used)
-            if after < len(times):
-                nearest = min(times[max(after - 1, used) : after + 1], key=lambda time: abs(time - anchor))
-                yield anchor, sensor, nearest, held[nearest]
-            # A required sensor that lags keeps its answers. Any other may never answer again.
-            if after < len(times) or sensor not in required:
-                used = bisect_right(times, anchor)
-        buffer[sensor] = {time: held[time] for time in times[used:]}
-
-
-def _anchors_until_stall(buffer: dict[str, dict[int, int]], rules: AlignmentRules) -> list[int]:
-    """The anchors of what the buffer holds. A stalled one is listed twice and is the last."""
-    origin = min(buffer[rules.reference_sensor])
-    times = sorted(buffer[min(sorted(rules.anchor_sensors), key=lambda sensor: len(buffer[sensor]))])
-    passed = [max(time - origin, 0) // rules.window_ms for time in times[1:] + times[-1:]]
-    anchors = []
-    for time, before, after in zip(times, [0, *passed], passed):
-        anchors += [time] * min(after - before, 2)
-        if after - before > 1:
-            break
-    return anchors
+def _walk(of_user: pa.Table, rules: AlignmentRules) -> pa.Table:
+    ordered = of_user.sort_by("batch_ms", null_placement="at_start")
+    columns = ordered.select(["batch_ms", "sensors_seen", "sensor", "time_stamp", "result_code"])
+    buffer, rows = _Buffer(rules), []
+    for (batch_ms, sensors_seen), arrived in groupby(zip(*columns.to_pydict().values()), key=itemgetter(0, 1)):
+        for answer in arrived:
+            buffer.add(*answer[2:])
+        if batch_ms is not None and buffer.is_complete(sensors_seen):
+            rows += [("pick", batch_ms, *pick) for pick in buffer.consume()]
+    if ordered["has_next"][-1].as_py():
+        rows += [("held", None, None, *answer) for answer in buffer.contents()]
+        sated, origin = buffer.standstill(sensors_seen)
+        rows.append(("awaits", None, None, None, origin, None, sated))
+    user = of_user["user_id"][0].as_py()
+    return pa.Table.from_pylist([dict(zip(_WALKED.names, (user, *row))) for row in rows], _WALKED)
+
+
+class _Buffer:
+    """One user's unused answers."""
+
+    def __init__(self, rules: AlignmentRules):
+        self._codes: dict[tuple[str, int], int] = {}
+        self._rules = rules
+        self._times: dict[str, list[int]] = defaultdict(list)
+
+    def add(self, sensor: str, time: int | None, code: int | None) -> None:
+        times = self._times[sensor]
+        if time is not None:
+            if (sensor, time) not in self._codes:
+                insort(times, time)
+            self._codes[sensor, time] = code
+
+    def contents(self) -> list[tuple]:
+        """What has to be added to restore the buffer. A sensor whose answers are used up has no time."""
+        used_up = [(sensor, None, None) for sensor, times in self._times.items() if not times]
+        return used_up + [(*key, code) for key, code in self._codes.items()]
+
+    def is_complete(self, sensors_seen: int) -> bool:
+        has_enough = self._rules.anchor_sensors is not None or len(self._present()) >= sensors_seen
+        return has_enough and all(self._times[sensor] for sensor in self._required())
+
+    def consume(self) -> Iterator[tuple]:
+        """Yield one batch's picks as (anchor, sensor, time, code), and take the used answers out."""
+        anchors, required = self._anchors_until_stall(), self._required()
+        for sensor, times in self._times.items():
+            used = 0
+            for anchor in anchors:
+                after = bisect_left(times, anchor, used)
+                if after < len(times):
+                    nearest = min(times[max(after - 1, used) : after + 1], key=lambda time: abs(time - anchor))
+                    yield anchor, sensor, nearest, self._codes[sensor, nearest]
+                # A required sensor that lags keeps its answers. Any other may never answer again.
+                if after < len(times) or sensor not in required:
+                    used = bisect_right(times, anchor)
+            for time in times[:used]:
+                del self._codes[sensor, time]
+            del times[:used]
+
+    def standstill(self, sensors_seen: int) -> tuple[list[str], int | None]:
+        """The sensors whose next answers cannot lead to an anchor, unless they move the origin before the time."""
+        if not self.is_complete(sensors_seen):
+            return self._present(), None
+        if self._anchors_until_stall():
+            return [], None
+        return sorted({*self._present()} - {self._slowest()}), self._times[self._rules.reference_sensor][0]
+
+    def _present(self) -> list[str]:
+        return [sensor for sensor, times in self._times.items() if times]
+
+    def _required(self) -> list[str]:
+        return [self._rules.reference_sensor, *(self._rules.anchor_sensors or self._times)]
+
+    def _slowest(self) -> str:
+        return min(sorted(self._rules.anchor_sensors or self._times), key=lambda sensor: len(self._times[sensor]))
+
+    def _anchors_until_stall(self) -> list[int]:
+        """The anchors of what the buffer holds. A stalled one is listed twice and is the last."""
+        origin, times = self._times[self._rules.reference_sensor][0], self._times[self._slowest()]
+        anchors, before = [], 0
+        for time, following in zip(times, chain(islice(times, 1, None), times[-1:])):
+            after = max(following - origin, 0) // self._rules.window_ms
+            anchors += [time] * min(after - before, 2)
+            if after - before > 1:
+                break
+            before = after
+        return anchors

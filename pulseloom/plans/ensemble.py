@@ -50,8 +50,8 @@ def ensemble_bayes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_batchwise_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One vote per user and batch under batch-by-batch alignment, to compare with earlier results."""
-    settings = EnsembleSettings(VOTING, ALL_TOPICS, models=data_dir)
+    """One vote per user and batch under batch-by-batch alignment of all the user's sensors, as once published."""
+    settings = EnsembleSettings(VOTING, ALL_TOPICS, models=data_dir, sensors=None)
     return replay_batchwise(spark, table_location(data_dir, "ensemble_messages"), settings)
 
 
@@ -83,4 +83,4 @@ def _run(spark: SparkSession, data_dir: str, algorithm: str, output: str) -> Dat
 
 def _stream(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
     job = partial(LiveEnsemble, settings=EnsembleSettings(algorithm, ALL_TOPICS, models=data_dir))
-    return replayed(spark, data_dir, "ensemble_messages", job, min_batches=2)
+    return replayed(spark, data_dir, "ensemble_messages", job)

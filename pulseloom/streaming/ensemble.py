@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pulseloom import schemas
 from pulseloom.execution import materialize
 from pulseloom.jobs.ensemble import Ensemble, EnsembleSettings
-from pulseloom.operators.control import can_move, decisive_commands, state_timeline
-from pulseloom.operators.messages import unusable_of
+from pulseloom.operators.control import can_move, decisive_commands, state_timeline, status_replies
+from pulseloom.operators.messages import commands_of, unusable_of
+from pulseloom.sinks.tables import Output
 from pulseloom.streaming.alignment import LiveAlignment
 from pulseloom.streaming.base import Step, StreamJob
 
@@ -42,6 +43,8 @@ class LiveEnsemble(StreamJob):
         ensemble = self.ensemble
         pool = materialize(step.with_carried("messages", ensemble.classify(rows)))
         step.write_table("quarantine", unusable_of(pool))
+        own_commands = commands_of(pool).where(F.col("processor_name") == self.settings.processor)
+        step.defer(lambda: self.reply(status_replies(state_timeline(own_commands)), step.output))
 
         clock_ms = step.advance_clock(pool)
         open_ms = clock_ms - clock_ms % self.settings.batch_ms
@@ -49,7 +52,7 @@ class LiveEnsemble(StreamJob):
             step.carry("messages", self._unfinished(pool, open_ms))
             pool = pool.where(f"received_ms < {open_ms}")
 
-        admitted = ensemble.admit(pool)
+        admitted = ensemble.admit(ensemble.hear(pool))
         if ensemble.aligns:
             punctual = self.alignment.punctual(admitted, step)
             decided = ensemble.decide_on_picks(self.alignment.advance(punctual, step, open_ms))
@@ -57,6 +60,10 @@ class LiveEnsemble(StreamJob):
             decided = ensemble.decide_on_moments(admitted, within=("batch_ms",))
         step.defer(lambda: ensemble.publish(decided, step.output))
 
+    def reply(self, replies: DataFrame, output: Output) -> None:
+        """Answer status queries, in whatever state the processor is."""
+        output.write_messages("replies", replies)
+
     def finish(self) -> None:
         self.drain()
 

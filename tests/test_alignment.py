@@ -9,8 +9,9 @@ import pytest
 from pulseloom import schemas
 from pulseloom.jobs.ensemble import EnsembleSettings, replay_batchwise
 from pulseloom.models.voting import EQUAL_WEIGHTS, vote_per_anchor
+from pulseloom.operators import batchwise
 from pulseloom.operators.alignment import AlignmentRules, align, align_until_stall, find_anchors
-from pulseloom.operators.batchwise import align_batchwise
+from pulseloom.operators.batchwise import align_batchwise, walk_users
 from pulseloom.plans import sql
 from pulseloom.plans.ensemble import ensemble_batchwise_replay
 from pulseloom.streaming.alignment import LiveAlignment, SensorAligner
@@ -19,6 +20,11 @@ from tests.support import ask_duckdb, assert_same_rows, rows_of, table, write_pa
 
 MAIN = ("accelerometer", "barometer", "gyroscope")
 RULES = AlignmentRules(window_ms=100, span_ms=130)
+EVERY_SENSOR = AlignmentRules(window_ms=100, span_ms=130, anchor_sensors=None)
+BATCHED = (
+    "received_ms bigint, message_id bigint, batch_ms bigint, user_id string, sensor string, "
+    "time_stamp bigint, result_code int"
+)
 PLAIN = {"accelerometer": range(1000, 1281, 40), "gyroscope": range(1010, 1251, 60), "barometer": [1050, 1150, 1260]}
 
 
@@ -32,10 +38,10 @@ def anchors_on(times, origin: int, window_ms: int) -> list[int]:
     return [max((at for at in times if at < tick), default=min(times)) for tick in ticks]
 
 
-def anchor_of_each_tick(held: dict, window_ms: int = 100) -> list[int]:
-    if not all(held.get(name) for name in MAIN):
+def anchor_of_each_tick(held: dict, window_ms: int = 100, needed=MAIN) -> list[int]:
+    if not all(held.get(name) for name in ("accelerometer", *needed)):
         return []
-    return anchors_on(min((held[name] for name in MAIN), key=len), min(held["accelerometer"]), window_ms)
+    return anchors_on(min((held[name] for name in sorted(needed)), key=len), min(held["accelerometer"]), window_ms)
 
 
 def each_once(anchors: list[int]) -> list[int]:
@@ -57,18 +63,19 @@ def picks_at(anchors: list[int], held: dict) -> list[tuple]:
     return picks
 
 
-def walk(rows: list[tuple], window_ms: int) -> list[tuple]:
+def walk(rows: list[tuple], window_ms: int, needs: str = "main") -> list[tuple]:
     """Align batch by batch; a row is arrival, id, batch, user, sensor, time and class code."""
     made, buffers = [], defaultdict(lambda: defaultdict(dict))
     for batch, user in sorted({row[2:4] for row in rows}):
         held = buffers[user]
         for row in sorted(row for row in rows if row[2:4] == (batch, user)):
             held[row[4]][row[5]] = row[6]
-        anchors = until_stall(anchor_of_each_tick(held, window_ms))
+        needed = {"main": MAIN, "own": set(held), "all": {row[4] for row in rows if row[2] <= batch}}[needs]
+        anchors = until_stall(anchor_of_each_tick(held, window_ms, needed))
         picks = picks_at(anchors, held)
         made += [(user, batch, anchor, name, at, held[name][at]) for _, anchor, name, at in picks]
         used_up = {name: anchor for _, anchor, name, _ in picks}
-        used_up |= {name: max(anchors, default=0) for name in held if name not in MAIN}
+        used_up |= {name: max(anchors, default=0) for name in held if name not in needed}
         for name, anchor in used_up.items():
             held[name] = {at: code for at, code in held[name].items() if at > anchor}
     return made
@@ -134,8 +141,8 @@ def test_a_stall_at_the_greatest_possible_time_has_nothing_after_it(spark):
     assert rows_of(picks, "sensor", "time_stamp", "stalled") == [("barometer", end, False), ("gyroscope", end, False)]
 
 
-@pytest.mark.parametrize("rows_per_chunk", [90, 100_000])
-def test_batchwise_alignment_equals_one_long_walk(spark, rows_per_chunk):
+@pytest.mark.parametrize("rows_per_chunk, needs", [(90, "main"), (100_000, "main"), (200, "own"), (200, "all")])
+def test_batchwise_alignment_equals_one_long_walk(spark, rows_per_chunk, needs):
     rng = random.Random(5)
     rows = []
     for number in range(1_500):
@@ -144,11 +151,36 @@ def test_batchwise_alignment_equals_one_long_walk(spark, rows_per_chunk):
         sensor = rng.choice([*MAIN * 4, "uv"])
         rows.append((arrival, number, arrival // 150 * 150, rng.choice("aabc"), sensor, at, rng.randrange(4)))
 
-    schema = (
-        "received_ms bigint, message_id bigint, batch_ms bigint, user_id string, sensor string, "
-        "time_stamp bigint, result_code int"
-    )
-    assert_same_rows(rows_of(align_batchwise(table(spark, schema, rows), RULES, rows_per_chunk)), walk(rows, 100))
+    predictions = table(spark, BATCHED, rows)
+    rules = RULES if needs == "main" else EVERY_SENSOR
+    picks = align_batchwise(predictions, rules, rows_per_chunk, predictions if needs == "all" else None)
+    assert_same_rows(rows_of(picks), walk(rows, 100, needs))
+
+
+def test_a_slow_fourth_sensor_gives_the_anchors_if_every_sensor_counts(spark):
+    # The ticks are 1100 and 1200. Before the first, the last answer of the slowest sensor is at 1090; at the
+    # second, that sensor has not caught up. A user without it is skipped.
+    held = PLAIN | {"uv": [1090, 1190]}
+    expected = [("u", 1090, *pick) for pick in zip((*MAIN, "uv"), (1080, 1050, 1070, 1090))]
+    columns = ("user_id", "anchor_ms", "sensor", "time_stamp")
+    assert rows_of(align(answers(spark, {"u": held, "without": PLAIN}), EVERY_SENSOR), *columns) == expected
+    rows = [(0, at, 0, "u", name, at, 0) for name, times in held.items() for at in times]
+    assert rows_of(align_batchwise(table(spark, BATCHED, rows), EVERY_SENSOR), *columns) == expected
+
+
+def test_every_answer_is_walked_about_once_however_many_chunks_there_are(spark, monkeypatch):
+    def counted(rows, rules):
+        walked.append(rows.count())
+        return walk_users(rows, rules)
+
+    steps = {"accelerometer": 10, "gyroscope": 10, "barometer": 20}
+    rows = [(at, at, at // 130 * 130, "steady", name, at, 0) for name in MAIN for at in range(10, 1300, steps[name])]
+    rows += [(*row[:3], "no barometer", *row[4:]) for row in rows if row[4] != "barometer"]
+    walked = []
+    monkeypatch.setattr(batchwise, "walk_users", counted)
+    assert_same_rows(rows_of(align_batchwise(table(spark, BATCHED, rows), RULES, 20)), walk(rows, 100))
+    assert len(walked) == 10
+    assert max(walked) < 2 * len(rows) / len(walked)
 
 
 def test_eviction_between_many_short_batches_never_changes_a_pick(spark, tmp_path):
@@ -172,7 +204,7 @@ def test_eviction_between_many_short_batches_never_changes_a_pick(spark, tmp_pat
 
 def test_the_batchwise_replay_votes_once_per_user_and_batch(spark, hostile_fleet):
     ballots = defaultdict(list)
-    for user, batch, *_, code in walk(served_answers(hostile_fleet), 10_000):
+    for user, batch, *_, code in walk(served_answers(hostile_fleet), 10_000, "own"):
         ballots[user, batch].append(code)
     expected = [
         (*key, len(codes), "WALKING" if codes.count(1) > codes.count(0) else "SITTING")
