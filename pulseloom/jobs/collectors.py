@@ -23,7 +23,7 @@ def collect_flat(
     event_id: str = "collector",
     device_type: str = "band",
 ) -> DataFrame:
-    """Check flat posts, forward their readings to the hub flush by flush, and return the outbox.
+    """Check flat posts, forward their readings to the hub, marked with their flush, and return them.
 
     Writes ``outbox`` (one JSON message per reading), ``quarantine``, ``flushes`` (what each flush
     held) and, with a sender, ``refused`` (the posts that the hub did not acknowledge).
@@ -32,10 +32,8 @@ def collect_flat(
     requests = read_messages(spark, source, schemas.REQUESTS)
     checked = materialize(flat.check_flat_requests(requests, event_id, device_type))
     readings = flat.accepted_readings(checked).where(buffers.is_forwarded())
-    messages = buffers.in_flushes(readings, period_ms).sortWithinPartitions(
-        *buffers.BUFFER_KEY, *schemas.REQUEST_ORDER
-    )
-    outbox, *_ = run_together(
+    messages = buffers.in_flushes(readings, period_ms)
+    run_together(
         spark,
         [
             lambda: send_through_outbox(messages, out, sender),
@@ -43,7 +41,7 @@ def collect_flat(
             lambda: out.write_table("flushes", buffers.buffer_counts(readings, period_ms)),
         ],
     )
-    return outbox
+    return messages
 
 
 def collect_envelopes(

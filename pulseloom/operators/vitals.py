@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseloom.execution import materialize
 from pulseloom.functions.times import MINUTE_MS, span_start
 from pulseloom.functions.values import NOT_AVAILABLE, is_finite
 from pulseloom.operators.asof import asof_join
@@ -61,11 +62,12 @@ def on_time(vitals: DataFrame, tolerance_ms: int = CLOCK_TOLERANCE_MS) -> DataFr
 
 def pair_vitals(hub_readings: DataFrame, probe: str, candidate: str, direction: str) -> DataFrame:
     """Attach to each reading of one sensor a reading of another, from the same user and device."""
+    both = materialize(current_vitals(hub_readings.where(F.lower("event_type").isin(probe, candidate))))
 
     def series(sensor: str) -> DataFrame:
         field = _MEASURED[sensor]
         value = F.col("measure").cast(field.data_type).alias(field.column)
-        return current_vitals(hub_readings, sensor).select("user_id", "device_id", "time_stamp", value)
+        return both.where(F.col("event_type") == sensor).select("user_id", "device_id", "time_stamp", value)
 
     return asof_join(series(probe), series(candidate), ["user_id", "device_id"], direction)
 
