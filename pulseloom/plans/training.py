@@ -6,6 +6,8 @@ from pulseloom.execution import run_together
 from pulseloom.functions.times import DAY_MS, span_start
 from pulseloom.jobs import training
 from pulseloom.jobs.loads import BayesHistory, daily_loads
+from pulseloom.jobs.promotion import promote_models
+from pulseloom.jobs.recognition import recognize_activities
 from pulseloom.models import bayes_training, evaluation
 from pulseloom.models.reliability import estimate_reliability
 from pulseloom.models.voting import vote_per_anchor
@@ -55,6 +57,17 @@ def sensor_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_sensor_classifiers(events, work_folder(spark, "classifiers"))
 
 
+def motion_to_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window of motion readings with the three classifiers' answers and its user's fused activity."""
+    return recognize_activities(kept_events(checked_envelopes(spark, data_dir)), work_folder(spark, "recognition"))
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, how a retrained naive Bayes model fared against the stored one, and which was published."""
+    features = predictions.bayes_features(spark, data_dir)
+    return promote_models(features, _labels(spark, data_dir), data_dir, work_folder(spark, "models"))
+
+
 def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's confusion matrix, with recall and precision."""
     return evaluation.confusion(predictions.predictions_latest(spark, data_dir), _labels(spark, data_dir))
