@@ -4,15 +4,27 @@ import argparse
 import pkgutil
 import time
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pulseloom.jobs import collectors, edge, recordings
+from pulseloom.jobs import collectors, edge, recordings, training
 from pulseloom.jobs.ensemble import ALGORITHMS, EnsembleSettings, run_ensemble
+from pulseloom.jobs.promotion import promote_models
+from pulseloom.jobs.recognition import recognize_activities
+from pulseloom.models.fleet_forest import PARTITIONS
+from pulseloom.operators.batching import BATCH_LIMITS
 from pulseloom.operators.buffers import ENVELOPE_FLUSH_MS, FLAT_FLUSH_MS
+from pulseloom.operators.envelope import kept_events
+from pulseloom.operators.metrics import ACTIVITY_METRIC, POINTS_PER_POST
+from pulseloom.plans.intake import checked_envelopes
+from pulseloom.plans.predictions import bayes_features, ensemble_vectors
 from pulseloom.session import get_session
+from pulseloom.settings_files import FusionFile, GatewayFile, read_settings
+from pulseloom.sinks.activities import STANDARD_SINKS, metric_store_sink, write_metrics
 from pulseloom.sources.recordings import RecordingFiles
-from pulseloom.sources.tables import read_stream
+from pulseloom.sources.tables import load, read_stream
+from pulseloom.sources.topics import split_names
 from pulseloom.streaming import vitals
 from pulseloom.streaming.alignment import SensorAligner
 from pulseloom.streaming.base import StreamJob
@@ -20,6 +32,7 @@ from pulseloom.streaming.collectors import EnvelopeCollector, FlatCollector, Hub
 from pulseloom.streaming.control import StatusResponder
 from pulseloom.streaming.edge import EdgeForwarder
 from pulseloom.streaming.ensemble import LiveEnsemble
+from pulseloom.streaming.services import FusionService, GatewayService
 
 # The continuous jobs that need no settings of their own.
 STREAMS = {
@@ -33,7 +46,9 @@ STREAMS = {
     "vitals-board": vitals.VitalsBoard,
     "wear-sessions": vitals.WearSessions,
     "rolling-heart-rate": vitals.RollingHeartRate,
+    "novelty-alerts": vitals.NoveltyAlerts,
 }
+MODELS = ("bayes", "user-forests", "shared-forest", "sensor-classifiers", "recognition-chain")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("forward", _forward, follows=True)
     sub.add_argument("--topics", default=edge.ForwarderSettings.topics)
     sub.add_argument("--sensors", default=edge.ForwarderSettings.sensors)
+    sub.add_argument("--batch-size", nargs=2, action="append", default=[], metavar=("SENSOR", "MESSAGES"))
     sub.add_argument("--sender", **sender)
 
     for name, run in (("rebase", _rebase), ("replay-order", _replay_order)):
@@ -87,6 +103,20 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--models", required=True, help="the folder of the model tables")
     sub.add_argument("--reference-sensor", default=EnsembleSettings.reference_sensor)
     sub.add_argument("--window-ms", type=int, default=EnsembleSettings.window_ms)
+    sub.add_argument("--sensors", default=";".join(EnsembleSettings.sensors), help="to align, or * for all seen")
+    sub.add_argument("--control-topic", default=EnsembleSettings.control_topic)
+    sub.add_argument("--batch-ms", type=int, default=EnsembleSettings.batch_ms)
+    sub.add_argument("--metric-name", default=ACTIVITY_METRIC)
+    sub.add_argument("--points-per-post", type=int, default=POINTS_PER_POST)
+    sub.add_argument("--sender", **sender | {"help": "posts the points to a metric store"})
+
+    command("gateway-service", _gateway_service, follows=True).add_argument("--sender", **sender)
+    command("fusion-service", _fusion_service, follows=True)
+
+    sub = command("train", _train)
+    sub.add_argument("--model", required=True, choices=MODELS)
+    sub.add_argument("--partitions", type=int, default=PARTITIONS, help="over which fleet-wide forests are trained")
+    command("promote", _promote).add_argument("--models", required=True, help="the folder of the current models")
 
     command("stream", _stream, follows=True).add_argument("--job", required=True, choices=STREAMS)
     command("query", _query).add_argument("--name", required=True, help="such as vitals.heart_rate_variability")
@@ -115,7 +145,8 @@ def _raw_writer(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _forward(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forward edge messages in batches by count."""
-    settings = edge.ForwarderSettings(options.topics, options.sensors, sender=options.sender)
+    limits = BATCH_LIMITS | {sensor.lower(): int(size) for sensor, size in options.batch_size}
+    settings = edge.ForwarderSettings(options.topics, options.sensors, limits, sender=options.sender)
     if options.follow is None:
         edge.forward(spark, options.source, options.output, settings)
     else:
@@ -134,15 +165,53 @@ def _replay_order(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ensemble(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fuse classifier messages into activities."""
-    settings = EnsembleSettings(
-        options.algorithm, options.topics, options.models, options.reference_sensor, options.window_ms
-    )
+    sinks = {**STANDARD_SINKS, "metrics": partial(write_metrics, name=options.metric_name)}
+    if options.sender:
+        sinks["metric store"] = metric_store_sink(options.sender, options.points_per_post, options.metric_name)
+    plain = ("algorithm", "topics", "models", "reference_sensor", "window_ms", "control_topic", "batch_ms")
+    sensors = None if options.sensors == "*" else tuple(split_names(options.sensors))
+    settings = EnsembleSettings(**{name: getattr(options, name) for name in plain}, sinks=sinks, sensors=sensors)
     if options.follow is None:
         run_ensemble(spark, options.source, options.output, settings)
     else:
         _follow(LiveEnsemble(spark, options.output, settings), options)
 
 
+def _gateway_service(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Forward a broker's sensor records as the settings file ``source`` says."""
+    service = GatewayService(spark, options.output, read_settings(spark, options.source, GatewayFile), options.sender)
+    _follow(service, options, service.records())
+
+
+def _fusion_service(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fuse a broker's classifier records and answer status queries as the settings file ``source`` says."""
+    service = FusionService(spark, options.output, read_settings(spark, options.source, FusionFile))
+    _follow(service, options, service.records())
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train models on a data folder and keep them in the output folder."""
+    data, output = options.source, options.output
+    labels = partial(load, spark, data, "activity_labels")
+    match options.model:
+        case "bayes":
+            training.train_bayes(bayes_features(spark, data), labels(), output)
+        case "user-forests":
+            training.train_user_forests(ensemble_vectors(spark, data), labels(), output)
+        case "shared-forest":
+            training.train_shared_forest(ensemble_vectors(spark, data), labels(), output, options.partitions)
+        case "sensor-classifiers":
+            training.train_sensor_classifiers(kept_events(checked_envelopes(spark, data)), output, options.partitions)
+        case "recognition-chain":
+            recognize_activities(kept_events(checked_envelopes(spark, data)), output)
+
+
+def _promote(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Retrain the naive Bayes models on a data folder, and keep each user's better one in the output folder."""
+    labels = load(spark, options.source, "activity_labels")
+    promote_models(bayes_features(spark, options.source), labels, options.models, options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the other continuous jobs on a folder in which files land."""
     _follow(STREAMS[options.job](spark, options.output), options)
@@ -154,6 +223,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query(spark, options.source).write.parquet(options.output)
 
 
-def _follow(job: StreamJob, options: argparse.Namespace) -> None:
+def _follow(job: StreamJob, options: argparse.Namespace, stream: DataFrame | None = None) -> None:
+    if stream is None:
+        stream = read_stream(job.spark, options.source, job.input_schema)
     trigger = {"processingTime": options.follow} if options.follow else {"availableNow": True}
-    job.start(read_stream(job.spark, options.source, job.input_schema), **trigger).awaitTermination()
+    job.start(stream, **trigger).awaitTermination()

@@ -1,5 +1,7 @@
 """Sensor names and families."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,10 +28,10 @@ SENSOR_ALIASES = {"accel": "accelerometer"}
 WHITE_SPACE = " \t\n\r\f\v"
 
 
-def sensor_name(event_type: Column | str) -> Column:
+def sensor_name(event_type: Column | str, aliases: Mapping[str, str] = SENSOR_ALIASES) -> Column:
     """Normalise a type as edge sites spell it: strip white space, lower the case, expand aliases."""
     name = F.lower(F.btrim(event_type, F.lit(WHITE_SPACE)))
-    for alias, sensor in SENSOR_ALIASES.items():
+    for alias, sensor in aliases.items():
         name = F.regexp_replace(name, rf"^{alias}\z", sensor)
     return name
 

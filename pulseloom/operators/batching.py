@@ -36,7 +36,10 @@ def batch_limit(sensor: str, limits: Mapping[str, int]) -> Column:
 
 
 def count_batches(
-    messages: DataFrame, keys: Sequence[str], limits: Mapping[str, int] = BATCH_LIMITS
+    messages: DataFrame,
+    keys: Sequence[str],
+    limits: Mapping[str, int] = BATCH_LIMITS,
+    order: Sequence[str] = MESSAGE_ORDER,
 ) -> DataFrame:
     """Cut the messages of each key and ``sensor`` into batches, in order of arrival.
 
@@ -46,7 +49,7 @@ def count_batches(
     """
     limited = messages.withColumn("batch_limit", batch_limit("sensor", limits))
     numbered = number_rows(
-        limited.where("batch_limit IS NOT NULL"), [*keys, "sensor"], MESSAGE_ORDER, "message_no"
+        limited.where("batch_limit IS NOT NULL"), [*keys, "sensor"], order, "message_no"
     )
     batch_no = "((message_no - 1) div batch_limit + 1)"
     return numbered.selectExpr(

@@ -1,7 +1,7 @@
 """Messages on the sensor topics of the edge sites. Works on tables and streams alike."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -44,13 +44,13 @@ RAW_SENSORS = BAND_SENSORS.only(
 PAYLOAD = JsonObject("members")
 
 
-def parse_edge_messages(messages: DataFrame) -> DataFrame:
+def parse_edge_messages(messages: DataFrame, aliases: Mapping[str, str] = SENSOR_ALIASES) -> DataFrame:
     """Add each payload's ``members`` and its normalised ``sensor``, null if it is unreadable.
 
     The sensor comes from the message, since readings do end up on the wrong topic.
     """
     parsed = with_json(messages, "payload", PAYLOAD.column)
-    return computed_once(parsed, {"sensor": sensor_name(PAYLOAD.string("eventtype"))})
+    return computed_once(parsed, {"sensor": sensor_name(PAYLOAD.string("eventtype"), aliases)})
 
 
 def unreadable_messages(parsed: DataFrame) -> DataFrame:
@@ -82,11 +82,13 @@ def hub_records(
     return renamed.select(*keep, *fields, F.col("sensor").alias("topic"), F.lit(message_type).alias("iothub_msg_type"))
 
 
-def typed_records(parsed: DataFrame, registry: SensorRegistry = GATEWAY_SENSORS) -> DataFrame:
+def typed_records(
+    parsed: DataFrame, registry: SensorRegistry = GATEWAY_SENSORS, keep: Sequence[str] = ("message_id",)
+) -> DataFrame:
     """Turn the messages of registered sensors into typed rows. An unusable value is null."""
     columns = {**_common_columns(), **registry.typed_columns("sensor", PAYLOAD)}
     return select_sensors(parsed, registry.sensors).select(
-        "message_id", "sensor", *[value.alias(name) for name, value in columns.items()]
+        *keep, "sensor", *[value.alias(name) for name, value in columns.items()]
     )
 
 

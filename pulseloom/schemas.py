@@ -10,6 +10,8 @@ EDGE_MESSAGES = "message_id bigint, gateway string, topic string, received_ms bi
 
 TOPIC_MESSAGES = "message_id bigint, topic string, received_ms bigint, payload string"
 
+# What a broker hands over, and when it was taken in. The time that a producer stamps is not trusted.
+BROKER_RECORDS = "topic string, partition int, offset bigint, value binary, received_ms bigint"
 HUB_READINGS = (
     "message_id bigint, sender string, received_ms bigint, event_id string, event_type string, "
     "user_id string, device_id string, device_type string, time_stamp bigint, "

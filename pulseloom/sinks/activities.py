@@ -6,9 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseloom import storage
 from pulseloom.execution import run_together
-from pulseloom.functions.json_values import to_message
-from pulseloom.operators.metrics import POINTS_PER_POST, activity_points, activity_posts
+from pulseloom.functions.times import HOUR_MS, span_start
+from pulseloom.operators.joins import shuffle_join
+from pulseloom.operators.metrics import ACTIVITY_METRIC, POINTS_PER_POST, activity_points, activity_posts
 from pulseloom.sinks.keyed import KeyedTable
 from pulseloom.sinks.posting import Sender, post
 from pulseloom.sinks.tables import Output
@@ -66,32 +68,38 @@ def write_activities(activities: DataFrame, output: Output) -> None:
     activity_table(activities.sparkSession, output.location).upsert(activities)
 
 
-def write_metrics(activities: DataFrame, output: Output) -> None:
+def write_hourly_table(activities: DataFrame, output: Output) -> None:
+    """Upsert a plain Parquet table, partitioned by the hour of ``batch_ms``, that has one row per event id.
+
+    This suits verdicts whose id is derived from their batch and keys: a known id can only come with the
+    same row again, so only new ids are added, and only the hours in question are read.
+    """
+    spark = activities.sparkSession
+    table = f"{output.location}/activities"
+    of_batch = span_start("batch_ms", HOUR_MS).alias("hour")
+    rows = activities.select("event_id", "user_id", "time_stamp", "activity", of_batch)
+    hours = [f"{table}/hour={hour}" for (hour,) in rows.select("hour").distinct().collect()]
+    if begun := [folder for folder in hours if storage.is_folder(spark, folder)]:
+        rows = shuffle_join(rows, spark.read.schema("event_id string").parquet(*begun), ["event_id"], "left_anti")
+    rows.hint("rebalance", "hour").write.parquet(table, mode="append", partitionBy="hour")
+
+
+def write_metrics(activities: DataFrame, output: Output, name: str = ACTIVITY_METRIC) -> None:
     """Publish one time-series point per activity."""
-    output.write_messages("metrics", activity_points(activities))
+    output.write_messages("metrics", activity_points(activities, name))
 
 
-def metric_store_sink(sender: Sender, points_per_post: int = POINTS_PER_POST) -> Sink:
+def metric_store_sink(sender: Sender, points_per_post: int = POINTS_PER_POST, name: str = ACTIVITY_METRIC) -> Sink:
     """Return a sink that posts arrays of points. It keeps them in ``posts`` and the failures in ``refused``."""
 
     def write(activities: DataFrame, output: Output) -> DataFrame:
-        posts = output.write_table("posts", activity_posts(activities, points_per_post))
+        posts = output.write_table("posts", activity_posts(activities, points_per_post, name))
         output.write_table("refused", post(posts.select("user_id", "post_no", "body"), sender))
         return posts
 
     return write
 
 
-def kafka_sink(servers: str, topic: str) -> Sink:
-    """Return a sink that publishes to Kafka, at least once. Needs Spark's Kafka connector."""
-
-    def write(activities: DataFrame, _: Output) -> None:
-        values = activity_messages(activities).select(to_message("*").alias("value"))
-        values.write.format("kafka").option("kafka.bootstrap.servers", servers).save(topic=topic)
-
-    return write
-
-
 STANDARD_SINKS: Mapping[str, Sink] = {
     "topic": write_topic,
     "table": write_activities,

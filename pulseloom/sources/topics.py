@@ -1,8 +1,15 @@
 """Topic subscriptions, over landed messages or straight from Kafka."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom import schemas
+from pulseloom.functions.json_values import to_message
+from pulseloom.sinks.tables import Output
+from pulseloom.sources.tables import read_stream
+
 ALL_TOPICS = "*"
 CONTROL_TOPIC = "control"
 
@@ -20,12 +27,30 @@ def subscribe(messages: DataFrame, topics: str, control_topic: str | None = None
     return messages if ALL_TOPICS in names else messages.where(F.col("topic").isin(names))
 
 
-def read_kafka(
-    spark: SparkSession, servers: str, topics: str, control_topic: str | None = None, **options
-) -> DataFrame:
-    """Follow Kafka topics as a stream of topic messages. Needs Spark's Kafka connector."""
-    reader = spark.readStream.format("kafka")
-    return from_kafka(reader.load(**kafka_options(servers, topics, control_topic), **options))
+@dataclass(frozen=True)
+class Broker:
+    """Kafka ``servers``, which need Spark's Kafka connector, or a ``folder`` in which broker records land."""
+
+    servers: str = ""
+    folder: str = ""
+
+    def __post_init__(self):
+        if bool(self.servers) == bool(self.folder):
+            raise ValueError("the broker needs either servers or a folder")
+
+    def follow(self, spark: SparkSession, topics: str, control_topic: str | None = None) -> DataFrame:
+        """A stream of ``schemas.BROKER_RECORDS`` on these topics."""
+        if self.folder:
+            landed = read_stream(spark, self.folder, schemas.BROKER_RECORDS, recursiveFileLookup=True)
+            return subscribe(landed, topics, control_topic)
+        return taken_in(spark.readStream.format("kafka").load(**kafka_options(self.servers, topics, control_topic)))
+
+    def publish(self, messages: DataFrame, topic: str, output: Output, name: str) -> None:
+        """Store each row as a JSON record under a name, and send the records to the servers at least once."""
+        value = to_message(*messages.columns).cast("binary").alias("value")
+        records = output.write_table(name, messages.select(F.lit(topic).alias("topic"), value))
+        if self.servers:
+            records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
 
 
 def kafka_options(servers: str, topics: str, control_topic: str | None = None) -> dict[str, str]:
@@ -36,19 +61,20 @@ def kafka_options(servers: str, topics: str, control_topic: str | None = None) -
     return {"kafka.bootstrap.servers": servers, "subscribe": ",".join(names)}
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Shape Kafka records as topic messages.
+def taken_in(records: DataFrame) -> DataFrame:
+    """Stamp Kafka records with the time of their micro-batch, which a retry of that batch keeps."""
+    return records.select("topic", "partition", "offset", "value", F.unix_millis(F.now()).alias("received_ms"))
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Shape broker records as topic messages.
 
     The id is the offset followed by bits that tell partitions apart, so it survives a re-read and
     keeps the order within a partition.
     """
     lane = f"pmod(xxhash64(topic) % {2**_LANE_BITS} + `partition`, {2**_LANE_BITS})"
-    return records.selectExpr(
-        f"shiftleft(`offset`, {_LANE_BITS}) + {lane} AS message_id",
-        "topic",
-        "unix_millis(`timestamp`) AS received_ms",
-        "string(value) AS payload",
-    )
+    message_id = f"CAST(`offset` AS decimal(19)) * {2**_LANE_BITS} + {lane} AS message_id"
+    return records.selectExpr(message_id, "topic", "received_ms", "string(value) AS payload")
 
 
 def _topic_names(topics: str, control_topic: str | None) -> list[str]:

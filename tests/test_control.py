@@ -1,11 +1,12 @@
 """Topic subscriptions, processor states and the gate."""
 
 import datetime
+import time
 
 import pytest
 
 from pulseloom.operators.control import FUSING_PROCESSOR, decisive_commands, gate, state_timeline
-from pulseloom.sources.topics import from_kafka, kafka_options, split_names, subscribe
+from pulseloom.sources.topics import as_messages, kafka_options, split_names, subscribe, taken_in
 from tests.support import rows_of, table
 
 COMMANDS = "message_id bigint, received_ms bigint, processor_name string, control_msg string"
@@ -55,15 +56,15 @@ def test_a_subscription_ignores_spaces_and_adds_the_control_topic(spark):
         subscribe(messages, " ; ", "control")
 
 
-def test_kafka_records_become_topic_messages(spark):
+def test_kafka_records_become_topic_messages_whatever_time_their_producer_claims(spark):
     options = kafka_options("host:1", "a; b", "control")
     assert options == {"kafka.bootstrap.servers": "host:1", "subscribe": "a,b,control"}
-    at = datetime.datetime.fromtimestamp(2, datetime.UTC)
+    at = datetime.datetime.now(datetime.UTC) + datetime.timedelta(days=1)
     records = spark.createDataFrame(
         [("a", 0, 0, at, b"{}"), ("a", 0, 1, at, None), ("a", 1, 0, at, b""), ("b", 0, 0, at, b"")],
         "topic string, partition int, offset bigint, timestamp timestamp, value binary",
     )
-    messages = from_kafka(records).collect()
-    assert messages[0][1:] == ("a", 2_000, "{}")
+    messages = as_messages(taken_in(records)).collect()
+    assert messages[0][1:] == ("a", pytest.approx(time.time() * 1000, abs=600_000), "{}")
     assert messages[0].message_id < messages[1].message_id
     assert len({message.message_id for message in messages}) == 4

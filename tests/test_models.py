@@ -2,9 +2,10 @@
 
 import math
 import random
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
-from itertools import product
+from decimal import ROUND_HALF_UP, Context
+from itertools import groupby, product
 
 import pytest
 from pyspark.ml.classification import NaiveBayes
@@ -12,11 +13,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from pulseloom import schemas
+from pulseloom.cli import main
+from pulseloom.execution import materialize
 from pulseloom.functions.activities import ACTIVITIES, alphabetical_index
 from pulseloom.jobs import training as jobs
 from pulseloom.models import bayes, bayes_training
 from pulseloom.models.forest import ForestScorer, check_trees
-from pulseloom.models.novelty import MIN_SPREAD_STEPS, NoveltyDetector, learn_ranges
+from pulseloom.models.novelty import MIN_SPREAD_SHARE
 from pulseloom.models.reliability import estimate_reliability
 from pulseloom.operators.envelope import kept_events
 from pulseloom.operators.messages import classify_messages, predictions_of
@@ -24,6 +27,7 @@ from pulseloom.operators.monitoring import active_fleet
 from pulseloom.operators.predictions import MAIN_SENSORS, VECTOR_SLOTS
 from pulseloom.plans import intake, monitoring, training, vitals
 from pulseloom.sources.models import ModelStore
+from pulseloom.streaming.vitals import NoveltyAlerts
 from tests.support import ask_duckdb, assert_same_rows, rows_of, stated_rows, table
 
 FUSED = "user_id string, time_stamp bigint, accelerometer string, gyroscope string, barometer string, was_empty boolean"
@@ -181,44 +185,96 @@ def test_reliability_equals_iterating_over_every_moment(spark, hostile_fleet):
     assert_same_rows(rows_of(training.sensor_reliability(spark, hostile_fleet)), expected)
 
 
-def test_novelty_is_judged_per_patient_and_by_the_fleet_for_newcomers(spark):
-    schema = "user_id string, event_type string, time_stamp bigint, measure double"
-    usual = {"calm": [*range(50, 61)] * 4 + [255, 1e300], "lively": [*range(100, 121)] * 2, "new": [200]}
-    history = table(spark, schema, [(user, "heartrate", 1, rate) for user, rates in usual.items() for rate in rates])
-    live = [("calm", 55), ("calm", 110), ("lively", 110), ("lively", 55), ("new", 110), ("new", 400)]
-    rows = [(user, "heartrate", 2, rate) for user, rate in live] + [("calm", "rrinterval", 2, 99)]
-    unusual = NoveltyDetector(learn_ranges(history)).unusual(table(spark, schema, rows))
-    assert rows_of(unusual, "user_id", "measure", "usual_low", "usual_high", "basis", "side") == [
-        ("calm", 110, 16, 94, "patient", "high"),
-        ("lively", 55, 69, 151, "patient", "low"),
-        ("new", 400, -113, 279, "fleet", "high"),
+@pytest.mark.parametrize("cut", [0, 217])
+def test_every_reading_is_judged_by_earlier_ones_or_set_aside(spark, tmp_path, cut):
+    first_minute = [("in ms", "rrinterval", 800 + n % 40) for n in range(200)] + [("calm", "heartrate", 60)] * 29
+    later = [("in ms", "rrinterval", 839), ("in ms", "rrinterval", 2400), ("calm", "heartrate", 250)]
+    later += [("late joiner", "heartrate", 70), ("late joiner", "heartrate", 10)]
+    timed = [*enumerate(first_minute, 1), *enumerate(later, 600_000)]
+    rows = [(at, "s", at, "e", kind, user, "d", "b", at, None, value, 1, value, None) for at, (user, kind, value) in timed]
+    job = NoveltyAlerts(spark, str(tmp_path))
+    for number, part in enumerate(filter(None, (rows[:cut], rows[cut:]))):
+        job.run_batch(table(spark, schemas.HUB_READINGS, part), number)
+    assert rows_of(job.result(), "user_id", "measure", "own_readings", "side") == [
+        ("calm", 250, 29, "high"),
+        ("in ms", 2400, 200, "high"),
+        ("late joiner", 10, 0, "low"),
     ]
+    assert spark.read.parquet(str(tmp_path / "unscored")).count() == len(first_minute)
 
 
 def test_the_novelty_stream_equals_checking_every_reading(spark, fleet):
-    ((split,),) = ask_duckdb(fleet, "SELECT (min(received_ms) + max(received_ms)) // 2 FROM hub_readings")[1]
-    readings = sorted(set(stated_rows(fleet, "usable_vitals")), key=lambda row: (row[5], row[4]))
-    steps = {"heartrate": 1, "rrinterval": 0.01, "skintemperature": 0.1}
-    bars = defaultdict(list)
-    for (user, _, kind, _), value in {row[:4]: row[6] for row in readings if row[5] < split}.items():
-        for owner in (user, None):
-            bars[owner, kind].append(int(value / steps[kind] + 0.5))
-    ranges = {}
-    for (owner, kind), seen in bars.items():
-        low, high = (sorted(seen)[math.ceil(share * len(seen)) - 1] for share in (0.25, 0.75))
-        reach = 3 * max(high - low, MIN_SPREAD_STEPS[kind])
-        if len(seen) >= 30:
-            ranges[owner, kind] = round((low - reach) * steps[kind], 6), round((high + reach) * steps[kind], 6)
-    expected = []
-    for user, _, kind, _, message_id, received_ms, value, *_ in readings:
-        low, high = ranges.get((user, kind), ranges[None, kind])
-        if received_ms >= split and not low <= value <= high:
-            expected.append((message_id, low, high))
+    def quartile(values: list[float], share: float) -> float:
+        return values[math.ceil(share * len(values)) - 1] if values else 0
+
+    seen, expected = defaultdict(list), set()
+    readings = sorted(stated_rows(fleet, "usable_vitals"), key=lambda row: row[5])
+    for minute in (list(rows) for _, rows in groupby(readings, key=lambda row: row[5] // 60_000)):
+        for user, _, kind, _, message_id, _, value, *_ in minute:
+            own, everyone = seen[user, kind], seen[None, kind]
+            trust = len(own) / (len(own) + 5)
+            low, high = (trust * quartile(own, q) + (1 - trust) * quartile(everyone, q) for q in (0.25, 0.75))
+            reach = 3 * max(high - low, abs(low + high) / 2 * MIN_SPREAD_SHARE[kind])
+            if everyone and not low - reach <= value <= high + reach:
+                expected.add((message_id, low - reach, high + reach))
+        for user, _, kind, _, _, _, value, *_ in minute:
+            for owner in (user, None):
+                insort(seen[owner, kind], float(Context(3, ROUND_HALF_UP).create_decimal(repr(value))))
     alerts = vitals.novelty_detector_job(spark, fleet)
     assert expected
     assert_same_rows(rows_of(alerts, "message_id", "usual_low", "usual_high"), expected)
 
 
+def test_bayes_scores_by_hand_with_a_near_tie_and_a_damaged_row(spark):
+    weights = [-(place + 1) / 16 for place in range(12)]
+    models = [("plain", "SITTING", -2.0, weights), ("plain", "WALKING", -1.0, weights[::-1])]
+    models += [("tied", "WALKING_UP", -1 + 1e-11, weights), ("tied", "WALKING_DOWN", -1.0, weights)]
+    models += [("damaged", "SITTING", 0.0, weights[:11]), ("damaged", "WALKING", -9.0, weights)]
+    schema = "user_id string, time_stamp bigint, accelerometer_index int, gyroscope_index int, barometer_index int"
+    rows = table(spark, schema, [(user, 1, 0, 1, 3) for user in ("plain", "tied", "damaged", "unknown")])
+    scored = bayes.BayesScorer(table(spark, schemas.BAYES_MODELS, models)).predict(rows)
+    # The set features are 0, 5 and 11: 1 + 6 + 12 sixteenths, or 12 + 7 + 1 with the weights reversed.
+    assert rows_of(scored, "user_id", "activity", "log_score") == [
+        ("damaged", "WALKING", -9 - 19 / 16),
+        ("plain", "WALKING", -1 - 20 / 16),
+        ("tied", "WALKING_DOWN", -1 - 19 / 16),
+        ("unknown", None, None),
+    ]
+
+
+def test_one_user_with_many_vectors_keeps_several_tasks_busy(spark):
+    stump = [(1, 0, 1.5, None), (2, None, None, 0), (3, None, None, 1)]
+    scorer = ForestScorer(table(spark, schemas.FOREST_NODES, [("u", tree, *node) for tree in range(15) for node in stump]))
+    slots = [f"int(id div {5**place} % 5) AS {slot}" for place, slot in enumerate(VECTOR_SLOTS)]
+    vectors = materialize(spark.range(5**5).selectExpr("'u' AS user_id", "id AS _values", *slots))
+    tasks = scorer.meetings(vectors.select("user_id", "_values")).groupBy(F.spark_partition_id()).count()
+    assert tasks.count() >= 3
+    verdicts = scorer.predict(vectors.drop("_values")).selectExpr("accelerometer > 1", "activity", "votes").distinct()
+    assert rows_of(verdicts) == [(False, "SITTING", 15), (True, "WALKING", 15)]
+
+
+def test_the_recognition_chain_covers_every_window_and_is_accurate_on_held_out_ones(spark, large_fleet):
+    windows = training.motion_to_activity_job(spark, large_fleet).collect()
+    readings = Counter()
+    for user, _, window_ms, count, *_ in stated_rows(large_fleet, "motion_windows"):
+        readings[user, window_ms] += count
+    assert sorted(readings.items()) == sorted(((row.user_id, row.window_ms), row.readings) for row in windows)
+    taught = {row.user_id for row in windows if row.true_activity and not row.held_out}
+    assert all((row.activity is not None) == (row.user_id in taught) for row in windows)
+    tested = [row.activity == row.true_activity for row in windows if row.held_out and row.true_activity and row.activity]
+    assert sum(tested) > 0.8 * len(tested) > 0
+
+
+def test_trained_and_promoted_models_outlast_the_command(spark, small_fleet, tmp_path):
+    trained, promoted = str(tmp_path / "trained"), str(tmp_path / "promoted")
+    main(["train", small_fleet, trained, "--model", "bayes"])
+    main(["promote", small_fleet, promoted, "--models", trained])
+    users = [rows_of(spark.read.parquet(f"{folder}/bayes_models.parquet"), "user_id") for folder in (trained, promoted)]
+    assert set(users[0]) == set(users[1]) != set()
+    with pytest.raises(ValueError, match="must differ"):
+        main(["promote", small_fleet, trained, "--models", trained])
+
+
 def test_vital_percentiles_are_within_their_rank_error(spark, fleet):
     groups = defaultdict(list)
     for row in set(stated_rows(fleet, "usable_vitals")):
