@@ -133,7 +133,9 @@ class _PageReader(HTMLParser):
         if tag in VOID_TAGS:
             if tag in ("br", "hr"):
                 self._pieces.append(" ")
-        elif tag in UNSHOWN_TAGS or (values and tag not in ("html", "body") and _is_hidden(values)):
+        elif tag in ("html", "body"):
+            self._nodes[self._open[0][1]].is_labelled |= LABEL_ATTRIBUTE in values
+        elif tag in UNSHOWN_TAGS or (values and _is_hidden(values)):
             self._unshown_tag, self._unshown_open = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in values

@@ -19,30 +19,39 @@ class PageComposer:
         self._random = Random(seed)
         self._is_semantic = self._chance(0.55)
         self._naming = self._random.choice([0.0, 0.7, 1.0, 1.0, 1.0])
+        self._clutter = self._random.choices([1.0, 0.4, 0.0], [16, 3, 1])[0]
         self._paragraph_tag = "p" if self._chance(0.9) else "div"
         self._paragraph_words = self._random.choice([4, 15, 40, 80, 200])
 
     def page(self) -> str:
         """The markup, with the article's elements marked."""
+        if self._chance(0.02):
+            text = self._text(self._paragraph_words * self._random.choice([1, 5]))
+            return f"<body {LABEL_ATTRIBUTE}>{self._some({self._menu: 0.4})}{text}{self._some({self._footer: 0.4})}"
         before = self._some({self._header: 0.6, self._menu: 0.7, self._notice: 0.3, self._advert: 0.5})
         after = self._some({self._sidebar: 0.2, self._advert: 0.3, self._form: 0.25, self._notice: 0.2})
-        has_comments, comments_inside = self._chance(0.45), self._chance(0.3)
+        has_comments, comments_inside = self._chance(0.45 * self._clutter), self._chance(0.3)
         column = self._article(self._comments() if has_comments and comments_inside else "")
         column += self._some({self._advert: 0.15, self._links: 0.25})
         column += self._comments() if has_comments and not comments_inside else ""
         if self._chance(0.4):
             column = self._box(self._some({self._menu: 0.2}) + column, "main", "content")
-        columns = [column, *[self._sidebar() for _ in range(self._random.choice([0, 0, 1, 1, 2]))]]
+        columns = [column, *[self._some({self._sidebar: chance}) for chance in (0.55, 0.25)]]
         self._random.shuffle(columns)
         if self._chance(0.07):
             columns = ["<table><tr>", *[f"<td>{cell}</td>" for cell in columns], "</tr></table>"]
         body = before + self._wrapped("".join(columns)) + after + self._some({self._footer: 0.85})
+        if self._chance(0.04):
+            body = self._element("form", f"<input>{body}")
         return f"<html><body>{self._wrapped(body)}</body></html>"
 
     def _article(self, comments: str) -> str:
         headline = self._own("h1" if self._chance(0.9) else "h2", 14) if self._chance(0.9) else ""
         if headline and self._chance(0.15):
             headline = self._box(headline + self._box(self._text(8), "div", "social", 1.0), "header", "header")
+        if self._chance(0.06):
+            lines = "<br>".join(self._text(self._paragraph_words) for _ in range(self._random.randint(1, 9)))
+            return self._box(headline + lines + comments, "article", "content").replace(">", f" {LABEL_ATTRIBUTE}>", 1)
         blocks = [self._own(self._paragraph_tag, self._paragraph_words)]
         for _ in range(self._random.choice([0, 1, 2, 4, 7, 12, 25])):
             blocks.append(self._content_block())
@@ -153,7 +162,7 @@ class PageComposer:
 
     def _some(self, chances: Mapping[Callable[[], str], float]) -> str:
         """Draw each part with its chance, in random order."""
-        drawn = [part() for part, chance in chances.items() if self._chance(chance)]
+        drawn = [part() for part, chance in chances.items() if self._chance(chance * self._clutter)]
         self._random.shuffle(drawn)
         return "".join(drawn)
 

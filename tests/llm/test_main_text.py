@@ -32,6 +32,9 @@ LAYOUTS = [
     f'<div class="has-sidebar"><article>{STORY}<div class="ad-slot">{prose(9, 25)}</div>'
     f'<form><p>{prose(8, 12)}</p><input></form><div id="comments">{TALK}</div></article></div>',
     f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table><footer>{prose(9, 40)}</footer>",
+    f'<form><input><nav><ul>{LINKS}</ul></nav><div id="content">{STORY}</div><footer>{prose(9, 9)}</footer></form>',
+    f'<nav><ul>{LINKS}</ul></nav><div class="story">{"<br>".join(BLOCKS)}</div><footer>{prose(9, 9)}</footer>',
+    "\n".join(BLOCKS),
 ]
 
 
