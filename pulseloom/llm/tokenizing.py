@@ -1,7 +1,8 @@
 """Counting tokens inside tasks with a published tokenizer file."""
 
 import hashlib
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from importlib import metadata
 from itertools import batched
@@ -20,9 +21,11 @@ from pulseloom.llm.texts import text_or_empty
 
 SLICE_BYTES = 4 * 2**20
 REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 2048
+WORDS_PER_CALL = 256
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
+# A word that texts seldom hold, to stand between words that are encoded in one call.
+_DIVIDER = "~"
 _SPACING_PROBE = " It's 12 o'clock,\tsaid\n\nÉmile  (twice).\r\n\x0b\x0cEnd "
 
 
@@ -72,6 +75,8 @@ def encode_and_count(rows: DataFrame, key: str, tokenizer: TokenizerFile) -> Dat
     content = rows.sparkSession.sparkContext.broadcast(tokenizer.content())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         count_texts = None
         for batch in text_slices(batches, SLICE_BYTES):
             count_texts = count_texts or _column_counter(tokenizer, content.value)
@@ -108,6 +113,7 @@ class _WordCounter:
 
     def __init__(self, content: bytes):
         self._tokenizer = _unlimited(content)
+        self._divider_ids = self._ids([_DIVIDER])[0]
         self._known: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -117,8 +123,17 @@ class _WordCounter:
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         for new in batched([word for word in words if word not in self._known], WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
-            self._known.update(zip(new, counts.tolist()))
+            self._known.update(zip(new, self._count_words(new)))
         per_word = np.fromiter(map(self._known.get, words), np.int64, len(words))[coded.indices.to_numpy()]
         return np.bincount(pc.list_parent_indices(pieces).to_numpy(), per_word, len(texts)).astype(np.int64)
+
+    def _count_words(self, words: Sequence[str]) -> list[int]:
+        """One long text is encoded faster than many short ones, as long as the dividers can be told apart."""
+        (ids,) = self._ids(["".join(f"{word} {_DIVIDER} " for word in words)])
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(self._divider_ids) == 1 and len(ends) == len(words):
+            return (np.diff(ends, prepend=-1) - 1).tolist()
+        return list(map(len, self._ids(list(words))))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
