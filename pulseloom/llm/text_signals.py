@@ -45,11 +45,21 @@ def _n_characters(pattern: str) -> Column:
 def _windows_in_text_order(words: Column) -> Column:
     """All windows, sorted by their text. Null where hashes already prove that none repeats, as is usual."""
     starts = numbers_up_to(F.size(words) - REPEAT_WINDOW_WORDS + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW_WORDS)))
     windows = F.transform(
         starts, lambda start: F.struct(phrase_at(words, start, REPEAT_WINDOW_WORDS).alias("text"), start.alias("start"))
     )
-    return F.when(F.size(F.array_distinct(hashes)) < F.size(starts), F.sort_array(windows))
+    return F.when(F.size(F.array_distinct(_run_hashes(words))) < F.size(words), F.sort_array(windows))
+
+
+def _run_hashes(words: Column) -> Column:
+    """A hash of the window that each word begins, built from runs of one, two and four words."""
+
+    def doubled(hashes: Column, length: Column) -> Column:
+        following = F.slice(hashes, length + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda one, other: F.xxhash64(one, other))
+
+    lengths = [2**step for step in range(REPEAT_WINDOW_WORDS.bit_length() - 1)]
+    return F.aggregate(F.lit(lengths), F.transform(words, lambda word: F.xxhash64(word)), doubled)
 
 
 def _repeated_starts(windows: Column) -> Column:
