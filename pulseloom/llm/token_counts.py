@@ -49,6 +49,7 @@ class TokenCountCache:
             counted = encode_and_count(misses.join_to(texts, ["row_hash"], "left_semi"), "digest", self._tokenizer)
             counted.distinct().write.mode("append").parquet(self._partition)
 
-        wanted = shuffle_join(self.entries(), distinct, ["digest"], "left_semi").distinct()
+        # For a semi-join the optimizer would drop the aggregate and shuffle every copy of a digest.
+        wanted = shuffle_join(self.entries(), distinct.select("digest"), ["digest"]).distinct()
         counts = shuffle_join(digests, materialize(wanted), ["digest"])
         return counts.select("doc_id", F.col("n_bytes").cast("long"), "n_tokens")
