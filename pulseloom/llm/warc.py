@@ -121,7 +121,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give stored revisit records the ``payload_bytes`` of their response, and its page id as ``refers_to``."""
     responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
     targets = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", "payload_bytes")
-    wanted = shuffle_join(targets, revisits.select("original_id").distinct(), ["original_id"], "left_semi")
+    wanted = shuffle_join(targets, revisits.select("original_id").distinct(), ["original_id"])
     resolved = SideTable(wanted.distinct()).join_to(revisits.drop("payload_bytes"), ["original_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
