@@ -94,12 +94,13 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, keys_per_shard:
         index = varied.selectExpr("key ^ flip AS key", "fingerprint AS wanted", "item", "item_words", "offset")
         met = probes.join(F.broadcast(index), "key").withColumn("distance", F.expr("bit_count(fingerprint ^ wanted)"))
         # The margin of an eighth on either side leaves room for words that were put in.
+        passage = "slice(words, greatest(start - offset - (item_words >> 3), 0) + 1, item_words + (item_words >> 2))"
         return met.where(F.col("distance") <= radius).selectExpr(
             "doc_id",
             "item",
             "distance",
             "bigint(greatest(start - offset, 0)) AS first_word",
-            "slice(words, greatest(start - offset - (item_words >> 3), 0) + 1, item_words + (item_words >> 2)) AS words",
+            f"{passage} AS words",
         )
 
     return reduce(DataFrame.unionByName, map(search, range(n_shards)))

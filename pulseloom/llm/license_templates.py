@@ -61,7 +61,8 @@ TEMPLATES = (
         "bsd", "{Redistribution and use in source and binary forms}, with or without modification, {are permitted}"
     ),
     LicenseTemplate(
-        "isc", "{Permission to use, copy, modify, and/or distribute} this software for any purpose {with or without fee}"
+        "isc",
+        "{Permission to use, copy, modify, and/or distribute} this software for any purpose {with or without fee}",
     ),
     LicenseTemplate("unlicense", "This is {free and unencumbered} software released into the {public domain}"),
     LicenseTemplate("cc-by-nc", "under {CC BY-NC}"),

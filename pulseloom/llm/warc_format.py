@@ -14,8 +14,8 @@ BLANK_LINE = b"\r\n\r\n"
 
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One compressed record. Fields whose value is None are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
-    head = "\r\n".join(["WARC/1.1", *lines]).encode()
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
     return gzip.compress(head + BLANK_LINE + block + BLANK_LINE, COMPRESSION_LEVEL, mtime=0)
 
 

@@ -21,7 +21,8 @@ def turns(spark, rows):
 def digests(conversation: list[tuple[str, str]]) -> tuple:
     learned = "".join(text for role, text in conversation if role == "assistant")
     everything = "".join(f"{role}\n{text}\n" for role, text in conversation)
-    return len(conversation), sha256(everything.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+    of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (everything, learned))
+    return len(conversation), of_turns, len(learned), of_loss
 
 
 def test_the_mask_covers_exactly_what_the_assistant_says(spark):
@@ -34,12 +35,13 @@ def test_the_mask_covers_exactly_what_the_assistant_says(spark):
 def test_no_role_or_text_can_forge_a_marker(conversation):
     template = ChatTemplate()
     roles, texts = (template.escape(pa.array(column)).to_pylist() for column in zip(*conversation))
-    assert template.parse("".join(f"<turn>{role}<text>{text}</turn>\n" for role, text in zip(roles, texts))) == conversation
+    formatted = "".join(f"<turn>{role}<text>{text}</turn>\n" for role, text in zip(roles, texts))
+    assert template.parse(formatted) == conversation
 
 
 def test_odd_rows_have_defined_results(spark):
     long = "long é " * 500_000
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2]
     rows += [(None, 0, "assistant", ""), (None, -3, "assistant", long)]
     assert rows_of(audit_formatted(format_conversations(turns(spark, rows))).drop("formatted_chars")) == [
         (None, *digests([("assistant", long), ("assistant", "")])),

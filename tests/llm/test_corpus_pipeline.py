@@ -21,7 +21,7 @@ def side_tables(tmp_path_factory) -> str:
 
 
 def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, side_tables):
-    rows = [(prose(n, 80), n, "xx") for n in range(1, 6)] + [(prose(6, 100_000, 10**9), 6, None), (prose(5, 80), 5, "xx")]
+    rows = [(prose(n, 80), n, "xx") for n in (1, 2, 3, 4, 5, 5)] + [(prose(6, 100_000, 10**9), 6, None)]
     rows += [(None, 10, "xx"), ("", 11, None), (prose(12, 80), None, "xx"), (" ".join(map(str, range(50))), 13, None)]
     rows += [(prose(1, 80), 14, "xx"), (prose(2, 80) + " end", 15, "xx"), (f"{prose(16, 80)} {ITEM}", 16, "xx")]
     docs = given = with_clashing_columns(table(spark, DOCUMENTS, rows))

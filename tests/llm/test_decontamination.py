@@ -34,7 +34,8 @@ def test_fingerprints_are_the_majority_of_each_bit(spark):
 @given(st.sets(st.integers(0, 63), max_size=11))
 def test_some_block_of_a_near_fingerprint_is_in_the_index(differing):
     difference = sum(1 << bit for bit in differing)
-    assert {difference >> block * BLOCK_BITS & 2**BLOCK_BITS - 1 for block in range(BLOCKS)} & set(bit_flips(len(differing)))
+    blocks = {difference >> block * BLOCK_BITS & 2**BLOCK_BITS - 1 for block in range(BLOCKS)}
+    assert blocks & set(bit_flips(len(differing)))
 
 
 @pytest.mark.parametrize("keys_per_shard", [2**20, 2**13])

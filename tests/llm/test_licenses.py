@@ -56,4 +56,5 @@ def test_a_template_needs_a_key_phrase():
 
 
 def test_the_query_equals_its_statement(spark, medium_fleet):
-    assert_matches_statement(queries.license_findings(spark, medium_fleet), medium_fleet, statements.BASE_LICENSE_PLACES)
+    result = queries.license_findings(spark, medium_fleet)
+    assert_matches_statement(result, medium_fleet, statements.BASE_LICENSE_PLACES)

@@ -28,7 +28,8 @@ LAYOUTS = [
     f'<div id="topMenu"><ul>{LINKS}</ul></div><div class="cookie-bar">{prose(6, 30)}</div><div class="wrap">'
     f'<div class="post-body">{STORY}</div><div class="sidebar"><p>{prose(7, 50)}</p></div></div>'
     f'<div class="site-footer">{prose(8, 20)}</div>',
-    f'<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div><div>&copy; {prose(9, 5)}</div>',
+    f'<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div><ul>{LINKS}</ul></div></div>'
+    f'<div>&copy; {prose(9, 5)}</div>',
     f'<div class="has-sidebar"><article>{STORY}<div class="ad-slot">{prose(9, 25)}</div>'
     f'<form><p>{prose(8, 12)}</p><input></form><div id="comments">{TALK}</div></article></div>',
     f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table><footer>{prose(9, 40)}</footer>",
@@ -77,7 +78,8 @@ def test_held_out_layouts_are_extracted_accurately(model):
 
 def test_odd_rows_have_defined_results(spark, model):
     long = f"<article>{f'<p>{BLOCKS[1]}</p>' * 5000}</article>"
-    rows = [(1, "a", None), (2, None, ""), (3, "c", "<script>x</script>"), (None, "d", long), (4, "e", STORY), (4, "e", STORY)]
+    rows = [(1, "a", None), (2, None, ""), (3, "c", "<script>x</script>"), (None, "d", long)]
+    rows += [(4, "e", STORY)] * 2
     assert rows_of(extract_main_text(pages(spark, rows), model)) == [
         (None, "d", " ".join([BLOCKS[1]] * 5000)),
         *[(1, "a", ""), (2, None, ""), (3, "c", "")],
@@ -109,7 +111,8 @@ def test_decoding_finds_the_best_consistent_choice(nodes):
     odds = [value for _, value in nodes]
 
     def is_consistent(choice) -> bool:
-        below = [[choice[child] for child in range(1, len(nodes)) if parents[child] == node] for node in range(len(nodes))]
+        numbers = range(len(nodes))
+        below = [[choice[child] for child in numbers[1:] if parents[child] == node] for node in numbers]
         return all(kept == any(children) for kept, children in zip(choice, below) if children)
 
     found = decode(parents, odds)

@@ -68,7 +68,8 @@ def test_each_stratum_learns_its_own_rules_if_it_has_the_labels(spark):
     rows += [(n, with_symbols(n) if n % 10 == 0 else prose(n, 40), "rare") for n in range(800, 840)]
     marks = [(n, int(n % 10 > 0)) for n in range(20, 840)]
     verdicts = judge_quality(corpus(spark, rows), labels(spark, marks))
-    assert rows_of(verdicts.where("NOT kept"), "doc_id", "broken_rules") == [(n, ["symbols"]) for n in range(0, 400, 10)]
+    rejected = rows_of(verdicts.where("NOT kept"), "doc_id", "broken_rules")
+    assert rejected == [(n, ["symbols"]) for n in range(0, 400, 10)]
     assert rows_of(verdicts.where("risk_bound IS NULL"), "doc_id") == [(n,) for n in range(800, 840)]
 
 

@@ -27,7 +27,7 @@ def tokenizer_path(name: str) -> str:
 def test_odd_rows_are_counted_as_the_library_counts_them(spark, tmp_path, name, drops_spaces):
     path = tokenizer_path(name)
     library = Tokenizer.from_file(path) if name.endswith(".json") else SentencePieceProcessor(model_file=path)
-    rows = [*enumerate(TEXTS), (10, None), (None, "no id ~ a~ ~"), (11, prose(1, 100_000)), (12, "twice"), (12, "twice")]
+    rows = [*enumerate(TEXTS), (10, None), (None, "no id ~ a~ ~"), (11, prose(1, 100_000)), *[(12, "twice")] * 2]
     cache = TokenCountCache(spark, str(tmp_path), TokenizerFile(path, drops_spaces))
     expected = [(doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows]
     assert_same_rows(rows_of(cache.count_tokens(documents(spark, rows))), expected)

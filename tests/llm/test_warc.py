@@ -30,7 +30,8 @@ def test_pages_come_back_byte_for_byte_and_can_be_read_by_offset(spark, tmp_path
     archives = write_archives(timed.coalesce(1), str(tmp_path), time_column="at", archive_bytes=5000)
     records = sorted(read_archives(archives).collect(), key=lambda record: record.page_id)
     assert archives.count() > 3
-    assert [(record.fetched_ms, record.payload.decode()) for record in records] == list(zip(range(0, 10**6, 1001), texts))
+    assert [record.payload.decode() for record in records] == texts
+    assert all(record.fetched_ms == record.page_id * 1001 for record in records)
     for record in records:
         member = Path(record.archive.removeprefix("file:")).read_bytes()[record.offset : record.offset + record.length]
         assert gzip.decompress(member).endswith(record.payload + b"\r\n\r\n")
@@ -42,7 +43,7 @@ def test_odd_rows_have_defined_results(spark, tmp_path):
     rows += [(6, "u", small), (7, "u", small), (8, "u", None), (9, "u", "")]
     records = read_archives(write_archives(pages(spark, rows), str(tmp_path / "odd"))).cache()
     assert rows_of(resolve_revisits(records), "page_id", "record_type", "refers_to", "payload_bytes") == [
-        *[(None, "response", None, 100), (3, "response", None, 100), (3, "response", None, 100), (5, "revisit", 3, 100)],
+        *[(None, "response", None, 100), *[(3, "response", None, 100)] * 2, (5, "revisit", 3, 100)],
         *[(6, "response", None, 99), (7, "response", None, 99), (8, "response", None, 0), (9, "response", None, 0)],
     ]
     assert {url for (url,) in rows_of(records, "url")} == {"u", "about:blank", "u%0D%0AWARC-Type:%20forged"}
@@ -70,8 +71,8 @@ def test_histories_are_in_global_order_and_a_hot_address_spans_shards(spark):
 
 
 def test_spellings_of_an_address_share_a_key(spark):
-    urls = ["HTTPS://user@www.Shop.example:443/A?z=1&b=2#top", "shop.example/a?b=2&z=1", "http://shop.example:8080", None]
-    keys = table(spark, "n int, url string", enumerate(urls)).select("n", url_key(F.col("url")))
+    urls = ["HTTPS://user@www.Shop.example:443/A?z=1&b=2#top", "shop.example/a?b=2&z=1", "http://shop.example:8080"]
+    keys = table(spark, "n int, url string", enumerate([*urls, None])).select("n", url_key(F.col("url")))
     assert [key for _, key in rows_of(keys)] == [*["example,shop)/a?b=2&z=1"] * 2, "example,shop:8080)/", ""]
 
 
