@@ -53,7 +53,8 @@ def _publish(answered: DataFrame, sensor: str, out: Output) -> DataFrame:
     topic = f"har_{sensor}"
     out.write_messages(f"topics/{topic}", prediction_messages(answered.where(F.col("sensor") == sensor)))
     lines = answered.sparkSession.read.text(out.place(f"topics/{topic}"))
-    return lines.selectExpr("xxhash64(value) AS message_id", f"'{topic}' AS topic", "0L AS received_ms", "value AS payload")
+    messages = lines.selectExpr("xxhash64(value) AS message_id", "0L AS received_ms", "value AS payload")
+    return messages.withColumn("topic", F.lit(topic))
 
 
 def _in_windows(rows: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ class KeyedTable:
 
     def _progress(self) -> tuple[int, int]:
         """The newest load and the newest snapshot. Two notes take turns, so a crash can only empty the older."""
-        notes = [storage.read_note(self.spark, note) for note in storage.matching(self.spark, f"{self.location}/_notes/*")]
+        files = storage.matching(self.spark, f"{self.location}/_notes/*")
+        notes = [storage.read_note(self.spark, file) for file in files]
         return max((tuple(json.loads(note)) for note in notes if note), default=(0, 0))
 
     def _commit(self, rows: DataFrame, part: int, snapshot: int) -> None:

@@ -191,7 +191,7 @@ def test_every_reading_is_judged_by_earlier_ones_or_set_aside(spark, tmp_path, c
     later = [("in ms", "rrinterval", 839), ("in ms", "rrinterval", 2400), ("calm", "heartrate", 250)]
     later += [("late joiner", "heartrate", 70), ("late joiner", "heartrate", 10)]
     timed = [*enumerate(first_minute, 1), *enumerate(later, 600_000)]
-    rows = [(at, "s", at, "e", kind, user, "d", "b", at, None, value, 1, value, None) for at, (user, kind, value) in timed]
+    rows = [(at, "s", at, "e", kind, user, "d", "b", at, None, n, 1, n, None) for at, (user, kind, n) in timed]
     job = NoveltyAlerts(spark, str(tmp_path))
     for number, part in enumerate(filter(None, (rows[:cut], rows[cut:]))):
         job.run_batch(table(spark, schemas.HUB_READINGS, part), number)
@@ -244,7 +244,8 @@ def test_bayes_scores_by_hand_with_a_near_tie_and_a_damaged_row(spark):
 
 def test_one_user_with_many_vectors_keeps_several_tasks_busy(spark):
     stump = [(1, 0, 1.5, None), (2, None, None, 0), (3, None, None, 1)]
-    scorer = ForestScorer(table(spark, schemas.FOREST_NODES, [("u", tree, *node) for tree in range(15) for node in stump]))
+    nodes = [("u", tree, *node) for tree in range(15) for node in stump]
+    scorer = ForestScorer(table(spark, schemas.FOREST_NODES, nodes))
     slots = [f"int(id div {5**place} % 5) AS {slot}" for place, slot in enumerate(VECTOR_SLOTS)]
     vectors = materialize(spark.range(5**5).selectExpr("'u' AS user_id", "id AS _values", *slots))
     tasks = scorer.meetings(vectors.select("user_id", "_values")).groupBy(F.spark_partition_id()).count()
@@ -261,7 +262,8 @@ def test_the_recognition_chain_covers_every_window_and_is_accurate_on_held_out_o
     assert sorted(readings.items()) == sorted(((row.user_id, row.window_ms), row.readings) for row in windows)
     taught = {row.user_id for row in windows if row.true_activity and not row.held_out}
     assert all((row.activity is not None) == (row.user_id in taught) for row in windows)
-    tested = [row.activity == row.true_activity for row in windows if row.held_out and row.true_activity and row.activity]
+    held_out = [row for row in windows if row.held_out and row.true_activity and row.activity]
+    tested = [row.activity == row.true_activity for row in held_out]
     assert sum(tested) > 0.8 * len(tested) > 0
 
 

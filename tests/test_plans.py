@@ -14,6 +14,15 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def all_plans(spark, small_fleet, monkeypatch):
+    """Run a query, and return its final plan along with the plan of everything that it stored on the way."""
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: stored.append(frame) or checkpoint(frame))
+    return lambda query: "".join(map(final_plan, [query(spark, small_fleet), *stored]))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -25,11 +34,15 @@ def final_plan(frame) -> str:
         vitals.asof_nearest,
     ],
 )
-def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, small_fleet, query):
-    plan = final_plan(query(spark, small_fleet))
+def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(all_plans, query):
+    plan = all_plans(query)
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
 
 
+def test_an_as_of_join_scans_its_table_once(all_plans):
+    assert all_plans(vitals.asof_nearest).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("query", [intake.flush_buffers, intake.envelope_readings, intake.tracking_keepalives])
 def test_each_text_is_parsed_once(spark, small_fleet, query):
     assert final_plan(query(spark, small_fleet)).count("parseJson") == 1
