@@ -5,7 +5,7 @@ Almost all of it is zero or too small, and bounds that follow from the sets' siz
 
 1. Equal sets become one row, weighted by their number of documents.
 2. A row goes if more of its n-grams are its own than a link allows. That is most of any corpus.
-3. The other rows are ordered so that similar ones lie together, and cut into blocks of bounded size.
+3. The other rows are dealt to blocks of about equal size, in such a way that similar rows lie together.
 4. A row visits another block only if that block holds one of its rarest n-grams in a row of a fitting size.
 5. Each tile of two blocks is multiplied in one task. It reports link counts and a spanning forest,
    never the pairs, and the forests are merged into components.
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.execution import materialize, on_all_cores
-from pulseloom.llm.columnar import as_lists, cuts, run_starts, text_slices
+from pulseloom.llm.columnar import as_lists, run_starts, text_slices
 from pulseloom.llm.components import smallest_reachable
 from pulseloom.llm.incidence import Incidence
 from pulseloom.llm.texts import text_or_empty
@@ -34,6 +34,8 @@ GRAMS_PER_COLUMN_BLOCK = 2**21
 MIN_COLUMN_BLOCKS = 256
 EXAMINED_MARGIN_PERCENT = 15
 CELLS_PER_BLOCK_ROW = 256
+# The share of a block from which a family of rows gets blocks of its own.
+LARGE_FAMILY_LOAD = 0.25
 
 _DIGEST = ["digest", "digest_rest"]
 # Stands for "several rows" where the digest of a column's only row is expected.
@@ -105,7 +107,8 @@ class _Join:
         counts = on_all_cores(parts, "block").groupBy("block").applyInArrow(_count_shared, "digest long, n long")
         shared = counts.groupBy("digest").agg(F.sum("n").alias("n_shared"))
         has_chance = F.expr("size - n_examined + coalesce(n_shared, 0)") >= self._least_overlap()
-        return shuffle_join(sets, shared, ["digest"], "left").where(has_chance).select("row", "digest", "size", "weight")
+        kept = shuffle_join(sets, shared, ["digest"], "left").where(has_chance)
+        return kept.select("row", "digest", "size", "weight")
 
     def shared_columns(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """Build the rows of these sets, with ``grams`` that occur in another of them, the rarest first."""
@@ -134,23 +137,33 @@ class _Join:
         return (F.size("grams") - self._least_overlap() + 1).cast("int")
 
     def _homes(self, rows: DataFrame) -> DataFrame:
-        """Put each row in a ``block``. Near copies agree on the least hash of the columns just after the head."""
-        signature = F.array_min(F.slice("grams", self._head_length(), F.expr("int(size div 4) + 1")))
-        order = ["signature", "size", "row"]
-        light = rows.select("row", "size", signature.alias("signature"), F.size("grams").alias("n_cells"))
-        return light.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(self._cut, "row long, block long")
+        """Put each row in a ``block``: small families of similar rows share one, large ones are dealt to several.
+
+        Near copies mostly agree on the least hash among the columns just after the head.
+        """
+        family = F.array_min(F.slice("grams", self._head_length(), F.expr("int(size div 4) + 1")))
+        load = F.greatest(F.size("grams") / CELLS_PER_BLOCK_ROW, F.lit(1.0)) / self.block_rows
+        members = rows.select("row", family.alias("family"), load.alias("load"))
+        families = materialize(members.groupBy("family").agg(F.sum("load").alias("load")))
+        n_mixed_blocks = families.agg(F.ceil(F.sum("load"))).first()[0] or 1
+        own_block = F.xxhash64("family", F.pmod(F.xxhash64("row"), F.ceil("load")))
+        mixed_block = F.pmod(F.xxhash64("family"), n_mixed_blocks)
+        block = F.when(F.col("load") > LARGE_FAMILY_LOAD, own_block).otherwise(mixed_block)
+        return shuffle_join(members.drop("load"), families, ["family"]).select("row", block.alias("block"))
 
     def _visits(self, rows: DataFrame) -> DataFrame:
-        """Name the ``other`` blocks in which a row may have partners."""
+        """Name the ``other`` blocks in which a row may have partners, from the product of the blocks' head columns."""
         head = F.posexplode(F.slice("grams", 1, self._head_length())).alias("place", "gram")
         # The largest partner that a row can have if this is the first column that the two share.
-        reach = f"(n_cells - place) * {100 + self.percent}L div {self.percent} - size AS reach"
-        cells = rows.select("row", "block", "size", F.size("grams").alias("n_cells"), head)
-        heads = cells.selectExpr("row", "block", "size", "gram", reach)
-        per_block = heads.groupBy("gram", F.col("block").alias("other"))
-        offers = materialize(per_block.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach")))
-        fits = "other != block AND least_size <= reach AND size <= most_reach"
-        return shuffle_join(heads, offers, ["gram"]).where(fits).select("row", "block", "other").distinct()
+        reach = F.expr(f"(n_cells - place) * {100 + self.percent}L div {self.percent} - size").alias("reach")
+        heads = rows.select("row", "block", "size", F.size("grams").alias("n_cells"), head).groupBy("gram", "block")
+        columns = materialize(heads.agg(F.collect_list(F.struct("row", "size", reach)).alias("cells")))
+        offers = columns.selectExpr(
+            "gram", "block AS other", "array_min(cells.size) AS least_size", "array_max(cells.reach) AS most_reach"
+        )
+        fitting = F.expr("filter(cells, cell -> least_size <= cell.reach AND cell.size <= most_reach).row")
+        tiles = shuffle_join(columns, offers, ["gram"]).where("other != block").groupBy("block", "other")
+        return tiles.agg(F.explode(F.array_distinct(F.flatten(F.collect_set(fitting)))).alias("row"))
 
     def _examined_below(self) -> int:
         """The end of the range of hashes that ``linkable`` looks at; it exceeds the share a row may own."""
@@ -189,22 +202,13 @@ class _Join:
             is_meant = matrix.digests()[:, 0] == batch["digest"].to_numpy()
             yield pa.record_batch({"row": batch["row"], "grams": matrix.to_lists()}).filter(is_meant)
 
-    def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A block is named after its first row."""
-        for batch in batches:
-            blocks = batch["row"].to_numpy().copy()
-            costs = np.maximum(batch["n_cells"].to_numpy(), CELLS_PER_BLOCK_ROW)
-            for start, stop in cuts(costs, self.block_rows * CELLS_PER_BLOCK_ROW):
-                blocks[start:stop] = blocks[start]
-            yield pa.record_batch({"row": batch["row"], "block": blocks})
-
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("row")
         rows, sizes, weights = (tile[name].to_numpy() for name in ("row", "size", "weight"))
         left, right = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
         overlap = Incidence.of_lists(tile["grams"].take(left)).overlaps(Incidence.of_lists(tile["grams"].take(right)))
         linked = np.zeros((len(rows), len(rows)), bool)
-        linked[np.ix_(left, right)] = (100 + self.percent) * overlap >= self.percent * (sizes[left, None] + sizes[right])
+        linked[np.ix_(left, right)] = 100 * overlap >= self.percent * (sizes[left, None] + sizes[right] - overlap)
         linked |= linked.T
         np.fill_diagonal(linked, False)
         n_links = linked @ weights
