@@ -38,6 +38,13 @@ def write_parquet(path: Path, schema: str, rows: Iterable[Sequence]) -> str:
     return str(path)
 
 
+def data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write a data folder with these rows; the tables that are not named stay empty."""
+    for name, rows in (dict.fromkeys(schemas.TABLES, ()) | tables).items():
+        write_parquet(folder / f"{name}.parquet", schemas.TABLES[name], rows)
+    return str(folder)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples."""
     chosen = frame.select(*columns) if columns else frame
