@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from pulseloom.execution import materialize, on_all_cores
 from pulseloom.llm.columnar import as_lists, run_starts, text_slices
 from pulseloom.llm.components import smallest_reachable
 from pulseloom.llm.incidence import Incidence
+from pulseloom.llm.rarity import rarest_first
 from pulseloom.llm.texts import text_or_empty
 from pulseloom.operators.joins import SideTable, shuffle_join
 
@@ -98,8 +100,7 @@ class _Join:
         Finding too many n-grams of its own rules a set out, so a fixed part of the columns is enough
         to look at. A slice of texts sends each of its columns once, which leaves no hot key.
         """
-        n_examined = sets.agg(F.sum("n_examined")).first()[0] or 0
-        n_blocks = max(MIN_COLUMN_BLOCKS, n_examined // GRAMS_PER_COLUMN_BLOCK)
+        n_blocks = _n_column_blocks(sets, "n_examined")
         schema = "block long, keys array<int>, digests array<long>"
         # A retried task must cut the same slices, or a shared cell could be missed by both attempts.
         ordered = texts.sortWithinPartitions("doc_id", "text")
@@ -113,18 +114,16 @@ class _Join:
     def shared_columns(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """Build the rows of these sets, with ``grams`` that occur in another of them, the rarest first."""
         sets = SideTable(sets)
-        chosen = sets.join_to(texts.withColumnRenamed("doc_id", "row"), ["row"]).select("row", "digest", "text")
-        whole = materialize(chosen.mapInArrow(self._whole_rows, "row long, grams array<long>").dropDuplicates(["row"]))
-        cells = whole.select("row", F.explode("grams").alias("gram"))
-        columns = materialize(cells.groupBy("gram").count().where("count > 1"))
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-        rows = on_all_cores(shuffle_join(cells, columns, ["gram"]), "row").groupBy("row").agg(by_rarity.alias("grams"))
-        return shuffle_join(rows, sets.rows.drop("digest"), ["row"]).where(F.size("grams") >= self._least_overlap())
+        chosen = sets.join_to(texts.withColumnRenamed("doc_id", "row"), ["row"])
+        schema = "band long, row long, size long, weight long, grams array<long>"
+        whole = materialize(chosen.mapInArrow(self._whole_rows, schema))
+        rows = rarest_first(whole, _n_column_blocks(sets.rows, "size")).drop("band")
+        return rows.where(F.size("grams") >= self._least_overlap()).dropDuplicates(["row"])
 
     def multiply(self, rows: DataFrame) -> DataFrame:
         """Per tile and linked ``row``: its ``n_links`` there, and the smallest ``root`` that they lead to."""
         homes = materialize(self._homes(rows))
-        visits = self._visits(shuffle_join(rows, homes, ["row"])).unionByName(homes.withColumn("other", F.col("block")))
+        visits = self._visits(rows, homes).unionByName(homes.withColumn("other", F.col("block")))
         places = visits.selectExpr("row", "block", "least(block, other) AS low", "greatest(block, other) AS high")
         tiles = on_all_cores(shuffle_join(rows, places, ["row"]), "low", "high").groupBy("low", "high")
         return tiles.applyInArrow(lambda tile: self._link_tile(tile), "row long, root long, n_links long")
@@ -151,12 +150,13 @@ class _Join:
         block = F.when(F.col("load") > LARGE_FAMILY_LOAD, own_block).otherwise(mixed_block)
         return shuffle_join(members.drop("load"), families, ["family"]).select("row", block.alias("block"))
 
-    def _visits(self, rows: DataFrame) -> DataFrame:
+    def _visits(self, rows: DataFrame, homes: DataFrame) -> DataFrame:
         """Name the ``other`` blocks in which a row may have partners, from the product of the blocks' head columns."""
-        head = F.posexplode(F.slice("grams", 1, self._head_length())).alias("place", "gram")
+        head = F.slice("grams", 1, self._head_length()).alias("head")
+        housed = shuffle_join(rows.select("row", "size", F.size("grams").alias("n_cells"), head), homes, ["row"])
         # The largest partner that a row can have if this is the first column that the two share.
         reach = F.expr(f"(n_cells - place) * {100 + self.percent}L div {self.percent} - size").alias("reach")
-        heads = rows.select("row", "block", "size", F.size("grams").alias("n_cells"), head).groupBy("gram", "block")
+        heads = housed.select("*", F.posexplode("head").alias("place", "gram")).groupBy("gram", "block")
         columns = materialize(heads.agg(F.collect_list(F.struct("row", "size", reach)).alias("cells")))
         offers = columns.selectExpr(
             "gram", "block AS other", "array_min(cells.size) AS least_size", "array_max(cells.reach) AS most_reach"
@@ -198,9 +198,11 @@ class _Join:
             yield pa.record_batch(parts, names=["block", "keys", "digests"])
 
     def _whole_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, matrix in self._matrices(batches):
+        """Turn each slice of texts into a band of rows."""
+        for band, (batch, matrix) in enumerate(self._matrices(batches), TaskContext.get().partitionId() << 32):
             is_meant = matrix.digests()[:, 0] == batch["digest"].to_numpy()
-            yield pa.record_batch({"row": batch["row"], "grams": matrix.to_lists()}).filter(is_meant)
+            about = {"band": np.full(len(batch), band)} | {name: batch[name] for name in ("row", "size", "weight")}
+            yield pa.record_batch(about | {"grams": matrix.to_lists()}).filter(is_meant)
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("row")
@@ -215,6 +217,11 @@ class _Join:
         return pa.table({"row": rows, "root": rows[_first_reachable(linked)], "n_links": n_links}).filter(n_links > 0)
 
 
+def _n_column_blocks(sets: DataFrame, n_cells: str) -> int:
+    total = sets.agg(F.sum(n_cells)).first()[0] or 0
+    return max(MIN_COLUMN_BLOCKS, total // GRAMS_PER_COLUMN_BLOCK)
+
+
 def _is_shared(keys: np.ndarray, digests: np.ndarray) -> np.ndarray:
     """Tell for cells sorted by column key whether another set has that key too."""
     starts = run_starts(keys)

@@ -1,6 +1,7 @@
 """The Jaccard join against brute force."""
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -14,6 +15,7 @@ from pulseloom.llm import queries, statements
 from pulseloom.llm.components import smallest_reachable
 from pulseloom.llm.incidence import Incidence
 from pulseloom.llm.jaccard import jaccard_join
+from pulseloom.llm.rarity import rarest_first
 from tests.llm.support import assert_matches_statement, documents, prose
 from tests.support import rows_of, table
 
@@ -80,6 +82,18 @@ def test_the_block_product_counts_shared_shingles(texts, width):
     assert np.array_equal(matrix.overlaps(matrix), [[len(one & other) for other in sets] for one in sets])
 
 
+def test_all_bands_order_their_shared_columns_alike(spark):
+    random = Random(5)
+    columns = [random.getrandbits(64) - 2**63 for _ in range(400)]
+    rows = [(row % 7, row, [columns[0], *random.sample(columns[1:], row % 13)]) for row in range(90)]
+    rows.append((7, 90, [12345]))
+    counts = Counter(gram for _, _, grams in rows for gram in grams)
+    shared = [gram for count, gram in sorted((count, gram) for gram, count in counts.items()) if count > 1]
+    ordered = rarest_first(spark.createDataFrame(rows, "band long, row long, grams array<long>"), n_blocks=5)
+    expected = [(row, [gram for gram in shared if gram in grams]) for _, row, grams in rows]
+    assert rows_of(ordered, "row", "grams") == expected
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = Random(3).sample(range(60), 60)
     edges = table(spark, "node bigint, root bigint", [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])])
