@@ -42,7 +42,9 @@ class TokenCountCache:
                 "row_hash": F.xxhash64("doc_id", "text"),
             }
         )
-        digests = materialize(texts.select("doc_id", "digest", "row_hash", F.octet_length("text").alias("n_bytes")))
+        digests = texts.select("doc_id", "digest", "row_hash", F.octet_length("text").alias("n_bytes"))
+        # However many copies a text has, no more of them share a salt than one input partition holds.
+        digests = materialize(digests.withColumn("salt", F.spark_partition_id()))
         distinct = digests.groupBy("digest").agg(F.min("row_hash").alias("row_hash"))
         misses = SideTable(shuffle_join(distinct, self.entries(), ["digest"], "left_anti").select("row_hash"))
         if misses.rows.count():
@@ -50,6 +52,6 @@ class TokenCountCache:
             counted.distinct().write.mode("append").parquet(self._partition)
 
         # For a semi-join the optimizer would drop the aggregate and shuffle every copy of a digest.
-        wanted = shuffle_join(self.entries(), distinct.select("digest"), ["digest"]).distinct()
-        counts = shuffle_join(digests, materialize(wanted), ["digest"])
+        wanted = shuffle_join(self.entries(), digests.select("digest", "salt").distinct(), ["digest"]).distinct()
+        counts = shuffle_join(digests, materialize(wanted), ["digest", "salt"])
         return counts.select("doc_id", F.col("n_bytes").cast("long"), "n_tokens")

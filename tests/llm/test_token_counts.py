@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -10,6 +11,7 @@ from pulseloom.llm import token_counts
 from pulseloom.llm.queries import standard_tokenizer
 from pulseloom.llm.token_counts import TokenCountCache
 from pulseloom.llm.tokenizing import TokenizerFile, encode_and_count
+from pulseloom.session import with_settings
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -52,6 +54,15 @@ def test_only_distinct_misses_are_encoded(spark, tmp_path, monkeypatch):
     assert TokenCountCache(spark, str(tmp_path), TokenizerFile(tokenizer_path("byte_bpe_50k.json"))).entries().isEmpty()
 
 
+def test_the_copies_of_one_text_get_their_count_in_several_tasks(spark, tmp_path):
+    copies = spark.range(1200, numPartitions=12).selectExpr("id AS doc_id", "'one two' AS text", "'extra' AS salt")
+    cache = TokenCountCache(spark, str(tmp_path), standard_tokenizer())
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counts = rows_of(cache.count_tokens(copies).select("doc_id", "n_tokens", F.spark_partition_id()))
+    assert [row[:2] for row in counts] == [(doc_id, 2) for doc_id in range(1200)]
+    assert len({task for _, _, task in counts}) > 1
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
 def test_a_false_claim_or_an_unknown_format_is_refused(name):
     with pytest.raises(ValueError):
