@@ -1,6 +1,6 @@
 """General checks and identifiers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +23,16 @@ def stable_uuid(*keys: Column | str) -> Column:
     """Derive an id in UUID layout from the keys, so that a retry or rerun gives the same id."""
     digest = F.md5(F.to_json(F.struct(*keys)))
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
+def count_up_to(ascending: Sequence[int], column: str) -> Column:
+    """Return how many of the numbers are at most the column's value, found by bisection; 0 for null."""
+    if not ascending:
+        return F.lit(0)
+    numbers = F.expr(f"array({', '.join(f'{number}L' for number in ascending)})")
+    strides = [2**bit for bit in reversed(range(len(ascending).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(numbers, passed + stride - 1) <= F.col(column), passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

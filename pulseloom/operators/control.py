@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import span_start
+from pulseloom.functions.values import count_up_to
 from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.latest import keep_latest
 from pulseloom.operators.messages import GET_STATUS, PAUSE, START, STOP
@@ -23,6 +24,9 @@ from pulseloom.schemas import MESSAGE_ORDER
 FUSING_PROCESSOR = "har_predict_aggr"
 BATCH_MS = 10_000
 
+# A gate that closes and opens up to this often, over five years of daily pauses, is a plain filter.
+MAX_FILTER_TURNS = 4096
+
 _IN_BATCH = f"PARTITION BY processor_name, batch_ms ORDER BY {', '.join(MESSAGE_ORDER)}"
 _ACROSS_BATCHES = "PARTITION BY processor_name ORDER BY batch_ms"
 
@@ -72,15 +76,27 @@ def gate(
     """Add ``batch_ms`` to rows, and drop those whose batch ends with the processor not STARTED.
 
     A command thus applies to the whole batch in which it arrives. Dropped rows are not delayed.
-    Only one row per batch of time is followed in order, however many rows arrive in it.
+    The commands alone tell when the gate turns, so the rows are only filtered. If it turns too often
+    for that, the rows are joined to a table of their closed batches instead, with the same result.
     """
-    batched = rows.withColumn("batch_ms", span_start("received_ms", batch_ms))
-    own = commands.where(can_move(processor))
+    batched = rows.drop("batch_ms").select(span_start("received_ms", batch_ms).alias("batch_ms"), "*")
+    effects = _command_effects(commands.where(can_move(processor)), batch_ms)
+    before = F.expr(f"lag(is_open, 1, true) OVER ({_ACROSS_BATCHES})")
+    turning = _gate_positions(effects).withColumn("was_open", before).where("is_open != was_open")
+    turns = [at for (at,) in turning.select("batch_ms").orderBy("batch_ms").take(MAX_FILTER_TURNS + 1)]
+    if len(turns) <= MAX_FILTER_TURNS:
+        # Commands without a time come before all others.
+        n_turns = turns.count(None) + count_up_to([at for at in turns if at is not None], "batch_ms")
+        return batched.where(F.col("batch_ms").isNull() | (n_turns % 2 == 0))
+
     idle = batched.select(F.lit(processor).alias("processor_name"), "batch_ms").distinct()
-    effects = _command_effects(own, batch_ms).unionByName(idle, allowMissingColumns=True)
+    closed = _gate_positions(effects.unionByName(idle, allowMissingColumns=True)).where("NOT is_open")
+    return SideTable(closed.select("batch_ms")).join_to(batched, ["batch_ms"], "left_anti")
+
+
+def _gate_positions(effects: DataFrame) -> DataFrame:
     states = _apply(_batch_effects(effects), _ACROSS_BATCHES, "'STARTED'")
-    closed = SideTable(states.where("state_after != 'STARTED'").select("batch_ms"))
-    return closed.join_to(batched, ["batch_ms"], "left_anti")
+    return states.selectExpr("processor_name", "batch_ms", "state_after = 'STARTED' AS is_open")
 
 
 def _command_effects(commands: DataFrame, batch_ms: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import datetime
 import time
+from random import Random
 
 import pytest
 
+from pulseloom.operators import control
 from pulseloom.operators.control import FUSING_PROCESSOR, decisive_commands, gate, state_timeline
 from pulseloom.sources.topics import as_messages, kafka_options, split_names, subscribe, taken_in
 from tests.support import rows_of, table
@@ -42,6 +44,26 @@ def test_a_command_applies_to_its_whole_batch(spark):
     assert rows_of(gate(rows, log, batch_ms=10), "received_ms") == [(5,), (31,), (45,)]
 
 
+@pytest.mark.parametrize("max_turns", [2, 4096])
+def test_the_gate_follows_many_orders_as_a_filter_and_as_a_join(spark, monkeypatch, max_turns):
+    monkeypatch.setattr(control, "MAX_FILTER_TURNS", max_turns)
+    random = Random(4)
+    orders = [(at, random.choice(["start", "pause"])) for at in sorted(random.sample(range(-300, 300), 70))]
+    arrivals = range(-350, 350, 3)
+
+    def last_order(arrival: int) -> str:
+        return ["pause", *[order for at, order in orders if at // 10 <= arrival // 10]][-1]
+
+    rows = table(spark, "received_ms bigint", [(at,) for at in (None, *arrivals)])
+    passed = gate(rows, commands(spark, [(None, "pause"), *orders]), batch_ms=10)
+    assert rows_of(passed, "received_ms") == [(None,), *[(at,) for at in arrivals if last_order(at) == "start"]]
+
+
+def test_the_gate_is_built_without_reading_the_rows(spark):
+    unreadable = spark.range(1).selectExpr("bigint(raise_error('the rows were read')) AS received_ms")
+    assert gate(unreadable, commands(spark, [(1, "pause")])).columns == ["batch_ms", "received_ms"]
+
+
 def test_other_processors_do_not_close_the_gate(spark):
     rows = table(spark, "received_ms bigint", [(5,), (5,)])
     assert gate(rows, commands(spark, [(1, "pause")], "another")).count() == 2
