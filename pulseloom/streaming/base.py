@@ -142,9 +142,18 @@ class StreamJob(ABC):
         """Where Spark records the query's progress."""
         return f"{self.location}/checkpoint"
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job, or resume it where it stopped. ``trigger`` is passed to the writer."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.run_batch)
+    def start(self, stream: DataFrame, after_batch: Callable[[], None] | None = None, **trigger) -> StreamingQuery:
+        """Start the job, or resume it where it stopped. ``trigger`` is passed to the writer.
+
+        ``after_batch`` runs at the end of each micro-batch, before the query looks for more input.
+        """
+
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            self.run_batch(rows, batch_id)
+            if after_batch:
+                after_batch()
+
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         if trigger:
             writer = writer.trigger(**trigger)
         with with_settings(self.spark, self.spark_settings):

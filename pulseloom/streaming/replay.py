@@ -37,23 +37,34 @@ def replay(
         landing = f"{folder}/landed"
         storage.make_folder(spark, landing)
         stream = read_stream(spark, landing, job.input_schema, recursiveFileLookup=True)
-    # Batches are sized by the number of cores, so their shuffles and state are too.
-    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     halfway = math.ceil(len(slices) / 2)
     for run in filter(None, (slices[:halfway], slices[halfway:])):
-        with with_settings(spark, per_core):
-            query = job.start(stream)
-        try:
-            for piece in run:
-                storage.move(spark, piece, f"{landing}/{_slice_no(piece)}")
-                # The first call may be answered by a look at the folder from just before the move.
-                query.processAllAvailable()
-                query.processAllAvailable()
-        finally:
-            query.stop()
+        _run_over(job, stream, run, landing)
     job.finish()
 
 
+def _run_over(job: StreamJob, stream: DataFrame, slices: Sequence[str], landing: str) -> None:
+    """Run the job until it has processed these slices, each as one micro-batch.
+
+    An object store moves a folder file by file. So a slice lands only while the query cannot be listing
+    files: the first before it starts, and each other one from within the batch before.
+    """
+    spark, waiting = job.spark, iter(slices)
+
+    def land_next() -> None:
+        if piece := next(waiting, None):
+            storage.move(spark, piece, f"{landing}/{_slice_no(piece)}")
+
+    land_next()
+    # Batches are sized by the number of cores, so their shuffles and state are too.
+    with with_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        query = job.start(stream, after_batch=land_next)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def _cut_into_slices(
     spark: SparkSession, archive: str, schema: str, folder: str, min_batches: int, order: str
 ) -> list[str]:
