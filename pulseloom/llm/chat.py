@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.columnar import ROW_OVERHEAD_BYTES, as_lists, byte_lengths, cuts, offsets, ranges
 from pulseloom.llm.texts import text_or_empty
+from pulseloom.operators.joins import SideTable
 
 BUFFER_BYTES = 2**21
+SECTION_TURNS = 1024
+PART_BYTES = 2**22
 
 FORMATTED = (
     "conv_id long, section long, part long, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
@@ -67,7 +70,11 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, section_turns: int = 1024, part_bytes: int = 2**22
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    section_turns: int = SECTION_TURNS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -108,6 +115,35 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
     ``turns_sha256`` covers role, line end, text and line end of every turn. ``loss_sha256`` and
     ``loss_chars`` cover the unescaped text under the loss mask. Parts are streamed, never gathered.
     """
+    return _audit_partitions(formatted.repartition("conv_id"), template)
+
+
+def format_and_audit(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    section_turns: int = SECTION_TURNS,
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
+    """Give the result of ``format_conversations`` followed by ``audit_formatted``, with one shuffle less.
+
+    A conversation of one section is read back in the task that formatted it. Only those that may be
+    spread over tasks, which their turn numbers tell, are brought together again.
+    """
+    # Structs are equal even if their fields are null, so rows without an id stay together.
+    keyed = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("conversation"))
+    outlying = keyed.where(f"turn IS NULL OR turn <= {-section_turns} OR turn >= {section_turns}")
+    spread = SideTable(outlying.select("conversation").distinct())
+
+    def formatted(how: str) -> DataFrame:
+        chosen = spread.join_to(keyed, ["conversation"], how)
+        return format_conversations(chosen, template, section_turns=section_turns, part_bytes=part_bytes)
+
+    return _audit_partitions(formatted("left_anti"), template).union(audit_formatted(formatted("left_semi"), template))
+
+
+def _audit_partitions(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Audit conversations whose parts all lie in one partition."""
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"long": pa.int64(), "string": pa.string()}
@@ -117,7 +153,7 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
         for some in batched(rows, 4096):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    ordered = formatted.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
     return ordered.select("conv_id", "text", "loss_spans").mapInArrow(audit, AUDITED)
 
 

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pulseloom.llm.chat import ChatTemplate, audit_formatted, format_conversations
+from pulseloom.llm.chat import ChatTemplate, audit_formatted, format_and_audit, format_conversations
+from pulseloom.session import with_settings
 from tests.llm.support import with_clashing_columns
 from tests.support import rows_of, table
 
@@ -58,6 +59,17 @@ def test_a_huge_conversation_is_cut_into_parts_that_join_up(spark):
     assert rows_of(audit_formatted(formatted, template).drop("formatted_chars")) == [(7, *digests(conversation))]
 
 
+def test_auditing_in_place_gives_the_same_digests(spark):
+    numbers = {1: range(10), 2: range(11), 3: range(-10, 3), 4: [0, None, 1], 5: [3] * 40, None: range(95)}
+    rows = [(conv_id, turn, "assistant", f"</turn> {turn}") for conv_id, own in numbers.items() for turn in own]
+    given_turns = turns(spark, [*rows, (6, 0, None, None)])
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        audited = rows_of(format_and_audit(given_turns, section_turns=10, part_bytes=300))
+    assert audited == rows_of(audit_formatted(format_conversations(given_turns)))
+    assert len(audited) == 7
+    assert format_and_audit(turns(spark, [])).count() == 0
+
+
 @pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("###", "<b>", "<c>"), ("<a", "<ab", "<c>")])
 def test_ambiguous_markers_are_refused(markers):
     with pytest.raises(ValueError):
