@@ -2,7 +2,7 @@
 
 Windows as long as the items slide over every document, word by word. A window whose SimHash is near an
 item's is a candidate, and is verified on the words themselves. Documents are never shuffled: the
-benchmark's index goes to them, in shards of bounded size, and only candidates leave the scan.
+benchmark's index goes to them, one shard of bounded size at a time, and only candidates leave the scan.
 """
 
 import math
@@ -46,14 +46,13 @@ def find_leaks(
     """
     distinct = _with_words(benchmark, "item_id").where(F.size("words") > 0).distinct()
     items = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
-    candidates = _candidates(_with_words(docs, "doc_id"), items, radius, keys_per_shard)
-    passages = candidates.groupBy("doc_id", "item", "first_word", "words").agg(F.min("distance").alias("distance"))
-    shingled = computed_once(passages, {"found": _shingles(shingle_words)}).drop("words")
-
-    weights = F.filter("weighted", lambda entry: F.array_contains("found", entry["shingle"]))["weight"]
-    similarity = F.round(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight) / F.col("total"), 9)
-    paired = SideTable(_weighted_shingles(items, shingle_words)).join_to(shingled, ["item"])
-    verified = computed_once(paired, {"similarity": similarity}).where(F.col("similarity") >= min_similarity)
+    item_shingles = SideTable(_weighted_shingles(items, shingle_words))
+    *earlier, last = [
+        _similarities(candidates, item_shingles, shingle_words).where(F.col("similarity") >= min_similarity)
+        for candidates in _candidates(_with_words(docs, "doc_id"), items, radius, keys_per_shard)
+    ]
+    # A plan holds all its broadcasts at once, so each shard gets a job of its own.
+    verified = reduce(DataFrame.unionByName, map(materialize, earlier), last)
     best = F.min(F.struct(-F.col("similarity"), "distance", "first_word"))["first_word"]
     return verified.groupBy("doc_id", "item_id").agg(best.alias("first_word"), F.max("similarity").alias("similarity"))
 
@@ -75,8 +74,8 @@ def _with_words(rows: DataFrame, key: str) -> DataFrame:
     return computed_once(split, {"hashes": F.transform("words", lambda word: F.xxhash64(word))})
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int, keys_per_shard: int) -> DataFrame:
-    """The ``words`` of a document where an ``item`` would lie, for each two windows that are near enough."""
+def _candidates(docs: DataFrame, items: DataFrame, radius: int, keys_per_shard: int) -> list[DataFrame]:
+    """Per shard, the ``words`` of a document where an ``item`` would lie, for each two windows that are near enough."""
     own_length = F.array_max(F.filter(F.lit(list(WINDOW_LENGTHS)), lambda length: length <= F.size("hashes")))
     lengths = [length for (length,) in items.select(own_length).distinct().collect()] or WINDOW_LENGTHS[-1:]
     of_items = window_fingerprints(items.select("item", "hashes", own_length.alias("own_length")), lengths)
@@ -103,7 +102,17 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, keys_per_shard:
             f"{passage} AS words",
         )
 
-    return reduce(DataFrame.unionByName, map(search, range(n_shards)))
+    return [search(shard) for shard in range(n_shards)]
+
+
+def _similarities(candidates: DataFrame, item_shingles: SideTable, width: int) -> DataFrame:
+    """The weighted share of its item's shingles that each distinct candidate passage holds."""
+    passages = candidates.groupBy("doc_id", "item", "first_word", "words").agg(F.min("distance").alias("distance"))
+    shingled = computed_once(passages, {"found": _shingles(width)}).drop("words")
+    weights = F.filter("weighted", lambda entry: F.array_contains("found", entry["shingle"]))["weight"]
+    similarity = F.round(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight) / F.col("total"), 9)
+    measured = computed_once(item_shingles.join_to(shingled, ["item"]), {"similarity": similarity})
+    return measured.select("doc_id", "item_id", "first_word", "distance", "similarity")
 
 
 def _shingles(width: int) -> Column:
