@@ -5,9 +5,11 @@ Almost all of it is zero or too small, and bounds that follow from the sets' siz
 
 1. Equal sets become one row, weighted by their number of documents.
 2. A row goes if more of its n-grams are its own than a link allows. That is most of any corpus.
-3. The other rows are dealt to blocks of about equal size, in such a way that similar rows lie together.
-4. A row visits another block only if that block holds one of its rarest n-grams in a row of a fitting size.
-5. Each tile of two blocks is multiplied in one task. It reports link counts and a spanning forest,
+3. Twins, rows of one size that differ only in n-grams of their own, overlap alike with every other row.
+   Only their lead is multiplied, so all copies of a page that differ in a serial number are one row.
+4. The leads are dealt to blocks of about equal size, in such a way that similar rows lie together.
+5. A row visits another block only if that block holds one of its rarest n-grams in a row of a fitting size.
+6. Each tile of two blocks is multiplied in one task. It reports link counts and a spanning forest,
    never the pairs, and the forests are merged into components.
 
 No step loses a link. N-grams are compared by 64-bit hashes and sets by 128-bit digests.
@@ -40,6 +42,8 @@ CELLS_PER_BLOCK_ROW = 256
 LARGE_FAMILY_LOAD = 0.25
 
 _DIGEST = ["digest", "digest_rest"]
+# The digest of a row's size and shared columns, which twins have in common.
+_PATTERN = ["pattern", "pattern_rest"]
 # Stands for "several rows" where the digest of a column's only row is expected.
 _SEVERAL = 0
 
@@ -65,12 +69,13 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 75, *, block_ro
     per_set = members.where("size > 0").groupBy(*_DIGEST, "size", "n_examined")
     sets = materialize(per_set.agg(F.min("doc_id").alias("row"), F.count("*").alias("weight")))
     rows = materialize(join.shared_columns(texts, join.linkable(texts, sets)))
-    links = materialize(join.multiply(rows))
+    leads = materialize(join.leads(rows))
+    links = materialize(join.multiply(rows, leads))
 
     roots = smallest_reachable(links.where("root < row").selectExpr("row AS node", "root"))
     copies = sets.where("weight > 1").selectExpr("row", "row AS root", "weight - 1 AS n_links")
-    findings = links.unionByName(copies).unionByName(roots.selectExpr("node AS row", "root", "0 AS n_links"))
-    totals = findings.groupBy("row").agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
+    of_leads = links.unionByName(roots.selectExpr("node AS row", "root", "0 AS n_links"))
+    totals = _totals(of_leads.unionByName(copies).unionByName(join.twin_links(rows, leads, of_leads)))
     outcomes = shuffle_join(sets.select("row", *_DIGEST), totals, ["row"])
     return shuffle_join(members, outcomes, _DIGEST, "left").select(
         "doc_id",
@@ -120,14 +125,41 @@ class _Join:
         rows = rarest_first(whole, _n_column_blocks(sets.rows, "size")).drop("band")
         return rows.where(F.size("grams") >= self._least_overlap()).dropDuplicates(["row"])
 
-    def multiply(self, rows: DataFrame) -> DataFrame:
-        """Per tile and linked ``row``: its ``n_links`` there, and the smallest ``root`` that they lead to."""
-        homes = materialize(self._homes(rows))
+    def leads(self, rows: DataFrame) -> DataFrame:
+        """The smallest ``row`` of each group of twins, with the ``weight`` of all and a ``family`` of similar rows.
+
+        Near copies mostly agree on the least hash among the columns just after the head.
+        """
+        family = F.array_min(F.slice("grams", self._head_length(), F.expr("int(size div 4) + 1"))).alias("family")
+        twins = _with_pattern(rows).groupBy(*_PATTERN, "size", F.size("grams").alias("n_cells"), family)
+        return twins.agg(F.min("row").alias("row"), F.sum("weight").alias("weight"), F.count("*").alias("n_twins"))
+
+    def multiply(self, rows: DataFrame, leads: DataFrame) -> DataFrame:
+        """Per tile and linked lead ``row``: its ``n_links`` there, and the smallest ``root`` that they lead to."""
+        homes = materialize(self._homes(leads))
         visits = self._visits(rows, homes).unionByName(homes.withColumn("other", F.col("block")))
         places = visits.selectExpr("row", "block", "least(block, other) AS low", "greatest(block, other) AS high")
-        tiles = on_all_cores(shuffle_join(rows, places, ["row"]), "low", "high").groupBy("low", "high")
+        weighted = shuffle_join(rows.drop("weight"), leads.select("row", "weight"), ["row"])
+        tiles = on_all_cores(shuffle_join(weighted, places, ["row"]), "low", "high").groupBy("low", "high")
         return tiles.applyInArrow(lambda tile: self._link_tile(tile), "row long, root long, n_links long")
 
+    def twin_links(self, rows: DataFrame, leads: DataFrame, of_leads: DataFrame) -> DataFrame:
+        """Hand each lead's ``root`` and ``n_links`` to its twins, and add the links between the twins."""
+        groups = shuffle_join(leads.where("n_twins > 1"), _totals(of_leads), ["row"], "left").selectExpr(
+            *_PATTERN,
+            "row AS lead",
+            "root",
+            "coalesce(n_links, 0) AS n_outside",
+            "weight AS group_weight",
+            f"100L * n_cells >= {self.percent} * (2 * size - n_cells) AS are_linked",
+        )
+        twins = SideTable(groups).join_to(_with_pattern(rows).drop("grams"), _PATTERN)
+        return twins.selectExpr(
+            "row",
+            "coalesce(root, IF(are_linked, lead, row)) AS root",
+            "IF(row = lead, 0, n_outside) + IF(are_linked, group_weight - weight, 0) AS n_links",
+        )
+
     def _least_overlap(self) -> Column:
         return F.expr(f"(size * {self.percent} + 99) div 100")
 
@@ -135,14 +167,10 @@ class _Join:
         """Two linked rows have a column in common among this many rarest shared columns of each."""
         return (F.size("grams") - self._least_overlap() + 1).cast("int")
 
-    def _homes(self, rows: DataFrame) -> DataFrame:
-        """Put each row in a ``block``: small families of similar rows share one, large ones are dealt to several.
-
-        Near copies mostly agree on the least hash among the columns just after the head.
-        """
-        family = F.array_min(F.slice("grams", self._head_length(), F.expr("int(size div 4) + 1")))
-        load = F.greatest(F.size("grams") / CELLS_PER_BLOCK_ROW, F.lit(1.0)) / self.block_rows
-        members = rows.select("row", family.alias("family"), load.alias("load"))
+    def _homes(self, leads: DataFrame) -> DataFrame:
+        """Put each lead in a ``block``: small families share one, large ones are dealt to several."""
+        load = F.greatest(F.col("n_cells") / CELLS_PER_BLOCK_ROW, F.lit(1.0)) / self.block_rows
+        members = leads.select("row", "family", load.alias("load"))
         families = materialize(members.groupBy("family").agg(F.sum("load").alias("load")))
         n_mixed_blocks = families.agg(F.ceil(F.sum("load"))).first()[0] or 1
         own_block = F.xxhash64("family", F.pmod(F.xxhash64("row"), F.ceil("load")))
@@ -217,6 +245,14 @@ class _Join:
         return pa.table({"row": rows, "root": rows[_first_reachable(linked)], "n_links": n_links}).filter(n_links > 0)
 
 
+def _with_pattern(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict(zip(_PATTERN, [F.xxhash64("size", "grams"), F.xxhash64("grams", "size")])))
+
+
+def _totals(findings: DataFrame) -> DataFrame:
+    return findings.groupBy("row").agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
+
+
 def _n_column_blocks(sets: DataFrame, n_cells: str) -> int:
     total = sets.agg(F.sum(n_cells)).first()[0] or 0
     return max(MIN_COLUMN_BLOCKS, total // GRAMS_PER_COLUMN_BLOCK)

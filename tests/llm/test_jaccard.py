@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pulseloom.llm import queries, statements
+from pulseloom.llm import jaccard, queries, statements
 from pulseloom.llm.components import smallest_reachable
 from pulseloom.llm.incidence import Incidence
 from pulseloom.llm.jaccard import jaccard_join
@@ -58,6 +58,29 @@ def test_links_and_components_equal_brute_force(spark, width, percent, block_row
     assert rows_of(found, *RESULT) == brute_force(rows, width, percent)
 
 
+def test_twins_get_their_links_whether_or_not_they_link_with_each_other(spark):
+    def variants(seed: int, n_own_words: int) -> list[str]:
+        return [f"{prose(seed, 44)} {prose(100 * seed + n_own_words * 7 + n, n_own_words, 10**9)}" for n in range(5)]
+
+    close, around_a_centre, apart = variants(1, 2) + variants(1, 3), [*variants(2, 10), prose(2, 44)], variants(3, 10)
+    texts = [*close, *around_a_centre, *apart, *variants(4, 1), close[0], around_a_centre[1], apart[2]]
+    rows = list(zip(Random(1).sample(range(100), len(texts)), texts))
+    assert rows_of(jaccard_join(documents(spark, rows), block_rows=2), *RESULT) == brute_force(rows, 5, 75)
+
+
+def test_copies_that_differ_in_a_serial_number_are_multiplied_as_one_row(spark, monkeypatch):
+    multiply, heights = jaccard._Join.multiply, []
+
+    def watched(join, rows, leads):
+        heights.append(leads.count())
+        return multiply(join, rows, leads)
+
+    monkeypatch.setattr(jaccard._Join, "multiply", watched)
+    pages = spark.range(5000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} ', id) AS text")
+    assert rows_of(jaccard_join(pages, block_rows=64), *RESULT) == [(doc_id, 57, 0, 4999) for doc_id in range(5000)]
+    assert heights == [1]
+
+
 def test_odd_rows_have_defined_results(spark):
     long, eight = prose(1, 300_000, 10**9), prose(2, 8)
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One  TWO"), (5, "one\ntwo"), (6, "É"), (7, "é"), (None, "one two")]
