@@ -1,7 +1,9 @@
 """Upserts on plain Parquet."""
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,12 @@ from pyspark.sql.types import StructType
 from pulseloom import storage, tiers
 from pulseloom.operators.joins import SideTable, shuffle_join
 from pulseloom.operators.latest import keep_latest
+from pulseloom.session import with_settings
 from pulseloom.sources.tables import empty_table
 
+# A task of a merge sorts all its rows, so it is given about this many.
+MERGE_ROWS_PER_TASK = 500_000
+
 
 class KeyedTable:
     """A stored table with one row per key: the one with the greatest ``version`` columns.
@@ -56,10 +62,11 @@ class KeyedTable:
         newest, snapshot = self._progress()
         load = rows.select(*self.columns, F.lit(newest + 1).cast("bigint").alias("load_no"))
         still_live = _since(snapshot, tiers.live_parts(newest + 1))
+        absorbed = [part for part in _since(snapshot, tiers.live_parts(newest)) if part not in still_live]
         if tiers.absorbed_by(newest + 1):
-            absorbed = [part for part in _since(snapshot, tiers.live_parts(newest)) if part not in still_live]
             load = self._merged(load.unionByName(self._scan(absorbed)))
-        self._commit(load, newest + 1, snapshot)
+        with self._tasks_to_merge(absorbed, load.sparkSession):
+            self._commit(load, newest + 1, snapshot)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet, and leave the stored rows alone."""
@@ -69,10 +76,27 @@ class KeyedTable:
 
     def compact(self) -> str:
         """Write the current rows to one folder, in which any Parquet reader finds one row per key, and name it."""
-        part = self._progress()[0] + 1
-        self._commit(self.read().withColumn("load_no", F.lit(part).cast("bigint")), part, part)
+        newest, snapshot = self._progress()
+        part = newest + 1
+        with self._tasks_to_merge(_since(snapshot, tiers.live_parts(newest)), self.spark):
+            self._commit(self.read().withColumn("load_no", F.lit(part).cast("bigint")), part, part)
         return self._folder(part)
 
+    @contextmanager
+    def _tasks_to_merge(self, parts: list[int], writer: SparkSession) -> Iterator[None]:
+        """Scan and shuffle large parts in more tasks, not in larger ones. A stream is a ``writer`` of its own."""
+        n_tasks = math.ceil(self._scan(parts).count() / MERGE_ROWS_PER_TASK) if parts else 0
+        if n_tasks <= self.spark.sparkContext.defaultParallelism:
+            yield
+            return
+        scans = {"spark.sql.files.minPartitionNum": str(n_tasks)}
+        shuffles = {
+            "spark.sql.shuffle.partitions": str(n_tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with with_settings(self.spark, scans), with_settings(writer, shuffles):
+            yield
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, self.keys, [*self.version, "load_no"])
 

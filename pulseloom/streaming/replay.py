@@ -11,8 +11,10 @@ from pulseloom.session import with_settings
 from pulseloom.sources.tables import read_stream, read_table
 from pulseloom.streaming.base import StreamJob
 
-# A micro-batch of a replay holds about this much stored data for each core of the cluster.
+# A micro-batch of a replay holds up to about this much stored data, and this many rows, for each core of the
+# cluster. Bytes alone say little about memory: a reading takes over ten times its stored size in a sort or in state.
 BATCH_BYTES_PER_CORE = 64 * 2**20
+BATCH_ROWS_PER_CORE = 500_000
 
 
 def replay(
@@ -69,15 +71,18 @@ def _cut_into_slices(
     spark: SparkSession, archive: str, schema: str, folder: str, min_batches: int, order: str
 ) -> list[str]:
     cores = spark.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(storage.byte_size(spark, archive) / BATCH_BYTES_PER_CORE))
-    count = max(min_batches, math.ceil(n_tasks / cores))
-    shares = [place / count for place in range(1, count)]
     rows = read_table(spark, archive, schema)
+    core_loads = max(storage.byte_size(spark, archive) / BATCH_BYTES_PER_CORE, rows.count() / BATCH_ROWS_PER_CORE)
+    count = max(min_batches, math.ceil(core_loads / cores), 1)
+    shares = [place / count for place in range(1, count)]
     cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] if shares else None
     sliced = rows.withColumn("slice", F.expr(_search(order, cuts or [], 0)))
-    # Whatever order the archive is in, a slice gets at most one file per core.
-    lane = F.pmod(F.xxhash64(*rows.columns), cores)
-    sliced.repartition(n_tasks, "slice", lane).write.partitionBy("slice").parquet(folder)
+    # Whatever order the archive is in, a slice gets at most one file per core. Rows are dealt by their
+    # position in the archive, so even a flood of copies is spread.
+    lane = F.pmod(F.xxhash64(order, "_metadata.file_name", "_metadata.row_index"), cores)
+    # A task holds all its rows while it writes them, so each file gets a task of its own.
+    task = (F.col("slice") * cores + lane).cast("int")
+    sliced.repartitionById(count * cores, task).write.partitionBy("slice").parquet(folder)
     return sorted(storage.matching(spark, f"{folder}/slice=*"), key=_slice_no)
 
 
