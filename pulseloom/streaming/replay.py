@@ -80,9 +80,11 @@ def _cut_into_slices(
     # Whatever order the archive is in, a slice gets at most one file per core. Rows are dealt by their
     # position in the archive, so even a flood of copies is spread.
     lane = F.pmod(F.xxhash64(order, "_metadata.file_name", "_metadata.row_index"), cores)
-    # A task holds all its rows while it writes them, so each file gets a task of its own.
+    # Each file gets a task of its own. A task that may open one more file than it needs streams its rows out;
+    # otherwise it would first hold them all, to sort them by slice.
     task = (F.col("slice") * cores + lane).cast("int")
-    sliced.repartitionById(count * cores, task).write.partitionBy("slice").parquet(folder)
+    with with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        sliced.repartitionById(count * cores, task).write.partitionBy("slice").parquet(folder)
     return sorted(storage.matching(spark, f"{folder}/slice=*"), key=_slice_no)
 
 
