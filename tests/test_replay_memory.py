@@ -9,6 +9,7 @@ import pytest
 from pulseloom import schemas
 from pulseloom.streaming import vitals
 from pulseloom.streaming.base import StreamJob
+from pulseloom.streaming.collectors import HubRouting
 from pulseloom.streaming.replay import replay
 from tests.by_hand.rows import MIDNIGHT, expect, numbered, reading
 from tests.support import write_parquet
@@ -55,3 +56,11 @@ def test_heart_rates_are_cut_into_batches_without_being_held(spark, tmp_path, lo
     expect(job.result(), "window_ms readings mean_rate", windows)
     assert task_memory(before_the_stream(events)) == 0
     assert spark.conf.getAll == settings
+
+
+def test_a_burst_that_cannot_be_cut_is_routed_without_being_held(spark, tmp_path, logged_replay):
+    job = HubRouting(spark, str(tmp_path / "job"))
+    events = logged_replay(job, numbered([reading("heartrate", 0, 60), reading("rrinterval", 0, 0.8)]) * 200)
+
+    expect(job.result(), "target_table rate rr_interval", [("heartrate", 60, None), ("rrinterval", None, 0.8)] * 200)
+    assert task_memory(events) == 0
