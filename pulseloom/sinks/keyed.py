@@ -90,8 +90,10 @@ class KeyedTable:
             yield
             return
         scans = {"spark.sql.files.minPartitionNum": str(n_tasks)}
+        # A load that joins the merge is not counted, so it keeps at least the partitions that were set for it.
+        configured = int(writer.conf.get("spark.sql.shuffle.partitions"))
         shuffles = {
-            "spark.sql.shuffle.partitions": str(n_tasks),
+            "spark.sql.shuffle.partitions": str(max(n_tasks, configured)),
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
         with with_settings(self.spark, scans), with_settings(writer, shuffles):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulseloom import schemas
+from pulseloom.session import with_settings
 from pulseloom.sources.tables import read_stream
 from pulseloom.streaming import vitals
 from pulseloom.streaming.base import StreamJob
@@ -90,3 +91,16 @@ def test_the_board_keeps_the_newest_reading_over_small_batches(spark, tmp_path,
 
     expect(job.result(), "time_stamp measure", [(MIDNIGHT, 90.0)])
     assert largest_task(landing) <= 1.5 * ROWS_PER_TASK
+
+
+def test_a_large_load_keeps_its_partitions_when_it_joins_a_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pulseloom.sinks.keyed.MERGE_ROWS_PER_TASK", ROWS_PER_TASK)
+    table = vitals.VitalsKeeper(spark, str(tmp_path)).table
+    rows = numbered([reading("heartrate", at, 60) for at in range(2_000)])
+    archive = spark.read.parquet(write_parquet(tmp_path / "archive.parquet", schemas.HUB_READINGS, rows))
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        for load in range(8):
+            table.load_from_hub(archive.where(f"least(message_id div {ROWS_PER_TASK}, 7) = {load}"))
+
+    expect(table.read(), "time_stamp", [(MIDNIGHT + at,) for at in range(2_000)])
+    assert largest_task(tmp_path / "vitals" / "0000000008") <= 1.5 * ROWS_PER_TASK
