@@ -64,3 +64,13 @@ def test_a_burst_that_cannot_be_cut_is_routed_without_being_held(spark, tmp_path
 
     expect(job.result(), "target_table rate rr_interval", [("heartrate", 60, None), ("rrinterval", None, 0.8)] * 200)
     assert task_memory(events) == 0
+
+
+def test_sessions_uploaded_at_once_are_landed_without_being_held(spark, tmp_path, logged_replay):
+    job = vitals.WearSessions(spark, str(tmp_path / "job"))
+    upload = [reading("rrinterval", at, 0.8, delay=200_000 - at) for at in (0, 60_000, 120_001, 130_000)]
+    events = logged_replay(job, numbered(upload) * 50)
+
+    sessions = [(MIDNIGHT, MIDNIGHT + 60_000, 2), (MIDNIGHT + 120_001, MIDNIGHT + 130_000, 2)]
+    expect(job.result(), "start_ms end_ms messages", sessions)
+    assert task_memory(before_the_stream(events)) == 0
