@@ -74,3 +74,12 @@ def test_sessions_uploaded_at_once_are_landed_without_being_held(spark, tmp_path
     sessions = [(MIDNIGHT, MIDNIGHT + 60_000, 2), (MIDNIGHT + 120_001, MIDNIGHT + 130_000, 2)]
     expect(job.result(), "start_ms end_ms messages", sessions)
     assert task_memory(before_the_stream(events)) == 0
+
+
+def test_an_unordered_archive_reaches_the_board_without_being_held(spark, tmp_path, logged_replay):
+    job = vitals.VitalsBoard(spark, str(tmp_path / "job"))
+    seconds = [place * 7 % 90 for place in range(90)]
+    events = logged_replay(job, numbered([reading("heartrate", second * 1_000, 60 + second) for second in seconds]))
+
+    expect(job.result(), "time_stamp measure", [(MIDNIGHT + 89_000, 149.0)])
+    assert task_memory(before_the_stream(events)) == 0
