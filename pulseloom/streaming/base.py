@@ -127,11 +127,14 @@ class StreamJob(ABC):
         input_schema: The columns of the stream that the job reads.
         output_mode: The output mode of the plan that ``prepare`` builds.
         spark_settings: Spark settings that apply to this query only.
+        ties_in_any_order: True if rows that arrived at the same moment may come in any order and in different
+            micro-batches. A replay then cuts a burst of them into batches, and otherwise keeps it in one.
     """
 
     input_schema: str
     output_mode = "append"
     spark_settings: Mapping[str, str] = {}
+    ties_in_any_order = False
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark

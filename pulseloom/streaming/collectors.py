@@ -25,6 +25,7 @@ class HubRouting(StreamJob):
     """Splits the hub's messages into ``heartrate``, ``rrinterval`` and ``skintemperature``."""
 
     input_schema = schemas.HUB_READINGS
+    ties_in_any_order = True
     routes: Mapping[str, Sequence[str]] = vital_routes()
     result_schema = _READING_SCHEMA
 

@@ -1,9 +1,10 @@
 """Replaying an archived table through a continuous job, to rebuild its outputs or try a change."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom import storage
@@ -16,6 +17,8 @@ from pulseloom.streaming.base import StreamJob
 BATCH_BYTES_PER_CORE = 64 * 2**20
 BATCH_ROWS_PER_CORE = 500_000
 
+_POSITION = ("_metadata.file_name", "_metadata.row_index")
+
 
 def replay(
     job: StreamJob,
@@ -34,7 +37,7 @@ def replay(
     """
     spark = job.spark
     folder = storage.work_folder(spark, "replay")
-    slices = _cut_into_slices(spark, archive, job.input_schema, f"{folder}/waiting", min_batches, order)
+    slices = _cut_into_slices(job, archive, f"{folder}/waiting", min_batches, order)
     if stream is None:
         landing = f"{folder}/landed"
         storage.make_folder(spark, landing)
@@ -67,19 +70,21 @@ def _run_over(job: StreamJob, stream: DataFrame, slices: Sequence[str], landing:
         query.stop()
 
 
-def _cut_into_slices(
-    spark: SparkSession, archive: str, schema: str, folder: str, min_batches: int, order: str
-) -> list[str]:
+def _cut_into_slices(job: StreamJob, archive: str, folder: str, min_batches: int, order: str) -> list[str]:
+    spark = job.spark
     cores = spark.sparkContext.defaultParallelism
-    rows = read_table(spark, archive, schema)
+    rows = read_table(spark, archive, job.input_schema)
     core_loads = max(storage.byte_size(spark, archive) / BATCH_BYTES_PER_CORE, rows.count() / BATCH_ROWS_PER_CORE)
     count = max(min_batches, math.ceil(core_loads / cores), 1)
     shares = [place / count for place in range(1, count)]
     cuts = rows.agg(F.percentile_approx(order, shares)).first()[0] if shares else None
-    sliced = rows.withColumn("slice", F.expr(_search(order, cuts or [], 0)))
+    slice_no = F.expr(_search(order, cuts or [], 0))
+    if cuts and job.ties_in_any_order:
+        slice_no += _place_in_burst(order, cuts)
+    sliced = rows.withColumn("slice", slice_no)
     # Whatever order the archive is in, a slice gets at most one file per core. Rows are dealt by their
     # position in the archive, so even a flood of copies is spread.
-    lane = F.pmod(F.xxhash64(order, "_metadata.file_name", "_metadata.row_index"), cores)
+    lane = F.pmod(F.xxhash64(order, *_POSITION), cores)
     # Each file gets a task of its own. A task that may open one more file than it needs streams its rows out;
     # otherwise it would first hold them all, to sort them by slice.
     task = (F.col("slice") * cores + lane).cast("int")
@@ -97,5 +102,12 @@ def _search(order: str, cuts: Sequence[int], first: int) -> str:
     return f"IF(`{order}` <= {cuts[middle]}, {below}, {above})"
 
 
+def _place_in_burst(order: str, cuts: Sequence[int]) -> Column:
+    """Deal the rows of a value that is several cut points over as many slices, counted from the first of them."""
+    bursts = [F.when(F.col(order) == value, n_slices) for value, n_slices in Counter(cuts).items() if n_slices > 1]
+    # This hash must differ from the one that picks a row's file, or a slice would fill only some of its files.
+    return F.pmod(F.hash(*_POSITION), F.coalesce(*bursts, F.lit(1))) if bursts else F.lit(0)
+
+
 def _slice_no(folder: str) -> int:
     return int(folder.rpartition("=")[2])

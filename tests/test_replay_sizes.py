@@ -104,3 +104,28 @@ def test_a_large_load_keeps_its_partitions_when_it_joins_a_merge(spark, tmp_path
 
     expect(table.read(), "time_stamp", [(MIDNIGHT + at,) for at in range(2_000)])
     assert largest_task(tmp_path / "vitals" / "0000000008") <= 1.5 * ROWS_PER_TASK
+
+
+def burst_between_readings() -> list[tuple]:
+    """1,800 heart rates that arrive in one millisecond, after 100 others and before 100 more."""
+    burst = [reading("heartrate", at, 60, delay=2_000 - at) for at in range(100, 1_900)]
+    return numbered(burst + [reading("heartrate", at, 70) for at in (*range(100), *range(1_901, 2_001))])
+
+
+def test_a_burst_is_routed_in_small_batches_and_in_order_of_arrival(spark, tmp_path, feed):
+    job = HubRouting(spark, str(tmp_path / "job"))
+    landing = feed(job, burst_between_readings())
+
+    expect(job.result(), "time_stamp", [(MIDNIGHT + at,) for at in range(2_001) if at != 1_900])
+    assert largest_task(landing) <= 2 * ROWS_PER_TASK
+    batches = sorted(landing.iterdir(), key=lambda batch: int(batch.name))
+    arrivals = [at for batch in batches for at in sorted(pq.read_table(batch)["received_ms"].to_pylist())]
+    assert arrivals == sorted(arrivals)
+
+
+def test_a_burst_stays_in_one_batch_for_a_job_that_orders_it(spark, tmp_path, feed):
+    job = HubRouting(spark, str(tmp_path / "job"))
+    job.ties_in_any_order = False
+    landing = feed(job, burst_between_readings())
+
+    assert sum(60 in pq.read_table(batch)["rate"].to_pylist() for batch in landing.iterdir()) == 1
