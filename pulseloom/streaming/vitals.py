@@ -16,8 +16,12 @@ from pulseloom.sinks.keyed import KeyedTable
 from pulseloom.sinks.vitals import VitalsTable
 from pulseloom.streaming.base import Step, StreamJob
 
-# A batch without data could only act on the watermark, which the next one with data does as well.
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_WATERMARKED = {
+    # A batch without data could only act on the watermark, which the next one with data does as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Each version of the state holds a whole batch of readings. A retry reads an older one from the checkpoint.
+    "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
+}
 
 
 class _TableKeeper(StreamJob):
@@ -82,7 +86,8 @@ class RollingHeartRate(_TableKeeper):
     SCHEMA = "user_id string, window_ms bigint, readings bigint, mean_rate double, min_rate int, max_rate int"
 
     output_mode = "update"
-    spark_settings = _NO_IDLE_BATCHES
+    spark_settings = _WATERMARKED
+    ties_in_any_order = True
 
     def __init__(self, spark: SparkSession, location: str, length_ms: int = MINUTE_MS, slide_ms: int = 10 * SECOND_MS):
         super().__init__(spark, location)
@@ -133,9 +138,10 @@ class WearSessions(StreamJob):
     """Writes ``sessions``: runs of a user's readings on one band with no silence longer than the gap."""
 
     input_schema = schemas.HUB_READINGS
+    ties_in_any_order = True
 
     # Merging before the shuffle turns a busy band's readings into a few sessions per task.
-    spark_settings = _NO_IDLE_BATCHES | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    spark_settings = _WATERMARKED | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(self, spark: SparkSession, location: str, gap_ms: int = MINUTE_MS):
         super().__init__(spark, location)

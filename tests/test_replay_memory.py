@@ -83,3 +83,14 @@ def test_an_unordered_archive_reaches_the_board_without_being_held(spark, tmp_pa
 
     expect(job.result(), "time_stamp measure", [(MIDNIGHT + 89_000, 149.0)])
     assert task_memory(before_the_stream(events)) == 0
+
+
+def test_sessions_hold_only_the_newest_version_of_their_state(spark, tmp_path, logged_replay):
+    job = vitals.WearSessions(spark, str(tmp_path / "job"))
+    events = logged_replay(job, numbered([reading("rrinterval", minute * 60_000, 0.8) for minute in range(3_000)]))
+
+    expect(job.result(), "start_ms end_ms messages", [(MIDNIGHT, MIDNIGHT + 2_999 * 60_000, 3_000)])
+    batches = [event["progress"]["stateOperators"] for event in events if "progress" in event]
+    held = max(sum(state["memoryUsedBytes"] for state in batch) for batch in batches)
+    newest = max(sum(state["customMetrics"]["stateOnCurrentVersionSizeBytes"] for state in batch) for batch in batches)
+    assert held <= 1.2 * newest

@@ -129,3 +129,26 @@ def test_a_burst_stays_in_one_batch_for_a_job_that_orders_it(spark, tmp_path, fe
     landing = feed(job, burst_between_readings())
 
     assert sum(60 in pq.read_table(batch)["rate"].to_pylist() for batch in landing.iterdir()) == 1
+
+
+def repeated_upload() -> list[tuple]:
+    """Two runs of heart rates, at both ends of the clock tolerance, that arrive five times in one millisecond."""
+    seconds = [*range(-600, -400), *range(401, 601)]
+    return numbered([reading("heartrate", second * 1_000, 60, delay=-second * 1_000) for second in seconds]) * 5
+
+
+def test_a_repeated_upload_is_merged_into_sessions_in_small_batches(spark, tmp_path, feed):
+    job = vitals.WearSessions(spark, str(tmp_path / "job"))
+    landing = feed(job, repeated_upload())
+
+    sessions = [(MIDNIGHT - 600_000, MIDNIGHT - 401_000, 200), (MIDNIGHT + 401_000, MIDNIGHT + 600_000, 200)]
+    expect(job.result(), "start_ms end_ms messages", sessions)
+    assert largest_task(landing) <= 2 * ROWS_PER_TASK
+
+
+def test_a_repeated_upload_fills_its_windows_in_small_batches(spark, tmp_path, feed):
+    job = vitals.RollingHeartRate(spark, str(tmp_path / "job"), length_ms=600_000, slide_ms=600_000)
+    landing = feed(job, repeated_upload())
+
+    expect(job.result(), "window_ms readings", [(MIDNIGHT - 600_000, 200), (MIDNIGHT, 199), (MIDNIGHT + 600_000, 1)])
+    assert largest_task(landing) <= 2 * ROWS_PER_TASK
