@@ -152,3 +152,12 @@ def test_a_repeated_upload_fills_its_windows_in_small_batches(spark, tmp_path, f
 
     expect(job.result(), "window_ms readings", [(MIDNIGHT - 600_000, 200), (MIDNIGHT, 199), (MIDNIGHT + 600_000, 1)])
     assert largest_task(landing) <= 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("make_job", [vitals.VitalsBoard, vitals.VitalsKeeper])
+def test_the_last_message_of_a_burst_wins_over_small_batches(spark, tmp_path, feed, make_job):
+    job, users = make_job(spark, str(tmp_path / "job")), [f"user {number}" for number in range(20)]
+    landing = feed(job, numbered([reading("heartrate", 0, 150 - n, user=user) for n in range(100) for user in users]))
+
+    expect(job.result(), "user_id measure", [(user, 51.0) for user in users])
+    assert largest_task(landing) <= 2 * ROWS_PER_TASK
