@@ -88,7 +88,10 @@ def _cut_into_slices(job: StreamJob, archive: str, folder: str, min_batches: int
     # Each file gets a task of its own. A task that may open one more file than it needs streams its rows out;
     # otherwise it would first hold them all, to sort them by slice.
     task = (F.col("slice") * cores + lane).cast("int")
-    with with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+    writes = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+    # A task that shuffles into hundreds of partitions buffers all that it reads, so the scan gets as many tasks.
+    scans = {"spark.sql.files.minPartitionNum": str(count * cores)}
+    with with_settings(spark, writes | scans):
         sliced.repartitionById(count * cores, task).write.partitionBy("slice").parquet(folder)
     return sorted(storage.matching(spark, f"{folder}/slice=*"), key=_slice_no)
 

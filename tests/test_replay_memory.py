@@ -4,9 +4,11 @@ import json
 from collections.abc import Iterable
 from itertools import takewhile
 
+import pyarrow.parquet as pq
 import pytest
 
 from pulseloom import schemas
+from pulseloom.session import with_settings
 from pulseloom.streaming import vitals
 from pulseloom.streaming.base import StreamJob
 from pulseloom.streaming.collectors import HubRouting
@@ -30,8 +32,10 @@ def logged_replay(spark, tmp_path):
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
 
-    def run(job: StreamJob, rows: list[tuple]) -> list[dict]:
+    def run(job: StreamJob, rows: list[tuple], row_group_size: int | None = None) -> list[dict]:
         archive = write_parquet(tmp_path / "archive.parquet", schemas.HUB_READINGS, rows)
+        if row_group_size:
+            pq.write_table(pq.read_table(archive), archive, row_group_size=row_group_size)
         folder = jvm.java.net.URI(tmp_path.as_uri())
         log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), folder, plain)
         log.start()
@@ -94,3 +98,15 @@ def test_sessions_hold_only_the_newest_version_of_their_state(spark, tmp_path, l
     held = max(sum(state["memoryUsedBytes"] for state in batch) for batch in batches)
     newest = max(sum(state["customMetrics"]["stateOnCurrentVersionSizeBytes"] for state in batch) for batch in batches)
     assert held <= 1.2 * newest
+
+
+def test_a_long_archive_is_scanned_in_tasks_as_small_as_those_of_a_batch(spark, tmp_path, logged_replay, monkeypatch):
+    monkeypatch.setattr("pulseloom.streaming.replay.BATCH_ROWS_PER_CORE", 100)
+    job = HubRouting(spark, str(tmp_path / "job"))
+    rows = numbered([reading("heartrate", at, 60) for at in range(2_000)])
+    with with_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        events = logged_replay(job, rows, row_group_size=50)
+
+    expect(job.result(), "time_stamp", [(MIDNIGHT + at,) for at in range(2_000)])
+    shuffles = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+    assert max(shuffle["Shuffle Records Written"] for shuffle in shuffles) <= 200
